@@ -17,7 +17,12 @@ def with_smaller_count(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     which spread over the cluster, and each band is offset by the rows of the bands below it. Rows with
     a null key or value are dropped. `rows` is read more than once.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn("_band", _band(F.col(value)))
+    counts = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("_band", _band(F.col(value)))
+    )
     offsets = (
         counts.groupBy(*keys, "_band")
         .agg(F.sum("_rows").alias("_rows"))

@@ -64,6 +64,13 @@ def companies(*codes: str, fiscal_month: str | None = "12월") -> dict[str, list
     return {"listing_sheets": sheets, "code_lists": [{"list_name": "update", "code": code} for code in codes]}
 
 
+def cell(feed: str, code: str, day: int, item: str, value_text: str, date_text: str | None = None, **labels) -> dict:
+    """A figure cell, consolidated and annual unless `labels` say otherwise."""
+    defaults = {"basis": "연결", "period": "연간", "statement": "손익계산서", "item_order": 0}
+    figure = {"item": item, "date_text": date_text, "value_text": value_text}
+    return {"feed": feed, "code": code, "fetched_at": at(day), **defaults, **figure, **labels}
+
+
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each raw table."""
     connection = duckdb.connect()
