@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from issuerbook.functions.control import as_column
-from issuerbook.functions.text import after_last, contains_any, matches, remove, replace, trim
+from issuerbook.functions.text import after_last, contains_any, extract, matches, remove, replace, trim
 from issuerbook.vocabulary import ACTUAL, FORECAST, FORECAST_MARK, PROVISIONAL_MARK
 
 _YEAR = "(?!0000)[0-9]{4}"
@@ -52,7 +52,7 @@ def outlook_flag(date_text: Column | str, *marks: str) -> Column:
 
 def report_year() -> Column:
     """The partition of a figure history: the year in `date_text`."""
-    return F.coalesce(F.regexp_substr("date_text", F.lit("(?:19|20)[0-9]{2}")), F.lit("undated"))
+    return F.coalesce(extract("date_text", "(?s).*?((?:19|20)[0-9]{2}).*"), F.lit("undated"))
 
 
 def trade_month() -> Column:

@@ -6,19 +6,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from issuerbook.functions.control import as_column
-from issuerbook.functions.text import BLANKS, extract, remove
+from issuerbook.functions.text import BLANKS, captured, matches, remove
 
 _DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_PLAIN_FIGURE = r"-?+[0-9][0-9,]{0,30}+\.?+[0-9]{0,30}+"
 _BIGINT_LIMIT = float(2**63)
 
 
 def number(text: Column | str) -> Column:
     """The finite decimal in a text, ignoring commas, percent signs and padding; otherwise null.
 
-    A plain cast would not do: it also takes `1d`, `NaN` and `inf`.
+    A cast alone would not do, as it also takes `1d`, `NaN` and `inf`. But nearly all texts are plain
+    figures that are safe to cast, and telling those apart first halves the cost.
     """
-    value = extract(remove(text, ",", "%"), f"[{BLANKS}]*+({_DECIMAL})[{BLANKS}]*+").cast("double")
-    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
+    candidates = captured(remove(text, ",", "%"), f"[{BLANKS}]*+({_DECIMAL})[{BLANKS}]*+").cast("array<double>")
+    finite = F.get(F.array_remove(F.array_remove(candidates, math.inf), -math.inf), 0)
+    return F.when(matches(text, _PLAIN_FIGURE), remove(text, ",").cast("double")).otherwise(finite)
 
 
 def truncated(value: Column | str) -> Column:

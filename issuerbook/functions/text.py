@@ -64,9 +64,14 @@ def matches(text: Column | str, pattern: str) -> Column:
     return as_column(text).rlike(rf"\A(?:{pattern})\z")
 
 
+def captured(text: Column | str, pattern: str) -> Column:
+    """An array with the first group of a pattern that fits the whole text; empty if it does not fit."""
+    return F.regexp_extract_all(text, F.lit(rf"\A(?:{pattern})\z"), 1)
+
+
 def extract(text: Column | str, pattern: str) -> Column:
-    """The first group of a pattern that fits the whole text; null if it does not, or is empty."""
-    return F.nullif(F.regexp_extract(text, rf"\A(?:{pattern})\z", 1), F.lit(""))
+    """The first group of a pattern that fits the whole text; null if it does not fit."""
+    return F.get(captured(text, pattern), 0)
 
 
 def zero_padded(digits: Column, width: int) -> Column:

@@ -60,17 +60,21 @@ def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None
         partial(run.publish, deliveries.page_figure_cells), partial(run.stage, listings.listing_master)
     )
     _add_to_landed(run, raw.FACT_CELLS, page_cells)
-    run.publish_together(
-        earnings.earnings_history,
-        indicators.indicator_history,
-        indicators.indicator_snapshots,
-        statements.statement_history,
-        ratios.ratio_history,
-        ratios.invest_history,
+    run.together(
+        run.in_turn(earnings.earnings_history, earnings.main_statement, earnings.earnings_series),
+        run.in_turn(indicators.indicator_history, indicators.indicator_tables, indicators.indicator_series),
+        run.in_turn(indicators.indicator_snapshots),
+        run.in_turn(statements.statement_history),
+        run.in_turn(ratios.ratio_history),
+        run.in_turn(ratios.invest_history),
+        partial(run.stage, master.company_details),
+    )
+    run.together(
+        run.in_turn(earnings.earnings_latest),
+        run.in_turn(indicators.long_term_indicators),
+        run.in_turn(ratios.ratio_series, ratios.ratio_latest),
+        run.in_turn(ratios.invest_series),
     )
-    run.publish_together(earnings.main_statement, earnings.earnings_series, indicators.indicator_tables)
-    run.publish_together(earnings.earnings_latest, indicators.indicator_series, ratios.ratio_series, ratios.invest_series)
-    run.publish_together(indicators.long_term_indicators, ratios.ratio_latest)
     run.publish(combined.combined_numbers)
     return _counts(run, _FINANCIAL_RESULTS)
 
@@ -88,18 +92,14 @@ def company_page_refresh(
         lambda: _add_to_landed(run, raw.FACT_CELLS, staged(deliveries.fact_cells(pages, "highlight", "cost"))),
         lambda: _add_to_landed(run, raw.PRODUCT_CELLS, staged(deliveries.product_cells(pages))),
     )
-    run.publish_together(
-        texts.company_profiles,
-        products.sales_mix,
-        products.market_share,
-        products.export_history,
-        highlights.highlight_history,
-        highlights.cost_history,
-    )
-    run.publish_together(
-        master.company_master, products.export_domestic_mix, highlights.highlights_long, highlights.cost_ratios
+    run.together(
+        run.in_turn(texts.company_profiles, master.company_master),
+        run.in_turn(highlights.highlight_history, highlights.highlights_long, highlights.financial_highlights),
+        run.in_turn(highlights.cost_history, highlights.cost_ratios),
+        run.in_turn(products.export_history, products.export_domestic_mix),
+        run.in_turn(products.sales_mix),
+        run.in_turn(products.market_share),
     )
-    run.publish(highlights.financial_highlights)
     return _counts(run, {table.name: table for table in _COMPANY_PAGE_RESULTS})
 
 

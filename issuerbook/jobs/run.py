@@ -88,6 +88,10 @@ class Run:
         """Publish tables that do not read one another, side by side."""
         return self.together(*(partial(self.publish, table) for table in tables))
 
+    def in_turn(self, *tables: Table) -> Callable[[], list[DataFrame]]:
+        """A step for `together` that publishes tables one after the other."""
+        return lambda: [self.publish(table) for table in tables]
+
     def together(self, *steps: Callable[[], Any]) -> list:
         """Run independent steps as concurrent Spark jobs. If one fails, the others still finish."""
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -150,6 +150,8 @@ def series_sheet(feed: WideFeed, facts: DataFrame, *others: DataFrame) -> Sheet:
     items = sorted(row.item for row in facts.select("item").distinct().take(MAX_ITEMS + 1))
     if len(items) > MAX_ITEMS:
         raise ValueError(f"{feed.name} has more than {MAX_ITEMS} distinct items, too many for columns")
+    # A feed without items still gets its table. The stand-in column stays empty and is never shown.
+    items = items or [""]
     columns = {item: f"{feed.name}_{position}" for position, item in enumerate(items)}
     wide = feed.widen(facts, *others, columns).drop("code", "fetched_at")
     scaled = as_fractions(wide, [columns[item] for item in items if feed.is_percent(item)])
@@ -169,5 +171,5 @@ def latest_sheet(series: Sequence[tuple[WideFeed, Sheet]]) -> Sheet:
             columns += suffixed(sheet.headings, str(number), chosen)
             headings |= {f"{name}_{number}": heading + suffix for name, heading in sheet.headings.items()}
         aged = with_age(rows.repartition("company_key"), ["company_key", "period", "flag"], list(sheet.headings))
-        parts.append(aged.groupBy("company_key").agg(F.count("*").alias("rows"), *columns).drop("rows"))
+        parts.append(aged.groupBy("company_key").agg(*columns))
     return Sheet(staged(reduce(lambda rows, more: rows.join(more, "company_key", "full"), parts)), headings)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from issuerbook.functions.control import once
 from issuerbook.functions.dates import trade_month
 from issuerbook.functions.numbers import number, truncated, whole
-from issuerbook.operators.newest import greatest_row, newest_fetch
 from issuerbook.operators.reshape import as_fractions, melt, stack
 from issuerbook.plans.companies.listings import keyed, tracked_companies
 from issuerbook.plans.table import history, table
@@ -81,8 +80,10 @@ def valuation_history(lines: DataFrame) -> DataFrame:
     """The distinct lines of the last download run per day and company, for all codes.
 
     Lines are kept rather than their means, so that a run which arrives in parts is still averaged as one.
+    Copies go before the window, and Spark drops a task's older runs before it shuffles for the rank.
     """
-    return newest_fetch(lines.distinct(), _VALUATION_ROW)
+    run_age = F.rank().over(Window.partitionBy(*_VALUATION_ROW).orderBy(F.desc("fetched_at")))
+    return lines.distinct().withColumn("run_age", run_age).where(F.col("run_age") == 1).drop("run_age")
 
 
 @table(valuation_history)

@@ -58,9 +58,11 @@ def parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     fields = LAYOUTS[folder]
     schema = ", ".join(f"{field} string" for field in fields)
     complete = F.when(matches("line", f"{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}+"), F.col("line"))
+    # The parser clears a buffer of `maxColumns` slots for every line, and the default is 20,480.
+    options = {"escape": '"', "maxColumns": str(len(fields) + 1)}
     parsed = (
         lines.where((F.col("folder") == folder) & (F.col("line_no") > 0))
-        .withColumn("fields", once(F.from_csv(complete, schema, {"escape": '"'})))
+        .withColumn("fields", once(F.from_csv(complete, schema, options)))
         .select(*lines.columns, "fields.*", F.col("fields").isNotNull().alias("well_formed"))
         .withColumn("trade_date", once(day("day")))
     )

@@ -49,6 +49,7 @@ class Warehouse:
         self.root = str(root) if root else scratch_path(spark, "warehouse")
         self.folder = Folder(spark, self.root)
         self._seen: dict[str, Version | None] = {}
+        self._opened: dict[tuple[str, int], DataFrame] = {}
 
     def version(self, name: str) -> Version | None:
         """The table's current version; None if it was never written."""
@@ -61,12 +62,11 @@ class Warehouse:
         version = self.version(name)
         if version is None:
             raise LookupError(f"no table {name} in {self.root}")
-        folders = [
-            self.folder.path(f"{name}/{folder}")
-            for partition, folder in version.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+        if partitions is not None:
+            return self._open(name, version, partitions)
+        if (name, version.number) not in self._opened:
+            self._opened[name, version.number] = self._open(name, version, version.folders)
+        return self._opened[name, version.number]
 
     def replace(self, name: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Make `rows` the whole table and return it as stored."""
@@ -109,6 +109,10 @@ class Warehouse:
         written = self.folder.entries(f"{name}/data")
         return [self.folder.path(f"{name}/data/{entry}") for entry in written if entry not in in_use]
 
+    def _open(self, name: str, version: Version, partitions: Collection[str]) -> DataFrame:
+        folders = [self.folder.path(f"{name}/{folder}") for key, folder in version.folders.items() if key in partitions]
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+
     def _latest(self, name: str) -> Version | None:
         files = [entry for entry in self.folder.entries(f"{name}/versions") if not entry.startswith(".")]
         return Version(**json.loads(self.folder.read_text(f"{name}/versions/{files[-1]}"))) if files else None
