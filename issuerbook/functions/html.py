@@ -10,12 +10,17 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from issuerbook.functions.control import let
+from issuerbook.functions.control import as_column, let
 from issuerbook.functions.text import replace, trim
 
 # How deep an element may hold others of its own name (div in div) before its end is misjudged.
 NESTING = 24
+# How far into a start tag its id or class is still found.
+TAG_LENGTH = 8192
+# Java skips through a text for a leading literal of at least this length.
+_SKIPPABLE = 4
 
+_TEXT = "[^<]*+"
 _NAME = r"[a-z][a-z0-9-]*+"
 _NAME_END = r"[\s/>]"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
@@ -43,35 +48,45 @@ def markup(page: Column | str) -> Column:
 
 def first(html: Column | str, selector: str) -> Column:
     """The first matching element at any depth; null if there is none."""
-    start, content = _element(selector)
-    return F.get(_captures(html, rf"\A(?s:.*?){start}({content})", 2), 0)
+    start, content, word = _element(selector)
+    if len(word) < _SKIPPABLE:
+        return F.get(_captures(html, rf"(?is)\A.*?{start}({content})", 2), 0)
+    # Jumping to the id or class name and looking back for its tag is several times faster than trying every tag.
+    return F.get(_captures(html, f"{word}(?is)(?<=(?={start}({content})).{{1,{TAG_LENGTH}}})", 2), 0)
 
 
 def every(html: Column | str, selector: str) -> Column:
     """All matching elements at any depth, in page order."""
-    start, content = _element(selector)
-    return _captures(html, f"{start}(?=({content}))", 2)
+    start, content, _ = _element(selector)
+    return _captures(html, f"(?i){start}(?=({content}))", 2)
 
 
 def children(html: Column | str, tag: str) -> Column:
     """The `tag` elements at the top level, such as a row's own cells and not those of a table inside one."""
-    open_ended = "|".join([*_IMPLIED_ENDS, _VOID])
-    other_element = rf"<(?!(?:{tag}|{open_ended}){_NAME_END})({_NAME}){_balanced(r'\1')}<"
-    skipped = f"(?:[^<]++|{other_element}|<(?!{tag}{_NAME_END}))*+"
-    return _captures(html, rf"\G{skipped}<{tag}{_TAG_REST}({_content(tag)})", 2)
+    return _captures(html, rf"(?i)\G{_next_child(tag)}", 2)
+
+
+def first_child(html: Column | str, tag: str) -> Column:
+    """The first of the `children`; null if there is none."""
+    return F.get(_captures(html, rf"(?i)\A{_next_child(tag)}", 2), 0)
 
 
 def attribute(html: Column | str, selector: str, name: str) -> Column:
     """An attribute of the first matching element, entities decoded; null if either is missing."""
-    start, _ = _element(selector)
-    start_tag = F.get(_captures(html, rf"\A(?s:.*?)({start})", 1), 0)
-    value = F.get(_captures(start_tag, rf"\A<{_NAME}{_OTHER_ATTRIBUTES}{name}\s*+=\s*+({_VALUE})", 1), 0)
+    start, _, _ = _element(selector)
+    start_tag = F.get(_captures(html, rf"(?is)\A.*?({start})", 1), 0)
+    value = F.get(_captures(start_tag, rf"(?i)\A<{_NAME}{_OTHER_ATTRIBUTES}{name}\s*+=\s*+({_VALUE})", 1), 0)
     return let(F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"), _decoded)
 
 
 def text(html: Column | str) -> Column:
     """An element's text: no tags, entities decoded, trimmed."""
-    return trim(let(F.regexp_replace(html, f"<[/!?a-zA-Z]{_TAG_REST}", ""), _decoded))
+
+    def stripped(fragment: Column) -> Column:
+        decoded = let(F.regexp_replace(fragment, f"<[/!?a-zA-Z]{_TAG_REST}", ""), _decoded)
+        return F.when(fragment.contains("<") | fragment.contains("&"), decoded).otherwise(fragment)
+
+    return trim(let(as_column(html), stripped))
 
 
 def texts(elements: Column | str) -> Column:
@@ -88,11 +103,11 @@ def _decoded(escaped: Column) -> Column:
 
 
 def _captures(html: Column | str, pattern: str, group: int) -> Column:
-    return F.regexp_extract_all(html, F.lit(f"(?i){pattern}"), group)
+    return F.regexp_extract_all(html, F.lit(pattern), group)
 
 
-def _element(selector: str) -> tuple[str, str]:
-    """Patterns for a selector's start tag, which captures the tag name, and for the content after it."""
+def _element(selector: str) -> tuple[str, str, str]:
+    """Patterns for a selector's start tag (capturing its name) and content, and its id or class name, if any."""
     parts = re.fullmatch(r"([a-z0-9]*)(?:#([\w-]+)|\.([\w-]+)|\[(\w+)\])?", selector)
     if not selector or not parts:
         raise ValueError(f"unsupported selector: {selector!r}")
@@ -104,7 +119,16 @@ def _element(selector: str) -> tuple[str, str]:
     else:
         wanted = attribute_name and rf"{attribute_name}\s*+="
     condition = f"(?={_OTHER_ATTRIBUTES}{wanted})" if wanted else ""
-    return f"<({tag or _NAME})(?={_NAME_END}){condition}{_TAG_REST}", _content(tag or r"\1")
+    start = f"<({tag or _NAME})(?={_NAME_END}){condition}{_TAG_REST}"
+    return start, _content(tag or r"\1"), element_id or class_name or ""
+
+
+def _next_child(tag: str) -> str:
+    """A pattern that steps over other elements whole and captures the content of the next `tag`."""
+    open_ended = "|".join([*_IMPLIED_ENDS, _VOID])
+    rest_of_element = rf"(?!/|(?:{open_ended}){_NAME_END})({_NAME}){_balanced(r'\1')}<"
+    skipped = f"{_TEXT}(?:<(?!{tag}{_NAME_END})(?:{rest_of_element})?+{_TEXT})*+"
+    return f"{skipped}<{tag}{_TAG_REST}({_content(tag)})"
 
 
 def _content(tag: str) -> str:
@@ -112,13 +136,13 @@ def _content(tag: str) -> str:
     if tag not in _IMPLIED_ENDS:
         return _balanced(tag)
     enders, container = _IMPLIED_ENDS[tag]
-    nested = f"<(?={container}{_NAME_END}){_balanced(container)}<?+"
-    return f"(?:[^<]++|<(?!/?(?:{enders}|{container}){_NAME_END})|{nested})*+"
+    nested = f"(?={container}{_NAME_END}){_balanced(container)}<?+"
+    return f"{_TEXT}(?:<(?:(?!/?+(?:{enders}|{container}){_NAME_END})|{nested}){_TEXT})*+"
 
 
 def _balanced(tag: str) -> str:
     """A pattern for everything up to the first `</tag>` that no `<tag>` in between accounts for."""
-    pattern = f"(?:[^<]++|<(?!/{tag}{_NAME_END}))*+"
+    pattern = f"{_TEXT}(?:<(?!/{tag}{_NAME_END}){_TEXT})*+"
     for _ in range(NESTING):
-        pattern = f"(?:[^<]++|<(?!/?{tag}{_NAME_END})|<(?!/){pattern}<?+)*+"
+        pattern = f"{_TEXT}(?:<(?:(?!/?+{tag}{_NAME_END})|(?!/){pattern}<?+){_TEXT})*+"
     return pattern

@@ -65,7 +65,7 @@ def data_rows(found: DataFrame) -> DataFrame:
     """One row per body row with a `label` and `cells`, numbered by `item_order` out of `row_count`."""
 
     def parts(row: Column) -> Column:
-        return F.struct(F.get(html.children(row, "th"), 0).alias("label"), html.children(row, "td").alias("cells"))
+        return F.struct(html.first_child(row, "th").alias("label"), html.children(row, "td").alias("cells"))
 
     rows = F.filter(F.transform(body_rows(), parts), lambda row: row["label"].isNotNull() & (F.size(row["cells"]) > 0))
     counted = found.withColumn("rows", once(rows)).withColumn("row_count", F.size("rows"))
