@@ -37,7 +37,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--landing", required=True, help="the folder with the raw tables")
         parameters = inspect.signature(job).parameters
         if "warehouse" in parameters:
-            command.add_argument("--warehouse", help="the folder of the stored tables (default: a fresh scratch folder)")
+            command.add_argument("--warehouse", help="the folder of the stored tables (default: a scratch folder)")
         for option, text in _OPTION_HELP.items():
             if option in parameters:
                 action = "store_true" if parameters[option].default is False else "store"

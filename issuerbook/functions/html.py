@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from issuerbook.functions.control import as_column, let
 from issuerbook.functions.text import replace, trim
 
-# How deep an element may hold others of its own name (div in div) before its end is misjudged.
+# How deep an element may hold others of its own name (div in div) and still have its end found.
 NESTING = 24
 # How far into a start tag its id or class is still found.
 TAG_LENGTH = 8192

@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from issuerbook.jobs.run import Run
 from issuerbook.operators.newest import POSITION
 from issuerbook.plans.companies import listings
-from issuerbook.plans.financials import combined, dynamic, earnings, highlights, indicators, products, ratios, statements
+from issuerbook.plans.financials import (
+    combined,
+    dynamic,
+    earnings,
+    highlights,
+    indicators,
+    products,
+    ratios,
+    statements,
+)
 
 
 def statements_update(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -132,6 +141,7 @@ def combined_numbers(spark: SparkSession, landing: str, warehouse: str | None =
     """Republish the screening table: all providers' latest numbers beside each company's details."""
     run = Run(spark, landing, warehouse)
     run.stage(listings.listing_master)
+    run.together(*(partial(run.stage, table) for table in combined.combined_numbers.inputs))
     return run.publish(combined.combined_numbers)
 
 

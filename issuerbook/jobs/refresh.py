@@ -74,6 +74,8 @@ def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None
         run.in_turn(indicators.long_term_indicators),
         run.in_turn(ratios.ratio_series, ratios.ratio_latest),
         run.in_turn(ratios.invest_series),
+        partial(run.stage, indicators.roe_decomposition),
+        partial(run.stage, groups.industry_per),
     )
     run.publish(combined.combined_numbers)
     return _counts(run, _FINANCIAL_RESULTS)

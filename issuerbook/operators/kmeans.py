@@ -22,15 +22,12 @@ _TOLERANCE = 0.005
 def with_cluster(points: DataFrame, coordinates: Sequence[str], extent: str, clusters: int) -> DataFrame:
     """Add `cluster`, from 0. Coordinates run from 0 to below the column `extent`; `points` is read repeatedly."""
     steps = int(GRID_CELLS ** (1 / len(coordinates)))
-    cell = F.array(*(F.floor(F.col(name) * steps / F.col(extent)) for name in coordinates))
+    cell = sum(F.floor(F.col(name) * steps / F.col(extent)) * steps**axis for axis, name in enumerate(coordinates))
     cells = _group_means(points, cell, coordinates)
     if not cells:
         return points.withColumn("cluster", F.lit(0))
     weights, means = (np.array(part) for part in zip(*cells.values(), strict=True))
-    cost, centres = min(
-        (_fit(means, weights, clusters, np.random.default_rng(seed)) for seed in range(_STARTS)),
-        key=lambda fit: fit[0],
-    )
+    cost, centres = min((_fit(means, weights, clusters, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])
     for _ in range(_MAX_PASSES):
         gain = 0.0
         for number, (size, mean) in _group_means(points, _nearest(coordinates, centres), coordinates).items():
@@ -44,25 +41,24 @@ def with_cluster(points: DataFrame, coordinates: Sequence[str], extent: str, clu
 def _group_means(points: DataFrame, group: Column, coordinates: Sequence[str]) -> dict:
     """Size and mean position per value of `group`, in the order of those values."""
     sums = points.groupBy(group).agg(F.count("*"), F.array(*map(F.sum, coordinates))).collect()
-    return {
-        tuple(key) if isinstance(key, list) else key: (size, np.array(total) / size) for key, size, total in sorted(sums)
-    }
+    return {key: (size, np.array(total) / size) for key, size, total in sorted(sums)}
 
 
 def _nearest(coordinates: Sequence[str], centres: np.ndarray) -> Column:
     def distance(centre: np.ndarray) -> Column:
         return sum(F.pow(F.col(name) - float(at), 2) for name, at in zip(coordinates, centre, strict=True))
 
-    choices = (F.struct(distance(at).alias("distance"), F.lit(number).alias("number")) for number, at in enumerate(centres))
+    choices = (F.struct(distance(at).alias("distance"), F.lit(n).alias("number")) for n, at in enumerate(centres))
     return F.array_min(F.array(*choices))["number"]
 
 
-def _fit(means: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _fit(means: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tuple[float, np.ndarray]:
     """Cost and centres of one weighted k-means++ start on the grid cells."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return np.square(means[:, None] - centres).sum(axis=2)
 
+    random = np.random.default_rng(seed)
     centres = means[[random.choice(len(means), p=weights / weights.sum())]]
     while len(centres) < min(clusters, len(means)):
         odds = weights * distances(centres).min(axis=1)

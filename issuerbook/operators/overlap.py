@@ -66,15 +66,11 @@ def _hub_candidates(hubs: DataFrame, ratio: int) -> DataFrame:
         F.count("*").over(tail).alias("length"),
         F.bit_xor(F.xxhash64("member")).over(tail).alias("digest"),
     ).where(ratio * F.col("length") >= F.col("left.size"))
-    smallest = tails.groupBy("member", "digest", F.col("length").alias("right_length")).agg(F.min("left").alias("right"))
+    by_tail = tails.groupBy("member", "digest", F.col("length").alias("right_length"))
+    smallest = by_tail.agg(F.min("left").alias("right")).drop("digest")
     possible = (F.col("left") != F.col("right")) & _is_enough(F.least("length", "right_length"), ratio)
-    return (
-        tails.join(smallest.drop("digest"), "member")
-        .where(possible)
-        .select(
-            F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"), F.lit(0).alias("overlap")
-        )
-    )
+    ordered = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
+    return tails.join(smallest, "member").where(possible).select(*ordered, F.lit(0).alias("overlap"))
 
 
 def _shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from issuerbook.functions.numbers import number
 from issuerbook.operators.concat import join_in_order
 from issuerbook.operators.newest import PROVENANCE, newest
-from issuerbook.plans.companies.listings import IDENTITY, corrected, keyed, listing_master
+from issuerbook.plans.companies.listings import IDENTITY, keyed, listing_master, with_correction
 from issuerbook.plans.table import history, table
 from issuerbook.sources.landing import CODE_LISTS, FACT_CELLS, GROUP_MEMBERS
 from issuerbook.vocabulary import OTHER_INDUSTRY
@@ -15,11 +15,11 @@ from issuerbook.vocabulary import OTHER_INDUSTRY
 @table(GROUP_MEMBERS, listing_master, CODE_LISTS)
 def theme_members(members: DataFrame, listing: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every theme membership of a listed company, repeats included, with hand-kept corrections applied."""
-    themes = members.where(F.col("kind") == "theme").withColumnsRenamed(
-        {"group_name": "theme", "group_note": "theme_note"}
-    )
-    listed = keyed(themes, listing, "name").select("row_id", *IDENTITY, "theme", "theme_note", "note")
-    return corrected(listed, "theme", code_lists, "fix_theme")
+    # Corrections ride on the listing, so that the memberships take one join, which Spark can split if skewed.
+    companies = with_correction(listing, code_lists, "fix_theme")
+    themes = keyed(members.where(F.col("kind") == "theme"), companies, "name", "correction")
+    theme = F.coalesce("correction", "group_name").alias("theme")
+    return themes.select("row_id", *IDENTITY, theme, F.col("group_note").alias("theme_note"), "note")
 
 
 @table(theme_members)

@@ -35,14 +35,14 @@ def codes_on(code_lists: DataFrame, list_name: str) -> DataFrame:
     return code_lists.where(F.col("list_name") == list_name).select("code").distinct()
 
 
-def corrected(rows: DataFrame, column: str, code_lists: DataFrame, list_name: str) -> DataFrame:
-    """Overwrite `column` for the codes that a hand-kept list corrects. A code's first correction counts."""
+def with_correction(companies: DataFrame, code_lists: DataFrame, list_name: str) -> DataFrame:
+    """Add `correction`: the first new value that a hand-kept list has for the code, if any."""
     corrections = (
         code_lists.where((F.col("list_name") == list_name) & F.col("new_value").isNotNull())
         .groupBy("code")
-        .agg(F.min_by("new_value", "row_id").alias("new_value"))
+        .agg(F.min_by("new_value", "row_id").alias("correction"))
     )
-    return rows.join(corrections, "code", "left").withColumn(column, F.coalesce("new_value", column))[rows.columns]
+    return companies.join(corrections, "code", "left")
 
 
 @table(LISTING_SHEETS)
@@ -91,8 +91,10 @@ def tracked_companies(listing: DataFrame, code_lists: DataFrame) -> DataFrame:
 @table(listing_master, CODE_LISTS)
 def active_companies(listing: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The listing without excluded codes and with corrected fiscal months: the rows of the company master."""
-    kept = listing.join(codes_on(code_lists, "exclude"), "code", "left_anti")[listing.columns]
-    return corrected(kept, "fiscal_month", code_lists, "fix_fiscal_month")
+    kept = listing.join(codes_on(code_lists, "exclude"), "code", "left_anti")
+    fiscal_month = F.coalesce("correction", "fiscal_month")
+    corrected = with_correction(kept, code_lists, "fix_fiscal_month").withColumn("fiscal_month", fiscal_month)
+    return corrected.select(listing.columns)
 
 
 @table(FILINGS, listing_master)

@@ -1,7 +1,7 @@
 """Wide tables for spreadsheet users, with a column for whatever items the providers deliver.
 
 The fixed tables publish known items under English names. These use the same merge rules, but take
-their columns from the data, judge by an item's name whether it is a percentage, and keep Korean headings.
+their columns from the data, tell by an item's name whether it is a percentage, and keep Korean headings.
 """
 
 from collections import Counter

@@ -104,7 +104,7 @@ def without_part_years(rows: DataFrame, companies: DataFrame) -> DataFrame:
     aged = with_age(rows.repartition("code"), ["code", "period"]).join(fiscal, "code", "left")
     is_checked = F.col("checked").isNotNull() & (F.col("period") == ANNUAL) & (F.col("age") <= 2)
     is_full_year = after_first("date_text", "년") == F.col("fiscal_month")
-    return aged.where((~is_checked | is_full_year) & (F.col("date_text") != UNDATED))[rows.columns]
+    return aged.where((~is_checked | is_full_year) & (F.col("date_text") != UNDATED)).select(rows.columns)
 
 
 @table(indicator_tables, listing_master, active_companies)

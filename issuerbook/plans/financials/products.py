@@ -1,6 +1,6 @@
 """Figures by product: share of sales, market share, and domestic against export sales.
 
-The sales and export grids are judged fetch by fetch, so a delivery must hold whole fetches.
+The sales and export grids are read fetch by fetch, so a delivery must hold whole fetches.
 """
 
 from pyspark.sql import DataFrame
@@ -42,9 +42,8 @@ def delivered_sales_shares(cells: DataFrame) -> DataFrame:
         grid.where(has_share)
         .join(latest_columns, [*_FETCH, "date_text"])
         .where(F.col("subtotal_line").isNull() | (F.col("line_no") < F.col("subtotal_line")))
-        .select(
-            "product", "code", (F.col("value") / 100).alias("share"), F.col("date_text").alias("as_of_text"), *PROVENANCE
-        )
+        .withColumns({"share": F.col("value") / 100, "as_of_text": F.col("date_text")})
+        .select("product", "code", "share", "as_of_text", *PROVENANCE)
     )
 
 
@@ -91,8 +90,13 @@ def export_cells(cells: DataFrame, keep_equal_values: bool = False) -> DataFrame
         equal = [*_FETCH, "basis", "sales_type", "product", "value_text"]
         grid = greatest_row(grid, equal, ["date_text", *landed_first()])
     share = F.when(F.col("all_blank"), 0.0).otherwise(F.col("value") / 100)
-    shares = with_value(grid).join(fetches, list(_FETCH)).withColumns({"value": share, "date_text": dashed("date_text")})
-    return shares.where(F.col("value").isNotNull()).select(*_EXPORT_ROW, "channel", "value", *PROVENANCE)
+    return (
+        with_value(grid)
+        .join(fetches, list(_FETCH))
+        .withColumns({"value": share, "date_text": dashed("date_text")})
+        .where(F.col("value").isNotNull())
+        .select(*_EXPORT_ROW, "channel", "value", *PROVENANCE)
+    )
 
 
 @cell_history(export_cells, partition=report_year)

@@ -5,12 +5,11 @@ A parsed row keeps its `page_id`, and its `row_id` is its position in the grid i
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from issuerbook.operators.reshape import stack
 from issuerbook.plans.pages import figures, groups, products, texts
 from issuerbook.plans.table import table
-from issuerbook.sources.landing import COMPANY_TEXTS, FACT_CELLS, GROUP_MEMBERS, LANDED_PAGES, PRODUCT_CELLS, Landed
+from issuerbook.sources.landing import COMPANY_TEXTS, FACT_CELLS, GROUP_MEMBERS, LANDED_PAGES, PRODUCT_CELLS
 from issuerbook.vocabulary import EXPORT
 
 _FIGURE_PARSERS = {
@@ -30,19 +29,6 @@ def _position(major: str, minor: str) -> Column:
     return F.shiftleft(F.col(major).cast("bigint"), _POSITION_BITS).bitwiseOR(F.col(minor))
 
 
-def _shaped(rows: DataFrame, like: Landed, **defaults: Column) -> DataFrame:
-    """`rows` with the columns of a raw table. One that they lack takes its default, or null."""
-    present = set(rows.columns)
-    return rows.select(
-        *(
-            field.name
-            if field.name in present
-            else defaults.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(like.schema)
-        )
-    )
-
-
 def fact_cells(pages: DataFrame, *feeds: str) -> DataFrame:
     """The figure cells of these feeds. Indicator pages also deliver the five-year and summary feeds."""
 
@@ -50,7 +36,7 @@ def fact_cells(pages: DataFrame, *feeds: str) -> DataFrame:
         parsed = _FIGURE_PARSERS[feed](pages)
         if "item_order" not in parsed.columns:
             parsed = parsed.withColumn("item_order", F.lit(0))
-        return _shaped(parsed, FACT_CELLS, feed=F.lit(feed), row_id=_position("item_order", "column_no"))
+        return FACT_CELLS.conform(parsed, feed=F.lit(feed), row_id=_position("item_order", "column_no"))
 
     return stack(map(cells, feeds))
 
@@ -65,37 +51,32 @@ def product_cells(pages: DataFrame) -> DataFrame:
     """The sales-mix, market-share and export cells."""
     position = _position("line_no", "column_no")
     by_channel = 2 * position + (F.col("channel") == EXPORT).cast("int")
-    shares = _shaped(products.page_product_cells(pages), PRODUCT_CELLS, row_id=position)
-    exports = _shaped(products.page_export_cells(pages), PRODUCT_CELLS, feed=F.lit("export"), row_id=by_channel)
+    shares = PRODUCT_CELLS.conform(products.page_product_cells(pages), row_id=position)
+    exports = PRODUCT_CELLS.conform(products.page_export_cells(pages), feed=F.lit("export"), row_id=by_channel)
     return shares.unionByName(exports)
 
 
 def profiles(pages: DataFrame) -> DataFrame:
     """The business summaries."""
-    return _shaped(texts.page_profiles(pages), COMPANY_TEXTS, feed=F.lit("profile"), row_id=F.lit(0))
+    return COMPANY_TEXTS.conform(texts.page_profiles(pages), feed=F.lit("profile"), row_id=F.lit(0))
 
 
 def descriptions(pages: DataFrame) -> DataFrame:
     """The descriptions by topic."""
-    return _shaped(texts.page_descriptions(pages), COMPANY_TEXTS, feed=F.lit("description"), row_id=F.col("line_no"))
+    return COMPANY_TEXTS.conform(texts.page_descriptions(pages), feed=F.lit("description"), row_id=F.col("line_no"))
 
 
 def explanations(pages: DataFrame) -> DataFrame:
     """The explanations. An error page has none, and must not blank the stored one."""
     found = texts.page_quote_texts(pages).where(F.col("explanation") != "")
-    return _shaped(found, COMPANY_TEXTS, feed=F.lit("explanation"), row_id=F.lit(0), content=F.col("explanation"))
+    return COMPANY_TEXTS.conform(found, feed=F.lit("explanation"), row_id=F.lit(0), content=F.col("explanation"))
 
 
 def industry_ratios(pages: DataFrame) -> DataFrame:
     """The industry's price-earnings ratio from each quote page that shows one."""
     found = texts.page_quote_texts(pages).where(F.col("industry_per").isNotNull())
-    return _shaped(
-        found,
-        FACT_CELLS,
-        feed=F.lit("industry_per"),
-        row_id=F.lit(0),
-        item_order=F.lit(0),
-        value_text=F.col("industry_per"),
+    return FACT_CELLS.conform(
+        found, feed=F.lit("industry_per"), row_id=F.lit(0), item_order=F.lit(0), value_text=F.col("industry_per")
     )
 
 
@@ -103,4 +84,4 @@ def group_members(pages: DataFrame) -> DataFrame:
     """A crawl of the members of all named groups, numbered through all its pages."""
     members = groups.page_group_members(pages, groups.page_group_links(pages))
     named = members.where(F.col("group_name").isNotNull())
-    return _shaped(named, GROUP_MEMBERS, kind=F.col("group_kind"), row_id=_position("page_id", "member_no"))
+    return GROUP_MEMBERS.conform(named, kind=F.col("group_kind"), row_id=_position("page_id", "member_no"))

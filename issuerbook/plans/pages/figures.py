@@ -67,7 +67,8 @@ def page_statement_cells(pages: DataFrame) -> DataFrame:
         lambda header, before: F.when(header == _YEAR_AGO, year_before(F.get("headers", before))).otherwise(header),
     )
     found = grids(statements.where(F.col("basis").isNotNull()), *sections(wanted)).withColumn("dates", dates)
-    accounts = data_rows(found.where(F.forall("dates", F.isnotnull))).where(F.col("item_order") < F.col("row_count") - 1)
+    rows = data_rows(found.where(F.forall("dates", F.isnotnull)))
+    accounts = rows.where(F.col("item_order") < F.col("row_count") - 1)
     cells = dated_cells(accounts.withColumn("item", _account_name()))
     return cells.where(F.col("date_text") != _YEAR_AGO_CHANGE).select(*PAGE, "basis", "period", "statement", *_CELL)
 
@@ -126,7 +127,8 @@ def page_earnings_cells(pages: DataFrame) -> DataFrame:
     each date. Both runs of dates end with a forecast, which is the only way to tell them apart.
     """
     found = grids(company_pages(pages, "quote"), section(html.first("markup", "div.cop_analysis")))
-    run_ends = F.array_compact(F.transform("headers", lambda header, at: F.when(header.contains(FORECAST_MARK), at + 1)))
+    marked = F.transform("headers", lambda header, at: F.when(header.contains(FORECAST_MARK), at + 1))
+    run_ends = F.array_compact(marked)
     split = (
         found.withColumn("headers", headers_after(3))
         .withColumns({"annual_count": F.get(run_ends, 0), "date_count": F.get(run_ends, 1)})

@@ -59,7 +59,7 @@ def download_rejects(lines: DataFrame) -> DataFrame:
 
 
 @table(landing.FACT_CELLS)
-def judged_cells(cells: DataFrame) -> DataFrame:
+def assessed_cells(cells: DataFrame) -> DataFrame:
     """Every figure cell with its `outcome`, and its `value` if that is `ok`."""
     outcome = (
         F.when(~is_labelled(), "no_label")
@@ -71,13 +71,13 @@ def judged_cells(cells: DataFrame) -> DataFrame:
     return with_value(cells).withColumns({"outcome": outcome, "value": F.when(is_labelled(), F.col("value"))})
 
 
-@table(judged_cells)
+@table(assessed_cells)
 def cleaned_cells(cells: DataFrame) -> DataFrame:
     """The usable cells of all feeds, with numbers in place of texts."""
     return cells.where(F.col("outcome") == "ok").drop("value_text")
 
 
-@table(judged_cells)
+@table(assessed_cells)
 def rejected_cells(cells: DataFrame) -> DataFrame:
     """The quarantine: cells that cleaning rejects, as they were delivered."""
     return cells.where(F.col("outcome") != "ok").drop("value")

@@ -8,29 +8,37 @@ from issuerbook.plans.financials.statements import FIGURE, statement_cells
 from issuerbook.plans.table import table
 
 
-def _over_time() -> WindowSpec:
-    return Window.partitionBy("figure_hash", *FIGURE).orderBy("fetched_at")
+def _over_time(*within: str) -> WindowSpec:
+    return Window.partitionBy("figure_hash", *FIGURE, *within).orderBy("fetched_at")
 
 
 @table(statement_cells)
 def statement_timeline(cells: DataFrame) -> DataFrame:
-    """One row per figure and fetch, with the `previous` fetch's value.
+    """Each figure's first fetch of a day and every change after it, with the `previous` value.
 
-    Copies are collapsed before the window, and that is per figure, so a much-fetched company is spread
-    over its hundreds of figures.
+    A day's first row also has the day's number of `fetches`. However often one figure was delivered, no
+    task sees all of it: copies are collapsed before the first shuffle, repeats are dropped day by day,
+    and only what is left is put in order across days.
     """
+    value, previous = F.col("value"), F.col("previous")
     fetches = greatest_row(cells, [*FIGURE, "fetched_at"], landed_first()).drop(*POSITION)
-    return fetches.withColumn("figure_hash", F.hash(*FIGURE)).withColumn("previous", F.lag("value").over(_over_time()))
+    within_day = _over_time("fetch_day")
+    whole_day = within_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        fetches.withColumns({"figure_hash": F.hash(*FIGURE), "fetch_day": F.col("fetched_at").cast("date")})
+        .withColumns({"previous": F.lag(value).over(within_day), "fetches": F.count("*").over(whole_day)})
+        .where(~value.eqNullSafe(previous))
+        .withColumn("fetches", F.when(previous.isNull(), F.col("fetches")))
+        .withColumn("previous", F.lag(value).over(_over_time()))
+    )
 
 
 @table(statement_timeline)
 def merge_statistics(timeline: DataFrame) -> DataFrame:
     """Per day of fetching, how many figures were new, restated, or the same as before."""
-    previous, value = F.col("previous"), F.col("value")
-    return timeline.groupBy(F.col("fetched_at").cast("date").alias("fetch_day")).agg(
-        F.count_if(previous.isNull()).alias("inserted"),
-        F.count_if(previous != value).alias("changed"),
-        F.count_if(previous == value).alias("unchanged"),
+    inserted, changed = F.count_if(F.col("previous").isNull()), F.count_if(F.col("previous") != F.col("value"))
+    return timeline.groupBy("fetch_day").agg(
+        inserted.alias("inserted"), changed.alias("changed"), (F.sum("fetches") - inserted - changed).alias("unchanged")
     )
 
 

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT *, CASE
         WHEN @trim(line) = '' THEN 'blank'
         WHEN NOT well_formed THEN 'field_count'
@@ -11,4 +11,4 @@ WITH judged AS (
     END AS reason
     FROM download_fields
 )
-SELECT row_id, folder, file_name, line_no, reason, line FROM judged WHERE reason IS NOT NULL
+SELECT row_id, folder, file_name, line_no, reason, line FROM assessed WHERE reason IS NOT NULL

@@ -48,7 +48,8 @@ def industry_from_products(companies: DataFrame, industries: DataFrame) -> DataF
     far the predictions for unclassified companies can be trusted.
     """
     label = F.nullif("portal_industry", F.lit(OTHER_INDUSTRY))
-    role = F.when(label.isNull(), "unlabelled").when(F.right("code", F.lit(1)).isin("0", "1"), "test").otherwise("train")
+    held_out = F.right("code", F.lit(1)).isin("0", "1")
+    role = F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
     products = F.array_remove(F.array_distinct(F.transform(F.split(F.lower("main_products"), ","), trim)), "")
     described = (
         companies.where(~is_blank("main_products"))

@@ -31,12 +31,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not spark.sparkContext.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{(shared or _local_folder()).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{(shared or _local_folder().name).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="issuerbook-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="issuerbook-", ignore_cleanup_errors=True)
 
 
 def staged(rows: DataFrame) -> DataFrame:

@@ -4,12 +4,13 @@ Files are kept as lines until a job parses them, so that a faulty line can be qu
 file name and position instead of failing, or silently shortening, the load.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from issuerbook.functions.control import once
 from issuerbook.functions.dates import day
-from issuerbook.functions.text import extract, matches
+from issuerbook.functions.text import extract, matches, replace
 
 # The fields of each download folder, in file order. Headers are spelled too variously to go by.
 LAYOUTS = {
@@ -25,23 +26,25 @@ _LABELS = ("day", "code", "name", "watch_flag", "serial_no", "total_count")
 # What the exchange prints for a figure that does not apply.
 NO_VALUE = "-"
 
+_LINE_BITS = 24
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def read_download_files(spark: SparkSession, root: str) -> DataFrame:
-    """The lines of `<root>/<folder>/*.csv`, shaped like the `download_lines` table.
+def read_download_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+    """The lines of `<root>/**/<folder>/*.csv`, shaped like the `download_lines` table.
 
     A file's modification time stands for the time of its download. One download is one day or one
     company, so a task reads each file whole and can number its lines.
     """
-    files = spark.read.option("pathGlobFilter", "*.csv").text(root, wholetext=True, recursiveFileLookup=True)
+    files = reader.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     lines = files.select(
+        F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS).alias("row_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.url_decode(replace("_metadata.file_name", "+", "%2B")).alias("file_name"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line_no", "line"),
     )
-    return lines.select(F.monotonically_increasing_id().alias("row_id"), "*")
+    return lines.withColumn("row_id", F.col("row_id").bitwiseOR(F.col("line_no")))
 
 
 def measures(folder: str) -> list[str]:

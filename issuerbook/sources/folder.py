@@ -20,6 +20,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self.exists(name) and self._files.getFileStatus(self._at(name)).isDirectory()
+
     def entries(self, name: str) -> list[str]:
         """The names inside a subfolder, sorted; none if it is missing."""
         if not self.exists(name):

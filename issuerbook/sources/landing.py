@@ -1,12 +1,15 @@
-"""The landing folder: one Parquet file or folder per raw table, read with a declared schema.
+"""The landing folder: one file or folder per raw table, read with a declared schema.
 
-Declaring the schema keeps stock codes as text, spares a look at the files, and reads a column that a
-delivery lacks as null. That is how `page_id` works: it is set only on rows parsed from a landed page.
+A table is `<name>.parquet`, which may be partitioned, or for hand-kept lists `<name>.csv` with a header.
+Declaring the schema keeps stock codes as text, and reads a column that a delivery lacks as null. That is
+how `page_id` works: it is set only on rows parsed from a landed page.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from issuerbook.sources.downloads import read_download_files
 from issuerbook.sources.folder import Folder
@@ -22,6 +25,12 @@ class Landed:
     name: str
     schema: str
 
+    def conform(self, rows: DataFrame, **defaults: Column) -> DataFrame:
+        """`rows` with exactly this table's columns. One that they lack takes its default, or null."""
+        columns = defaults | {name: F.col(name) for name in rows.columns}
+        fields = StructType.fromDDL(self.schema)
+        return rows.select(*(columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields))
+
 
 FACT_CELLS = Landed(
     "fact_cells",
@@ -81,20 +90,38 @@ class Landing:
         self.folder = Folder(spark, str(root))
 
     def has(self, table: Landed) -> bool:
-        return self.folder.exists(f"{table.name}.parquet")
+        return self.folder.exists(self._entry(table))
 
     def read(self, table: Landed) -> DataFrame:
-        if table == DOWNLOAD_LINES and not self.has(table) and self.folder.exists(DOWNLOADS_FOLDER):
-            return read_download_files(self.spark, self.folder.path(DOWNLOADS_FOLDER))
-        return self.spark.read.schema(table.schema).parquet(self.folder.path(f"{table.name}.parquet"))
+        entry = self._entry(table)
+        path = self.folder.path(entry)
+        if entry == DOWNLOADS_FOLDER:
+            return read_download_files(self.spark.read, path)
+        if entry.endswith(".csv"):
+            sheet = self.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+            return table.conform(sheet)
+        return self.spark.read.schema(table.schema).parquet(path)
 
     def stream(self, table: Landed, batch_bytes: int) -> DataFrame:
-        """The table as a stream of its files, about `batch_bytes` of them per batch."""
+        """A Parquet table or the downloads as a stream of files, about `batch_bytes` of them per batch."""
+        entry, reader = self._entry(table), self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        # By default Spark ignores a file that is a week older than the newest, but old fetches do land late.
+        reader = reader.option("maxFileAge", "36500d")
+        if entry == DOWNLOADS_FOLDER:
+            return read_download_files(reader, self.folder.path(entry))
+        if not self.folder.exists(f"{table.name}.parquet"):
+            raise FileNotFoundError(self.folder.path(f"{table.name}.parquet"))
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
-        pattern = self.folder.path(f"{table.name}.{{parquet}}")
-        return self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        pattern = entry if self.folder.is_folder(entry) else f"{{{entry}}}"
+        return reader.schema(table.schema).parquet(self.folder.path(pattern))
 
     def fingerprint(self) -> str:
-        """A short text that changes when a landed file is added, removed or rewritten. No file is opened."""
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.folder.root)
-        return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+        """A short text that changes when a file of a raw table is added, removed or rewritten. No file is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self.folder.path("*.{parquet,csv}"))
+        return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+    def _entry(self, table: Landed) -> str:
+        """The name under which a table was landed, or else the one under which it is expected."""
+        names = [f"{table.name}.parquet", DOWNLOADS_FOLDER if table == DOWNLOAD_LINES else f"{table.name}.csv"]
+        return next(filter(self.folder.exists, names), names[0])

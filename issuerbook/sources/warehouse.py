@@ -57,6 +57,15 @@ class Warehouse:
             self._seen.setdefault(name, self._latest(name))
         return self._seen[name]
 
+    def tables(self) -> list[str]:
+        """The names of all stored tables."""
+        return [name for name in self.folder.entries("") if self.version(name)]
+
+    def create_views(self) -> None:
+        """Make every stored table available to `spark.sql` under its name."""
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(name)
+
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or just the given partitions of it."""
         version = self.version(name)

@@ -10,7 +10,9 @@ from issuerbook.plans.table import History
 BATCH_BYTES = 256 * 2**30
 
 
-def start_merging(run: Run, history: History, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> StreamingQuery:
+def start_merging(
+    run: Run, history: History, every: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Merge the files that have not been seen yet into a history, batch by batch.
 
     With `every`, such as "5 minutes", the stream keeps looking for more; otherwise it ends when it has

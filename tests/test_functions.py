@@ -23,7 +23,7 @@ def check(spark):
 
 def test_number(check):
     valid = {"1,234": 1234, "12.5%": 12.5, "-7": -7, " 3 ": 3, "+.5": 0.5, "5.": 5, "1e3": 1000, "\xa04\n": 4, "8 %": 8}
-    invalid = ["-", "", "N/A", "1d", "1f", "NaN", "inf", "(35)", "1_0", "１２", "1.2.3", "1e999", "-1e999", "0x1", "1 2", None]
+    invalid = ["", "1 2", None, *"- N/A 1d 1f NaN inf (35) 1_0 １２ 1.2.3 1e999 -1e999 0x1".split()]
     check(numbers.number, valid | dict.fromkeys(invalid))
 
 
@@ -34,14 +34,21 @@ def test_whole_numbers(check):
 
 @pytest.mark.parametrize(
     ("values", "mean"),
-    [([1, 2, 4, 10], 3), ([5, 5, 5], 5), ([1, 2], None), ([None], None), ([None, 3, 4, 8], 4), ([-1e30, 1, 2, 1e20], 1.5)],
+    [
+        ([1, 2, 4, 10], 3),
+        ([5, 5, 5], 5),
+        ([1, 2], None),
+        ([None], None),
+        ([None, 3, 4, 8], 4),
+        ([-1e30, 1, 2, 1e20], 1.5),
+    ],
 )
 def test_trimmed_mean(spark, values, mean):
     assert frame(spark, "x double", [(value,) for value in values]).agg(numbers.trimmed_mean("x")).first()[0] == mean
 
 
 def test_text(check):
-    check(text.trim, {"\xa0\t a b\r\n": "a b", "　a": "　a", None: None})
+    check(text.trim, {"\xa0\t a b\r\n": "a b", "\u3000a": "\u3000a", None: None})
     check(text.is_blank, {" \xa0": True, None: True, "a": False})
     check(lambda x: text.after_first(x, "("), {"a(b(c": "b(c", "a(": "", "a": None})
     check(lambda x: text.zero_padded(x, 6), {"7": "000007", "123456": "123456", "1234567": "1234567"})
@@ -89,7 +96,8 @@ def test_end_tags_may_be_left_out(check):
 
 
 def test_text_of_markup(check):
-    cases = {"a<!-- <b> -->b<style>p{}</style>": "ab", "&nbsp;&lt;i&gt; R&D&#33;": "<i> R&D!", "null": "null", None: None}
+    cases = {"a<!-- <b> -->b<style>p{}</style>": "ab", "&nbsp;&lt;i&gt; R&D&#33;": "<i> R&D!"}
+    cases |= {"null": "null", None: None}
     check(lambda x: html.text(html.markup(x)), cases)
 
 

@@ -1,7 +1,6 @@
 """Deliveries may be split, late, repeated or empty: the stored tables end up the same."""
 
 import zlib
-from datetime import date
 
 import pytest
 
@@ -55,7 +54,8 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path, warehouse):
     restated = [cell("statement", "A", 2, "자산", "2", "2024/12")]
     folders = []
     for name, cells in (("years", years), ("restated", restated)):
-        history = financials.statements_update(spark, land(tmp_path / name, fact_cells=cells, **companies("A")), warehouse)
+        delivery = land(tmp_path / name, fact_cells=cells, **companies("A"))
+        history = financials.statements_update(spark, delivery, warehouse)
         folders.append(Warehouse(spark, warehouse).version("statement_history").folders)
     assert values(history, "date_text", "value") == [("2001/12", 1), ("2024/12", 2)]
     assert folders[0]["2001"] == folders[1]["2001"]
@@ -63,7 +63,8 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path, warehouse):
 
 
 def test_companies_that_are_no_longer_tracked_leave_the_statement_history(spark, tmp_path, warehouse):
-    cells = [cell("statement", code, 1, "자산", "1", f"{year}/12") for code, year in (("A", 2024), ("B", 2024), ("B", 2001))]
+    reports = [("A", "2024/12"), ("B", "2024/12"), ("B", "2001/12")]
+    cells = [cell("statement", code, 1, "자산", "1", date_text) for code, date_text in reports]
     financials.statements_update(spark, land(tmp_path / "both", fact_cells=cells, **companies("A", "B")), warehouse)
     history = financials.statements_update(spark, land(tmp_path / "one", **companies("A")), warehouse)
     assert values(history, "code") == [("A",)]
@@ -76,13 +77,18 @@ def test_added_items_are_stored_and_displace_no_known_ones(spark, tmp_path, ware
         [cell("earnings", "A", 3, "새 항목", "5", "2024.12")],
     ]
     for number, cells in enumerate(deliveries):
-        series = financials.earnings_series(spark, land(tmp_path / str(number), fact_cells=cells, **companies("A")), warehouse)
+        delivery = land(tmp_path / str(number), fact_cells=cells, **companies("A"))
+        series = financials.earnings_series(spark, delivery, warehouse)
     assert values(series, "flag", "revenue", "operating_profit") == [("실적", 12, None)]
     assert values(Warehouse(spark, warehouse).read("earnings_history"), "item", "value") == [("매출액", 12), ("새 항목", 5)]
 
 
 def test_rerunning_a_day_replaces_only_its_snapshot(spark, tmp_path, warehouse):
-    first = [cell("summary", "A", 1, "PBR", "1"), cell("summary", "A", 2, "PER", "20"), cell("five_year", "A", 2, "5년PER", "7")]
+    first = [
+        cell("summary", "A", 1, "PBR", "1"),
+        cell("summary", "A", 2, "PER", "20"),
+        cell("five_year", "A", 2, "5년PER", "7"),
+    ]
     financials.indicator_snapshots(spark, land(tmp_path / "first", fact_cells=first), warehouse)
     rerun = land(tmp_path / "rerun", fact_cells=[cell("summary", "A", 2, "PER", "30")], **companies("A"))
     assert values(financials.indicator_snapshots(spark, rerun, warehouse), "value") == [(1,), (7,), (30,)]
@@ -92,7 +98,7 @@ def test_rerunning_a_day_replaces_only_its_snapshot(spark, tmp_path, warehouse):
 
 def test_rerunning_a_price_run_replaces_only_its_snapshot(spark, tmp_path, warehouse):
     def bar(run: str, day: int, close: float) -> dict:
-        return {"code": "A", "run_name": run, "fetched_at": at(day), "trade_date": date(2024, 5, 2), "close_price": close}
+        return {"code": "A", "run_name": run, "fetched_at": at(day), "trade_date": at(1).date(), "close_price": close}
 
     for name, runs in (("both", [bar("spring", 1, 10), bar("autumn", 2, 11)]), ("rerun", [bar("autumn", 3, 12)])):
         bars = market.price_run_snapshots(spark, land(tmp_path / name, price_runs=runs, **companies("A")), warehouse)

@@ -46,14 +46,16 @@ def test_newest_fetch_keeps_all_its_rows(spark):
 
 def test_spread_averages_and_melt_undoes_it(spark):
     facts = [("k", "x", 1), ("k", "x", 3), ("k", "it's", 5), ("m", "x", 7), ("other", "z", 9), ("k", None, 9)]
-    wide = reshape.spread(frame(spark, "key string, item string, value double", facts), ["key"], {"x": "x", "it's": "y"})
+    long = frame(spark, "key string, item string, value double", facts)
+    wide = reshape.spread(long, ["key"], {"x": "x", "it's": "y"})
     assert values(wide, "key", "x", "y") == [("k", 2, 5), ("m", 7, None)]
     again = reshape.spread(reshape.melt(wide, ["key"], ["x", "y"]), ["key"], {"x": "x", "y": "y"}, label="measure")
     assert values(again, "key", "x", "y") == values(wide, "key", "x", "y")
 
 
 def test_only_wholly_null_columns_are_dropped(spark):
-    wide = frame(spark, "key string, zero double, some double, none double", [(None, 0, None, None), (None, 0, 1, None)])
+    rows = [(None, 0, None, None), (None, 0, 1, None)]
+    wide = frame(spark, "key string, zero double, some double, none double", rows)
     assert reshape.without_empty_columns(wide, ["zero", "some", "none"]).columns == ["key", "zero", "some"]
 
 
@@ -62,17 +64,20 @@ def test_join_in_order_across_blocks(spark):
     positions = generator.sample(range(-300_000, 300_000), 500)
     rows = [("hot", generator.choice([None, "", "a", "b, c", "가"]), position) for position in positions]
     expected = ", ".join(text for _, text, _ in sorted(rows, key=lambda row: row[2]) if text is not None)
-    lines = join_in_order(frame(spark, "key string, text string, at bigint", [*rows, ("none", None, 1)]), ["key"], "text", "at")
+    texts = frame(spark, "key string, text string, at bigint", [*rows, ("none", None, 1)])
+    lines = join_in_order(texts, ["key"], "text", "at")
     assert values(lines, "key", "joined", "row_count") == [("hot", expected, 500), ("none", None, 1)]
 
 
 def test_smaller_counts(spark):
     generator = random.Random(4)
-    pool = [0.0, -0.0, 5e-324, -5e-324, 1e308, -1e308, *[7.0] * 100, *(7 + generator.random() / 500 for _ in range(100))]
+    crowded = [7.0] * 100 + [7 + generator.random() / 500 for _ in range(100)]
+    pool = [0.0, -0.0, 5e-324, -5e-324, 1e308, -1e308, *crowded]
     rows = [(generator.choice("aab"), value) for value in pool + [generator.gauss(0, 3) for _ in range(100)]]
     ranked = with_smaller_count(frame(spark, "key string, value double", [*rows, ("a", None)]), ["key"], "value")
     expected = [
-        (key, value, sum(k == key and v < value for k, v in rows), sum(k == key for k, _ in rows)) for key, value in rows
+        (key, value, sum(k == key and v < value for k, v in rows), sum(k == key for k, _ in rows))
+        for key, value in rows
     ]
     assert sorted(map(tuple, ranked.collect())) == sorted(expected)
 
@@ -121,7 +126,8 @@ def test_spanning_links_connect_what_all_pairs_connect(spark, hub_degree):
         | set(generator.sample(range(10, 700), generator.randint(3, 9)))
         for group in range(150)
     }
-    linked = {(a, b) for a, b in combinations(groups, 2) if 5 * len(groups[a] & groups[b]) >= len(groups[a] | groups[b])}
+    pairs = combinations(groups.items(), 2)
+    linked = {(a, b) for (a, left), (b, right) in pairs if 5 * len(left & right) >= len(left | right)}
     found = {tuple(sorted(link)) for link in spanning_links(memberships(spark, groups), 5, hub_degree).collect()}
     assert found <= linked
     assert smallest_connected(found) == smallest_connected(linked)
@@ -138,7 +144,8 @@ def test_a_member_of_every_group_does_not_pair_them_all(spark):
 def test_clusters_find_separate_groups_on_any_partitioning(spark):
     generator = np.random.default_rng(6)
     corners = np.array([(x, y) for x in (100, 500, 900) for y in (100, 900)])
-    points = [(blob, *(corners[blob] + generator.integers(-60, 60, 2)).tolist(), 1000) for blob in [0] * 200 + [*range(6)] * 30]
+    blobs = [0] * 200 + [*range(6)] * 30
+    points = [(blob, *(corners[blob] + generator.integers(-60, 60, 2)).tolist(), 1000) for blob in blobs]
     rows = frame(spark, "blob int, x bigint, y bigint, extent bigint", points)
     first, second = (
         values(with_cluster(rows.repartition(parts), ["x", "y"], "extent", 6), "blob", "cluster") for parts in (1, 5)

@@ -60,7 +60,8 @@ def assert_published(spark, warehouse, counts, folder, stored_names: dict[str, s
         expected = specified(name, folder)
         stored = Warehouse(spark, warehouse).read(stored_names.get(name, name))
         assert_same_rows(stored.select(*expected[0]), expected)
-        assert (row_count, companies) == (len(expected), len({row.get("company_key") or row["code"] for row in expected}))
+        assert row_count == len(expected)
+        assert companies == len({row.get("company_key") or row["code"] for row in expected})
 
 
 def test_full_refresh_resumes_after_a_stop(spark, sample, with_pages_of, warehouse, monkeypatch):
@@ -86,7 +87,7 @@ def test_full_refresh_resumes_after_a_stop(spark, sample, with_pages_of, warehou
     assert counts.count() == 12
     assert_published(spark, warehouse, counts, expected, histories)
     store = Warehouse(spark, warehouse)
-    assert {store.version(name).number for name in store.folder.entries("")} == {1}
+    assert {store.version(name).number for name in store.tables()} == {1}
 
     assert_published(spark, warehouse, refresh.full_refresh(spark, sample, warehouse), expected, histories)
     assert Warehouse(spark, warehouse).version("statement_history").number == 2

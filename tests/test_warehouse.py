@@ -86,3 +86,12 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):
         scratch_path(spark, "test")
+
+
+def test_tables_can_be_queried_with_sql(spark, warehouse):
+    session = spark.newSession()
+    store = Warehouse(session, warehouse)
+    store.export_csv("numbers", store.replace("numbers", session.range(3)))
+    store.create_views()
+    assert store.tables() == ["numbers"]
+    assert session.sql("SELECT sum(id) FROM numbers").first()[0] == 3

@@ -51,6 +51,7 @@ def test_too_many_items_fail_instead_of_being_cut(spark, tmp_path, monkeypatch):
 def test_earnings_slices_lack_their_empty_columns(spark, tmp_path, warehouse):
     cells = [cell("earnings", "A", 1, "매출액", "0", "2024.12"), cell("earnings", "A", 1, "EPS(원)", "3", "2025.12(E)")]
     quality.empty_column_report(spark, land(tmp_path / "landing", fact_cells=cells, **companies("A")), warehouse)
-    actuals, forecasts = (Warehouse(spark, warehouse).read(f"earnings_annual_{flag}") for flag in ("actuals", "forecasts"))
+    store = Warehouse(spark, warehouse)
+    actuals, forecasts = store.read("earnings_annual_actuals"), store.read("earnings_annual_forecasts")
     assert [name for name, kind in actuals.dtypes if kind == "double"] == ["revenue"]
     assert [name for name, kind in forecasts.dtypes if kind == "double"] == ["eps"]
