@@ -49,5 +49,5 @@ def trimmed_mean(value: Column | str) -> Column:
     Subtracting the extremes from a sum instead would let one wild outlier wipe out the other digits.
     """
     values = F.sort_array(F.collect_list(value))
-    inner = F.size(values) - 2
+    inner = F.count(value).cast("int") - 2
     return F.when(inner > 0, F.aggregate(F.slice(values, 2, inner), F.lit(0.0), lambda total, x: total + x) / inner)

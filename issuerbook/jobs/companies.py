@@ -1,15 +1,12 @@
 """Jobs that keep the company master data."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from issuerbook.jobs.run import Run
 from issuerbook.operators.newest import POSITION
 from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies import groups, listings, master, texts
-from issuerbook.plans.table import Table
+from issuerbook.sources import landing as raw
 
 
 def listing_master(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -66,21 +63,12 @@ def company_descriptions(spark: SparkSession, landing: str, warehouse: str | Non
 
 def description_pieces(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild `product_pieces` and `raw_material_pieces`, with one row per bullet, and return both."""
-    return _publish_by_topic(Run(spark, landing, warehouse), texts.description_pieces, "pieces")
+    return stack(Run(spark, landing, warehouse).publish_together(*texts.PIECE_TABLES))
 
 
 def description_details(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild `product_details` and `raw_material_details`, with each bullet's name and detail, and return both."""
-    return _publish_by_topic(Run(spark, landing, warehouse), texts.description_details, "details")
-
-
-def _publish_by_topic(run: Run, table: Table, suffix: str) -> DataFrame:
-    rows = run.derive(table)
-    writes = (
-        partial(run.warehouse.replace, f"{prefix}_{suffix}", rows.where(F.col("label") == topic))
-        for topic, prefix in texts.LIST_TOPICS.items()
-    )
-    return stack(run.together(*writes))
+    return stack(Run(spark, landing, warehouse).publish_together(*texts.DETAIL_TABLES))
 
 
 def company_master(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -102,5 +90,28 @@ def company_overview(spark: SparkSession, landing: str, warehouse: str | None =
     """Rebuild master, industry lines and classification from the same inputs, then the overview over them."""
     run = Run(spark, landing, warehouse)
     run.stage(listings.listing_master)
+    return _publish_overview(run)
+
+
+def master_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Take in whichever lists and texts were landed, then rebuild everything up to the overview, which is returned."""
+    run = Run(spark, landing, warehouse)
+    if run.landing.has(raw.LISTING_SHEETS):
+        run.publish(listings.listing_master)
+    chains = [
+        (raw.LISTING_SHEETS, listings.sector_listing),
+        (raw.FILINGS, listings.filing_companies),
+        (raw.GROUP_MEMBERS, groups.theme_members, groups.themes_per_company),
+        (raw.GROUP_MEMBERS, groups.industry_members),
+        (raw.COMPANY_TEXTS, texts.company_explanations),
+        (raw.COMPANY_TEXTS, texts.company_profiles),
+        (raw.COMPANY_TEXTS, texts.company_descriptions),
+    ]
+    run.together(*(run.in_turn(*tables) for source, *tables in chains if run.landing.has(source)))
+    run.publish_together(*texts.PIECE_TABLES, *texts.DETAIL_TABLES)
+    return _publish_overview(run)
+
+
+def _publish_overview(run: Run) -> DataFrame:
     run.publish_together(master.company_master, master.companies_per_industry, master.standard_classification)
     return run.publish(master.company_overview)

@@ -132,9 +132,11 @@ def long_term_indicators(spark: SparkSession, landing: str, warehouse: str | Non
     return Run(spark, landing, warehouse).publish(indicators.long_term_indicators)
 
 
-def roe_decomposition(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+def roe_decomposition(
+    spark: SparkSession, landing: str, warehouse: str | None = None, *, averaged: bool = False
+) -> DataFrame:
     """Give each company's current return on equity and its three factors, from all summary snapshots."""
-    return Run(spark, landing, warehouse).derive(indicators.roe_decomposition)
+    return Run(spark, landing, warehouse).derive(indicators.roe_decomposition, averaged=averaged)
 
 
 def combined_numbers(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:

@@ -198,6 +198,7 @@ def group_refresh(spark: SparkSession, landing: str, warehouse: str | None = Non
     run = Run(spark, landing, warehouse)
     run.substitute(raw.GROUP_MEMBERS, staged(deliveries.group_members(run.read(raw.LANDED_PAGES))))
     themes, industries = run.publish_together(groups.theme_members, groups.industry_members)
+    run.publish(groups.themes_per_company)
     memberships = (
         rows.select(F.lit(kind).alias("group_kind"), F.col(name).alias("group_name"), *listings.IDENTITY)
         for rows, kind, name in ((themes, "theme", "theme"), (industries, "industry", "portal_industry"))

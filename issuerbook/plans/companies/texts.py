@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from issuerbook.functions.text import after_first, remove, replace, trim
 from issuerbook.operators.newest import PROVENANCE, newest
 from issuerbook.plans.companies.listings import keyed, listing_master
-from issuerbook.plans.table import history, table
+from issuerbook.plans.table import Table, history, table
 from issuerbook.sources.landing import COMPANY_TEXTS
 
 BULLET = "▷"
 # "The company", with which nearly every sentence of an explanation starts.
 _SUBJECT = "동사는"
 # The topics that are bullet lists, and what their tables are called after.
-LIST_TOPICS = {"주요제품": "product", "원재료": "raw_material"}
+_LIST_TOPICS = {"주요제품": "product", "원재료": "raw_material"}
 
 
 @table(COMPANY_TEXTS)
@@ -75,7 +75,7 @@ def company_descriptions(descriptions: DataFrame, listing: DataFrame) -> DataFra
 @table(company_descriptions, listing_master)
 def description_pieces(descriptions: DataFrame, listing: DataFrame) -> DataFrame:
     """One row per bullet of the product and raw-material descriptions. One-character leftovers go."""
-    lists = descriptions.where(F.col("label").isin(*LIST_TOPICS)).join(listing.select("code", "name"), "code")
+    lists = descriptions.where(F.col("label").isin(*_LIST_TOPICS)).join(listing.select("code", "name"), "code")
     pieces = lists.select("*", F.posexplode(F.split("content", BULLET)).alias("piece_no", "piece"))
     return pieces.where(F.length("piece") >= 2).select(
         "company_key", "label", "piece_no", "code", "name", "as_of_text", trim("piece").alias("piece")
@@ -89,3 +89,15 @@ def description_details(pieces: DataFrame) -> DataFrame:
     halves = F.when(piece.contains(":"), F.split(piece, ":", 2)).otherwise(F.split(piece, r"\(", 2))
     named = pieces.where(F.length(halves[0]) >= 2)
     return named.withColumns({"item_name": trim(halves[0]), "detail": trim(F.get(halves, 1))}).drop("piece")
+
+
+def _per_topic(bullets: Table, suffix: str) -> list[Table]:
+    def only(topic: str) -> Table:
+        return Table(f"{_LIST_TOPICS[topic]}_{suffix}", lambda rows: rows.where(F.col("label") == topic), (bullets,))
+
+    return [only(topic) for topic in _LIST_TOPICS]
+
+
+# Products and raw materials are stored apart.
+PIECE_TABLES = _per_topic(description_pieces, "pieces")
+DETAIL_TABLES = _per_topic(description_details, "details")

@@ -7,7 +7,7 @@ from issuerbook.functions.control import once
 from issuerbook.functions.numbers import number, trimmed_mean
 from issuerbook.functions.text import after_first, before_first, remove, trim
 from issuerbook.operators.newest import PROVENANCE, newest_fetch, recency
-from issuerbook.operators.reshape import as_fractions, melt, spread_newest_fetch, suffixed, with_age
+from issuerbook.operators.reshape import as_fractions, melt, spread, spread_newest_fetch, suffixed, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, listing_master, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
 from issuerbook.plans.table import cell_history, table
@@ -87,11 +87,11 @@ def indicator_snapshots(values: DataFrame) -> DataFrame:
     return values
 
 
-def _newest_values(snapshots: DataFrame, feed: str, columns: dict[str, str]) -> DataFrame:
-    """Per code of a feed, the newest value of each item over all snapshots."""
+def _newest_values(snapshots: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Per code, the newest value of each item over all snapshots."""
     item, order = F.col("item"), F.struct(*recency())
     values = (F.max_by("value", F.when(item == wanted, order)).alias(name) for wanted, name in columns.items())
-    return snapshots.where(F.col("feed") == feed).groupBy("code").agg(*values)
+    return snapshots.groupBy("code").agg(*values)
 
 
 def without_part_years(rows: DataFrame, companies: DataFrame) -> DataFrame:
@@ -143,14 +143,20 @@ def long_term_indicators(series: DataFrame, snapshots: DataFrame, tracked: DataF
     for suffix, wanted in _LATEST.items():
         columns += suffixed(CORE_MEASURES, suffix, (period == wanted) & (F.col("age") == 1))
     from_series = with_age(series, ["code", "period"]).groupBy("code").agg(*columns)
-    five_year = as_fractions(
-        _newest_values(snapshots, "five_year", FIVE_YEAR_ITEMS), ["roe_5y", "eps_growth_5y", "bps_growth_5y"]
-    )
-    return keyed(five_year.join(from_series, "code", "full"), tracked).drop("code")
+    five_year = _newest_values(snapshots.where(F.col("feed") == "five_year"), FIVE_YEAR_ITEMS)
+    wide = as_fractions(five_year, ["roe_5y", "eps_growth_5y", "bps_growth_5y"]).join(from_series, "code", "full")
+    return keyed(wide, tracked).drop("code")
 
 
 @table(indicator_snapshots, listing_master)
-def roe_decomposition(snapshots: DataFrame, listing: DataFrame) -> DataFrame:
-    """Each listed company's current multiples and its return on equity with the three factors."""
-    current = _newest_values(snapshots.where(F.col("item").isin(*SUMMARY_ITEMS)), "summary", SUMMARY_ITEMS)
-    return keyed(as_fractions(current, ["roe_r"]), listing).drop("code")
+def roe_decomposition(snapshots: DataFrame, listing: DataFrame, averaged: bool = False) -> DataFrame:
+    """Each listed company's multiples and its return on equity with the three factors.
+
+    A column has the item's newest value or, if `averaged`, the mean of all the distinct values it has had.
+    """
+    summaries = snapshots.where((F.col("feed") == "summary") & F.col("item").isin(*SUMMARY_ITEMS))
+    if averaged:
+        wide = spread(summaries.select("code", "item", "value").distinct(), ["code"], SUMMARY_ITEMS)
+    else:
+        wide = _newest_values(summaries, SUMMARY_ITEMS)
+    return keyed(as_fractions(wide, ["roe_r"]), listing).drop("code")

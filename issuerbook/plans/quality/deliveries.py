@@ -118,11 +118,17 @@ def approx_feed_coverage(cells: DataFrame) -> DataFrame:
     monthly = (
         with_value(cells)
         .where(is_usable())
-        .groupBy("feed", F.trunc(F.col("fetched_at").cast("date"), "month").alias("month"))
+        .select(
+            "feed",
+            F.trunc(F.col("fetched_at").cast("date"), "month").alias("month"),
+            F.xxhash64("code").alias("code"),
+            figure.alias("figure"),
+        )
+        .groupBy("feed", "month")
         .agg(
             F.count("*").alias("cells"),
-            F.hll_sketch_agg(F.xxhash64("code"), _SKETCH_BITS).alias("codes"),
-            F.hll_sketch_agg(figure, _SKETCH_BITS).alias("figures"),
+            F.hll_sketch_agg("code", _SKETCH_BITS).alias("codes"),
+            F.hll_sketch_agg("figure", _SKETCH_BITS).alias("figures"),
         )
     )
     return (

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key of a join even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond this many groups in a task, Spark sorts the rest of its input instead of updating sketches in place.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Recording the Python call site of every column expression dominates planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -29,6 +29,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The name of the last file that a glob pattern matches, without fetching all the others from the JVM."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

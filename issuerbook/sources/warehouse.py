@@ -123,8 +123,8 @@ class Warehouse:
         return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
 
     def _latest(self, name: str) -> Version | None:
-        files = [entry for entry in self.folder.entries(f"{name}/versions") if not entry.startswith(".")]
-        return Version(**json.loads(self.folder.read_text(f"{name}/versions/{files[-1]}"))) if files else None
+        file = self.folder.last_match(f"{name}/versions/*.json")
+        return Version(**json.loads(self.folder.read_text(f"{name}/versions/{file}"))) if file else None
 
     def _commit(
         self, name: str, base: Version | None, rows: DataFrame, folders: dict[str, str], run_id: str | None

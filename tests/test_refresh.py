@@ -3,6 +3,7 @@
 import pytest
 
 from issuerbook.jobs import refresh
+from issuerbook.jobs.companies import master_refresh
 from issuerbook.sources.warehouse import Warehouse
 from tests import slow_pages
 from tests.helpers import assert_same_rows, land, landed_rows, rows_of, specified, values
@@ -156,3 +157,11 @@ def test_group_refresh_replaces_the_memberships(spark, sample, tmp_path, warehou
     assert sorted(map(tuple, refresh.group_refresh(spark, sample, warehouse).collect())) == sorted(expected)
     stored = rows_of(Warehouse(spark, warehouse).read("theme_members"))
     assert values(stored, "code", "theme", "note") == values(specified("theme_members", crawl), "code", "theme", "note")
+
+
+def test_master_refresh_needs_only_what_changed(spark, sample, tmp_path, warehouse):
+    overview = specified("company_overview", sample)
+    assert_same_rows(master_refresh(spark, sample, warehouse), overview)
+    (tmp_path / "code_lists.csv").write_text(f"row_id,list_name,code\n1,exclude,{overview[0]['code']}\n")
+    codes = {code for (code,) in values(master_refresh(spark, str(tmp_path), warehouse), "code")}
+    assert {row["code"] for row in overview} - codes == {overview[0]["code"]}
