@@ -17,6 +17,7 @@ from issuerbook.plans.financials import (
     ratios,
     statements,
 )
+from issuerbook.plans.table import History
 
 
 def statements_update(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -153,6 +154,9 @@ def publish_dynamic_wide_tables(spark: SparkSession, landing: str, warehouse: st
     run.stage(earnings.main_statement)
 
     def publish_series(feed: dynamic.WideFeed) -> tuple[dynamic.WideFeed, dynamic.Sheet]:
+        if not isinstance(feed.inputs[0], History):
+            # Read once for its items and once for their values, and too costly to derive twice.
+            run.stage(feed.inputs[0])
         sheet = dynamic.series_sheet(feed, *map(run.read, feed.inputs))
         run.warehouse.replace(f"wide_{feed.name}", sheet.for_display())
         return feed, sheet

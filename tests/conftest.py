@@ -1,6 +1,7 @@
 """One local session for all tests, and the sample landing folders."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -36,3 +37,28 @@ def samples() -> Path:
 @pytest.fixture
 def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture(scope="module")
+def started_cases(spark):
+    pool = ThreadPoolExecutor(6)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, started_cases):
+    """Run `check(name)` for a test that is parametrised by `name`, and start its other selected cases too.
+
+    On small samples a job mostly waits for planning, so cases that share nothing finish much sooner together.
+    """
+    pool, cases = started_cases
+
+    def run(check, name: str) -> None:
+        test = request.function
+        if test not in cases:
+            selected = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            cases[test] = {case: pool.submit(check, case) for case in selected}
+        cases[test][name].result()
+
+    return run

@@ -26,9 +26,12 @@ def empty_landing(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_empty_tables_give_empty_results(spark, empty_landing, name):
-    result = all_jobs()[name](spark, empty_landing)
-    if "table_name" in result.columns:
-        assert {row[1:] for row in result.collect()} == {(0, 0)}
-    else:
-        assert result.collect() == []
+def test_empty_tables_give_empty_results(spark, empty_landing, side_by_side, name):
+    def check(job: str) -> None:
+        result = all_jobs()[job](spark, empty_landing)
+        if "table_name" in result.columns:
+            assert {row[1:] for row in result.collect()} == {(0, 0)}
+        else:
+            assert result.collect() == []
+
+    side_by_side(check, name)

@@ -38,15 +38,18 @@ def half_of(table: str, row: dict) -> int:
 
 
 @pytest.mark.parametrize("name", MERGING_JOBS)
-def test_split_repeated_and_empty_deliveries(spark, samples, tmp_path, warehouse, name):
-    table, feed = MERGING_JOBS[name]
-    tables = landed_rows(samples / "sf0.001")
-    for number, half in enumerate([0, 1, 0, None]):
-        rows = [row for row in tables[table] if row.get("feed") != feed or half_of(table, row) == half]
-        result = all_jobs()[name](spark, land(tmp_path / str(number), **{**tables, table: rows}), warehouse)
-    expected = specified(name, samples / "sf0.001")
-    assert expected
-    assert_same_rows(result, expected)
+def test_split_repeated_and_empty_deliveries(spark, samples, tmp_path_factory, side_by_side, name):
+    def check(job: str) -> None:
+        table, feed = MERGING_JOBS[job]
+        tables, folder = landed_rows(samples / "sf0.001"), tmp_path_factory.mktemp(job)
+        for number, half in enumerate([0, 1, 0, None]):
+            rows = [row for row in tables[table] if row.get("feed") != feed or half_of(table, row) == half]
+            result = all_jobs()[job](spark, land(folder / str(number), **tables | {table: rows}), f"{folder}/warehouse")
+        expected = specified(job, samples / "sf0.001")
+        assert expected
+        assert_same_rows(result, expected)
+
+    side_by_side(check, name)
 
 
 def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path, warehouse):

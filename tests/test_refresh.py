@@ -8,6 +8,18 @@ from issuerbook.sources.warehouse import Warehouse
 from tests import slow_pages
 from tests.helpers import assert_same_rows, land, landed_rows, rows_of, specified, values
 
+# What each refresh returns, and the feeds whose pages it merges.
+FEED_REFRESHES = {
+    "statements_refresh": ("statements_update", "statement"),
+    "earnings_refresh": ("earnings_series", "earnings"),
+    "ratios_refresh": ("ratio_series", "ratio"),
+    "invest_refresh": ("invest_series", "invest"),
+    "indicators_refresh": ("long_term_indicators", "indicator", "five_year"),
+    "industry_per_refresh": ("industry_per", "industry_per"),
+    "descriptions_refresh": ("company_descriptions", "description"),
+    "explanations_refresh": ("company_explanations", "explanation"),
+}
+
 
 @pytest.fixture(scope="module")
 def sample(samples) -> str:
@@ -41,8 +53,8 @@ def page_rows(sample) -> dict[str, list[dict]]:
     }
 
 
-@pytest.fixture
-def with_pages_of(sample, page_rows, tmp_path):
+@pytest.fixture(scope="module")
+def with_pages_of(sample, page_rows, tmp_path_factory):
     """The sample with the page rows of the given feeds landed after all other rows."""
 
     def build(*feeds: str) -> str:
@@ -50,7 +62,7 @@ def with_pages_of(sample, page_rows, tmp_path):
         for name, rows in page_rows.items():
             numbered = enumerate(rows, max(row["row_id"] for row in tables[name]) + 1)
             tables[name] += [{**row, "row_id": number} for number, row in numbered if row["feed"] in feeds]
-        return land(tmp_path / "expected", **tables)
+        return land(tmp_path_factory.mktemp(feeds[0]) / "landing", **tables)
 
     return build
 
@@ -102,23 +114,15 @@ def test_company_page_refresh(spark, sample, with_pages_of, warehouse):
         assert_published(spark, warehouse, counts, expected, {})
 
 
-@pytest.mark.parametrize(
-    ("job", "result", "feeds"),
-    [
-        (refresh.statements_refresh, "statements_update", ["statement"]),
-        (refresh.earnings_refresh, "earnings_series", ["earnings"]),
-        (refresh.ratios_refresh, "ratio_series", ["ratio"]),
-        (refresh.invest_refresh, "invest_series", ["invest"]),
-        (refresh.indicators_refresh, "long_term_indicators", ["indicator", "five_year"]),
-        (refresh.industry_per_refresh, "industry_per", ["industry_per"]),
-        (refresh.descriptions_refresh, "company_descriptions", ["description"]),
-        (refresh.explanations_refresh, "company_explanations", ["explanation"]),
-    ],
-)
-def test_refreshing_once_or_twice(spark, sample, with_pages_of, warehouse, job, result, feeds):
-    expected = specified(result, with_pages_of(*feeds))
-    for _ in range(2):
-        assert_same_rows(job(spark, sample, warehouse).drop("origin", "added"), expected)
+@pytest.mark.parametrize("name", FEED_REFRESHES)
+def test_refreshing_once_or_twice(spark, sample, with_pages_of, side_by_side, name):
+    def check(job: str) -> None:
+        result, *feeds = FEED_REFRESHES[job]
+        expected, warehouse = specified(result, with_pages_of(*feeds)), Warehouse(spark).root
+        for _ in range(2):
+            assert_same_rows(getattr(refresh, job)(spark, sample, warehouse).drop("origin", "added"), expected)
+
+    side_by_side(check, name)
 
 
 def test_origin_tells_page_figures_from_landed_ones(spark, sample):
@@ -162,6 +166,7 @@ def test_group_refresh_replaces_the_memberships(spark, sample, tmp_path, warehou
 def test_master_refresh_needs_only_what_changed(spark, sample, tmp_path, warehouse):
     overview = specified("company_overview", sample)
     assert_same_rows(master_refresh(spark, sample, warehouse), overview)
+    (tmp_path / "industry_classes.parquet").symlink_to(f"{sample}/industry_classes.parquet")
     (tmp_path / "code_lists.csv").write_text(f"row_id,list_name,code\n1,exclude,{overview[0]['code']}\n")
     codes = {code for (code,) in values(master_refresh(spark, str(tmp_path), warehouse), "code")}
     assert {row["code"] for row in overview} - codes == {overview[0]["code"]}
