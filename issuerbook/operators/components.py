@@ -2,12 +2,13 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A chain
 of n nodes takes about log n passes, and the number of edges never grows. Each step is an aggregation
-and a join, so a node with many neighbours is split like any hot join key.
+and a lookup, so a node with many neighbours is spread over many tasks.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issuerbook.operators.lookup import lookup
 from issuerbook.session import staged
 
 
@@ -28,13 +29,13 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return lookup(edges, onward, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
+    joined = lookup(edges, _smallest_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 

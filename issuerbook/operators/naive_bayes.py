@@ -7,6 +7,8 @@ grows with the data. Here only the pairs of token and label that occur are count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from issuerbook.operators.lookup import lookup
+
 # The weight of a token's overall frequency in its frequency under a label (Jelinek-Mercer smoothing).
 # With it, a token that a label never had adds nothing to that label's score and needs no row.
 _SMOOTHING = 0.2
@@ -27,20 +29,15 @@ def with_prediction(documents: DataFrame, key: str, is_training: Column) -> Data
     counts = training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count()
     overall = counts.groupBy("token").agg(F.sum("count").alias("overall"))
     lift = (F.col("count") / F.col("label_tokens")) / (F.col("overall") / all_tokens)
-    model = (
-        counts.join(overall, "token")
-        .join(labels, "label")
-        .select(
-            "token",
-            "label",
-            _in_units(F.log("rows")).alias("prior"),
-            _in_units(F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING)).alias("evidence"),
-        )
+    model = lookup(counts.join(overall, "token"), labels, ["label"]).select(
+        "token",
+        "label",
+        _in_units(F.log("rows")).alias("prior"),
+        _in_units(F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING)).alias("evidence"),
     )
 
     predictions = (
-        documents.select(key, F.explode("tokens").alias("token"))
-        .join(model, "token")
+        lookup(documents.select(key, F.explode("tokens").alias("token")), model, ["token"])
         .groupBy(key, "label")
         .agg((F.max("prior") + F.sum("evidence")).alias("score"))
         .groupBy(key)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions.control import as_column
+from issuerbook.operators.lookup import lookup
 
 POSITION = ("page_id", "row_id")
 PROVENANCE = ("fetched_at", *POSITION)
@@ -45,4 +46,4 @@ def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def newest_fetch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, all rows of the last fetch that delivered any: for feeds where a fetch replaces a whole row."""
     last_fetches = rows.groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
-    return rows.join(last_fetches, [*keys, "fetched_at"], "left_semi")
+    return lookup(rows, last_fetches, [*keys, "fetched_at"], "left_semi")

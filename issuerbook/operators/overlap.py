@@ -14,6 +14,7 @@ a single tail, however many groups it is in.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuerbook.operators.lookup import lookup
 from issuerbook.session import staged
 
 HUB_DEGREE = 32
@@ -26,7 +27,7 @@ def spanning_links(members: DataFrame, ratio: int, hub_degree: int = HUB_DEGREE)
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     degrees = members.groupBy("member").agg(F.count("*").alias("degree")).where(F.col("degree") > 1)
-    shared = staged(members.join(degrees, "member").join(sizes, "group"))
+    shared = staged(lookup(lookup(members, degrees, ["member"]), sizes, ["group"]))
     hubs = shared.where(F.col("degree") > hub_degree)
 
     pairs = _ordinary_pairs(shared.where(F.col("degree") <= hub_degree), ratio)
@@ -70,11 +71,11 @@ def _hub_candidates(hubs: DataFrame, ratio: int) -> DataFrame:
     smallest = by_tail.agg(F.min("left").alias("right")).drop("digest")
     possible = (F.col("left") != F.col("right")) & _is_enough(F.least("length", "right_length"), ratio)
     ordered = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return tails.join(smallest, "member").where(possible).select(*ordered, F.lit(0).alias("overlap"))
+    return lookup(tails, smallest, ["member"]).where(possible).select(*ordered, F.lit(0).alias("overlap"))
 
 
 def _shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:
     """One row per hub that the two groups of a pair share."""
     left, right = (hubs.select("member", _sized().alias(side)) for side in ("left", "right"))
-    both = pairs.join(left, "left").join(right, ["right", "member"], "left_semi")
+    both = lookup(lookup(pairs, left, ["left"]), right, ["right", "member"], "left_semi")
     return both.select("left", "right", F.lit(1).alias("overlap"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuerbook.operators.lookup import lookup
+
 _BANDS_PER_DOUBLING = 1024
 # Beyond the base-2 logarithm of the smallest double, so that a band has the sign of its values.
 _EXPONENT_OFFSET = 1100
@@ -38,7 +40,7 @@ def with_smaller_count(rows: DataFrame, keys: Sequence[str], value: str) -> Data
         .join(offsets, [*keys, "_band"])
         .select(*keys, value, (F.col("_offset") + F.col("_in_band")).alias("smaller"), "group_size")
     )
-    return rows.join(ranks, [*keys, value])
+    return lookup(rows, ranks, [*keys, value])
 
 
 def _band(value: Column) -> Column:

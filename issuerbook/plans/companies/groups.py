@@ -15,9 +15,9 @@ from issuerbook.vocabulary import OTHER_INDUSTRY
 @table(GROUP_MEMBERS, listing_master, CODE_LISTS)
 def theme_members(members: DataFrame, listing: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every theme membership of a listed company, repeats included, with hand-kept corrections applied."""
-    # Corrections ride on the listing, so that the memberships take one join, which Spark can split if skewed.
+    # Corrections ride on the listing, so that the memberships take only one join.
     companies = with_correction(listing, code_lists, "fix_theme")
-    themes = keyed(members.where(F.col("kind") == "theme"), companies, "name", "correction")
+    themes = keyed(members.where(F.col("kind") == "theme"), companies, "name", "correction", unmerged=True)
     theme = F.coalesce("correction", "group_name").alias("theme")
     return themes.select("row_id", *IDENTITY, theme, F.col("group_note").alias("theme_note"), "note")
 

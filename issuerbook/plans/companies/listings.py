@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from issuerbook.functions.control import recode
 from issuerbook.functions.numbers import number
 from issuerbook.functions.text import extract, replace, trim, zero_padded
+from issuerbook.operators.lookup import lookup
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import CODE_LISTS, FILINGS, LISTING_SHEETS
 from issuerbook.vocabulary import MARKETS
@@ -24,9 +25,13 @@ _FILING_MARKETS = {"Y": "KOSPI", "K": "KOSDAQ", "N": "코넥스"}
 CLASS_LEVELS = {3: "소분류", 4: "세분류", 5: "세세분류"}
 
 
-def keyed(rows: DataFrame, companies: DataFrame, *details: str) -> DataFrame:
-    """Keep the rows whose code is among `companies`, and put its company key and `details` in front."""
-    joined = rows.join(companies.select("code", "company_key", *details), "code")
+def keyed(rows: DataFrame, companies: DataFrame, *details: str, unmerged: bool = False) -> DataFrame:
+    """Keep the rows whose code is among `companies`, and put its company key and `details` in front.
+
+    `unmerged` is for rows of which one company can have any number.
+    """
+    keys = companies.select("code", "company_key", *details)
+    joined = lookup(rows, keys, ["code"]) if unmerged else rows.join(keys, "code")
     return joined.select("company_key", *details, *rows.columns)
 
 
@@ -101,7 +106,7 @@ def active_companies(listing: DataFrame, code_lists: DataFrame) -> DataFrame:
 def filing_companies(filings: DataFrame, listing: DataFrame) -> DataFrame:
     """The filing agency's successful answers about listed corporations. Several may share a stock code."""
     answered = filings.where((F.col("status") == _ANSWERED) & ~F.col("corp_cls").eqNullSafe(_OTHER_CORPORATION))
-    return keyed(answered.withColumnRenamed("stock_code", "code"), listing).select(
+    return keyed(answered.withColumnRenamed("stock_code", "code"), listing, unmerged=True).select(
         "corp_code",
         "company_key",
         "code",
@@ -123,4 +128,4 @@ def sector_listing(sheets: DataFrame, listing: DataFrame) -> DataFrame:
     common = sheets.where((F.col("sheet") == "sector") & F.col("fiscal_month").isNotNull()).select(
         "row_id", "code", F.col("industry").alias("sector"), F.col("main_products").alias("products")
     )
-    return keyed(common, listing, "name").select("row_id", *IDENTITY, "sector", "products")
+    return keyed(common, listing, "name", unmerged=True).select("row_id", *IDENTITY, "sector", "products")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from issuerbook.functions.text import before_first
 from issuerbook.operators.concat import join_in_order
+from issuerbook.operators.lookup import lookup
 from issuerbook.plans.companies.groups import main_industries, themes_per_company
 from issuerbook.plans.companies.listings import CLASS_LEVELS, active_companies, filing_companies
 from issuerbook.plans.companies.texts import company_descriptions, company_explanations, company_profiles
@@ -117,5 +118,5 @@ def company_overview(details: DataFrame, peers: DataFrame) -> DataFrame:
     That line grows with the industry and is repeated for each member, so it is joined last, after
     every other shuffle.
     """
-    with_peers = details.join(peers.select("industry", "industry_companies"), "industry", "left")
+    with_peers = lookup(details, peers.select("industry", "industry_companies"), ["industry"], "left")
     return with_peers.select(*_DESCRIPTIVE, *CLASSES, *TOPICS.values(), "industry_companies", "class_note")

@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from issuerbook.operators.lookup import lookup
 from issuerbook.plans.companies.groups import industry_per
 from issuerbook.plans.companies.master import company_details
 from issuerbook.plans.financials.earnings import earnings_latest
@@ -27,5 +28,5 @@ def combined_numbers(
     with the square of an industry. Join `companies_per_industry` on `industry` for that.
     """
     companies = reduce(lambda rows, more: rows.join(more, "company_key"), (earnings, ratios, roe, details), long_term)
-    with_industry = companies.join(industries.select("portal_industry", "industry_per"), "portal_industry", "left")
+    with_industry = lookup(companies, industries.drop("code"), ["portal_industry"], "left")
     return with_industry.select(*companies.columns, "industry_per")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from issuerbook.functions.basis import plain_basis
 from issuerbook.functions.dates import dashed, report_year
 from issuerbook.functions.text import is_blank
+from issuerbook.operators.lookup import lookup
 from issuerbook.operators.newest import PROVENANCE, greatest_row, landed_first, newest, newest_fetch
 from issuerbook.operators.reshape import spread_newest_fetch
 from issuerbook.plans.companies.listings import keyed, listing_master
@@ -39,8 +40,7 @@ def delivered_sales_shares(cells: DataFrame) -> DataFrame:
         .select(*_FETCH, "latest.date_text", F.bitwise_not("latest.subtotal").alias("subtotal_line"))
     )
     return (
-        grid.where(has_share)
-        .join(latest_columns, [*_FETCH, "date_text"])
+        lookup(grid.where(has_share), latest_columns, [*_FETCH, "date_text"])
         .where(F.col("subtotal_line").isNull() | (F.col("line_no") < F.col("subtotal_line")))
         .withColumns({"share": F.col("value") / 100, "as_of_text": F.col("date_text")})
         .select("product", "code", "share", "as_of_text", *PROVENANCE)
@@ -91,8 +91,7 @@ def export_cells(cells: DataFrame, keep_equal_values: bool = False) -> DataFrame
         grid = greatest_row(grid, equal, ["date_text", *landed_first()])
     share = F.when(F.col("all_blank"), 0.0).otherwise(F.col("value") / 100)
     return (
-        with_value(grid)
-        .join(fetches, list(_FETCH))
+        lookup(with_value(grid), fetches, _FETCH)
         .withColumns({"value": share, "date_text": dashed("date_text")})
         .where(F.col("value").isNotNull())
         .select(*_EXPORT_ROW, "channel", "value", *PROVENANCE)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions.dates import trade_month
+from issuerbook.operators.lookup import lookup
 from issuerbook.operators.newest import greatest_row
 from issuerbook.plans.companies.listings import keyed, listing_master, tracked_companies
 from issuerbook.plans.table import history, table
@@ -15,14 +16,14 @@ BAR = ("open_price", "high_price", "low_price", "close_price", "volume")
 @table(PRICE_RUNS, listing_master, partition=lambda: F.col("run_name"))
 def price_snapshots(runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Each run's distinct bars of listed companies, as a snapshot under the run's name."""
-    listed = keyed(runs.distinct(), listing, "name")
+    listed = keyed(runs.distinct(), listing, "name", unmerged=True)
     return listed.select("code", "fetched_at", "trade_date", "run_name", "company_key", "name", *BAR)
 
 
 @table(price_snapshots, tracked_companies)
 def tracked_snapshots(snapshots: DataFrame, tracked: DataFrame) -> DataFrame:
     """The bars of all snapshots for the companies tracked now. Overlapping runs are not merged."""
-    return snapshots.join(tracked, "code", "left_semi")
+    return lookup(snapshots, tracked, ["code"], "left_semi")
 
 
 @history(PRICE_RUNS, partition=trade_month)

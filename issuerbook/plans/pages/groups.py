@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from issuerbook.functions import html
 from issuerbook.functions.control import let, recode
 from issuerbook.functions.text import after_last, before_first, trim
+from issuerbook.operators.lookup import lookup
 from issuerbook.plans.pages.grids import headers_after, whole_pages
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
@@ -64,6 +65,6 @@ def page_group_members(pages: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     names = links.groupBy("url").agg(F.min_by("group_name", F.struct("page_id", "link_no")).alias("group_name"))
-    return parsed.join(names, "url", "left").select(
+    return lookup(parsed, names, ["url"], "left").select(
         "page_id", "member_no", "group_kind", "group_name", "group_note", "code", "name", "note"
     )

@@ -188,4 +188,5 @@ def pages_to_refetch(pages: DataFrame, tracked: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_attempt_at"),
         F.max(F.when(is_whole(), F.col("fetched_at"))).alias("last_whole_at"),
     )
-    return keyed(attempts.where(~F.col("last_attempt_at").eqNullSafe(F.col("last_whole_at"))), tracked)
+    failed = attempts.where(~F.col("last_attempt_at").eqNullSafe(F.col("last_whole_at")))
+    return keyed(failed, tracked, unmerged=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from issuerbook.functions.basis import plain_basis
 from issuerbook.functions.dates import month_number
+from issuerbook.operators.lookup import lookup
 from issuerbook.operators.newest import newest
 from issuerbook.operators.ranking import with_smaller_count
 from issuerbook.plans.companies.listings import keyed, listing_master
@@ -48,7 +49,7 @@ def earnings_surprise(cells: DataFrame, listing: DataFrame) -> DataFrame:
         .select(*figure, F.col("first.value").alias("actual"), F.col("first.fetched_at").alias("reported_at"))
     )
     forecasts = headline.where(F.col("flag") == FORECAST).withColumnRenamed("value", "forecast")
-    earlier = forecasts.join(reports, figure).where(F.col("fetched_at") < F.col("reported_at"))
+    earlier = lookup(forecasts, reports, figure).where(F.col("fetched_at") < F.col("reported_at"))
     return keyed(newest(earlier, figure), listing).select(
         "company_key",
         *figure[1:],

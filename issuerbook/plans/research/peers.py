@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from issuerbook.functions.text import is_blank, trim
 from issuerbook.operators.components import component_roots
 from issuerbook.operators.kmeans import with_cluster
+from issuerbook.operators.lookup import lookup
 from issuerbook.operators.naive_bayes import with_prediction
 from issuerbook.operators.overlap import spanning_links
 from issuerbook.operators.ranking import with_smaller_count
@@ -30,14 +31,14 @@ def theme_families(memberships: DataFrame) -> DataFrame:
     members = staged(pairs.dropna().distinct())
     roots = component_roots(spanning_links(members, _OVERLAP_RATIO)).toDF("theme", "family")
     relatives = roots.groupBy("family").agg(F.count("*").alias("relatives"))
-    return (
+    themes = (
         members.groupBy(F.col("group").alias("theme"))
         .agg(F.count("*").alias("members"))
         .join(roots, "theme", "left")
         .withColumn("family", F.coalesce("family", "theme"))
-        .join(relatives, "family", "left")
-        .select("theme", "members", "family", (F.zeroifnull("relatives") + 1).alias("family_size"))
     )
+    family_size = (F.zeroifnull("relatives") + 1).alias("family_size")
+    return lookup(themes, relatives, ["family"], "left").select("theme", "members", "family", family_size)
 
 
 @table(active_companies, main_industries)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.operators.asof import with_best_known
+from issuerbook.operators.lookup import lookup
 from issuerbook.operators.newest import recency
 from issuerbook.operators.reshape import melt
 from issuerbook.plans.companies.groups import industry_members, theme_members
@@ -68,7 +69,7 @@ def theme_daily_returns(prices: DataFrame, members: DataFrame) -> DataFrame:
     factor = close / F.lag(close).over(Window.partitionBy("code").orderBy("trade_date"))
     factors = prices.where(close > 0).select("code", "trade_date", factor.alias("factor")).dropna()
     daily = (
-        factors.join(members.select("code", "theme").dropna().distinct(), "code")
+        lookup(members.select("code", "theme").dropna().distinct(), factors, ["code"])
         .groupBy("theme", "trade_date")
         .agg(
             F.count("*").alias("members"),

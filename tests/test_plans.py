@@ -3,14 +3,19 @@
 import importlib
 import pkgutil
 import re
+from datetime import timedelta
 
 import pytest
 
 import issuerbook.plans
 from issuerbook.jobs.run import Run
-from issuerbook.plans.financials import earnings, statements
+from issuerbook.plans.companies import groups, listings
+from issuerbook.plans.financials import earnings, products, statements
+from issuerbook.plans.market import prices
+from issuerbook.plans.research import fundamentals
 from issuerbook.plans.table import Table
 from issuerbook.streaming import tables as streaming_tables
+from tests.helpers import RAW_TABLES, at, cell, companies, land
 
 MODULES = [
     streaming_tables,
@@ -57,3 +62,48 @@ def test_cells_are_filtered_at_the_scan_and_parsed_once(run):
 def test_cells_are_aggregated_before_their_first_shuffle(run, table):
     first_stage = plan_of(run.read(table)).split("fact_cells")[0].split("Exchange")[-1]
     assert "partial_" in first_stage
+
+
+@pytest.fixture(scope="module")
+def skewed_run(spark, tmp_path_factory):
+    """A run over thousands of rows of one company, with Spark's idea of a large partition scaled down to match."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    many, lists = range(2000), companies("A")
+    figures = [cell("earnings", "A", 1, "매출액", "1", "2024.12(E)"), cell("earnings", "A", 2, "매출액", "2", "2024.12")]
+    share = {"feed": "sales_mix", "code": "A", "fetched_at": at(1), "product": "x", "date_text": "d", "value_text": "1"}
+    tables = {
+        "listing_sheets": lists["listing_sheets"] + [{"sheet": "sector", "code": "A", "fiscal_month": "12월"}] * 2000,
+        "filings": [{"corp_code": str(number), "stock_code": "A", "status": "000"} for number in many],
+        "group_members": [{"kind": "theme", "code": "A"}] * 2000,
+        "price_runs": [{"code": "A", "run_name": "r", "fetched_at": at(1) + timedelta(number)} for number in many],
+        "fact_cells": figures * 2000,
+        "product_cells": [share] * 2000,
+    }
+    run = Run(session, land(tmp_path_factory.mktemp("skewed") / "landing", **lists | tables))
+    for name in tables:
+        run.substitute(RAW_TABLES[name], run.read(RAW_TABLES[name]).repartition(8))
+    return run
+
+
+@pytest.mark.parametrize(
+    "table",
+    [
+        listings.sector_listing,
+        listings.filing_companies,
+        groups.theme_members,
+        prices.tracked_snapshots,
+        earnings.earnings_history,
+        products.delivered_sales_shares,
+        fundamentals.earnings_surprise,
+    ],
+    ids=lambda table: table.name,
+)
+def test_joins_of_unmerged_rows_split_a_hot_company(skewed_run, table):
+    rows = skewed_run.derive(table)
+    assert rows.collect()
+    assert "skew=true" in plan_of(rows)
