@@ -1,8 +1,8 @@
 """Pick elements and text out of HTML columns with Spark's own regular expressions.
 
 A selector is `tag`, `tag.class`, `tag[attribute]` or `#id`. An element is returned as its inner
-HTML, so selections chain. All repetitions are possessive: a page is scanned without backtracking,
-and a long one cannot exhaust the stack.
+HTML, so selections chain. Content is matched possessively, so it is never backtracked into, and a
+long page cannot exhaust the stack.
 """
 
 import re

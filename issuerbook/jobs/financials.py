@@ -115,7 +115,7 @@ def indicator_tables_update(spark: SparkSession, landing: str, warehouse: str |
 def indicator_snapshots(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Write the five-year and summary snapshots of the delivered days, in place of any earlier ones of those days."""
     run = Run(spark, landing, warehouse)
-    return run.store(indicators.indicator_snapshots, run.read(indicators.snapshot_values)).drop("page_id")
+    return run.store(indicators.indicator_snapshots, run.derive(indicators.indicator_snapshots)).drop("page_id")
 
 
 def indicator_series(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:

@@ -94,13 +94,19 @@ def company_page_refresh(
         lambda: _add_to_landed(run, raw.FACT_CELLS, staged(deliveries.fact_cells(pages, "highlight", "cost"))),
         lambda: _add_to_landed(run, raw.PRODUCT_CELLS, staged(deliveries.product_cells(pages))),
     )
+    # Profiles are merged last: they say which codes are new, and that must still hold after a stop.
+    run.publish_together(
+        highlights.highlight_history,
+        highlights.cost_history,
+        products.export_history,
+        products.sales_mix,
+        products.market_share,
+    )
     run.together(
         run.in_turn(texts.company_profiles, master.company_master),
-        run.in_turn(highlights.highlight_history, highlights.highlights_long, highlights.financial_highlights),
-        run.in_turn(highlights.cost_history, highlights.cost_ratios),
-        run.in_turn(products.export_history, products.export_domestic_mix),
-        run.in_turn(products.sales_mix),
-        run.in_turn(products.market_share),
+        run.in_turn(highlights.highlights_long, highlights.financial_highlights),
+        run.in_turn(highlights.cost_ratios),
+        run.in_turn(products.export_domestic_mix),
     )
     return _counts(run, {table.name: table for table in _COMPANY_PAGE_RESULTS})
 
@@ -150,7 +156,7 @@ def indicators_refresh(
 ) -> DataFrame:
     """Merge indicator pages into history and snapshots; republish the series and the returned long-term table."""
     run = Run(spark, landing, warehouse)
-    _merge_figure_pages(run, "indicator", new_codes_only, indicators.indicator_history, indicators.indicator_snapshots)
+    _merge_figure_pages(run, "indicator", new_codes_only, indicators.indicator_snapshots, indicators.indicator_history)
     run.publish(indicators.indicator_tables)
     run.publish(indicators.indicator_series)
     return run.publish(indicators.long_term_indicators)
@@ -164,7 +170,7 @@ def descriptions_refresh(
     history = texts.company_descriptions
     _merge_landed(run, history)
     before = run.stored(history)
-    after = _merge_pages(run, deliveries.descriptions, new_codes_only, history)
+    after = _merge_pages(run, deliveries.descriptions, history, new_codes_only=new_codes_only)
     row = ["code", "label", "fetched_at", "row_id"]
     kept = (after.limit(0) if before is None else before).select(*row, F.lit(False).alias("added"))
     return after.join(kept, row, "left").fillna({"added": True}).select(*after.drop(*POSITION).columns, "added")
@@ -181,7 +187,7 @@ def explanations_refresh(
     """Merge the explanations on quote pages into the stored ones."""
     run = Run(spark, landing, warehouse)
     _merge_landed(run, texts.company_explanations)
-    merged = _merge_pages(run, deliveries.explanations, new_codes_only, texts.company_explanations)
+    merged = _merge_pages(run, deliveries.explanations, texts.company_explanations, new_codes_only=new_codes_only)
     return merged.drop("code", *POSITION)
 
 
@@ -189,7 +195,7 @@ def industry_per_refresh(spark: SparkSession, landing: str, warehouse: str | Non
     """Merge the industry ratios shown on quote pages and republish each industry's price-earnings ratio."""
     run = Run(spark, landing, warehouse)
     _merge_landed(run, groups.industry_ratio_readings)
-    _merge_pages(run, deliveries.industry_ratios, False, groups.industry_ratio_readings)
+    _merge_pages(run, deliveries.industry_ratios, groups.industry_ratio_readings)
     return run.publish(groups.industry_per)
 
 
@@ -226,16 +232,23 @@ def _merge_landed(run: Run, *histories: History) -> None:
 
 
 def _merge_pages(
-    run: Run, parse: Callable[[DataFrame], DataFrame], new_codes_only: bool, *histories: History
+    run: Run, parse: Callable[[DataFrame], DataFrame], *histories: History, new_codes_only: bool = False
 ) -> DataFrame:
-    """Parse pages once, merge them into each history, and return the first."""
-    parsed = staged(parse(_pages(run, histories[0], new_codes_only)))
-    return run.together(*(partial(run.merge, history, history.delivery(parsed)) for history in histories))[0]
+    """Parse pages once, merge them into each history in turn, and return the last.
+
+    The last one says which codes are new, so a code stays new until all have taken its pages.
+    """
+    parsed = staged(parse(_pages(run, histories[-1], new_codes_only)))
+    for history in histories:
+        run.merge(history, history.delivery(parsed))
+    return run.read(histories[-1])
 
 
 def _merge_figure_pages(run: Run, feed: str, new_codes_only: bool, *histories: History) -> DataFrame:
     _merge_landed(run, *histories)
-    return _merge_pages(run, lambda pages: deliveries.fact_cells(pages, feed), new_codes_only, *histories)
+    return _merge_pages(
+        run, lambda pages: deliveries.fact_cells(pages, feed), *histories, new_codes_only=new_codes_only
+    )
 
 
 def _add_to_landed(run: Run, source: raw.Landed, parsed: DataFrame) -> None:

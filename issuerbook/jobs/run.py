@@ -107,7 +107,7 @@ class Run:
         if history.partition:
             due = [delivery, history.outdated(self.stored(history), *others)] if history.outdated else [delivery]
             partitions = stack(rows.select(history.partition().alias("due")) for rows in due).distinct()
-            # Partitions are years, months or days, so this list is as short as the calendar.
+            # No history is partitioned finer than by day, so this list stays as short as the calendar.
             touched = {row.due for row in partitions.collect()}
         known = stack([delivery, self.warehouse.read(history.name, touched)]).select(delivery.columns)
         if isinstance(history, CellHistory):

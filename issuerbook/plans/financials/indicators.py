@@ -83,8 +83,11 @@ def snapshot_values(cells: DataFrame) -> DataFrame:
 
 @cell_history(snapshot_values, partition=lambda: F.concat_ws("-", "feed", "snapshot"))
 def indicator_snapshots(values: DataFrame) -> DataFrame:
-    """Every five-year and summary number ever fetched, in one snapshot per feed and day."""
-    return values
+    """Every five-year and summary number ever fetched, in one snapshot per feed and day.
+
+    These are a sliver of the cells. Without rebalancing, each scan task would add a tiny file to each snapshot.
+    """
+    return values.hint("rebalance", "feed", "snapshot")
 
 
 def _newest_values(snapshots: DataFrame, columns: dict[str, str]) -> DataFrame:

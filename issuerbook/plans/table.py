@@ -48,7 +48,7 @@ class History(Table):
 class CellHistory(History):
     """A history of individual cells whose readers pick the current ones themselves.
 
-    Its function only keeps the table small, so readers take the delivery as it is until one is stored.
+    Its function only keeps the table compact, so readers take the delivery as it is until one is stored.
     A cell that is delivered again is stored once.
     """
 

@@ -25,6 +25,13 @@ from issuerbook.sources.folder import Folder
 
 _PARTITION = "part"
 _WHOLE_TABLE = ""
+_LOSSLESS_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 @dataclass(frozen=True)
@@ -108,7 +115,7 @@ class Warehouse:
         The folders sort by time, and a finished one holds a `_SUCCESS` file.
         """
         path = self.folder.path(f"exports/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-        rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        rows.write.csv(path, **_LOSSLESS_CSV)
         return path
 
     def superseded(self, name: str) -> list[str]:

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from issuerbook.jobs.run import Run
 from issuerbook.plans import specifications
 from issuerbook.sources import landing
 
@@ -71,6 +72,18 @@ def cell(feed: str, code: str, day: int, item: str, value_text: str, date_text:
     return {"feed": feed, "code": code, "fetched_at": at(day), **defaults, **figure, **labels}
 
 
+def stop_before_storing(monkeypatch, name: str) -> None:
+    """Make jobs fail when they come to write this table."""
+    store = Run.store
+
+    def store_or_stop(run, table, *arguments, **options):
+        if table.name == name:
+            raise InterruptedError
+        return store(run, table, *arguments, **options)
+
+    monkeypatch.setattr(Run, "store", store_or_stop)
+
+
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each raw table."""
     connection = duckdb.connect()

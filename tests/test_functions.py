@@ -1,6 +1,9 @@
 """Column functions on hand-checked values. The faulty texts are made up for the tests."""
 
+import math
+import re
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +30,18 @@ def test_number(check):
     check(numbers.number, valid | dict.fromkeys(invalid))
 
 
+def test_number_on_every_short_text(check):
+    def by_python(shown: str) -> float | None:
+        bare = re.sub("[,%]", "", shown).strip()
+        try:
+            return float(bare) if math.isfinite(float(bare)) else None
+        except ValueError:
+            return None
+
+    texts = ["".join(letters) for length in range(6) for letters in product("09,%.-+ed ", repeat=length)]
+    check(numbers.number, {shown: by_python(shown) for shown in [*texts, "9" * 40, "9" * 400]})
+
+
 def test_whole_numbers(check):
     check(numbers.truncated, {2.9: 2, -2.9: -2, -(2.0**63): -(2**63), 2.0**63: None, None: None}, "double")
     check(numbers.whole, {3.0: 3, 3.5: None, 1e30: None}, "double")

@@ -6,7 +6,7 @@ from issuerbook.jobs import refresh
 from issuerbook.jobs.companies import master_refresh
 from issuerbook.sources.warehouse import Warehouse
 from tests import slow_pages
-from tests.helpers import assert_same_rows, land, landed_rows, rows_of, specified, values
+from tests.helpers import assert_same_rows, land, landed_rows, rows_of, specified, stop_before_storing, values
 
 # What each refresh returns, and the feeds whose pages it merges.
 FEED_REFRESHES = {
@@ -78,15 +78,8 @@ def assert_published(spark, warehouse, counts, folder, stored_names: dict[str, s
 
 
 def test_full_refresh_resumes_after_a_stop(spark, sample, with_pages_of, warehouse, monkeypatch):
-    replace = Warehouse.replace
-
-    def stop_at_ratio_series(store, name, *arguments):
-        if name == "ratio_series":
-            raise InterruptedError
-        return replace(store, name, *arguments)
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "replace", stop_at_ratio_series)
+        stop_before_storing(patch, "ratio_series")
         refresh.full_refresh(spark, sample, warehouse)
     assert Warehouse(spark, warehouse).version("combined_numbers") is None
 
@@ -141,6 +134,15 @@ def test_new_codes_are_added_once(spark, sample, with_pages_of, warehouse):
         assert_same_rows(refresh.new_codes_refresh(spark, sample, warehouse), expected)
 
 
+def test_new_codes_stay_new_until_all_their_sections_are_stored(spark, sample, warehouse, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_storing(patch, "market_share")
+        refresh.company_page_refresh(spark, sample, warehouse, new_codes_only=True)
+    resumed = refresh.company_page_refresh(spark, sample, warehouse, new_codes_only=True)
+    assert_same_rows(resumed, refresh.company_page_refresh(spark, sample, new_codes_only=True))
+    assert Warehouse(spark, warehouse).read("market_share").count() > len(specified("market_share", sample))
+
+
 def test_pages_alone_are_enough(spark, sample, tmp_path):
     for name in ("landed_pages", "listing_sheets", "code_lists"):
         (tmp_path / f"{name}.parquet").symlink_to(f"{sample}/{name}.parquet")
