@@ -115,7 +115,7 @@ class Warehouse:
         The folders sort by time, and a finished one holds a `_SUCCESS` file.
         """
         path = self.folder.path(f"exports/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
-        rows.write.csv(path, **_LOSSLESS_CSV)
+        rows.write.options(**_LOSSLESS_CSV).csv(path)
         return path
 
     def superseded(self, name: str) -> list[str]:
