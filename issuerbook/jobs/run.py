@@ -9,7 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from issuerbook.operators.reshape import stack
+from issuerbook.jobs.merge import merged_rows
 from issuerbook.plans.table import CellHistory, History, Table
 from issuerbook.session import staged
 from issuerbook.sources.landing import Landed, Landing
@@ -103,16 +103,7 @@ class Run:
         others = [self.read(source) for source in history.inputs[1:]]
         if not self.warehouse.version(history.name):
             return self.store(history, history(delivery, *others))
-        touched = None
-        if history.partition:
-            due = [delivery, history.outdated(self.stored(history), *others)] if history.outdated else [delivery]
-            partitions = stack(rows.select(history.partition().alias("due")) for rows in due).distinct()
-            # No history is partitioned finer than by day, so this list stays as short as the calendar.
-            touched = {row.due for row in partitions.collect()}
-        known = stack([delivery, self.warehouse.read(history.name, touched)]).select(delivery.columns)
-        if isinstance(history, CellHistory):
-            known = known.distinct()
-        return self.store(history, history(known, *others), cleared=touched or ())
+        return self.store(history, *merged_rows(self.warehouse, history, delivery, *others))
 
     def store(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> DataFrame:
         """Put `rows` in place of the table, or of the partitions they fall into, and return the table."""

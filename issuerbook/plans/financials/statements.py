@@ -24,7 +24,7 @@ def statement_cells(cells: DataFrame) -> DataFrame:
 
 def _no_longer_tracked(stored: DataFrame, tracked: DataFrame) -> DataFrame:
     """The dates stored for companies that have left the update list or changed their market."""
-    return stored.select("company_key", "date_text").distinct().join(tracked, "company_key", "left_anti")
+    return stored.select("company_key", "code", "date_text").distinct().join(tracked, "company_key", "left_anti")
 
 
 @history(statement_cells, tracked_companies, partition=report_year, outdated=_no_longer_tracked)

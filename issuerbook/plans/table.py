@@ -33,9 +33,9 @@ class Table:
 class History(Table):
     """A table that accumulates. Its first input is a delivery, which it receives together with its own stored rows.
 
-    The function must give the same rows however deliveries are split, ordered or repeated. With a
-    `partition`, which must follow from a row's key, a merge rewrites only what the delivery touches.
-    `outdated` takes the stored rows and the other inputs, and names rows whose partitions are due as well.
+    The function must give the same rows however deliveries are split, ordered or repeated, and treat each
+    `code` and each `partition` on its own, since a merge passes it only those that the delivery touches.
+    `outdated` takes the stored rows and the other inputs, and names further rows that are due.
     """
 
     outdated: Build | None = None

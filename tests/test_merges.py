@@ -6,7 +6,7 @@ import pytest
 
 from issuerbook.cli import all_jobs
 from issuerbook.jobs import companies as company_jobs
-from issuerbook.jobs import financials, market, quality
+from issuerbook.jobs import financials, market, merge, quality
 from issuerbook.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, cell, companies, land, landed_rows, specified, values
 
@@ -65,6 +65,18 @@ def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path, warehouse):
     assert folders[0]["2024"] != folders[1]["2024"]
 
 
+@pytest.mark.parametrize("few_companies", [0, 1])
+def test_other_companies_are_kept_whether_a_delivery_is_large_or_small(
+    spark, tmp_path, warehouse, monkeypatch, few_companies
+):
+    monkeypatch.setattr(merge, "FEW_COMPANIES", few_companies)
+    for day, codes in enumerate(["AB", "A"], start=1):
+        cells = [cell("statement", code, day, "자산", str(day), "2024/12") for code in codes]
+        delivery = land(tmp_path / codes, fact_cells=cells, **companies("A", "B"))
+        history = financials.statements_update(spark, delivery, warehouse)
+    assert values(history, "company_key", "value") == [("KOSPIA", 2), ("KOSPIB", 1)]
+
+
 def test_companies_that_are_no_longer_tracked_leave_the_statement_history(spark, tmp_path, warehouse):
     reports = [("A", "2024/12"), ("B", "2024/12"), ("B", "2001/12")]
     cells = [cell("statement", code, 1, "자산", "1", date_text) for code, date_text in reports]
