@@ -153,7 +153,7 @@ def series_sheet(feed: WideFeed, facts: DataFrame, *others: DataFrame) -> Sheet:
     # A feed without items still gets its table. The stand-in column stays empty and is never shown.
     items = items or [""]
     columns = {item: f"{feed.name}_{position}" for position, item in enumerate(items)}
-    wide = feed.widen(facts, *others, columns).drop("code", "fetched_at")
+    wide = feed.widen(facts, *others, columns).drop("code")
     scaled = as_fractions(wide, [columns[item] for item in items if feed.is_percent(item)])
     return Sheet(staged(scaled), dict(zip(columns.values(), feed.headings(items), strict=True)))
 
@@ -170,6 +170,7 @@ def latest_sheet(series: Sequence[tuple[WideFeed, Sheet]]) -> Sheet:
             chosen = (F.col("period") == row.period) & (F.col("flag") == row.flag) & (F.col("age") == row.age)
             columns += suffixed(sheet.headings, str(number), chosen)
             headings |= {f"{name}_{number}": heading + suffix for name, heading in sheet.headings.items()}
-        aged = with_age(rows.repartition("company_key"), ["company_key", "period", "flag"], list(sheet.headings))
+        tie_breaks = [name for name in ("fetched_at", "basis_header") if name in rows.columns]
+        aged = with_age(rows.repartition("company_key"), ["company_key", "period", "flag"], tie_breaks)
         parts.append(aged.groupBy("company_key").agg(*columns))
     return Sheet(staged(reduce(lambda rows, more: rows.join(more, "company_key", "full"), parts)), headings)

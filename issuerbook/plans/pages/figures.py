@@ -7,16 +7,7 @@ from issuerbook.functions import html
 from issuerbook.functions.control import recode
 from issuerbook.functions.dates import year_before
 from issuerbook.functions.text import after_last, remove, replace, trim
-from issuerbook.plans.pages.grids import (
-    PAGE,
-    company_pages,
-    data_rows,
-    dated_cells,
-    grids,
-    headers_after,
-    section,
-    sections,
-)
+from issuerbook.plans.pages.grids import PAGE, company_pages, data_rows, dated_cells, grids, section, sections, skip
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
 from issuerbook.vocabulary import ANNUAL, CONSOLIDATED, FORECAST_MARK, QUARTER, STANDALONE, TRAILING
@@ -45,7 +36,7 @@ def _account_name() -> Column:
 
 def _basis_and_dates(found: DataFrame) -> DataFrame:
     """For grids whose corner names the accounting basis."""
-    return found.withColumns({"basis": F.get("headers", 0), "dates": headers_after(1)})
+    return found.withColumns({"basis": F.get("headers", 0), "dates": skip("headers", 1)})
 
 
 @table(LANDED_PAGES)
@@ -63,7 +54,7 @@ def page_statement_cells(pages: DataFrame) -> DataFrame:
         for letter, period in _PERIOD_LETTERS.items()
     }
     dates = F.transform(
-        headers_after(1),
+        skip("headers", 1),
         lambda header, before: F.when(header == _YEAR_AGO, year_before(F.get("headers", before))).otherwise(header),
     )
     found = grids(statements.where(F.col("basis").isNotNull()), *sections(wanted)).withColumn("dates", dates)
@@ -114,7 +105,7 @@ def page_cost_cells(pages: DataFrame) -> DataFrame:
         for letter, basis in BASIS_LETTERS.items()
         for strip, item in _COST_STRIPS.items()
     }
-    found = grids(company_pages(pages, "corp"), *sections(wanted)).withColumn("dates", headers_after(1))
+    found = grids(company_pages(pages, "corp"), *sections(wanted)).withColumn("dates", skip("headers", 1))
     cells = dated_cells(data_rows(found).where(F.col("item_order") == 0))
     return cells.select(*PAGE, "basis", "item", "column_no", "date_text", "value_text")
 
@@ -130,7 +121,7 @@ def page_earnings_cells(pages: DataFrame) -> DataFrame:
     marked = F.transform("headers", lambda header, at: F.when(header.contains(FORECAST_MARK), at + 1))
     run_ends = F.array_compact(marked)
     split = (
-        found.withColumn("headers", headers_after(3))
+        found.withColumn("headers", skip("headers", 3))
         .withColumns({"annual_count": F.get(run_ends, 0), "date_count": F.get(run_ends, 1)})
         .where(F.col("date_count").isNotNull())
         .withColumn("dates", F.slice("headers", 1, F.col("date_count")))
@@ -152,7 +143,7 @@ def page_indicator_cells(pages: DataFrame) -> DataFrame:
         f"#{container}": {"container": container, "feed": "indicator", "period": period}
         for container, period in _INDICATOR_GRIDS.items()
     }
-    dates = F.transform(headers_after(1), lambda header: replace(header, ".", "년"))
+    dates = F.transform(skip("headers", 1), lambda header: replace(header, ".", "년"))
     rows = data_rows(grids(indicator_pages, *sections(wanted)).withColumn("dates", dates))
     series = dated_cells(rows.withColumn("item", html.text("label"))).where(F.col("value_text") != "N/A")
 

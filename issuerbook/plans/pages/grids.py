@@ -51,9 +51,9 @@ def grids(pages: DataFrame, *wanted: Column, header_row: str | None = None) -> D
     return found.withColumn("headers", html.texts(html.every(html.first("grid", header_row or "thead"), "th")))
 
 
-def headers_after(skipped: int, headers: Column | str = "headers") -> Column:
-    """The headers without the first few."""
-    return F.slice(headers, skipped + 1, 2**30)
+def skip(array: str, count: int) -> Column:
+    """An array without its first `count` elements."""
+    return F.slice(array, count + 1, F.array_size(array))
 
 
 def body_rows() -> Column:

@@ -7,7 +7,7 @@ from issuerbook.functions import html
 from issuerbook.functions.control import let, recode
 from issuerbook.functions.text import after_last, before_first, trim
 from issuerbook.operators.lookup import lookup
-from issuerbook.plans.pages.grids import headers_after, whole_pages
+from issuerbook.plans.pages.grids import skip, whole_pages
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
 
@@ -43,9 +43,7 @@ def page_group_members(pages: DataFrame, links: DataFrame) -> DataFrame:
     On a theme page the first note describes the theme, and the others its members in turn.
     """
     notes = F.when(F.col("kind") == "theme", html.every("markup", "p.info_txt")).otherwise(F.array())
-    members = F.arrays_zip(
-        html.every("markup", "div.name_area").alias("area"), headers_after(1, "notes").alias("note")
-    )
+    members = F.arrays_zip(html.every("markup", "div.name_area").alias("area"), skip("notes", 1).alias("note"))
     address = html.attribute("member.area", "a", "href")
     parsed = (
         whole_pages(pages, *_LISTS.values())

@@ -13,9 +13,9 @@ from issuerbook.plans.pages.grids import (
     data_rows,
     dated_cells,
     grids,
-    headers_after,
     section,
     sections,
+    skip,
 )
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
@@ -31,7 +31,7 @@ def page_product_cells(pages: DataFrame) -> DataFrame:
         section(html.first("box", "div.ul_col2_l"), feed="sales_mix"),
         section(html.first("box", "div.ul_col2_r"), feed="market_share"),
     )
-    dates = F.when(F.col("feed") == "sales_mix", headers_after(1)).otherwise(F.array(F.lit(None).cast("string")))
+    dates = F.when(F.col("feed") == "sales_mix", skip("headers", 1)).otherwise(F.array(F.lit(None).cast("string")))
     rows = data_rows(found.withColumn("dates", dates)).withColumn("product", plain_spaces(html.text("label")))
     return dated_cells(rows).select(
         *PAGE, "feed", F.col("item_order").alias("line_no"), "column_no", "product", "date_text", "value_text"
@@ -54,7 +54,7 @@ def page_export_cells(pages: DataFrame) -> DataFrame:
     products = F.filter(
         F.transform(body_rows(), parts), lambda row: row["sales_type"].isNotNull() & row["product"].isNotNull()
     )
-    rows = found.withColumn("dates", headers_after(2)).select("*", F.posexplode(products).alias("line_no", "row"))
+    rows = found.withColumn("dates", skip("headers", 2)).select("*", F.posexplode(products).alias("line_no", "row"))
     under_dates = F.slice("cells", 1, 2 * F.array_size("dates"))
     cells = rows.select("*", "row.*").select("*", F.posexplode(under_dates).alias("position", "cell"))
     column_no = F.shiftright("position", 1)
