@@ -121,9 +121,11 @@ class Warehouse:
     def superseded(self, name: str) -> list[str]:
         """Data folders that the current version does not use. Remove them only while no job is running."""
         version = self.version(name)
-        in_use = {folder.split("/")[1] for folder in version.folders.values()} if version else set()
-        written = self.folder.entries(f"{name}/data")
-        return [self.folder.path(f"{name}/data/{entry}") for entry in written if entry not in in_use]
+        in_use = set(version.folders.values()) if version else set()
+        partly_used = {folder.rpartition("/")[0] for folder in in_use} | {"data"}
+        written = {f"{parent}/{entry}" for parent in partly_used for entry in self.folder.entries(f"{name}/{parent}")}
+        unused = (f"{name}/{folder}" for folder in sorted(written - in_use - partly_used))
+        return [self.folder.path(folder) for folder in unused if self.folder.is_folder(folder)]
 
     def _open(self, name: str, version: Version, partitions: Collection[str]) -> DataFrame:
         folders = [self.folder.path(f"{name}/{folder}") for key, folder in version.folders.items() if key in partitions]

@@ -60,11 +60,14 @@ def test_empty_tables_keep_their_columns(spark, warehouse):
 
 def test_superseded_folders_are_listed_but_kept(spark, warehouse):
     store = Warehouse(spark, warehouse)
-    for run in ("a", "b", "b"):
-        current = store.replace_partitions("bars", bars(spark, (run, 1)), F.col("run"))
-    (unused,) = store.superseded("bars")
-    assert Path(unused).is_dir()
-    assert not any(unused in file for file in current.inputFiles())
+    for runs in ("ab", "b", "b"):
+        store.replace_partitions("parted", bars(spark, *((run, 1) for run in runs)), F.col("run"))
+        store.replace("plain", bars(spark, (runs, 1)))
+    for name in ("parted", "plain"):
+        in_use = {Path(file.removeprefix("file://")) for file in store.read(name).inputFiles()}
+        listed = {file for folder in store.superseded(name) for file in Path(folder).rglob("*.parquet")}
+        assert len(store.superseded(name)) == 2
+        assert listed == set(Path(warehouse, name).rglob("*.parquet")) - in_use
 
 
 def test_exports_are_plain_csv(spark, warehouse):
