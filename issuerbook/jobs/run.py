@@ -107,10 +107,10 @@ class Run:
 
     def store(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> DataFrame:
         """Put `rows` in place of the table, or of the partitions they fall into, and return the table."""
-        if table.partition:
-            stored = self.warehouse.replace_partitions(table.name, rows, table.partition(), self.run_id, cleared)
-        else:
-            stored = self.warehouse.replace(table.name, rows, self.run_id)
+        partition = table.partition() if table.partition else None
+        stored = self.warehouse.replace(
+            table.name, rows, partition, cleared=cleared, run_id=self.run_id, options=table.write_options
+        )
         self._derived = {}
         log.info("published %s in %s", table.name, self.warehouse.root)
         return stored

@@ -111,12 +111,12 @@ def company_details(
     )
 
 
-@table(company_details, companies_per_industry)
+@table(company_details, companies_per_industry, write_options={"parquet.dictionary.page.size": 256 * 2**20})
 def company_overview(details: DataFrame, peers: DataFrame) -> DataFrame:
     """The company details with the names of all companies in the same industry.
 
-    That line grows with the industry and is repeated for each member, so it is joined last, after
-    every other shuffle.
+    That line grows with the industry and is repeated for each member. So it is joined last, after every
+    other shuffle, and the Parquet dictionary is made large enough to store it once instead of per row.
     """
     with_peers = lookup(details, peers.select("industry", "industry_companies"), ["industry"], "left")
     return with_peers.select(*_DESCRIPTIVE, *CLASSES, *TOPICS.values(), "industry_companies", "class_note")

@@ -5,7 +5,7 @@ A declared table is still callable with plain DataFrames, so it can be used with
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ class Table:
     build: Build
     inputs: tuple[Table | Landed, ...]
     partition: Partition | None = None
+    write_options: Mapping[str, int | str] | None = None
 
     def __call__(self, *frames: DataFrame, **options) -> DataFrame:
         return self.build(*frames, **options)
@@ -53,16 +54,18 @@ class CellHistory(History):
     """
 
 
-def table(*inputs: Table | Landed, partition: Partition | None = None) -> Callable[[Build], Table]:
+def table(
+    *inputs: Table | Landed, partition: Partition | None = None, write_options: Mapping[str, int | str] | None = None
+) -> Callable[[Build], Table]:
     """Declare a `Table`."""
-    return lambda build: Table(build.__name__, build, inputs, partition)
+    return lambda build: Table(build.__name__, build, inputs, partition, write_options)
 
 
 def history(
     *inputs: Table | Landed, partition: Partition | None = None, outdated: Build | None = None
 ) -> Callable[[Build], History]:
     """Declare a `History`."""
-    return lambda build: History(build.__name__, build, inputs, partition, outdated)
+    return lambda build: History(build.__name__, build, inputs, partition, outdated=outdated)
 
 
 def cell_history(cells: Table, partition: Partition | None = None) -> Callable[[Build], CellHistory]:

@@ -12,7 +12,7 @@ Nothing is ever deleted. `Warehouse.superseded` lists what a retention policy ma
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -84,30 +84,34 @@ class Warehouse:
             self._opened[name, version.number] = self._open(name, version, version.folders)
         return self._opened[name, version.number]
 
-    def replace(self, name: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Make `rows` the whole table and return it as stored."""
-        folder = f"data/{uuid.uuid4().hex}"
-        base = self.version(name)
-        rows.write.parquet(self.folder.path(f"{name}/{folder}"))
-        return self._commit(name, base, rows, {_WHOLE_TABLE: folder}, run_id)
-
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition: Column, run_id: str | None = None, cleared: Collection[str] = ()
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        *,
+        cleared: Collection[str] = (),
+        run_id: str | None = None,
+        options: Mapping[str, int | str] | None = None,
     ) -> DataFrame:
-        """Swap the partitions that `rows` fall into, keep the others, and return the whole table.
+        """Make `rows` the table, and return the whole table as stored.
 
-        Partitions named in `cleared` go even if no row falls into them.
+        With a `partition`, only the partitions that rows fall into are swapped and the others kept, except that
+        those in `cleared` go even if no row falls into them. `options` are for the Parquet writer.
         """
-        folder = f"data/{uuid.uuid4().hex}"
-        base = self.version(name)
-        rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(
-            self.folder.path(f"{name}/{folder}")
-        )
-        folders = {key: kept for key, kept in (base.folders if base else {}).items() if key not in cleared}
-        for entry in self.folder.entries(f"{name}/{folder}"):
-            if entry.startswith(f"{_PARTITION}="):
-                folders[unquote(entry.partition("=")[2])] = f"{folder}/{entry}"
-        return self._commit(name, base, rows, folders, run_id)
+        base, folder = self.version(name), f"data/{uuid.uuid4().hex}"
+        path, options = self.folder.path(f"{name}/{folder}"), options or {}
+        if partition is None:
+            rows.write.options(**options).parquet(path)
+            folders = {_WHOLE_TABLE: folder}
+        else:
+            rows.withColumn(_PARTITION, partition).write.options(**options).parquet(path, partitionBy=_PARTITION)
+            kept = {key: old for key, old in base.folders.items() if key not in cleared} if base else {}
+            folders = kept | self._partitions_in(name, folder)
+        version = Version(base.number + 1 if base else 1, run_id, rows.schema.jsonValue(), folders)
+        self.folder.create_text(f"{name}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
+        self._seen[name] = version
+        return self.read(name)
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write CSV files with a header to a new folder under `exports/<name>` and return its path.
@@ -135,10 +139,6 @@ class Warehouse:
         file = self.folder.last_match(f"{name}/versions/*.json")
         return Version(**json.loads(self.folder.read_text(f"{name}/versions/{file}"))) if file else None
 
-    def _commit(
-        self, name: str, base: Version | None, rows: DataFrame, folders: dict[str, str], run_id: str | None
-    ) -> DataFrame:
-        version = Version(base.number + 1 if base else 1, run_id, rows.schema.jsonValue(), folders)
-        self.folder.create_text(f"{name}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
-        self._seen[name] = version
-        return self.read(name)
+    def _partitions_in(self, name: str, folder: str) -> dict[str, str]:
+        entries = [entry for entry in self.folder.entries(f"{name}/{folder}") if entry.startswith(f"{_PARTITION}=")]
+        return {unquote(entry.partition("=")[2]): f"{folder}/{entry}" for entry in entries}

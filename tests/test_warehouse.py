@@ -46,22 +46,22 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
 def test_only_delivered_partitions_are_replaced(spark, warehouse):
     store, run = Warehouse(spark, warehouse), F.col("run")
     odd_names = ["", "../up", "a=b/c", "*", "{x}[1]", "50%", "가을 run"]
-    store.replace_partitions("bars", bars(spark, ("kept", 1), ("gone", 2), *((name, 3) for name in odd_names)), run)
-    table = store.replace_partitions("bars", bars(spark, *((name, 4) for name in odd_names)), run, cleared=["gone"])
+    store.replace("bars", bars(spark, ("kept", 1), ("gone", 2), *((name, 3) for name in odd_names)), run)
+    table = store.replace("bars", bars(spark, *((name, 4) for name in odd_names)), run, cleared=["gone"])
     assert values(table, "run", "price") == sorted([("kept", 1), *((name, 4) for name in odd_names)])
     assert values(store.read("bars", ["kept", "absent"]), "price") == [(1,)]
 
 
 def test_empty_tables_keep_their_columns(spark, warehouse):
     store, empty = Warehouse(spark, warehouse), bars(spark)
-    for table in (store.replace("plain", empty), store.replace_partitions("parted", empty, F.col("run"))):
+    for table in (store.replace("plain", empty), store.replace("parted", empty, F.col("run"))):
         assert (table.dtypes, table.count()) == (empty.dtypes, 0)
 
 
 def test_superseded_folders_are_listed_but_kept(spark, warehouse):
     store = Warehouse(spark, warehouse)
     for runs in ("ab", "b", "b"):
-        store.replace_partitions("parted", bars(spark, *((run, 1) for run in runs)), F.col("run"))
+        store.replace("parted", bars(spark, *((run, 1) for run in runs)), F.col("run"))
         store.replace("plain", bars(spark, (runs, 1)))
     for name in ("parted", "plain"):
         in_use = {Path(file.removeprefix("file://")) for file in store.read(name).inputFiles()}

@@ -1,9 +1,13 @@
-"""Tables whose columns depend on the data."""
+"""Tables whose width depends on the data."""
+
+import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from issuerbook.jobs import financials, quality
+from issuerbook.jobs.companies import company_overview
 from issuerbook.plans.financials import dynamic
 from issuerbook.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, cell, companies, land, rows_of, specified
@@ -55,3 +59,15 @@ def test_earnings_slices_lack_their_empty_columns(spark, tmp_path, warehouse):
     actuals, forecasts = store.read("earnings_annual_actuals"), store.read("earnings_annual_forecasts")
     assert [name for name, kind in actuals.dtypes if kind == "double"] == ["revenue"]
     assert [name for name, kind in forecasts.dtypes if kind == "double"] == ["eps"]
+
+
+def test_the_overview_stores_a_large_industry_line_once(spark, tmp_path, warehouse):
+    codes, generator = [f"{number:06d}" for number in range(200)], random.Random(10)
+    lists = companies(*codes)
+    for row in lists["listing_sheets"]:
+        # Made-up long names, so that few companies make a line beyond Parquet's default dictionary size.
+        row |= {"industry": "all", "name": generator.randbytes(3000).hex()}
+    filings = [{"corp_code": code, "stock_code": code, "status": "000", "induty_code": "123"} for code in codes]
+    overview = company_overview(spark, land(tmp_path / "landing", filings=filings, **lists), warehouse)
+    assert overview.agg(F.sum(F.length("industry_companies"))).first()[0] == 200 * (200 * 6002 - 2)
+    assert sum(file.stat().st_size for file in Path(warehouse, "company_overview").rglob("*.parquet")) < 20e6
