@@ -17,6 +17,8 @@ from issuerbook.vocabulary import MARKETS
 
 IDENTITY = ("company_key", "code", "name")
 
+# A code that a spreadsheet has turned into a number, with or without a decimal place, minus leading zeros.
+_SPREADSHEET_NUMBER = r"(?:0(?=[0-9]))*+([0-9]++)(?:\.0)?"
 # The filing agency's codes: its status for success, its class for unlisted corporations, and its markets.
 _ANSWERED = "000"
 _OTHER_CORPORATION = "E"
@@ -75,8 +77,7 @@ def listing_master(sheets: DataFrame) -> DataFrame:
         "name",
         F.col("sheet").alias("market"),
         "industry",
-        # Spreadsheets turn the code into a number, with or without a decimal place.
-        zero_padded(extract(trim("industry_code"), r"0*([0-9]+)(?:\.0)?"), 6).alias("industry_code"),
+        zero_padded(extract(trim("industry_code"), _SPREADSHEET_NUMBER), 6).alias("industry_code"),
         replace(replace("main_products", ",", ", "), "  ", " ").alias("main_products"),
         "listed_on",
         "fiscal_month",

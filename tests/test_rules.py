@@ -27,6 +27,16 @@ def product(feed: str, day: int, line_no: int, name: str, value_text: str, date_
     return {"feed": feed, "code": "A", "fetched_at": at(day), "basis": "연결", **figure, **labels}
 
 
+def test_industry_codes_are_padded_but_never_cut(run):
+    # The long run of zeros is made up: a pattern that backtracks would take minutes over it.
+    padded = {" 7.0": "000007", "000": "000000", "001234567": "1234567", "7.5": None, "0" * 200_000 + "x": None}
+    lists = companies(*"01234")
+    for row in lists["listing_sheets"]:
+        row["industry_code"] = list(padded)[int(row["code"])]
+    listing = run(company_jobs.listing_master, **lists)
+    assert values(listing, "code", "industry_code") == list(zip("01234", padded.values()))
+
+
 def test_a_prior_year_figure_is_averaged_with_the_first_report(run):
     cells = [
         consolidated_main_basis(),
