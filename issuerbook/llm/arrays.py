@@ -1,5 +1,6 @@
 """NumPy building blocks for the functions that run over batches of rows."""
 
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -19,6 +20,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def random_odd(seed: int, *shape: int) -> np.ndarray:
+    """Odd 64-bit numbers that depend only on the seed and their position, under any version of NumPy."""
+    positions = np.arange(1, np.prod(shape) + 1, dtype=np.uint64)
+    return (mix(mix(positions * GOLDEN) + np.uint64(seed % (1 << 64))) | 1).reshape(shape)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where pieces of these sizes start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -65,19 +72,42 @@ class Lists(NamedTuple):
     def where(self, kept: np.ndarray) -> "Lists":
         return Lists(self.values[kept], bounds_of(kept)[self.bounds])
 
-    def heads(self, sizes: np.ndarray) -> "Lists":
-        """The first `sizes[i]` values of each row i."""
-        return Lists(self.values[ranges(self.bounds[:-1], sizes)], bounds_of(sizes))
-
     def sums(self) -> np.ndarray:
         """The sum of each row's hashes, modulo 2^64."""
         return np.diff(np.cumulative_sum(self.values, include_initial=True)[self.bounds])
 
-    def as_sets(self) -> "Lists":
-        """Each row's distinct values, ascending."""
+    def ascending(self) -> "Lists":
         values = self.values.copy()
-        for start, end in zip(self.bounds[:-1].tolist(), self.bounds[1:].tolist()):
+        for start, end in pairwise(self.bounds.tolist()):
             values[start:end].sort()
-        first = run_starts(values)
+        return Lists(values, self.bounds)
+
+    def as_sets(self) -> "Lists":
+        """Each row's distinct values, ascending."""
+        ordered = self.ascending()
+        first = run_starts(ordered.values)
         first[self.bounds[:-1][self.sizes > 0]] = True
-        return Lists(values, self.bounds).where(first)
+        return ordered.where(first)
+
+
+class HashIndex:
+    """Finds hashes among some keys. A table of the keys' low bits turns most misses away before the search."""
+
+    def __init__(self, keys: np.ndarray):
+        self._order = np.argsort(keys, kind="stable")
+        self._keys = keys[self._order]
+        self._taken = np.zeros(1 << max(len(keys).bit_length() + 4, 16), bool)
+        self._taken[self._cells(keys)] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """True for every key, and for at most about one other hash in sixteen."""
+        return self._taken[self._cells(hashes)]
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a position in `hashes` and the position of an equal key, ascending."""
+        tried = np.flatnonzero(self.may_hold(hashes))
+        first, last = (np.searchsorted(self._keys, hashes[tried], side) for side in ("left", "right"))
+        return np.repeat(tried, last - first), self._order[ranges(first, last - first)]
+
+    def _cells(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes.view(np.int64) & len(self._taken) - 1

@@ -38,6 +38,13 @@ def attach(docs: DataFrame, facts: DataFrame, key: Mapping[str, Column]) -> Data
     return joined.withColumns({name: F.col(alias) for name, alias in added.items()}).drop(*(hidden | added).values())
 
 
+def without(docs: DataFrame, unwanted: DataFrame, key: Mapping[str, Column]) -> DataFrame:
+    """The rows whose key, as in `attach`, is not in `unwanted`."""
+    prefix = uuid.uuid4().hex
+    keys = unwanted.select(*(F.col(name).alias(f"{name}_{prefix}") for name in key))
+    return docs.join(keys, [column.eqNullSafe(F.col(f"{name}_{prefix}")) for name, column in key.items()], "left_anti")
+
+
 def with_fields(docs: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
     """Add fields of a struct as columns."""
     return docs.withColumns({name: result[name] for name in names})

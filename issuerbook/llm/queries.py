@@ -10,7 +10,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuerbook.llm import mixing, secret_scan, sharding, substrings, token_counts
+from issuerbook.llm import (
+    decontamination,
+    jaccard_join,
+    licenses,
+    mixing,
+    secret_scan,
+    sharding,
+    substrings,
+    token_counts,
+    toxicity,
+)
 from issuerbook.session import scratch_path
 
 N_SHARDS = 40
@@ -51,6 +61,18 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold benchmark items, with up to a fifth of an item's words edited."""
+    found = decontamination.find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
 def unigram_token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Tokens per document under the pieces of a SentencePiece `model`, by default the one in `TOKENIZER_DIR`."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -58,6 +80,12 @@ def unigram_token_counts(spark: SparkSession, folder: str, model: str | None = N
     return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary).select("doc_id", "n_tokens")
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, at a Jaccard similarity of 0.9 on 3-word shingles."""
+    grouped = jaccard_join.jaccard_groups(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.9)
+    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def shard_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the shuffled shards to `output`, by default a scratch folder, and list what the files hold."""
     shuffled = sharding.shuffle_into_shards(read_table(spark, folder, "documents"), N_SHARDS)
@@ -73,8 +101,37 @@ def shard_manifest(spark: SparkSession, folder: str, output: str | None = None)
     )
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's licenses. The `base` columns show the plain phrases, even where a fuller match suppresses one."""
+    found = licenses.detect_licenses(read_table(spark, folder, "documents"))
+    base = F.filter("detections", lambda detection: detection["form"] == "phrase")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base["label"])), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base["label"], "licenses")), ",").alias("labels"),
+        F.greatest("score", F.when(F.size(base) > 0, licenses.CONFIDENCE["hint"])).alias("score"),
+    )
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with two passes over a source at most."""
     docs = read_table(spark, folder, "documents")
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(docs, WEIGHT_CYCLE), BUDGET_SHARE, MAX_EPOCHS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "repeats")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, under a model that never saw the labels of the `held_out` fifth."""
+    docs, held_out = read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("offending").cast("long").alias("n_offending"),
+    )

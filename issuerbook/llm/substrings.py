@@ -14,7 +14,6 @@ windows mostly share theirs, so only about one word in five starts a seed.
 Every step is an aggregation or a join that Spark can split, so a passage may be in any number of documents.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -191,7 +190,7 @@ def _cut(texts: pa.Array, missing: np.ndarray, matches: Lists) -> pa.Array:
     for row in np.flatnonzero(repeats.sizes).tolist():
         text, own = kept[row], slice(*repeats.bounds[row : row + 2])
         word_starts = words.starts[slice(*words.hashes.bounds[row : row + 2])]
-        offsets = np.append(word_starts - word_starts[0] + re.match(rb"\s*", text).end(), len(text))
+        offsets = np.append(word_starts - words.offsets[row], len(text))
         pieces = zip([0, *offsets[ends[own]]], [*offsets[repeats.values[own]], len(text)])
         kept[row] = b"".join(text[start:end] for start, end in pieces)
     spans = pa.StructArray.from_arrays([repeats.values, ends], ["start", "end"])

@@ -22,10 +22,11 @@ _LENGTH_BITS = 7
 
 
 class Words(NamedTuple):
-    """The words of some texts. `data` holds the texts' bytes, and word i is `data[starts[i]:ends[i]]`."""
+    """The words of some texts. Text j starts at `data[offsets[j]]`, and word i is `data[starts[i]:ends[i]]`."""
 
     hashes: Lists
     data: np.ndarray
+    offsets: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
 
@@ -79,7 +80,8 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
-    return Words(Lists(hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)), data, starts, ends)
+    hashes = Lists(hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    return Words(hashes, data, offsets, starts, ends)
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -2,7 +2,9 @@
 
 import random
 from collections.abc import Iterable
+from fractions import Fraction
 from importlib.resources import files
+from itertools import combinations
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,37 @@ def words_of(text: str | None) -> list[str]:
     return [word.decode() for word in (text or "").encode().split()]
 
 
+def families(dice: random.Random, count: int) -> list[str]:
+    """Texts of many lengths, each with some copies that range from exact to remote."""
+    originals = [prose(dice, int(8 * 1.2 ** dice.randrange(22))) for _ in range(count)]
+    return [edited(dice, text, n_edits) for text in originals for n_edits in (0, 0, 1, 1, 2, 3, 5, 7)]
+
+
+def shingles(text: str | None, size: int) -> set[tuple]:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
+
+
+def similar_pairs(texts: dict[int, str], size: int, threshold: Fraction) -> set[tuple[int, int]]:
+    sets, (part, whole) = [(doc_id, shingles(texts[doc_id], size)) for doc_id in sorted(texts)], threshold.as_integer_ratio()
+    return {
+        (one, other)
+        for (one, left), (other, right) in combinations(sets, 2)
+        if (shared := len(left & right)) and shared * whole >= (len(left) + len(right) - shared) * part
+    }
+
+
+def groups_by_brute_force(texts: dict[int, str], size: int, threshold: Fraction) -> list[tuple]:
+    """`(doc_id, n_shingles, component_id, n_links)` by `doc_id`."""
+    partners, group = {doc_id: set() for doc_id in texts}, {doc_id: {doc_id} for doc_id in texts}
+    for one, other in similar_pairs(texts, size, threshold):
+        partners[one].add(other)
+        partners[other].add(one)
+        merged = group[one] | group[other]
+        group.update(dict.fromkeys(merged, merged))
+    return [(key, len(shingles(texts[key], size)), min(group[key]), len(partners[key])) for key in sorted(texts)]
+
+
 def stated_rows(name: str, folder) -> list[tuple]:
     """The rows that the library's SQL statement `name` gives on the documents of a folder, by `doc_id`."""
     connection = duckdb.connect()

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from issuerbook.llm.arrays import Lists
 from issuerbook.llm.words import plain_words, shingle_sets, slices, spaced_words
+from tests.llm.corpora import shingles
 
 TEXTS = st.lists(st.text("aAb \t\n\x00\x1cé\xa0😀", max_size=40), min_size=1, max_size=6)
 
@@ -32,10 +33,7 @@ def test_every_byte_of_a_long_word_counts():
 @given(TEXTS, st.integers(1, 5))
 @settings(deadline=None, database=None)
 def test_shingle_sets_overlap_as_sets_of_words_do(texts, size):
-    expected = []
-    for text in texts:
-        words = text.encode().lower().split()
-        expected.append({tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))})
+    expected = [shingles(text, size) for text in texts]
     found = rows_of(shingle_sets(pa.array(texts), size))
     assert all(row == sorted(set(row)) for row in found)
     assert [len({*a} & {*b}) for a in found for b in found] == [len(a & b) for a in expected for b in expected]
