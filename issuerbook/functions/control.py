@@ -29,3 +29,13 @@ def once(expression: Column) -> Column:
 def let(expression: Column, body: Callable[[Column], Column]) -> Column:
     """`body(expression)`, evaluating `expression` once however often `body` mentions it."""
     return F.transform(F.array(expression), body)[0]
+
+
+def record(**fields: Column | str | int) -> Column:
+    """A struct with these fields. A value that is no column is a constant."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))
+
+
+def flat_map(array: Column, function: Callable[..., Column]) -> Column:
+    """The arrays that `function` gives for each element (and index), end to end. Null counts as empty."""
+    return F.flatten(F.filter(F.transform(array, function), F.isnotnull))

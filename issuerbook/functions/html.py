@@ -1,81 +1,80 @@
 """Pick elements and text out of HTML columns with Spark's own regular expressions.
 
-A selector is `tag`, `tag.class`, `tag[attribute]` or `#id`. An element is returned as its inner
-HTML, so selections chain. Content is matched possessively, so it is never backtracked into, and a
-long page cannot exhaust the stack.
+A page goes through `markup` first, which numbers its tags by depth. An element then ends at the first
+end tag with its own name and number, however deeply it nests. A selector is `tag`, `tag.class`,
+`tag[attribute]` or `#id`. An element is returned as its inner markup, so selections chain. Content is
+matched possessively, so it is never backtracked into, and a long page cannot exhaust the stack.
 """
 
+import json
 import re
+from functools import cache
+from html import unescape
+from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from issuerbook.functions.control import as_column, let
-from issuerbook.functions.text import replace, trim
-
-# How deep an element may hold others of its own name (div in div) and still have its end found.
-NESTING = 24
-# How far into a start tag its id or class is still found.
-TAG_LENGTH = 8192
-# Java skips through a text for a leading literal of at least this length.
-_SKIPPABLE = 4
+from issuerbook.functions.control import as_column, flat_map, let, record
+from issuerbook.functions.text import after_first, before_first, trim
 
 _TEXT = "[^<]*+"
 _NAME = r"[a-z][a-z0-9-]*+"
 _NAME_END = r"[\s/>]"
+_NUMBER = r"(?: @-?\d++)?+"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
 _TAG_REST = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
-_OTHER_ATTRIBUTES = rf"(?:[\s/]*+[^\s/=>]++(?:\s*+=\s*+{_VALUE})?+)*?[\s/]*+"
+# What follows a `<`: a whole tag if it starts one, so that nothing in an attribute is taken for markup.
+_ANY_TAG = f"(?:/?+[a-z]{_TAG_REST})?+"
 
 # Elements whose end tag may be left out: the tags that end them, and the container that may nest in them.
 _IMPLIED_ENDS = {
-    "thead": ("thead|tbody|tfoot", "table"),
-    "tbody": ("thead|tbody|tfoot", "table"),
+    "thead|tbody|tfoot": ("thead|tbody|tfoot", "table"),
     "tr": ("tr|thead|tbody|tfoot", "table"),
-    "th": ("th|td|tr|thead|tbody|tfoot", "table"),
-    "td": ("th|td|tr|thead|tbody|tfoot", "table"),
+    "th|td": ("th|td|tr|thead|tbody|tfoot", "table"),
     "li": ("li", "[uo]l"),
-    "dt": ("dt|dd", "dl"),
+    "dt|dd": ("dt|dd", "dl"),
     "p": ("p|li|th|td|tr", "div"),
 }
 _VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+# The name of an element that ends only at its end tag. These are the ones that get numbers.
+_CLOSED = f"(?!(?:{'|'.join([*_IMPLIED_ENDS, _VOID])}){_NAME_END}){_NAME}(?={_NAME_END})"
 
 
 def markup(page: Column | str) -> Column:
-    """A page without comments, scripts and styles, whose content only looks like markup."""
-    return F.regexp_replace(page, rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))", "")
+    """A page as the other functions take it: numbered, and without comments, scripts and styles."""
+    hidden = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
+    return _numbered(_with_plain_entities(F.regexp_replace(page, hidden, "")))
 
 
 def first(html: Column | str, selector: str) -> Column:
     """The first matching element at any depth; null if there is none."""
-    start, content, word = _element(selector)
-    if len(word) < _SKIPPABLE:
-        return F.get(_captures(html, rf"(?is)\A.*?{start}({content})", 2), 0)
-    # Jumping to the id or class name and looking back for its tag is several times faster than trying every tag.
-    return F.get(_captures(html, f"{word}(?is)(?<=(?={start}({content})).{{1,{TAG_LENGTH}}})", 2), 0)
+    return F.get(_captures(html, _up_to(selector) + _element(selector)), 0)
 
 
 def every(html: Column | str, selector: str) -> Column:
     """All matching elements at any depth, in page order."""
-    start, content, _ = _element(selector)
-    return _captures(html, f"(?i){start}(?=({content}))", 2)
+    return _captures(html, f"<(?={_start(selector)})(?={_element(selector)})")
+
+
+def has(html: Column | str, selector: str) -> Column:
+    """Whether any element matches."""
+    return as_column(html).rlike(f"(?i){_up_to(selector)}")
 
 
 def children(html: Column | str, tag: str) -> Column:
     """The `tag` elements at the top level, such as a row's own cells and not those of a table inside one."""
-    return _captures(html, rf"(?i)\G{_next_child(tag)}", 2)
+    return _captures(html, rf"\G{_next_child(tag)}")
 
 
 def first_child(html: Column | str, tag: str) -> Column:
     """The first of the `children`; null if there is none."""
-    return F.get(_captures(html, rf"(?i)\A{_next_child(tag)}", 2), 0)
+    return F.get(_captures(html, rf"\A{_next_child(tag)}"), 0)
 
 
 def attribute(html: Column | str, selector: str, name: str) -> Column:
     """An attribute of the first matching element, entities decoded; null if either is missing."""
-    start, _, _ = _element(selector)
-    start_tag = F.get(_captures(html, rf"(?is)\A.*?({start})", 1), 0)
-    value = F.get(_captures(start_tag, rf"(?i)\A<{_NAME}{_OTHER_ATTRIBUTES}{name}\s*+=\s*+({_VALUE})", 1), 0)
+    value = F.get(_captures(html, f"{_up_to(selector)}{_NAME}{_up_to_value(name)}(?<found>{_VALUE})"), 0)
     return let(F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"), _decoded)
 
 
@@ -94,55 +93,124 @@ def texts(elements: Column | str) -> Column:
     return F.transform(elements, text)
 
 
+def _numbered(page: Column) -> Column:
+    """Write each tag's depth among the tags of its name after the name: `<b @1><b @2></b @2></b @1>`.
+
+    Counting by name keeps an unclosed element from disturbing those of other names. With the tags
+    sorted by name, a depth is the start tags so far less the end tags so far. Spark has no running sum
+    over an array, but cutting the sequence before each start tag makes that count the index of a run.
+    """
+    tag = f"<(?=/?+{_CLOSED})/?+[a-z]{_TAG_REST}"
+    pieces = _captures(page, rf"(?!\z)(?<found>(?:{tag})?+{_TEXT}(?:(?!{tag})<{_ANY_TAG}{_TEXT})*+)")
+
+    def described(piece: Column, at: Column) -> Column:
+        name = F.lower(F.regexp_extract(piece, rf"(?i)\A</?+({_CLOSED})", 1))
+        return record(name=name, at=at, is_end=piece.startswith("</").cast("int"), piece=piece)
+
+    def in_page_order(tags: Column) -> Column:
+        runs = F.split(F.array_join(F.array_prepend(tags["is_end"], 1).cast("array<string>"), ""), "(?=0)")
+        starts = flat_map(runs, lambda run, count: F.array_repeat(count, F.length(run)))
+        return F.sort_array(
+            let(starts, lambda so_far: F.transform(tags, lambda tag, n: with_depth(tag, so_far[n + 1], n)))
+        )
+
+    def with_depth(tag: Column, starts: Column, tags_before: Column) -> Column:
+        number = F.concat(F.lit(" @"), (2 * starts - tags_before - 1 + tag["is_end"]).cast("string"))
+        numbered = F.overlay(tag["piece"], number, F.length(tag["name"]) + tag["is_end"] + 2, 0)
+        return record(at=tag["at"], piece=F.when(tag["name"] == "", tag["piece"]).otherwise(numbered))
+
+    return F.array_join(let(F.sort_array(F.transform(pieces, described)), in_page_order)["piece"], "")
+
+
+def _with_plain_entities(page: Column) -> Column:
+    """Respell the entities that `_decoded` would not know: those of HTML 5, and common ones without a semicolon."""
+    closed = F.regexp_replace(page, r"&(nbsp|amp|lt|gt|quot|#\d++|#[xX]\p{XDigit}++)(?![\w;=])", "&$1;")
+    spellings = F.from_json(F.lit(_numeric_spellings()), "map<string, string>")
+
+    def respelled(piece: Column, at: Column) -> Column:
+        known = F.concat(F.try_element_at(spellings, before_first(piece, ";")), after_first(piece, ";"))
+        return F.when(at == 0, piece).otherwise(F.coalesce(known, F.concat(F.lit("&"), piece)))
+
+    return F.array_join(F.transform(F.split(closed, r"&(?!(?:nbsp|amp|lt|gt|quot|#\d\d);)(?=#?+\w++;)"), respelled), "")
+
+
+@cache
+def _numeric_spellings() -> str:
+    """As JSON, the entities that HTML 4 lacks, and the numbers that HTML 5 reads as other characters."""
+    names = [name[:-1] for name in html5 if name.endswith(";") and name[:-1] not in name2codepoint]
+    numbers = [spelling.format(code) for code in (0, *range(0x80, 0xA0)) for spelling in ("#{}", "#x{:x}", "#x{:X}")]
+    return json.dumps({name: "".join(f"&#{ord(sign)};" for sign in unescape(f"&{name};")) for name in names + numbers})
+
+
 def _decoded(escaped: Column) -> Column:
-    """Decode entities with the text library that ships with Spark; an impossible one leaves the text as it is."""
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), replace(escaped, "&apos;", "'")
-    )
-    return F.coalesce(F.when(escaped.contains("&"), decoded), escaped)
+    """Decode each entity by itself, with the text library that ships with Spark. An impossible one becomes U+FFFD."""
+
+    def decoded(piece: Column) -> Column:
+        plain = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), piece)
+        return F.coalesce(plain, F.regexp_replace(piece, r"\A&#\w++;", "\N{REPLACEMENT CHARACTER}"))
 
+    one_by_one = F.array_join(F.transform(F.split(escaped, "(?=&)"), decoded), "")
+    return F.when(escaped.contains("&"), one_by_one).otherwise(escaped)
 
-def _captures(html: Column | str, pattern: str, group: int) -> Column:
-    return F.regexp_extract_all(html, F.lit(pattern), group)
 
+def _captures(html: Column | str, pattern: str) -> Column:
+    """What each match has in its group named `found`. Case is ignored, and all groups must be named."""
+    group = re.findall(r"\(\?<(\w+)>", pattern).index("found") + 1
+    return F.regexp_extract_all(html, F.lit(f"(?i){pattern}"), group)
 
-def _element(selector: str) -> tuple[str, str, str]:
-    """Patterns for a selector's start tag (capturing its name) and content, and its id or class name, if any."""
+
+def _start(selector: str) -> str:
+    """A pattern that fits what follows the `<` of a selector's start tags, and of no others."""
     parts = re.fullmatch(r"([a-z0-9]*)(?:#([\w-]+)|\.([\w-]+)|\[(\w+)\])?", selector)
     if not selector or not parts:
         raise ValueError(f"unsupported selector: {selector!r}")
     tag, element_id, class_name, attribute_name = parts.groups()
     if element_id:
-        wanted = rf"""id\s*+=\s*+["']?+(?-i:{element_id})["'\s>]"""
+        wanted = rf"""{_up_to_value("id")}["']?+(?-i:{element_id})["'\s>]"""
     elif class_name:
-        wanted = rf"""class\s*+=\s*+(?:["'](?:[^"']*?\s)?)?(?-i:{class_name})["'\s>]"""
+        wanted = rf"""{_up_to_value("class")}(?:["'](?:[^"']*?\s)?)?(?-i:{class_name})["'\s>]"""
     else:
-        wanted = attribute_name and rf"{attribute_name}\s*+="
-    condition = f"(?={_OTHER_ATTRIBUTES}{wanted})" if wanted else ""
-    start = f"<({tag or _NAME})(?={_NAME_END}){condition}{_TAG_REST}"
-    return start, _content(tag or r"\1"), element_id or class_name or ""
+        wanted = _up_to_value(attribute_name) if attribute_name else ""
+    return f"{tag or _NAME}(?={_NAME_END}){wanted}"
+
+
+def _up_to_value(name: str) -> str:
+    """A pattern that steps over a tag's other attributes, to the value of this one."""
+    return rf"(?:[\s/]*+(?!{name}\s*+=)[^\s/=>]++(?:\s*+=\s*+{_VALUE})?+)*+[\s/]*+{name}\s*+=\s*+"
+
+
+def _up_to(selector: str) -> str:
+    """A pattern for everything from the beginning through the `<` of the first matching element."""
+    start = _start(selector)
+    return rf"\A{_TEXT}(?:<(?!{start}){_ANY_TAG}{_TEXT})*+<"
+
+
+def _element(selector: str) -> str:
+    """A pattern for an element from after its `<`, with its content as `found`."""
+    tag = re.match("[a-z0-9]*", selector)[0]
+    kinds = [names for names in _IMPLIED_ENDS if not tag or tag in names.split("|")]
+    # Each kind of element ends in its own way. An empty group notes the kind, and only then can it be referred to.
+    noted = "".join(f"(?:(?=(?:{names}){_NAME_END})(?<kind{n}>)|)" for n, names in enumerate(kinds))
+    contents = [rf"\k<kind{n}>{_until_implied_end(names, f'inner{n}')}" for n, names in enumerate(kinds)]
+    return f"{noted}(?<own>{_NAME}{_NUMBER}){_TAG_REST}(?<found>{'|'.join([*contents, _until_end_tag('own')])})"
 
 
 def _next_child(tag: str) -> str:
-    """A pattern that steps over other elements whole and captures the content of the next `tag`."""
-    open_ended = "|".join([*_IMPLIED_ENDS, _VOID])
-    rest_of_element = rf"(?!/|(?:{open_ended}){_NAME_END})({_NAME}){_balanced(r'\1')}<"
-    skipped = f"{_TEXT}(?:<(?!{tag}{_NAME_END})(?:{rest_of_element})?+{_TEXT})*+"
-    return f"{skipped}<{tag}{_TAG_REST}({_content(tag)})"
-
-
-def _content(tag: str) -> str:
-    """A pattern for everything up to the end of a `tag` element, written or implied."""
-    if tag not in _IMPLIED_ENDS:
-        return _balanced(tag)
-    enders, container = _IMPLIED_ENDS[tag]
-    nested = f"(?={container}{_NAME_END}){_balanced(container)}<?+"
-    return f"{_TEXT}(?:<(?:(?!/?+(?:{enders}|{container}){_NAME_END})|{nested}){_TEXT})*+"
-
-
-def _balanced(tag: str) -> str:
-    """A pattern for everything up to the first `</tag>` that no `<tag>` in between accounts for."""
-    pattern = f"{_TEXT}(?:<(?!/{tag}{_NAME_END}){_TEXT})*+"
-    for _ in range(NESTING):
-        pattern = f"{_TEXT}(?:<(?:(?!/?+{tag}{_NAME_END})|(?!/){pattern}<?+){_TEXT})*+"
-    return pattern
+    """A pattern that steps over other elements whole and finds the content of the next `tag`."""
+    other = f"<(?!{_start(tag)})(?>{_whole_element(_CLOSED, 'other')}|{_ANY_TAG})"
+    return f"{_TEXT}(?:{other}{_TEXT})*+<{_element(tag)}"
+
+
+def _until_implied_end(names: str, group: str) -> str:
+    enders, container = _IMPLIED_ENDS[names]
+    harmless = f"(?!/?+(?:{enders}|{container}){_NAME_END}){_ANY_TAG}"
+    return f"{_TEXT}(?:<(?:{harmless}|{_whole_element(container, group)}){_TEXT})*+"
+
+
+def _whole_element(name: str, group: str) -> str:
+    """A pattern from after the `<` of a start tag through the `<` of its end tag."""
+    return f"(?<{group}>{name}(?={_NAME_END}){_NUMBER}){_TAG_REST}{_until_end_tag(group)}<?+"
+
+
+def _until_end_tag(group: str) -> str:
+    return rf"{_TEXT}(?:<(?!/\k<{group}>{_NAME_END}){_TEXT})*+"

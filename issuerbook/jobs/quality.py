@@ -1,13 +1,12 @@
 """Jobs that check deliveries and published tables."""
 
-import hashlib
-from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuerbook.jobs.run import Run
+from issuerbook.operators.reshape import melt, without_empty_columns
 from issuerbook.plans.companies import texts
 from issuerbook.plans.financials import earnings, indicators, ratios, statements
 from issuerbook.plans.quality import consistency, deliveries, revisions
@@ -23,7 +22,8 @@ _FEED_HISTORIES = {
     "explanation": texts.company_explanations,
     "description": texts.company_descriptions,
 }
-_SLICE_WORDS = {ANNUAL: "annual", QUARTER: "quarterly", ACTUAL: "actuals", FORECAST: "forecasts"}
+_SLICE_PERIODS = {ANNUAL: "annual", QUARTER: "quarterly"}
+_SLICE_FLAGS = {ACTUAL: "actuals", FORECAST: "forecasts"}
 
 
 def download_rejects(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -32,9 +32,9 @@ def download_rejects(spark: SparkSession, landing: str, warehouse: str | None =
 
 
 def value_cleaning_audit(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
-    """Store the usable figure cells, quarantine the others, and account for every cell by feed and outcome."""
+    """Store all figure cells in `assessed_cells`, usable and quarantined ones apart, and count them by outcome."""
     run = Run(spark, landing, warehouse)
-    run.publish_together(deliveries.cleaned_cells, deliveries.rejected_cells)
+    run.publish(deliveries.assessed_cells)
     return run.derive(deliveries.value_cleaning_audit)
 
 
@@ -86,23 +86,24 @@ def revenue_reconciliation(spark: SparkSession, landing: str, warehouse: str | N
 
 
 def empty_column_report(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
-    """Publish the earnings series by period and flag without each slice's empty columns, and report those."""
+    """Publish the earnings series by period and flag without each slice's empty columns, and report those.
+
+    Annual and quarterly slices get a table each. Scraped text can name any number of other periods, so those
+    share `earnings_other_periods`, which has one row per filled measure and thus no empty column either.
+    """
     run = Run(spark, landing, warehouse)
     run.stage(earnings.earnings_series)
-    series, report = run.read(earnings.earnings_series), run.derive(consistency.empty_column_report)
-    # The report has one row per kind of period, flag and measure, whatever the size of the series.
-    dropped = defaultdict(list)
-    for row in report.collect():
-        dropped[row.period, row.flag] += [row.measure] if row.dropped else []
+    series = run.read(earnings.earnings_series)
 
     def publish_slice(period: str, flag: str) -> None:
-        rows = series.where((F.col("period") == period) & (F.col("flag") == flag)).drop(*dropped[period, flag])
-        run.warehouse.replace(f"earnings_{_slice_word(period)}_{_slice_word(flag)}", rows)
-
-    run.together(*(partial(publish_slice, *labels) for labels in dropped))
-    return report
-
-
-def _slice_word(label: str) -> str:
-    """A label as part of a table name. Unknown ones are hashed, since scraped text must not end up in a path."""
-    return _SLICE_WORDS.get(label) or hashlib.sha256(label.encode()).hexdigest()[:12]
+        rows = series.where((F.col("period") == period) & (F.col("flag") == flag))
+        name = f"earnings_{_SLICE_PERIODS[period]}_{_SLICE_FLAGS[flag]}"
+        run.warehouse.replace(name, without_empty_columns(rows, earnings.MEASURES))
+
+    others = series.where(~F.col("period").isin(*_SLICE_PERIODS))
+    filled = melt(others, others.drop(*earnings.MEASURES).columns, earnings.MEASURES).dropna(subset="value")
+    run.together(
+        partial(run.warehouse.replace, "earnings_other_periods", filled),
+        *(partial(publish_slice, period, flag) for period in _SLICE_PERIODS for flag in _SLICE_FLAGS),
+    )
+    return run.derive(consistency.empty_column_report)

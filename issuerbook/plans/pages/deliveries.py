@@ -6,82 +6,77 @@ A parsed row keeps its `page_id`, and its `row_id` is its position in the grid i
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.operators.reshape import stack
+from issuerbook.operators.ranking import with_smaller_count
 from issuerbook.plans.pages import figures, groups, products, texts
+from issuerbook.plans.pages.reading import read_together
 from issuerbook.plans.table import table
-from issuerbook.sources.landing import COMPANY_TEXTS, FACT_CELLS, GROUP_MEMBERS, LANDED_PAGES, PRODUCT_CELLS
+from issuerbook.session import staged
+from issuerbook.sources.landing import COMPANY_TEXTS, FACT_CELLS, GROUP_MEMBERS, LANDED_PAGES
 from issuerbook.vocabulary import EXPORT
 
-_FIGURE_PARSERS = {
-    "statement": figures.page_statement_cells,
-    "ratio": figures.page_ratio_cells,
-    "invest": figures.page_invest_cells,
-    "highlight": figures.page_highlight_cells,
-    "cost": figures.page_cost_cells,
-    "earnings": figures.page_earnings_cells,
-    "indicator": figures.page_indicator_cells,
+# Each reader under the feed of its rows. Those of indicators and product shares name their own, several, feeds.
+READERS = {
+    "statement": figures.statements,
+    "ratio": figures.ratios,
+    "invest": figures.invest_indicators,
+    "highlight": figures.highlights,
+    "cost": figures.costs,
+    "earnings": figures.earnings,
+    "indicator": figures.indicators,
+    "shares": products.shares,
+    "export": products.exports,
+    "profile": texts.profiles,
+    "description": texts.descriptions,
+    "quote": texts.quotes,
 }
-_POSITION_BITS = 24
 
 
-def _position(major: str, minor: str) -> Column:
-    """One number that sorts like the pair."""
-    return F.shiftleft(F.col(major).cast("bigint"), _POSITION_BITS).bitwiseOR(F.col(minor))
+def parsed_rows(pages: DataFrame, *names: str) -> DataFrame:
+    """What these `READERS` find in one pass, with `feed` and `row_id`, ready to `conform` to their raw tables."""
+    rows = read_together(pages, {name: READERS[name] for name in names})
 
+    def first_of(*columns: str, otherwise: Column) -> Column:
+        return F.coalesce(*(name for name in columns if name in rows.columns), otherwise)
 
-def fact_cells(pages: DataFrame, *feeds: str) -> DataFrame:
-    """The figure cells of these feeds. Indicator pages also deliver the five-year and summary feeds."""
+    # Both halves are 32-bit integers, so the packed number sorts like the pair for any grid.
+    line = first_of("item_order", "line_no", otherwise=F.lit(0)).cast("bigint")
+    is_export = first_of("channel", otherwise=F.lit("")) == EXPORT
+    column = 2 * first_of("column_no", otherwise=F.lit(0)).cast("bigint") + is_export.cast("int")
+    return rows.withColumns(
+        {"feed": first_of("feed", otherwise=F.col("reader")), "row_id": F.shiftleft(line, 32) + column}
+    )
 
-    def cells(feed: str) -> DataFrame:
-        parsed = _FIGURE_PARSERS[feed](pages)
-        if "item_order" not in parsed.columns:
-            parsed = parsed.withColumn("item_order", F.lit(0))
-        return FACT_CELLS.conform(parsed, feed=F.lit(feed), row_id=_position("item_order", "column_no"))
 
-    return stack(map(cells, feeds))
+def fact_cells(pages: DataFrame, *feeds: str) -> DataFrame:
+    """The figure cells of these feeds. Indicator pages also deliver the five-year and summary feeds."""
+    return FACT_CELLS.conform(parsed_rows(pages, *feeds))
 
 
-@table(LANDED_PAGES)
+@table(LANDED_PAGES, sorted_into=lambda: F.col("feed"))
 def page_figure_cells(pages: DataFrame) -> DataFrame:
     """The cells of all pages that a full refresh merges."""
     return fact_cells(pages, "statement", "ratio", "invest", "earnings", "indicator")
 
 
-def product_cells(pages: DataFrame) -> DataFrame:
-    """The sales-mix, market-share and export cells."""
-    position = _position("line_no", "column_no")
-    by_channel = 2 * position + (F.col("channel") == EXPORT).cast("int")
-    shares = PRODUCT_CELLS.conform(products.page_product_cells(pages), row_id=position)
-    exports = PRODUCT_CELLS.conform(products.page_export_cells(pages), feed=F.lit("export"), row_id=by_channel)
-    return shares.unionByName(exports)
-
-
-def profiles(pages: DataFrame) -> DataFrame:
-    """The business summaries."""
-    return COMPANY_TEXTS.conform(texts.page_profiles(pages), feed=F.lit("profile"), row_id=F.lit(0))
-
-
-def descriptions(pages: DataFrame) -> DataFrame:
-    """The descriptions by topic."""
-    return COMPANY_TEXTS.conform(texts.page_descriptions(pages), feed=F.lit("description"), row_id=F.col("line_no"))
+def company_texts(pages: DataFrame, *feeds: str) -> DataFrame:
+    """The business summaries, the descriptions by topic, or both."""
+    return COMPANY_TEXTS.conform(parsed_rows(pages, *feeds))
 
 
 def explanations(pages: DataFrame) -> DataFrame:
     """The explanations. An error page has none, and must not blank the stored one."""
-    found = texts.page_quote_texts(pages).where(F.col("explanation") != "")
+    found = texts.quotes.rows(pages).where(F.col("explanation") != "")
     return COMPANY_TEXTS.conform(found, feed=F.lit("explanation"), row_id=F.lit(0), content=F.col("explanation"))
 
 
 def industry_ratios(pages: DataFrame) -> DataFrame:
-    """The industry's price-earnings ratio from each quote page that shows one."""
-    found = texts.page_quote_texts(pages).where(F.col("industry_per").isNotNull())
-    return FACT_CELLS.conform(
-        found, feed=F.lit("industry_per"), row_id=F.lit(0), item_order=F.lit(0), value_text=F.col("industry_per")
-    )
+    """What each quote page with a side panel shows as the industry's price-earnings ratio, number or not."""
+    found = texts.quotes.rows(pages).where(F.col("value_text").isNotNull())
+    return FACT_CELLS.conform(found, feed=F.lit("industry_per"), row_id=F.lit(0), item_order=F.lit(0))
 
 
 def group_members(pages: DataFrame) -> DataFrame:
-    """A crawl of the members of all named groups, numbered through all its pages."""
+    """A crawl of the members of all named groups, numbered through all its pages in the order of their ids."""
     members = groups.page_group_members(pages, groups.page_group_links(pages))
-    named = members.where(F.col("group_name").isNotNull())
-    return GROUP_MEMBERS.conform(named, kind=F.col("group_kind"), row_id=_position("page_id", "member_no"))
+    counted = with_smaller_count(staged(members.where(F.col("group_name").isNotNull())), [], "page_id")
+    return GROUP_MEMBERS.conform(counted, kind=F.col("group_kind"), row_id=F.col("smaller") + F.col("member_no"))

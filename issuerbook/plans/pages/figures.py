@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions import html
-from issuerbook.functions.control import recode
+from issuerbook.functions.control import flat_map, let, recode, record
 from issuerbook.functions.dates import year_before
 from issuerbook.functions.text import after_last, remove, replace, trim
-from issuerbook.plans.pages.grids import PAGE, company_pages, data_rows, dated_cells, grids, section, sections, skip
+from issuerbook.plans.pages.grids import Cell, Grid, grid_cells, section, sections, skip
+from issuerbook.plans.pages.reading import PAGE, reader
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
 from issuerbook.vocabulary import ANNUAL, CONSOLIDATED, FORECAST_MARK, QUARTER, STANDALONE, TRAILING
@@ -17,150 +18,213 @@ BASIS_LETTERS = {"D": CONSOLIDATED, "B": STANDALONE}
 _PERIOD_LETTERS = {"Y": ANNUAL, "Q": QUARTER}
 _STATEMENTS = {"divSonik": "손익계산서", "divDaecha": "재무상태표", "divCash": "현금흐름표"}
 _COST_STRIPS = {"01": "판관비율", "02": "매출원가율"}
-_INDICATOR_GRIDS = {"indexTable1": TRAILING, "indexTable2": ANNUAL, "indexTable3": QUARTER}
+_INDICATOR_PERIODS = {"indexTable1": TRAILING, "indexTable2": ANNUAL, "indexTable3": QUARTER}
 _INDICATOR_BOXES = {"item-data2": "five_year", "item-data1": "summary"}
 
+_STATEMENT_GRIDS = {
+    f"#{prefix}{letter}": {"statement": statement, "period": period}
+    for prefix, statement in _STATEMENTS.items()
+    for letter, period in _PERIOD_LETTERS.items()
+}
+_HIGHLIGHT_GRIDS = {
+    f"#highlight_{basis_letter}_{period_letter}": {"basis": basis, "period": period}
+    for basis_letter, basis in BASIS_LETTERS.items()
+    for period_letter, period in _PERIOD_LETTERS.items()
+}
+_COST_GRIDS = {
+    f"#panguan{letter}_{strip}": {"basis": basis, "item": item}
+    for letter, basis in BASIS_LETTERS.items()
+    for strip, item in _COST_STRIPS.items()
+}
+_INDICATOR_GRIDS = {f"#{name}": {"container": name, "period": period} for name, period in _INDICATOR_PERIODS.items()}
+_GRID_BOX = "div.um_table"
+_EARNINGS_BOX = "div.cop_analysis"
+
 # Page furniture: the caption of a row's expand button, the headers of the same period last year
 # and of the change since, and the last word of the tooltip over an estimate's date.
 _EXPAND_BUTTON = "계산에 참여한 계정 펼치기"
 _YEAR_AGO = "전년동기"
 _YEAR_AGO_CHANGE = "전년동기(%)"
 _ESTIMATE_TOOLTIP = "추정치"
+_EARNINGS_CAPTIONS = 3
 
-_CELL = ("item_order", "column_no", "item", "date_text", "value_text")
 
+def _account_name(label: Column) -> Column:
+    return trim(remove(html.text(label), _EXPAND_BUTTON))
 
-def _account_name() -> Column:
-    return trim(remove(html.text("label"), _EXPAND_BUTTON))
 
+@reader("statement", _STATEMENT_GRIDS)
+def statements(page: Column) -> Column:
+    """The year-ago column gets its real date from the header before it, and a grid where that fails is skipped.
 
-def _basis_and_dates(found: DataFrame) -> DataFrame:
-    """For grids whose corner names the accounting basis."""
-    return found.withColumns({"basis": F.get("headers", 0), "dates": skip("headers", 1)})
+    The change column and the footnote row at the bottom hold no figures.
+    """
+    basis = recode(F.regexp_extract("url", "[?&]report=([^&#]*)", 1), BASIS_LETTERS)
 
+    def dates(grid: Grid) -> Column:
+        repaired = F.transform(
+            grid.after_corner(),
+            lambda header, before: F.when(header == _YEAR_AGO, year_before(grid.headers[before])).otherwise(header),
+        )
+        return let(repaired, lambda days: F.when(F.forall(days, F.isnotnull), days))
+
+    def on_basis(basis: Column) -> Column:
+        def as_row(cell: Cell) -> Column:
+            is_figure = (cell.item_order < cell.row_count - 1) & (cell.date_text != _YEAR_AGO_CHANGE)
+            labels = cell.grid.labels
+            return F.when(is_figure, cell.labelled(basis=basis, period=labels["period"], statement=labels["statement"]))
+
+        cells = grid_cells(sections(page, _STATEMENT_GRIDS), as_row, dates=dates, item=_account_name)
+        return F.when(basis.isNotNull(), cells)
+
+    return let(basis, on_basis)
+
+
+@reader("ratio", [_GRID_BOX])
+def ratios(page: Column) -> Column:
+    """The annual grid comes first and the quarterly one below it. A grid's corner names the accounting basis."""
+
+    def in_boxes(boxes: Column) -> Column:
+        wanted = [section(F.get(boxes, at), period=period) for at, period in enumerate([ANNUAL, QUARTER])]
+        return grid_cells(
+            wanted,
+            lambda cell: cell.labelled(basis=cell.grid.headers[0], period=cell.grid.labels["period"]),
+            item=_account_name,
+        )
+
+    return let(html.every(page, _GRID_BOX), in_boxes)
 
-@table(LANDED_PAGES)
-def page_statement_cells(pages: DataFrame) -> DataFrame:
-    """The cells of a statement page's six grids.
 
-    The year-ago column gets its real date from the header before it, and a grid where that fails
-    is skipped. The change column and the footnote row at the bottom hold no figures.
+@reader("invest", [_GRID_BOX])
+def invest_indicators(page: Column) -> Column:
+    """The grid's corner names the accounting basis. A label with a tooltip has its name in a `dt`."""
+    return grid_cells(
+        [section(html.first(page, _GRID_BOX))],
+        lambda cell: cell.labelled(basis=cell.grid.headers[0]),
+        item=lambda label: html.text(F.coalesce(html.first(label, "dt"), label)),
+    )
+
+
+@reader("main", _HIGHLIGHT_GRIDS)
+def highlights(page: Column) -> Column:
+    """Tooltips are left out. In a label, one starts after the unit's closing bracket and has a bracket of its own."""
+    return grid_cells(
+        sections(page, _HIGHLIGHT_GRIDS),
+        lambda cell: cell.labelled(basis=cell.grid.labels["basis"], period=cell.grid.labels["period"]),
+        dates=lambda grid: F.transform(grid.headers, lambda header: trim(after_last(header, _ESTIMATE_TOOLTIP))),
+        item=lambda label: F.regexp_replace(html.text(label), r"(?s)\A(?=[^(]*+\([^(]*+\()([^)]*+\)).*", "$1"),
+        header_row="tr.td_gapcolor2",
+    )
+
+
+@reader("corp", _COST_GRIDS)
+def costs(page: Column) -> Column:
+    """A strip has one row, and its id says which ratio that is."""
+
+    def as_row(cell: Cell) -> Column:
+        named = cell._replace(item=cell.grid.labels["item"])
+        return F.when(cell.item_order == 0, named.labelled(basis=cell.grid.labels["basis"]))
+
+    return grid_cells(sections(page, _COST_GRIDS), as_row, item=lambda label: label)
+
+
+@reader("quote", [_EARNINGS_BOX])
+def earnings(page: Column) -> Column:
+    """After its captions the head lists the annual dates, the quarterly dates, and then the basis of each date.
+
+    Both runs of dates end with a forecast, which is the only way to tell them apart.
     """
-    report = F.regexp_extract("url", "[?&]report=([^&#]*)", 1)
-    statements = company_pages(pages, "statement").withColumn("basis", recode(report, BASIS_LETTERS))
-    wanted = {
-        f"#{prefix}{letter}": {"statement": statement, "period": period}
-        for prefix, statement in _STATEMENTS.items()
-        for letter, period in _PERIOD_LETTERS.items()
-    }
-    dates = F.transform(
-        skip("headers", 1),
-        lambda header, before: F.when(header == _YEAR_AGO, year_before(F.get("headers", before))).otherwise(header),
+
+    def columns(grid: Grid) -> Column:
+        headers = skip(grid.headers, _EARNINGS_CAPTIONS)
+        run_ends = F.array_compact(F.transform(headers, lambda text, at: F.when(text.contains(FORECAST_MARK), at + 1)))
+        annual_count, date_count = F.get(run_ends, 0), F.get(run_ends, 1)
+
+        def column(date: Column, at: Column) -> Column:
+            period = F.when(at < annual_count, ANNUAL).otherwise(QUARTER)
+            return record(date=date, basis=F.get(headers, date_count + at), period=period)
+
+        return F.transform(F.slice(headers, 1, date_count), column)
+
+    def as_row(cell: Cell) -> Column:
+        column = cell.date_text
+        return cell._replace(date_text=column["date"]).labelled(basis=column["basis"], period=column["period"])
+
+    return grid_cells([section(html.first(page, _EARNINGS_BOX))], as_row, dates=columns)
+
+
+@reader("indicator", [*_INDICATOR_GRIDS, *(f"div.{name}" for name in _INDICATOR_BOXES)])
+def indicators(page: Column) -> Column:
+    """Three grids, and two boxes in which the nth `th` names the nth `td`."""
+
+    def as_row(cell: Cell) -> Column:
+        labels = cell.grid.labels
+        row = cell.labelled(container=labels["container"], feed="indicator", period=labels["period"])
+        return F.when(cell.value_text != "N/A", row)
+
+    def pairs(box: Column) -> Column:
+        zipped = F.zip_with(
+            html.every(box["element"], "th"), html.every(box["element"], "td"), lambda th, td: F.array(th, td)
+        )
+        complete = F.transform(F.filter(zipped, lambda pair: F.forall(pair, F.isnotnull)), html.texts)
+        none = F.lit(None).cast("string")
+        labels = {"container": box["container"], "feed": box["feed"], "period": none}
+        return F.transform(
+            complete,
+            lambda pair, at: record(
+                **labels, item_order=at, column_no=0, item=pair[0], date_text=none, value_text=pair[1]
+            ),
+        )
+
+    series = grid_cells(
+        sections(page, _INDICATOR_GRIDS),
+        as_row,
+        dates=lambda grid: F.transform(grid.after_corner(), lambda header: replace(header, ".", "년")),
     )
-    found = grids(statements.where(F.col("basis").isNotNull()), *sections(wanted)).withColumn("dates", dates)
-    rows = data_rows(found.where(F.forall("dates", F.isnotnull)))
-    accounts = rows.where(F.col("item_order") < F.col("row_count") - 1)
-    cells = dated_cells(accounts.withColumn("item", _account_name()))
-    return cells.where(F.col("date_text") != _YEAR_AGO_CHANGE).select(*PAGE, "basis", "period", "statement", *_CELL)
+    boxes = [
+        record(container=name, feed=feed, element=html.first(page, f"div.{name}"))
+        for name, feed in _INDICATOR_BOXES.items()
+    ]
+    return F.concat(series, flat_map(F.array(*boxes), pairs))
+
+
+@table(LANDED_PAGES)
+def page_statement_cells(pages: DataFrame) -> DataFrame:
+    """The cells of a statement page's six grids."""
+    return statements.rows(pages)
 
 
 @table(LANDED_PAGES)
 def page_ratio_cells(pages: DataFrame) -> DataFrame:
-    """The cells of a ratio page's annual grid and of the quarterly one below it."""
-    boxed = company_pages(pages, "ratio").withColumn("boxes", html.every("markup", "div.um_table"))
-    found = grids(boxed, section(F.get("boxes", 0), period=ANNUAL), section(F.get("boxes", 1), period=QUARTER))
-    rows = data_rows(_basis_and_dates(found)).withColumn("item", _account_name())
-    return dated_cells(rows).select(*PAGE, "basis", "period", *_CELL)
+    """The cells of a ratio page's annual and quarterly grids."""
+    return ratios.rows(pages)
 
 
 @table(LANDED_PAGES)
 def page_invest_cells(pages: DataFrame) -> DataFrame:
-    """The cells of an investment page's first grid. A label with a tooltip has its name in a `dt`."""
-    found = grids(company_pages(pages, "invest"), section(html.first("markup", "div.um_table")))
-    name = html.text(F.coalesce(html.first("label", "dt"), "label"))
-    return dated_cells(data_rows(_basis_and_dates(found)).withColumn("item", name)).select(*PAGE, "basis", *_CELL)
+    """The cells of an investment page's first grid."""
+    return invest_indicators.rows(pages)
 
 
 @table(LANDED_PAGES)
 def page_highlight_cells(pages: DataFrame) -> DataFrame:
-    """The cells of a company page's four highlight grids, without the tooltips in dates and labels."""
-    wanted = {
-        f"#highlight_{basis_letter}_{period_letter}": {"basis": basis, "period": period}
-        for basis_letter, basis in BASIS_LETTERS.items()
-        for period_letter, period in _PERIOD_LETTERS.items()
-    }
-    found = grids(company_pages(pages, "main"), *sections(wanted), header_row="tr.td_gapcolor2")
-    dates = F.transform("headers", lambda header: trim(after_last(header, _ESTIMATE_TOOLTIP)))
-    # A second opening bracket belongs to a tooltip, which starts after the unit's closing bracket.
-    name = F.regexp_replace(html.text("label"), r"(?s)\A(?=[^(]*+\([^(]*+\()([^)]*+\)).*", "$1")
-    rows = data_rows(found.withColumn("dates", dates)).withColumn("item", name)
-    return dated_cells(rows).select(*PAGE, "basis", "period", *_CELL)
+    """The cells of a company page's four highlight grids."""
+    return highlights.rows(pages)
 
 
 @table(LANDED_PAGES)
 def page_cost_cells(pages: DataFrame) -> DataFrame:
-    """The cells of a company page's one-row strips of overhead and cost-of-sales ratios."""
-    wanted = {
-        f"#panguan{letter}_{strip}": {"basis": basis, "item": item}
-        for letter, basis in BASIS_LETTERS.items()
-        for strip, item in _COST_STRIPS.items()
-    }
-    found = grids(company_pages(pages, "corp"), *sections(wanted)).withColumn("dates", skip("headers", 1))
-    cells = dated_cells(data_rows(found).where(F.col("item_order") == 0))
-    return cells.select(*PAGE, "basis", "item", "column_no", "date_text", "value_text")
+    """The cells of a company page's strips of overhead and cost-of-sales ratios."""
+    return costs.rows(pages).select(*PAGE, "basis", "item", "column_no", "date_text", "value_text")
 
 
 @table(LANDED_PAGES)
 def page_earnings_cells(pages: DataFrame) -> DataFrame:
-    """The cells of a quote page's earnings grid.
-
-    After three captions its head lists the annual dates, the quarterly dates, and then the basis of
-    each date. Both runs of dates end with a forecast, which is the only way to tell them apart.
-    """
-    found = grids(company_pages(pages, "quote"), section(html.first("markup", "div.cop_analysis")))
-    marked = F.transform("headers", lambda header, at: F.when(header.contains(FORECAST_MARK), at + 1))
-    run_ends = F.array_compact(marked)
-    split = (
-        found.withColumn("headers", skip("headers", 3))
-        .withColumns({"annual_count": F.get(run_ends, 0), "date_count": F.get(run_ends, 1)})
-        .where(F.col("date_count").isNotNull())
-        .withColumn("dates", F.slice("headers", 1, F.col("date_count")))
-    )
-    column_no = F.col("column_no")
-    return dated_cells(data_rows(split).withColumn("item", html.text("label"))).select(
-        *PAGE,
-        F.get("headers", F.col("date_count") + column_no).alias("basis"),
-        F.when(column_no < F.col("annual_count"), ANNUAL).otherwise(QUARTER).alias("period"),
-        *_CELL,
-    )
+    """The cells of a quote page's earnings grid."""
+    return earnings.rows(pages)
 
 
 @table(LANDED_PAGES)
 def page_indicator_cells(pages: DataFrame) -> DataFrame:
     """The cells of an indicator page's three grids, and the pairs in its five-year and summary boxes."""
-    indicator_pages = company_pages(pages, "indicator")
-    wanted = {
-        f"#{container}": {"container": container, "feed": "indicator", "period": period}
-        for container, period in _INDICATOR_GRIDS.items()
-    }
-    dates = F.transform(skip("headers", 1), lambda header: replace(header, ".", "년"))
-    rows = data_rows(grids(indicator_pages, *sections(wanted)).withColumn("dates", dates))
-    series = dated_cells(rows.withColumn("item", html.text("label"))).where(F.col("value_text") != "N/A")
-
-    boxes = [
-        F.struct(
-            F.lit(container).alias("container"),
-            F.lit(feed).alias("feed"),
-            html.first("markup", f"div.{container}").alias("box"),
-        )
-        for container, feed in _INDICATOR_BOXES.items()
-    ]
-    zipped = F.arrays_zip(html.every("box", "th").alias("th"), html.every("box", "td").alias("td"))
-    pairs = (
-        indicator_pages.select(*PAGE, F.inline(F.array(*boxes)))
-        .select("*", F.posexplode(zipped).alias("item_order", "pair"))
-        .where(F.col("pair.th").isNotNull() & F.col("pair.td").isNotNull())
-        .withColumns({"column_no": F.lit(0), "item": html.text("pair.th"), "value_text": html.text("pair.td")})
-        .drop("box", "pair")
-    )
-    return series.select(*PAGE, "container", "feed", "period", *_CELL).unionByName(pairs, allowMissingColumns=True)
+    return indicators.rows(pages)

@@ -1,83 +1,102 @@
-"""Reading labelled grids of figures out of pages.
+"""Reading labelled grids of figures. A grid is an HTML table with dates in its head and one label per body row."""
 
-A grid is an HTML table with dates in its head and one label per body row. Reading it takes three
-steps, each a projection and an explode: pages to grids, grids to rows, rows to cells.
-"""
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from issuerbook.functions import html
-from issuerbook.functions.control import once
+from issuerbook.functions.control import flat_map, let, record
+
+
+class Grid(NamedTuple):
+    """A table, the `labels` that its place on the page gives it, and the texts of its `headers`."""
 
-PAGE = ("page_id", "code", "fetched_at")
+    labels: Column
+    table: Column
+    headers: Column
 
+    def after_corner(self) -> Column:
+        return skip(self.headers, 1)
 
-def is_whole() -> Column:
-    """Whether a page arrived complete."""
-    return F.col("html").endswith("</html>")
+    def body_rows(self) -> Column:
+        return flat_map(html.children(self.table, "tbody"), lambda body: html.children(body, "tr"))
 
 
-def whole_pages(pages: DataFrame, *kinds: str) -> DataFrame:
-    """The complete pages of these kinds, with their `markup` in place of the raw html."""
-    whole = pages.where(F.col("kind").isin(*kinds) & is_whole())
-    return whole.select(*PAGE, "kind", "url", once(html.markup("html")).alias("markup"))
+class Cell(NamedTuple):
+    """The nth cell of a body row under the nth date. `item_order` counts the grid's `row_count` rows from 0."""
 
+    grid: Grid
+    row_count: Column
+    item_order: Column
+    column_no: Column
+    item: Column
+    date_text: Column
+    value_text: Column
 
-def company_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """The complete pages of a kind that say which company they are about."""
-    return whole_pages(pages.where(F.col("code").isNotNull()), kind)
+    def labelled(self, **labels: Column | str) -> Column:
+        """The cell as a row: the labels, its position, its item, its date and its text."""
+        return record(**labels, **{name: getattr(self, name) for name in self._fields[2:]})
 
 
 def section(element: Column, **labels: str) -> Column:
-    """An element's first table, with the labels that its place on the page gives it."""
-    constants = (F.lit(value).alias(name) for name, value in labels.items())
-    return F.struct(*constants, html.first(element, "table").alias("grid"))
+    """An element's first table, with its labels."""
+    return record(**labels, table=html.first(element, "table"))
 
 
-def sections(labels_by_selector: Mapping[str, Mapping[str, str]]) -> list[Column]:
+def sections(page: Column, labels_by_selector: Mapping[str, Mapping[str, str]]) -> list[Column]:
     """A `section` for each selector."""
-    return [section(html.first("markup", selector), **labels) for selector, labels in labels_by_selector.items()]
+    return [section(html.first(page, selector), **labels) for selector, labels in labels_by_selector.items()]
 
 
-def grids(pages: DataFrame, *wanted: Column, header_row: str | None = None) -> DataFrame:
-    """One row per section that a page has, with its labels, its `grid` and the texts of its `headers`.
+def skip(array: Column | str, count: int) -> Column:
+    """An array without its first `count` elements."""
+    return F.slice(array, count + 1, F.array_size(array))
 
-    The headers are those of the table's head, or of the row that `header_row` selects.
-    """
-    found = pages.select("*", F.inline(F.array(*wanted))).drop("markup").where(F.col("grid").isNotNull())
-    return found.withColumn("headers", html.texts(html.every(html.first("grid", header_row or "thead"), "th")))
 
+def per_grid(wanted: Sequence[Column], rows_of: Callable[[Grid], Column], header_row: str = "thead") -> Column:
+    """The rows of all those sections that the page has, without nulls. `header_row` selects where the headers are."""
 
-def skip(array: str, count: int) -> Column:
-    """An array without its first `count` elements."""
-    return F.slice(array, count + 1, F.array_size(array))
+    def of_section(found: Column) -> Column:
+        headers = html.texts(html.every(html.first(found["table"], header_row), "th"))
+        return let(headers, lambda texts: rows_of(Grid(found, found["table"], texts)))
 
+    return F.filter(flat_map(F.array(*wanted), of_section), F.isnotnull)
 
-def body_rows() -> Column:
-    """The rows of the body of `grid`."""
-    return F.flatten(F.transform(html.children("grid", "tbody"), lambda body: html.children(body, "tr")))
 
+def grid_cells(
+    wanted: Sequence[Column],
+    as_row: Callable[[Cell], Column],
+    *,
+    dates: Callable[[Grid], Column] = Grid.after_corner,
+    item: Callable[[Column], Column] = html.text,
+    header_row: str = "thead",
+) -> Column:
+    """`as_row` of each cell in the body rows that have a label and cells; null leaves a cell out.
 
-def data_rows(found: DataFrame) -> DataFrame:
-    """One row per body row with a `label` and `cells`, numbered by `item_order` out of `row_count`."""
+    `item` reads a row's label. A short row gives fewer cells, cells beyond the dates are ignored, and
+    a grid whose `dates` are null gives none.
+    """
 
     def parts(row: Column) -> Column:
-        return F.struct(html.first_child(row, "th").alias("label"), html.children(row, "td").alias("cells"))
+        return record(label=html.first_child(row, "th"), cells=html.children(row, "td"))
 
-    rows = F.filter(F.transform(body_rows(), parts), lambda row: row["label"].isNotNull() & (F.size(row["cells"]) > 0))
-    counted = found.withColumn("rows", once(rows)).withColumn("row_count", F.size("rows"))
-    exploded = counted.select("*", F.posexplode("rows").alias("item_order", "row"))
-    return exploded.select("*", "row.*").drop("grid", "rows", "row")
+    def of_grid(grid: Grid) -> Column:
+        rows = F.filter(
+            F.transform(grid.body_rows(), parts), lambda row: row["label"].isNotNull() & (F.size(row["cells"]) > 0)
+        )
+        return let(record(rows=rows, dates=dates(grid)), lambda body: of_body(grid, body["rows"], body["dates"]))
 
+    def of_body(grid: Grid, rows: Column, days: Column) -> Column:
+        def of_row(row: Column, item_order: Column) -> Column:
+            def of_cell(name: Column, cell: Column, column_no: Column) -> Column:
+                position = (grid, F.size(rows), item_order, column_no)
+                return let(html.text(cell), lambda shown: as_row(Cell(*position, name, days[column_no], shown)))
 
-def dated_cells(rows: DataFrame) -> DataFrame:
-    """Pair the nth of a row's `cells` with the nth of its `dates`, giving `column_no`, `date_text` and `value_text`.
+            dated = F.slice(row["cells"], 1, F.array_size(days))
+            return let(item(row["label"]), lambda name: F.transform(dated, lambda cell, at: of_cell(name, cell, at)))
 
-    A short row gives fewer cells, and cells beyond the dates are ignored.
-    """
-    under_dates = F.slice("cells", 1, F.array_size("dates"))
-    exploded = rows.select("*", F.posexplode(under_dates).alias("column_no", "cell"))
-    return exploded.withColumns({"date_text": F.get("dates", "column_no"), "value_text": html.text("cell")})
+        return flat_map(rows, of_row)
+
+    return per_grid(wanted, of_grid, header_row)

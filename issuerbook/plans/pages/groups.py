@@ -7,7 +7,8 @@ from issuerbook.functions import html
 from issuerbook.functions.control import let, recode
 from issuerbook.functions.text import after_last, before_first, trim
 from issuerbook.operators.lookup import lookup
-from issuerbook.plans.pages.grids import skip, whole_pages
+from issuerbook.plans.pages.grids import skip
+from issuerbook.plans.pages.reading import whole_pages
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
 

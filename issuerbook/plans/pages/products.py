@@ -4,68 +4,93 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions import html
+from issuerbook.functions.control import flat_map, let, record
 from issuerbook.functions.text import plain_spaces
 from issuerbook.plans.pages.figures import BASIS_LETTERS
-from issuerbook.plans.pages.grids import (
-    PAGE,
-    body_rows,
-    company_pages,
-    data_rows,
-    dated_cells,
-    grids,
-    section,
-    sections,
-    skip,
-)
+from issuerbook.plans.pages.grids import Cell, Grid, grid_cells, per_grid, sections, skip
+from issuerbook.plans.pages.reading import reader
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
 from issuerbook.vocabulary import DOMESTIC, EXPORT
 
+_PRODUCT_BOX = "#divProduct"
+_SHARE_GRIDS = {"div.ul_col2_l": {"feed": "sales_mix"}, "div.ul_col2_r": {"feed": "market_share"}}
+_EXPORT_GRIDS = {f"#corpExport_{letter}": {"basis": basis} for letter, basis in BASIS_LETTERS.items()}
 
-@table(LANDED_PAGES)
-def page_product_cells(pages: DataFrame) -> DataFrame:
-    """The cells of the sales-mix grid, and the one undated cell per product of the market-share grid."""
-    boxed = company_pages(pages, "corp").withColumn("box", html.first("markup", "#divProduct"))
-    found = grids(
-        boxed,
-        section(html.first("box", "div.ul_col2_l"), feed="sales_mix"),
-        section(html.first("box", "div.ul_col2_r"), feed="market_share"),
-    )
-    dates = F.when(F.col("feed") == "sales_mix", skip("headers", 1)).otherwise(F.array(F.lit(None).cast("string")))
-    rows = data_rows(found.withColumn("dates", dates)).withColumn("product", plain_spaces(html.text("label")))
-    return dated_cells(rows).select(
-        *PAGE, "feed", F.col("item_order").alias("line_no"), "column_no", "product", "date_text", "value_text"
+
+def _product_name(element: Column) -> Column:
+    return plain_spaces(html.text(element))
+
+
+@reader("corp", [_PRODUCT_BOX])
+def shares(page: Column) -> Column:
+    """The sales-mix grid has dates. Of the market-share grid only each product's first cell counts, undated."""
+
+    def dates(grid: Grid) -> Column:
+        undated = F.array(F.lit(None).cast("string"))
+        return F.when(grid.labels["feed"] == "sales_mix", grid.after_corner()).otherwise(undated)
+
+    def as_row(cell: Cell) -> Column:
+        return record(
+            feed=cell.grid.labels["feed"],
+            line_no=cell.item_order,
+            column_no=cell.column_no,
+            product=cell.item,
+            date_text=cell.date_text,
+            value_text=cell.value_text,
+        )
+
+    return let(
+        html.first(page, _PRODUCT_BOX),
+        lambda box: grid_cells(sections(box, _SHARE_GRIDS), as_row, dates=dates, item=_product_name),
     )
 
 
-@table(LANDED_PAGES)
-def page_export_cells(pages: DataFrame) -> DataFrame:
-    """The cells of the export grids, where each date spans a domestic and an export column."""
+@reader("corp", _EXPORT_GRIDS)
+def exports(page: Column) -> Column:
+    """Each date spans a domestic and an export column."""
 
     def parts(row: Column) -> Column:
-        return F.struct(
-            html.text(html.first(row, "td.clf")).alias("sales_type"),
-            plain_spaces(html.text(html.first(row, "td.l"))).alias("product"),
-            html.every(row, "td.r").alias("cells"),
+        return record(
+            sales_type=html.text(html.first(row, "td.clf")),
+            product=_product_name(html.first(row, "td.l")),
+            cells=html.every(row, "td.r"),
         )
 
-    wanted = {f"#corpExport_{letter}": {"basis": basis} for letter, basis in BASIS_LETTERS.items()}
-    found = grids(company_pages(pages, "corp"), *sections(wanted), header_row="tr.th2row_f")
-    products = F.filter(
-        F.transform(body_rows(), parts), lambda row: row["sales_type"].isNotNull() & row["product"].isNotNull()
-    )
-    rows = found.withColumn("dates", skip("headers", 2)).select("*", F.posexplode(products).alias("line_no", "row"))
-    under_dates = F.slice("cells", 1, 2 * F.array_size("dates"))
-    cells = rows.select("*", "row.*").select("*", F.posexplode(under_dates).alias("position", "cell"))
-    column_no = F.shiftright("position", 1)
-    return cells.select(
-        *PAGE,
-        "basis",
-        "line_no",
-        column_no.alias("column_no"),
-        F.when(F.col("position") % 2 == 0, DOMESTIC).otherwise(EXPORT).alias("channel"),
-        "sales_type",
-        "product",
-        F.get("dates", column_no).alias("date_text"),
-        html.text("cell").alias("value_text"),
-    )
+    def of_grid(grid: Grid) -> Column:
+        dates = skip(grid.headers, 2)
+
+        def of_product(row: Column, line_no: Column) -> Column:
+            def as_row(cell: Column, position: Column) -> Column:
+                column_no = F.shiftright(position, 1)
+                return record(
+                    basis=grid.labels["basis"],
+                    line_no=line_no,
+                    column_no=column_no,
+                    channel=F.when(position % 2 == 0, DOMESTIC).otherwise(EXPORT),
+                    sales_type=row["sales_type"],
+                    product=row["product"],
+                    date_text=dates[column_no],
+                    value_text=html.text(cell),
+                )
+
+            return F.transform(F.slice(row["cells"], 1, 2 * F.array_size(dates)), as_row)
+
+        rows = F.transform(grid.body_rows(), parts)
+        return flat_map(
+            F.filter(rows, lambda row: row["sales_type"].isNotNull() & row["product"].isNotNull()), of_product
+        )
+
+    return per_grid(sections(page, _EXPORT_GRIDS), of_grid, header_row="tr.th2row_f")
+
+
+@table(LANDED_PAGES)
+def page_product_cells(pages: DataFrame) -> DataFrame:
+    """The cells of the sales-mix and market-share grids."""
+    return shares.rows(pages)
+
+
+@table(LANDED_PAGES)
+def page_export_cells(pages: DataFrame) -> DataFrame:
+    """The cells of the export grids, one per date and sales channel."""
+    return exports.rows(pages)

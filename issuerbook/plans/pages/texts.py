@@ -4,78 +4,90 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions import html
+from issuerbook.functions.control import let, record
 from issuerbook.functions.numbers import number
 from issuerbook.functions.text import after_first, plain_spaces, remove, replace, trim
-from issuerbook.plans.pages.grids import PAGE, company_pages
+from issuerbook.plans.pages.reading import reader
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import LANDED_PAGES
 
 # The words that start a sector line, with the column that takes the rest of it.
 _SECTOR_SCHEMES = {"KSE": "kse", "KOSDAQ": "kosdaq", "FICS": "fics"}
+# The summary's date in brackets, its headline, and the two sector lines.
+_PROFILE_LINES = ("#bizSummaryDate", "#bizSummaryHeader", "span.stxt1", "span.stxt2")
+_SUMMARY = "#bizSummaryContent"
+_DESCRIPTIONS = "div.ainfo_com"
+_EXPLANATION = "#summary_info"
+_SIDE_PANEL = "#tab_con1"
 
 
-def _sector(scheme: str) -> Column:
-    """The rest of the first of a page's two sector lines that starts with the scheme's name."""
-    lines = (F.col("first_sector"), F.col("second_sector"))
-    return trim(after_first(F.coalesce(*(F.when(line.startswith(f"{scheme} "), line) for line in lines)), " "))
+@reader("main", [_SUMMARY])
+def profiles(page: Column) -> Column:
+    """One row if the page has a dated summary of two paragraphs."""
+    lines = html.texts(F.array(*(html.first(page, selector) for selector in _PROFILE_LINES)))
+    paragraphs = html.texts(html.every(html.first(page, _SUMMARY), "li"))
+
+    def is_complete(found: Column) -> Column:
+        return found["lines"][0].isNotNull() & found["lines"][1].isNotNull() & (F.size(found["paragraphs"]) >= 2)
+
+    def as_row(found: Column) -> Column:
+        date, headline, *sector_lines = (found["lines"][at] for at in range(len(_PROFILE_LINES)))
+        sectors = {
+            name: trim(
+                after_first(F.coalesce(*(F.when(line.startswith(f"{scheme} "), line) for line in sector_lines)), " ")
+            )
+            for scheme, name in _SECTOR_SCHEMES.items()
+        }
+        content = plain_spaces(F.array_join(F.slice(found["paragraphs"], 1, 2), " "))
+        return record(as_of_text=F.substring(date, 2, F.length(date) - 2), label=headline, content=content, **sectors)
+
+    candidate = F.array(record(lines=F.transform(lines, plain_spaces), paragraphs=paragraphs))
+    return F.transform(F.filter(candidate, is_complete), as_row)
+
+
+@reader("description", [_DESCRIPTIONS])
+def descriptions(page: Column) -> Column:
+    """A heading has its topic, and its date after a line break or dash."""
+
+    def as_row(topic: Column, line_no: Column) -> Column:
+        return let(
+            F.split(remove(topic[0], "\t", "\r"), "[\n-]", 2),
+            lambda heading: record(
+                line_no=line_no,
+                label=trim(heading[0]),
+                as_of_text=replace(trim(F.get(heading, 1)), ".", "/"),
+                content=topic[1],
+            ),
+        )
+
+    rows = html.every(html.first(page, _DESCRIPTIONS), "tr")
+    topics = F.transform(rows, lambda row: html.texts(F.array(html.first(row, "th"), html.first(row, "td"))))
+    return F.transform(F.filter(topics, lambda topic: F.forall(topic, F.isnotnull)), as_row)
+
+
+@reader("quote", [_EXPLANATION, _SIDE_PANEL])
+def quotes(page: Column) -> Column:
+    """One row: the explanation, empty without one, and the industry's ratio as shown, null without a panel."""
+    paragraphs = html.texts(html.children(html.first(page, _EXPLANATION), "p"))
+    # The panel ends with the industry's ratio and the industry's change on the day.
+    figures = F.concat(F.lit(["", ""]), html.every(html.first(page, _SIDE_PANEL), "em"))
+    explanation = F.coalesce(F.array_join(paragraphs, " "), F.lit(""))
+    return F.array(record(explanation=explanation, value_text=html.text(F.element_at(figures, -2))))
 
 
 @table(LANDED_PAGES)
 def page_profiles(pages: DataFrame) -> DataFrame:
-    """The business summary and sectors of each company page that has a dated summary of two paragraphs."""
-    selectors = {
-        "bracketed_date": "#bizSummaryDate",
-        "label": "#bizSummaryHeader",
-        "first_sector": "span.stxt1",
-        "second_sector": "span.stxt2",
-    }
-    found = company_pages(pages, "main").select(
-        *PAGE,
-        *(plain_spaces(html.text(html.first("markup", selector))).alias(name) for name, selector in selectors.items()),
-        html.texts(html.every(html.first("markup", "#bizSummaryContent"), "li")).alias("paragraphs"),
-    )
-    has_summary = F.col("bracketed_date").isNotNull() & F.col("label").isNotNull() & (F.size("paragraphs") >= 2)
-    return found.where(has_summary).select(
-        *PAGE,
-        F.substring("bracketed_date", 2, F.length("bracketed_date") - 2).alias("as_of_text"),
-        "label",
-        plain_spaces(F.array_join(F.slice("paragraphs", 1, 2), " ")).alias("content"),
-        *(_sector(scheme).alias(name) for scheme, name in _SECTOR_SCHEMES.items()),
-    )
+    """The business summary and sectors of each company page that has them."""
+    return profiles.rows(pages)
 
 
 @table(LANDED_PAGES)
 def page_descriptions(pages: DataFrame) -> DataFrame:
-    """Topic, date and text of each description. A heading has the date after a line break or dash."""
-
-    def parts(row: Column) -> Column:
-        return F.struct(html.first(row, "th").alias("heading"), html.first(row, "td").alias("body"))
-
-    rows = F.transform(html.every(html.first("markup", "div.ainfo_com"), "tr"), parts)
-    topics = F.filter(rows, lambda row: row["heading"].isNotNull() & row["body"].isNotNull())
-    return (
-        company_pages(pages, "description")
-        .select(*PAGE, F.posexplode(topics).alias("line_no", "row"))
-        .withColumn("heading", F.split(remove(html.text("row.heading"), "\t", "\r"), "[\n-]", 2))
-        .select(
-            *PAGE,
-            "line_no",
-            trim(F.get("heading", 0)).alias("label"),
-            replace(trim(F.get("heading", 1)), ".", "/").alias("as_of_text"),
-            html.text("row.body").alias("content"),
-        )
-    )
+    """Topic, date and text of each description."""
+    return descriptions.rows(pages)
 
 
 @table(LANDED_PAGES)
 def page_quote_texts(pages: DataFrame) -> DataFrame:
     """Each quote page's explanation, empty if it has none, and the industry's price-earnings ratio."""
-    paragraphs = html.texts(html.children(html.first("markup", "#summary_info"), "p"))
-    # The side panel ends with the industry's ratio and the industry's change on the day.
-    ratio = F.try_element_at(html.every(html.first("markup", "#tab_con1"), "em"), F.lit(-2))
-    found = company_pages(pages, "quote").select(
-        *PAGE,
-        F.coalesce(F.array_join(paragraphs, " "), F.lit("")).alias("explanation"),
-        html.text(ratio).alias("industry_per"),
-    )
-    return found.withColumn("industry_per", number("industry_per"))
+    return quotes.rows(pages).withColumn("industry_per", number("value_text")).drop("value_text")

@@ -4,10 +4,11 @@ from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.functions.control import once
+from issuerbook.functions import html
+from issuerbook.functions.control import let, once
 from issuerbook.functions.dates import period_end
 from issuerbook.functions.numbers import number
 from issuerbook.functions.text import is_blank, trim
@@ -15,7 +16,8 @@ from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies.listings import keyed, tracked_companies
 from issuerbook.plans.financials.cells import is_labelled, is_usable, with_value
 from issuerbook.plans.financials.statements import FIGURE
-from issuerbook.plans.pages.grids import is_whole
+from issuerbook.plans.pages.deliveries import READERS
+from issuerbook.plans.pages.reading import is_whole
 from issuerbook.plans.table import table
 from issuerbook.sources import landing
 from issuerbook.sources.downloads import LAYOUTS, measures, parsed_lines, states_no_value
@@ -58,9 +60,9 @@ def download_rejects(lines: DataFrame) -> DataFrame:
     return stack(map(faults, LAYOUTS)).where(F.col("reason").isNotNull())
 
 
-@table(landing.FACT_CELLS)
+@table(landing.FACT_CELLS, sorted_into=lambda: F.col("outcome"))
 def assessed_cells(cells: DataFrame) -> DataFrame:
-    """Every figure cell with its `outcome`, and its `value` if that is `ok`."""
+    """Every figure cell with its `outcome`. Those that are `ok` have their `value`; the others are the quarantine."""
     outcome = (
         F.when(~is_labelled(), "no_label")
         .when(F.col("value").isNotNull(), "ok")
@@ -72,29 +74,13 @@ def assessed_cells(cells: DataFrame) -> DataFrame:
 
 
 @table(assessed_cells)
-def cleaned_cells(cells: DataFrame) -> DataFrame:
-    """The usable cells of all feeds, with numbers in place of texts."""
-    return cells.where(F.col("outcome") == "ok").drop("value_text")
-
-
-@table(assessed_cells)
-def rejected_cells(cells: DataFrame) -> DataFrame:
-    """The quarantine: cells that cleaning rejects, as they were delivered."""
-    return cells.where(F.col("outcome") != "ok").drop("value")
-
-
-@table(cleaned_cells, rejected_cells)
-def value_cleaning_audit(cleaned: DataFrame, rejected: DataFrame) -> DataFrame:
+def value_cleaning_audit(cells: DataFrame) -> DataFrame:
     """How many cells of how many companies met each outcome, per feed, and the range of the usable ones."""
-    return (
-        stack([cleaned, rejected])
-        .groupBy("feed", "outcome")
-        .agg(
-            F.count("*").alias("cells"),
-            F.count_distinct("code").alias("codes"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+    return cells.groupBy("feed", "outcome").agg(
+        F.count("*").alias("cells"),
+        F.count_distinct("code").alias("codes"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 
@@ -180,13 +166,28 @@ def new_codes_to_fetch(
     return missing.select("feed", "code", "company_key", "name")
 
 
+def _has_a_section(page: Column) -> Column:
+    sections = dict.fromkeys((reader.kind, selector) for reader in READERS.values() for selector in reader.sections)
+    return reduce(or_, ((F.col("kind") == kind) & html.has(page, selector) for kind, selector in sections))
+
+
 @table(landing.LANDED_PAGES, tracked_companies)
 def pages_to_refetch(pages: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The addresses of tracked companies whose latest fetch failed, with when one last succeeded, if ever."""
-    attempts = pages.groupBy("code", "kind", "url").agg(
+    """The addresses of tracked companies whose latest fetch failed, with when one last succeeded, if ever.
+
+    The `reason` is `no_page`, `cut_off`, or `no_sections` for a whole page that has none of the sections
+    of its kind, such as a notice to try again later. Of fetches at the same time, the best counts.
+    """
+    fault = (
+        F.when(F.col("html").isNull(), "no_page")
+        .when(~is_whole(), "cut_off")
+        .when(~let(html.markup("html"), _has_a_section), "no_sections")
+    )
+    attempts = pages.withColumn("reason", once(fault)).groupBy("code", "kind", "url").agg(
         F.count("*").alias("attempts"),
         F.max("fetched_at").alias("last_attempt_at"),
-        F.max(F.when(is_whole(), F.col("fetched_at"))).alias("last_whole_at"),
+        F.max(F.when(F.col("reason").isNull(), F.col("fetched_at"))).alias("last_success_at"),
+        F.max(F.struct("fetched_at", "reason"))["reason"].alias("reason"),
     )
-    failed = attempts.where(~F.col("last_attempt_at").eqNullSafe(F.col("last_whole_at")))
+    failed = attempts.where(~F.col("last_attempt_at").eqNullSafe(F.col("last_success_at")))
     return keyed(failed, tracked, unmerged=True)

@@ -8,27 +8,53 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from issuerbook.sources.landing import Landed
 
 Build = Callable[..., DataFrame]
 Partition = Callable[[], Column]
 
+CODE_BUCKETS = "spark.issuerbook.codeBuckets"
+
+
+def code_bucket() -> Column:
+    """The partition of a figure history. A page spans many years but one company, so it touches one bucket.
+
+    The session setting `CODE_BUCKETS` says how many there are. After a change, a history's next merge rewrites it.
+    """
+    return F.pmod(F.xxhash64("code"), F.lit(int(SparkSession.active().conf.get(CODE_BUCKETS, "16")))).cast("string")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table that is built anew from its inputs; with a `partition`, only in the partitions they cover."""
+    """A table that is built anew from its inputs; with a `partition`, only in the partitions they cover.
+
+    `sorted_into` is for a column of few values that readers filter on: the table is replaced whole, and
+    each task writes one file per value, without a shuffle.
+    """
 
     name: str
     build: Build
     inputs: tuple[Table | Landed, ...]
     partition: Partition | None = None
+    sorted_into: Partition | None = None
     write_options: Mapping[str, int | str] | None = None
 
     def __call__(self, *frames: DataFrame, **options) -> DataFrame:
         return self.build(*frames, **options)
 
+    @property
+    def source(self) -> Landed:
+        """The raw table that its rows come from, by way of each first input."""
+        first = self.inputs[0]
+        return first if isinstance(first, Landed) else first.source
+
+    def reads(self, other: Table) -> bool:
+        """Whether it is built from `other`, directly or not."""
+        return any(one is other or isinstance(one, Table) and one.reads(other) for one in self.inputs)
+
 
 @dataclass(frozen=True, eq=False)
 class History(Table):
@@ -36,10 +62,10 @@ class History(Table):
 
     The function must give the same rows however deliveries are split, ordered or repeated, and treat each
     `code` and each `partition` on its own, since a merge passes it only those that the delivery touches.
-    `outdated` takes the stored rows and the other inputs, and names further rows that are due.
+    With `has_roster`, its only other input lists the companies that it keeps, and those that leave are dropped.
     """
 
-    outdated: Build | None = None
+    has_roster: bool = False
 
     @property
     def delivery(self) -> Table | Landed:
@@ -55,17 +81,20 @@ class CellHistory(History):
 
 
 def table(
-    *inputs: Table | Landed, partition: Partition | None = None, write_options: Mapping[str, int | str] | None = None
+    *inputs: Table | Landed,
+    partition: Partition | None = None,
+    sorted_into: Partition | None = None,
+    write_options: Mapping[str, int | str] | None = None,
 ) -> Callable[[Build], Table]:
     """Declare a `Table`."""
-    return lambda build: Table(build.__name__, build, inputs, partition, write_options)
+    return lambda build: Table(build.__name__, build, inputs, partition, sorted_into, write_options)
 
 
 def history(
-    *inputs: Table | Landed, partition: Partition | None = None, outdated: Build | None = None
+    *inputs: Table | Landed, partition: Partition | None = None, has_roster: bool = False
 ) -> Callable[[Build], History]:
     """Declare a `History`."""
-    return lambda build: History(build.__name__, build, inputs, partition, outdated=outdated)
+    return lambda build: History(build.__name__, build, inputs, partition, has_roster=has_roster)
 
 
 def cell_history(cells: Table, partition: Partition | None = None) -> Callable[[Build], CellHistory]:

@@ -241,6 +241,12 @@ def page_quote_texts(pages):
         yield {**source, "explanation": explanation, "industry_per": float(shown[-2]) if is_number else None}
 
 
+def shown_industry_ratios(pages):
+    for _, source, root in whole(pages, "quote"):
+        if panel := root.first("#tab_con1"):
+            yield {**source, "value_text": "".join(em.text for em in panel.every("em")[-2:-1])}
+
+
 def page_group_links(pages):
     for page, _, root in whole(pages, "theme_list", "industry_list", needs_code=False):
         rows = root.first("#contentarea_left").every("tr")

@@ -94,36 +94,47 @@ def test_plain_basis(check):
 
 
 def test_elements_end_at_their_own_end_tag(check):
+    deep = "<div>" * 500 + "1" + "</div>" * 500
     check(
-        lambda x: html.first(x, "#a"),
+        lambda x: F.regexp_replace(html.first(html.markup(x), "#a"), r" @-?\d+", ""),
         {
             "<div id=a><div>1</div>2</div>3": "<div>1</div>2",
             "<SPAN title='id=a'>1</SPAN><h3 ID = 'a'></H3>": "",
             '<div id="ab">1</div><div data-id="a">2</div><div id="A">3</div>': None,
             "<div id='a'>never closed": "never closed",
+            f"{deep}<div id=a>{deep}2</DIV>3": f"{deep}2",
+            f"<div title='{'x' * 100_000}' id=a>1</div>2": "1",
+            f"<div {'x=1 ' * 50_000} id=a>1</div>2": "1",
+            "</div></div><div id=a><b>1<span>2</div>3": "<b>1<span>2",
+            "<i title='<p id=a>'></i><div id=a><i title='</div>'>1</i></div>2": "<i title='</div>'>1</i>",
+            "<td id=a><table><td>1</td></table>2<td>3": "<table><td>1</td></table>2",
+            "": None,
         },
     )
 
 
 def test_end_tags_may_be_left_out(check):
-    check(lambda x: html.texts(html.children(x, "td")), {"<th>a<td>1<td><b>2<td>3</tr>": ["1", "2", "3"]})
-    check(lambda x: html.texts(html.every(x, "li")), {"<ul><li>a<li>b<ol><li>c</ol></ul>d": ["a", "bc", "c"]})
+    check(lambda x: html.texts(html.children(html.markup(x), "td")), {"<th>a<td>1<td><b>2<td>3</tr>": ["1", "2", "3"]})
+    check(
+        lambda x: html.texts(html.every(html.markup(x), "li")), {"<ul><li>a<li>b<ol><li>c</ol></ul>d": ["a", "bc", "c"]}
+    )
 
 
 def test_text_of_markup(check):
     cases = {"a<!-- <b> -->b<style>p{}</style>": "ab", "&nbsp;&lt;i&gt; R&D&#33;": "<i> R&D!"}
-    cases |= {"null": "null", None: None}
+    cases |= {"R&amp;D &#1114112; &#x41;": "R&D \ufffd A", "&lpar;E&rpar; 5&percnt; &amp;lpar;": "(E) 5% &lpar;"}
+    cases |= {"a&nbsp b&#150;&unknown; &": "a\xa0 b–&unknown; &", "&LT;b&GT;": "<b>", "null": "null", None: None}
     check(lambda x: html.text(html.markup(x)), cases)
 
 
 def test_attribute(check):
     cases = {"<a x='>' href='/q?a=1&amp;b=2'>": "/q?a=1&b=2", "<a href=/q>": "/q", "<a>1</a><a href=x>": None}
-    check(lambda x: html.attribute(x, "a", "href"), cases)
+    check(lambda x: html.attribute(html.markup(x), "a", "href"), cases)
 
 
 def test_long_pages_are_read_whole(check):
     page = "<div id=a><table><tbody>" + "<tr><td><div>1</div></td></tr>" * 100_000 + "</tbody></table></div>"
-    check(lambda x: F.size(html.children(html.first(html.first(x, "#a"), "tbody"), "tr")), {page: 100_000})
+    check(lambda x: F.size(html.children(html.first(html.first(html.markup(x), "#a"), "tbody"), "tr")), {page: 100_000})
 
 
 def test_unknown_selectors_are_refused():

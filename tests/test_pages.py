@@ -6,8 +6,11 @@ import re
 import pytest
 
 from issuerbook.cli import all_jobs
+from issuerbook.jobs.pages import page_descriptions
+from issuerbook.jobs.quality import pages_to_refetch
 from tests import slow_pages
-from tests.helpers import assert_same_rows, land, landed_rows
+from tests.helpers import assert_same_rows, at, companies, land, landed_rows, values
+from tests.made_up_pages import description_page
 
 PAGE_JOBS = [name for name in all_jobs() if name.startswith("page_")]
 
@@ -65,3 +68,27 @@ def test_agrees_with_element_tree(spark, pages, folder, name):
     expected = list(getattr(slow_pages, name)(pages))
     assert expected
     assert_same_rows(all_jobs()[name](spark, folder), expected)
+
+
+def test_neither_deep_nesting_nor_a_long_tag_nor_a_bad_entity_loses_anything(spark, tmp_path):
+    odd = [
+        description_page("deep", 1, {"topic": "text"}, before="<div>" * 500 + "</div>" * 500),
+        description_page("entity", 1, {"topic": "R&amp;D &#1114112; 5&percnt;"}),
+        description_page("long", 1, {"topic": "text"}, attributes=f"title='{'x' * 100_000}'"),
+    ]
+    found = page_descriptions(spark, land(tmp_path / "landing", landed_pages=odd))
+    assert values(found, "code", "content") == [("deep", "text"), ("entity", "R&D \ufffd 5%"), ("long", "text")]
+
+
+def test_a_page_is_refetched_if_its_latest_fetch_gave_nothing(spark, tmp_path):
+    notice = "<html>try again later <!-- <div class='ainfo_com'> --></html>"
+    failures = {"A": notice, "B": "<html><div class='ainfo_com'>", "C": None}
+    fetches = [description_page(code, 2, {}) for code in "ABD"]
+    fetches += [{**description_page(code, 3, {}), "html": html} for code, html in failures.items()]
+    fetches.append({**description_page("D", 1, {}), "html": notice})
+    due = pages_to_refetch(spark, land(tmp_path / "landing", landed_pages=fetches, **companies(*"ABCD")))
+    assert values(due, "code", "reason", "last_success_at") == [
+        ("A", "no_sections", at(2)),
+        ("B", "cut_off", at(2)),
+        ("C", "no_page", None),
+    ]

@@ -36,11 +36,7 @@ def page_rows(sample) -> dict[str, list[dict]]:
         for feed in ("statement", "ratio", "invest", "highlight", "cost", "earnings", "indicator")
         for cell in getattr(slow_pages, f"page_{feed}_cells")(pages)
     ]
-    ratios = [
-        {**quote, "feed": "industry_per", "item_order": 0, "value_text": str(quote["industry_per"])}
-        for quote in quotes
-        if quote["industry_per"] is not None
-    ]
+    ratios = [{**shown, "feed": "industry_per", "item_order": 0} for shown in slow_pages.shown_industry_ratios(pages)]
     exports = [{**cell, "feed": "export"} for cell in slow_pages.page_export_cells(pages)]
     return {
         "fact_cells": figures + ratios,
