@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 # The most grid cells that are ever collected, however many points there are.
 GRID_CELLS = 4096
 _STARTS = 16
-_MAX_PASSES = 50
 # Refining stops once a pass lowers the summed squared distances by less than this share.
 _TOLERANCE = 0.005
 
@@ -28,13 +27,12 @@ def with_cluster(points: DataFrame, coordinates: Sequence[str], extent: str, clu
         return points.withColumn("cluster", F.lit(0))
     weights, means = (np.array(part) for part in zip(*cells.values(), strict=True))
     cost, centres = min((_fit(means, weights, clusters, seed) for seed in range(_STARTS)), key=lambda fit: fit[0])
-    for _ in range(_MAX_PASSES):
+    gain = np.inf
+    while gain > _TOLERANCE * cost:
         gain = 0.0
         for number, (size, mean) in _group_means(points, _nearest(coordinates, centres), coordinates).items():
             gain += size * np.square(mean - centres[number]).sum()
             centres[number] = mean
-        if gain <= _TOLERANCE * cost:
-            break
     return points.withColumn("cluster", _nearest(coordinates, centres))
 
 
@@ -63,11 +61,9 @@ def _fit(means: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> tu
     while len(centres) < min(clusters, len(means)):
         odds = weights * distances(centres).min(axis=1)
         centres = np.vstack([centres, means[random.choice(len(means), p=odds / odds.sum())]])
-    nearest = None
-    for _ in range(_MAX_PASSES):
-        previous, nearest = nearest, distances(centres).argmin(axis=1)
-        if np.array_equal(previous, nearest):
-            break
+    previous = np.inf
+    while (cost := float(weights @ distances(centres).min(axis=1))) < previous:
+        previous, nearest = cost, distances(centres).argmin(axis=1)
         for number in np.unique(nearest):
             centres[number] = np.average(means[nearest == number], axis=0, weights=weights[nearest == number])
-    return float(weights @ distances(centres).min(axis=1)), centres
+    return cost, centres

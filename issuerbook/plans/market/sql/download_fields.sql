@@ -1,13 +1,15 @@
 WITH split AS (
     SELECT *, list_transform(
-        regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1),
-        lambda field: nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
+        regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1),
+        lambda field: nullif(
+            CASE WHEN regexp_full_match(field, '"([^"]|"")*"') THEN replace(field[2:-2], '""', '"') ELSE field END, ''
+        )
     ) AS f
     FROM download_lines WHERE line_no > 0 AND folder IN ('volume', 'valuation', 'high')
 ), checked AS (
     SELECT
         *, f[CASE folder WHEN 'high' THEN 8 ELSE 1 END] AS day,
-        regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)*')
+        regexp_full_match(line || ',', '(("[^"]*"|[^",])*,)*')
             AND len(f) = CASE folder WHEN 'volume' THEN 10 WHEN 'valuation' THEN 13 ELSE 9 END AS well_formed
     FROM split
 )

@@ -26,25 +26,27 @@ _LABELS = ("day", "code", "name", "watch_flag", "serial_no", "total_count")
 # What the exchange prints for a figure that does not apply.
 NO_VALUE = "-"
 
-_LINE_BITS = 24
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Quotes in a field come in pairs, and a comma between them does not end it.
+_FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
+_QUOTED = r'(?:"[^"]*+")++'
 
 
 def read_download_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
     """The lines of `<root>/**/<folder>/*.csv`, shaped like the `download_lines` table.
 
     A file's modification time stands for the time of its download. One download is one day or one
-    company, so a task reads each file whole and can number its lines.
+    company, so a task reads each file whole and can number its lines. A line is identified by its folder,
+    file name and number; its `row_id` counts up from a 63-bit hash of the file's path.
     """
     files = reader.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     lines = files.select(
-        F.shiftleft(F.xxhash64("_metadata.file_path"), _LINE_BITS).alias("row_id"),
+        F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("row_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder"),
         F.url_decode(replace("_metadata.file_name", "+", "%2B")).alias("file_name"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line_no", "line"),
     )
-    return lines.withColumn("row_id", F.col("row_id").bitwiseOR(F.col("line_no")))
+    return lines.withColumn("row_id", F.col("row_id") + F.col("line_no"))
 
 
 def measures(folder: str) -> list[str]:
@@ -59,19 +61,24 @@ def parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     Volume files have no code field: theirs comes from the file name, `A<code>_<from>_<to>.csv`.
     """
     fields = LAYOUTS[folder]
-    schema = ", ".join(f"{field} string" for field in fields)
-    complete = F.when(matches("line", f"{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}+"), F.col("line"))
-    # The parser clears a buffer of `maxColumns` slots for every line, and the default is 20,480.
-    options = {"escape": '"', "maxColumns": str(len(fields) + 1)}
+    complete = F.when(matches("line", f"{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}+"), F.concat("line", F.lit(",")))
+    texts = (_unquoted(F.col("fields")[at]).alias(field) for at, field in enumerate(fields))
     parsed = (
         lines.where((F.col("folder") == folder) & (F.col("line_no") > 0))
-        .withColumn("fields", once(F.from_csv(complete, schema, options)))
-        .select(*lines.columns, "fields.*", F.col("fields").isNotNull().alias("well_formed"))
+        .withColumn("fields", once(F.regexp_extract_all(complete, F.lit(f"({_FIELD}),"), 1)))
+        .select(*lines.columns, *texts, F.col("fields").isNotNull().alias("well_formed"))
         .withColumn("trade_date", once(day("day")))
     )
     return parsed if "code" in fields else parsed.withColumn("code", once(extract("file_name", "(?s)A([^_]+)_.*")))
 
 
+def _unquoted(field: Column) -> Column:
+    """A field's text, or null if it is empty. Only a field that is quoted as a whole loses its quotes."""
+    inner = replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
+    is_quoted = field.startswith('"') & matches(field, _QUOTED)
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+
+
 def records(lines: DataFrame, folder: str) -> DataFrame:
     """The parsed lines that are well formed and have a real date as their day."""
     return parsed_lines(lines, folder).where(F.col("trade_date").isNotNull())
