@@ -1,10 +1,11 @@
 """Jobs that merge delivered figures into their histories and publish the tables built on them."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from issuerbook.jobs.run import Run
+from issuerbook.jobs.upkeep import run_with_listing
 from issuerbook.operators.newest import POSITION
 from issuerbook.plans.companies import listings
 from issuerbook.plans.financials import (
@@ -17,12 +18,12 @@ from issuerbook.plans.financials import (
     ratios,
     statements,
 )
-from issuerbook.plans.table import History
+from issuerbook.session import staged
 
 
 def statements_update(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge usable statement cells into the statement history, and drop companies that are no longer tracked."""
-    return Run(spark, landing, warehouse).publish(statements.statement_history).drop(*POSITION)
+    return run_with_listing(spark, landing, warehouse).publish(statements.statement_history).drop(*POSITION)
 
 
 def statements_wide(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -86,13 +87,13 @@ def cost_ratios(spark: SparkSession, landing: str, warehouse: str | None = None)
 
 def sales_mix(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered sales grids, keeping each company's latest share of sales per product."""
-    shares = Run(spark, landing, warehouse).publish(products.sales_mix)
+    shares = run_with_listing(spark, landing, warehouse).publish(products.sales_mix)
     return shares.select("company_key", "product", "code", "name", "share", "as_of_text")
 
 
 def market_share(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered market shares, keeping each company's latest per product."""
-    shares = Run(spark, landing, warehouse).publish(products.market_share)
+    shares = run_with_listing(spark, landing, warehouse).publish(products.market_share)
     return shares.select("company_key", "product", "code", "name", "share", "fetched_at")
 
 
@@ -149,17 +150,30 @@ def combined_numbers(spark: SparkSession, landing: str, warehouse: str | None =
 
 
 def publish_dynamic_wide_tables(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
-    """Republish `wide_<feed>` with a column for every delivered item, and `wide_latest`, which is returned."""
+    """Republish `wide_<feed>` with a column for every delivered item, and `wide_latest`, which is returned.
+
+    Where there are more items than fit one table, `wide_<feed>_2` and so on hold further columns under the same keys.
+    """
     run = Run(spark, landing, warehouse)
     run.stage(earnings.main_statement)
 
-    def publish_series(feed: dynamic.WideFeed) -> tuple[dynamic.WideFeed, dynamic.Sheet]:
-        if not isinstance(feed.inputs[0], History):
-            # Read once for its items and once for their values, and too costly to derive twice.
-            run.stage(feed.inputs[0])
-        sheet = dynamic.series_sheet(feed, *map(run.read, feed.inputs))
-        run.warehouse.replace(f"wide_{feed.name}", sheet.for_display())
-        return feed, sheet
+    def publish(name: str, facts: DataFrame, headings: DataFrame) -> list[DataFrame]:
+        parts = [
+            run.warehouse.replace(f"{name}_{number}" if number > 1 else name, wide)
+            for number, wide in enumerate(dynamic.wide_tables(facts, headings), start=1)
+        ]
+        surplus = len(parts) + 1
+        while run.warehouse.version(f"{name}_{surplus}"):
+            run.warehouse.replace(f"{name}_{surplus}", facts.drop("item", "value").limit(0))
+            surplus += 1
+        return parts
+
+    def publish_series(feed: dynamic.WideFeed) -> DataFrame:
+        facts = staged(feed.scaled(run.read(feed.facts)))
+        publish(f"wide_{feed.name}", facts, feed.headings(facts))
+        return facts
 
     series = run.together(*(partial(publish_series, feed) for feed in dynamic.FEEDS))
-    return run.warehouse.replace("wide_latest", dynamic.latest_sheet(series).for_display())
+    latest = staged(dynamic.latest_facts(zip(dynamic.FEEDS, series, strict=True)))
+    parts = publish("wide_latest", latest.drop("heading"), latest.select("item", "heading").distinct())
+    return reduce(lambda rows, more: rows.join(more, "company_key", "full"), parts)

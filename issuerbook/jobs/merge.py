@@ -1,52 +1,73 @@
 """Merging a delivery into a stored history while touching as little of it as possible."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.operators.reshape import stack
 from issuerbook.plans.table import CellHistory, History
-from issuerbook.session import staged
 from issuerbook.sources.warehouse import Warehouse
 
 # A delivery about at most this many companies has its codes broadcast, which takes a few megabytes.
 FEW_COMPANIES = 200_000
+_COMPANY = ["company_key", "code"]
+
+
+class Merge(NamedTuple):
+    """The new content of some `partitions`: the `merged` rows, and those that are `carried` over unchanged."""
 
+    merged: DataFrame
+    partitions: list[str]
+    carried: DataFrame | None = None
 
-def merged_rows(
-    warehouse: Warehouse, history: History, delivery: DataFrame, *others: DataFrame
-) -> tuple[DataFrame, list[str]]:
-    """The new content of the partitions that a delivery touches, and the names of those.
+
+def merged_rows(warehouse: Warehouse, history: History, delivery: DataFrame, *others: DataFrame) -> Merge:
+    """The partitions that a staged delivery touches, as they are to be.
 
     If the delivery is about few companies, the rows of all others are copied without being shuffled.
     """
-    due = delivery
-    if history.outdated:
-        due = stack([delivery, history.outdated(warehouse.read(history.name), *others)])
-    partitions, codes = _scope(history, due)
+    version = warehouse.version(history.name)
+    if history.partition and not version.is_partitioned_by(history.partition()):
+        partitions, codes = list(version.folders), None
+    else:
+        due = stack([delivery, _departed(warehouse, history, *others)]) if history.has_roster else delivery
+        partitions, codes = _scope(history, due)
 
-    stored, spared = warehouse.read(history.name, partitions), []
+    stored, carried = warehouse.read(history.name, partitions), None
     if codes is not None:
-        stored, spared = stored.join(codes, "code", "left_semi"), [stored.join(codes, "code", "left_anti")]
+        stored, carried = stored.join(codes, "code", "left_semi"), stored.join(codes, "code", "left_anti")
     known = stack([delivery, stored]).select(delivery.columns)
     if isinstance(history, CellHistory):
         known = known.distinct()
-    return stack([history(known, *others), *spared]), partitions or []
+    return Merge(history(known, *others), partitions or [], carried)
+
+
+def record_roster(warehouse: Warehouse, history: History, companies: DataFrame) -> None:
+    """Note which companies the history's current version may hold, so that the next merge need not look."""
+    warehouse.replace(f"{history.name}_roster", companies.select(_COMPANY), run_id=_stamp(warehouse, history))
+
+
+def _departed(warehouse: Warehouse, history: History, companies: DataFrame) -> DataFrame:
+    """The codes whose keys have left the roster. Only if a stop kept it from being noted is the history itself read."""
+    noted = warehouse.version(f"{history.name}_roster")
+    name = f"{history.name}_roster" if noted and noted.run_id == _stamp(warehouse, history) else history.name
+    return warehouse.read(name).select(_COMPANY).distinct().join(companies, "company_key", "left_anti").select("code")
+
+
+def _stamp(warehouse: Warehouse, history: History) -> str:
+    return f"version-{warehouse.version(history.name).number}"
 
 
 def _scope(history: History, due: DataFrame) -> tuple[list[str] | None, DataFrame | None]:
     """The partitions and the codes that the due rows concern. None stands for all."""
-    columns = {"partition": history.partition()} if history.partition else {}
-    # A history that reads other tables can spare a company only if it says which ones those tables affect.
-    if "code" in due.columns and (len(history.inputs) == 1 or history.outdated):
-        columns["code"] = F.col("code")
-    if not columns:
+    # A history that reads other tables can spare a company only if it knows which ones those tables affect.
+    can_spare = "code" in due.columns and (len(history.inputs) == 1 or history.has_roster)
+    if not history.partition and not can_spare:
         return None, None
-
-    scope = staged(due.withColumns(columns).select(*columns).distinct())
-    partitions, codes = None, None
-    if "partition" in columns:
-        # No history is partitioned finer than by day, so this list stays as short as the calendar.
-        partitions = [row.partition for row in scope.select("partition").distinct().collect()]
-    if "code" in columns and (companies := scope.select("code").distinct()).count() <= FEW_COMPANIES:
-        codes = F.broadcast(companies)
-    return partitions, codes
+    # Partitions are code buckets or days at the finest, so their list does not grow with the rows.
+    partitions, companies = due.agg(
+        F.collect_set(history.partition()) if history.partition else F.lit(None),
+        F.count_distinct("code") if can_spare else F.lit(None),
+    ).first()
+    return partitions, F.broadcast(due.select("code").distinct()) if can_spare and companies <= FEW_COMPANIES else None

@@ -4,12 +4,13 @@ import logging
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import takewhile
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from issuerbook.jobs.merge import merged_rows
+from issuerbook.jobs.merge import merged_rows, record_roster
 from issuerbook.plans.table import CellHistory, History, Table
 from issuerbook.session import staged
 from issuerbook.sources.landing import Landed, Landing
@@ -40,6 +41,7 @@ class Run:
         # Each landed table is listed once, so all results of a run reflect the same files.
         self._given: dict[Table | Landed, DataFrame] = {}
         self._derived: dict[Table, DataFrame] = {}
+        self._written: list[Table] = []
 
     def read(self, source: Table | Landed) -> DataFrame:
         """The current rows of a landed or declared table."""
@@ -79,11 +81,35 @@ class Run:
         version = self.warehouse.version(table.name)
         if version and self.run_id and version.run_id == self.run_id:
             log.info("%s was already published by run %s", table.name, self.run_id)
+            self._written.append(table)
             return self.warehouse.read(table.name)
         if isinstance(table, History):
             return self.merge(table, self.read(table.delivery))
         return self.store(table, self.derive(table))
 
+    def take_in(self, table: Table, *dependents: Table) -> None:
+        """Publish a table and then its `dependents` if its raw table was landed. An empty one replaces nothing."""
+        is_stored = self.warehouse.version(table.name)
+        if self.landing.has(table.source) and not (is_stored and self.read(table.source).isEmpty()):
+            self.in_turn(table, *dependents)()
+
+    def is_outdated(self, table: Table) -> bool:
+        """Whether a table is stored, reads something that this run has written since, and can be built again."""
+        since = takewhile(lambda written: written is not table, reversed(self._written))
+        if not self.warehouse.version(table.name) or not any(map(table.reads, since)):
+            return False
+        if missing := sorted({name for source in table.inputs for name in self._missing(source)}):
+            log.warning("%s is out of date, but cannot be rebuilt without %s", table.name, ", ".join(missing))
+        return not missing
+
+    def _missing(self, source: Table | Landed) -> list[str]:
+        """The raw tables that reading `source` would need, and that were not landed."""
+        if source in self._given or self.warehouse.version(source.name):
+            return []
+        if isinstance(source, Landed):
+            return [] if self.landing.has(source) else [source.name]
+        return [name for one in source.inputs for name in self._missing(one)]
+
     def publish_together(self, *tables: Table) -> list[DataFrame]:
         """Publish tables that do not read one another, side by side."""
         return self.together(*(partial(self.publish, table) for table in tables))
@@ -101,16 +127,34 @@ class Run:
     def merge(self, history: History, delivery: DataFrame) -> DataFrame:
         """Merge rows shaped like the history's delivery into it, and return it as stored."""
         others = [self.read(source) for source in history.inputs[1:]]
-        if not self.warehouse.version(history.name):
-            return self.store(history, history(delivery, *others))
-        return self.store(history, *merged_rows(self.warehouse, history, delivery, *others))
+        is_stored = bool(self.warehouse.version(history.name))
+        if is_stored or isinstance(history, CellHistory):
+            # Finding what it touches, or its last fetches, reads a delivery again. It is cleaned only once.
+            delivery = staged(delivery)
+        if is_stored:
+            stored = self.store(history, *merged_rows(self.warehouse, history, delivery, *others))
+        else:
+            stored = self.store(history, history(delivery, *others))
+        if history.has_roster:
+            record_roster(self.warehouse, history, *others)
+        return stored
 
-    def store(self, table: Table, rows: DataFrame, cleared: Collection[str] = ()) -> DataFrame:
+    def store(
+        self, table: Table, rows: DataFrame, cleared: Collection[str] = (), carried: DataFrame | None = None
+    ) -> DataFrame:
         """Put `rows` in place of the table, or of the partitions they fall into, and return the table."""
-        partition = table.partition() if table.partition else None
+        partition, version = table.partition or table.sorted_into, self.warehouse.version(table.name)
         stored = self.warehouse.replace(
-            table.name, rows, partition, cleared=cleared, run_id=self.run_id, options=table.write_options
+            table.name,
+            rows,
+            partition() if partition else None,
+            cleared=version.folders if version and table.sorted_into else cleared,
+            carried=carried,
+            rebalance=not table.sorted_into,
+            run_id=self.run_id,
+            options=table.write_options,
         )
         self._derived = {}
+        self._written.append(table)
         log.info("published %s in %s", table.name, self.warehouse.root)
         return stored

@@ -49,13 +49,13 @@ def as_fractions(wide: DataFrame, percent_columns: Iterable[str]) -> DataFrame:
 
 
 def with_age(series: DataFrame, keys: Sequence[str], tie_breaks: Sequence[str] = ()) -> DataFrame:
-    """Add `age`: 1 for each series' row with the greatest `date_text`, 2 for the one before, and so on.
+    """Add `age`: 1 for each series' rows with the greatest `date_text`, 2 for those before, and so on.
 
-    The series must already be merged to one row per reporting date, so that a window is as long as
-    the calendar and not as the number of deliveries.
+    The series must already be merged to one row per reporting date, or date and item, so that a window
+    is as long as the calendar and not as the number of deliveries.
     """
     latest_first = Window.partitionBy(*keys).orderBy(*(F.desc(name) for name in ["date_text", *tie_breaks]))
-    return series.withColumn("age", F.row_number().over(latest_first))
+    return series.withColumn("age", F.dense_rank().over(latest_first))
 
 
 def suffixed(measures: Iterable[str], suffix: str, chosen: Column) -> list[Column]:

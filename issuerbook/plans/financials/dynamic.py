@@ -2,37 +2,35 @@
 
 The fixed tables publish known items under English names. These use the same merge rules, but take
 their columns from the data, tell by an item's name whether it is a percentage, and keep Korean headings.
+Everything is decided on long facts of `item` and `value`. Only those that remain are pivoted, so no
+column is empty.
 """
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuerbook.operators.reshape import (
-    as_fractions,
-    spread,
-    spread_newest_fetch,
-    suffixed,
-    with_age,
-    without_empty_columns,
-)
+from issuerbook.functions.control import recode, record
+from issuerbook.functions.numbers import fraction_if
+from issuerbook.functions.text import before_first, contains_any, trim
+from issuerbook.operators.lookup import lookup
+from issuerbook.operators.reshape import spread, stack, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, tracked_companies
 from issuerbook.plans.financials import earnings, highlights, indicators, ratios
-from issuerbook.plans.table import Table
+from issuerbook.plans.table import Table, table
 from issuerbook.session import staged
 from issuerbook.vocabulary import ACTUAL, ANNUAL, FORECAST, QUARTER, TRAILING
 
-# More distinct items than this in one feed means a broken scraper, not a table that anyone could use.
-MAX_ITEMS = 2000
+# Beyond about this many columns, a feed's items are dealt out over several tables.
+ITEMS_PER_TABLE = 500
 
-# Headings for items whose cleaned name does not speak for itself.
+# Headings for items whose short name does not speak for itself.
 _HEADINGS = {
-    "시가": "시가배당률",
-    "주당": "주당배당금",
+    "시가 배당률 (%)": "시가배당률",
+    "주당 배당금": "주당배당금",
     "주당순이익(EPS,개별)": "EPS (개별)",
     "주당순이익(EPS,연결지배)": "EPS (연결지배)",
     "주당순자산(지분법)": "BPS (지분법)",
@@ -48,67 +46,62 @@ class LatestRow:
     age: int = 1
     flag: str = ACTUAL
 
+    def applies(self) -> Column:
+        return (F.col("period") == self.period) & (F.col("flag") == self.flag) & (F.col("age") == self.age)
+
 
 @dataclass(frozen=True)
 class WideFeed:
-    """How one feed is pivoted. `widen` takes the `inputs`, whose first has the items, and their `columns`."""
+    """How one feed is shown. All columns of its `facts` but `item` and `value` identify a wide row."""
 
     name: str
-    inputs: Sequence[Table]
-    widen: Callable[..., DataFrame]
+    facts: Table
     percent_words: Sequence[str] = ()
     # Words that merely contain one of the percent words.
     exceptions: Sequence[str] = ()
     drops_units: bool = False
     latest: Mapping[str, LatestRow] = field(default_factory=dict)
 
-    def is_percent(self, item: str) -> bool:
-        return any(word in item for word in self.percent_words) and not any(word in item for word in self.exceptions)
-
-    def headings(self, items: Sequence[str]) -> list[str]:
-        """Display names. A unit is dropped only where no other item would then have the same name."""
-        stems = [item.partition("(")[0].strip() for item in items]
-        uses = Counter(stems)
-        return [
-            stem
-            if self.drops_units and stem and uses[stem] == 1
-            else _HEADINGS.get(item, " ".join(item.replace("(", " (").split()))
-            for item, stem in zip(items, stems, strict=True)
-        ]
+    def scaled(self, facts: DataFrame) -> DataFrame:
+        is_percent = contains_any("item", *self.percent_words) & ~contains_any("item", *self.exceptions)
+        return facts.withColumn("value", fraction_if(is_percent))
 
+    def headings(self, facts: DataFrame) -> DataFrame:
+        """Each `item` with its `heading`. A unit is dropped only where no other item would then have the same name."""
+        stem = trim(before_first("item", "("))
+        heading = trim(F.regexp_replace(F.regexp_replace("item", r"\(", " ("), r"\s+", " "))
+        if self.drops_units:
+            is_telling = (F.count("*").over(Window.partitionBy(stem)) == 1) & (stem != "")
+            heading = F.when(is_telling, stem).otherwise(heading)
+        return facts.select("item").distinct().withColumn("heading", F.coalesce(recode("item", _HEADINGS), heading))
 
-@dataclass(frozen=True)
-class Sheet:
-    """Staged wide rows whose measures have plain working names, and the heading of each."""
-
-    rows: DataFrame
-    headings: Mapping[str, str]
 
-    def for_display(self) -> DataFrame:
-        """The rows without empty measures, under headings that differ even if case is ignored."""
-        rows = without_empty_columns(self.rows, list(self.headings))
-        names: dict[str, str] = {}
-        for column in rows.columns:
-            name = self.headings.get(column) or column
-            while name.lower() in names:
-                name += "_"
-            names[name.lower()] = name
-        return rows.toDF(*names.values())
+def _best_fetches(cells: DataFrame, row: Sequence[str], fetch: Sequence[str], *best_first: Column) -> DataFrame:
+    """The mean of each item in each row's best fetch. Spark drops a task's other fetches before it shuffles to rank."""
+    means = cells.groupBy(*row, *fetch, "item").agg(F.avg("value").alias("value"))
+    ranked = means.withColumn("rank", F.rank().over(Window.partitionBy(*row).orderBy(*best_first)))
+    return ranked.where(F.col("rank") == 1).drop("rank")
 
 
-def _indicators(cells: DataFrame, tracked: DataFrame, companies: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return keyed(indicators.without_part_years(spread_newest_fetch(cells, indicators.ROW, columns), companies), tracked)
+@table(earnings.earnings_history, tracked_companies)
+def current_earnings_facts(cells: DataFrame, tracked: DataFrame) -> DataFrame:
+    """All items of each tracked earnings row, from its last fetch; there, actuals beat forecasts."""
+    actuals_first = (F.col("flag") == ACTUAL).desc()
+    current = _best_fetches(cells, earnings.ROW, ["flag", "fetched_at"], F.desc("fetched_at"), actuals_first)
+    return keyed(current, tracked, unmerged=True).drop("code")
 
 
-def _by_other_columns(facts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    return spread(facts, facts.drop("item", "value").columns, columns)
+@table(indicators.indicator_history, tracked_companies, active_companies)
+def current_indicator_facts(cells: DataFrame, tracked: DataFrame, companies: DataFrame) -> DataFrame:
+    """All items of each tracked indicator row of a whole period, from its last fetch."""
+    current = _best_fetches(cells, indicators.ROW, ["fetched_at"], F.desc("fetched_at"))
+    return keyed(indicators.without_part_years(current, companies), tracked).drop("code")
 
 
 FEEDS = (
     WideFeed(
         "ratios",
-        [ratios.main_ratios],
-        _by_other_columns,
+        ratios.main_ratios,
         percent_words=["RO", "률", "율"],
         exceptions=["연율화"],
         latest={
@@ -120,8 +113,7 @@ FEEDS = (
     ),
     WideFeed(
         "earnings",
-        [earnings.earnings_history, tracked_companies],
-        earnings.current_earnings,
+        current_earnings_facts,
         percent_words=["ROE", "률", "율", "배당성향"],
         drops_units=True,
         latest={
@@ -135,42 +127,61 @@ FEEDS = (
     ),
     WideFeed(
         "indicators",
-        [indicators.indicator_history, tracked_companies, active_companies],
-        _indicators,
+        current_indicator_facts,
         percent_words=["ROE", "률"],
+        drops_units=True,
         latest={"_최근연환산": LatestRow(TRAILING), "_최근Y": LatestRow(ANNUAL), "_최근Q": LatestRow(QUARTER)},
     ),
-    WideFeed("invest", [ratios.main_invest_indicators], _by_other_columns, percent_words=["배당성향"]),
-    WideFeed("highlights", [highlights.highlights_long], _by_other_columns),
+    WideFeed("invest", ratios.main_invest_indicators, percent_words=["배당성향"]),
+    WideFeed("highlights", highlights.highlights_long),
 )
 
 
-def series_sheet(feed: WideFeed, facts: DataFrame, *others: DataFrame) -> Sheet:
-    """A feed's series with one column per delivered item."""
-    items = sorted(row.item for row in facts.select("item").distinct().take(MAX_ITEMS + 1))
-    if len(items) > MAX_ITEMS:
-        raise ValueError(f"{feed.name} has more than {MAX_ITEMS} distinct items, too many for columns")
-    # A feed without items still gets its table. The stand-in column stays empty and is never shown.
-    items = items or [""]
-    columns = {item: f"{feed.name}_{position}" for position, item in enumerate(items)}
-    wide = feed.widen(facts, *others, columns).drop("code")
-    scaled = as_fractions(wide, [columns[item] for item in items if feed.is_percent(item)])
-    return Sheet(staged(scaled), dict(zip(columns.values(), feed.headings(items), strict=True)))
-
-
-def latest_sheet(series: Sequence[tuple[WideFeed, Sheet]]) -> Sheet:
-    """One row per company with the latest values of all feeds that define any, told apart by suffixes."""
-    parts, headings = [], {}
-    for feed, sheet in series:
-        if not feed.latest:
-            continue
-        rows = sheet.rows if "flag" in sheet.rows.columns else sheet.rows.withColumn("flag", F.lit(ACTUAL))
-        columns = []
-        for number, (suffix, row) in enumerate(feed.latest.items()):
-            chosen = (F.col("period") == row.period) & (F.col("flag") == row.flag) & (F.col("age") == row.age)
-            columns += suffixed(sheet.headings, str(number), chosen)
-            headings |= {f"{name}_{number}": heading + suffix for name, heading in sheet.headings.items()}
-        tie_breaks = [name for name in ("fetched_at", "basis_header") if name in rows.columns]
-        aged = with_age(rows.repartition("company_key"), ["company_key", "period", "flag"], tie_breaks)
-        parts.append(aged.groupBy("company_key").agg(*columns))
-    return Sheet(staged(reduce(lambda rows, more: rows.join(more, "company_key", "full"), parts)), headings)
+def latest_facts(series: Iterable[tuple[WideFeed, DataFrame]]) -> DataFrame:
+    """Per company, the latest values of all feeds that define any, with a `heading` that ends in their suffix."""
+
+    def of_feed(number: int, feed: WideFeed, facts: DataFrame) -> DataFrame:
+        flagged = facts if "flag" in facts.columns else facts.withColumn("flag", F.lit(ACTUAL))
+        tie_breaks = [name for name in ("fetched_at", "basis_header") if name in facts.columns]
+        groups = (
+            F.when(row.applies(), record(order=f"{number}.{at} ", suffix=suffix))
+            for at, (suffix, row) in enumerate(feed.latest.items())
+        )
+        aged = with_age(flagged, ["company_key", "period", "flag"], tie_breaks)
+        shown = aged.withColumn("group", F.coalesce(*groups)).where(F.col("group").isNotNull())
+        return lookup(shown, feed.headings(facts), ["item"]).select(
+            "company_key",
+            F.concat("group.order", "item").alias("item"),
+            F.concat("heading", "group.suffix").alias("heading"),
+            "value",
+        )
+
+    return stack(of_feed(number, feed, facts) for number, (feed, facts) in enumerate(series) if feed.latest)
+
+
+def wide_tables(facts: DataFrame, headings: DataFrame) -> Iterator[DataFrame]:
+    """Staged facts with a column per item, in as many tables as that takes. One table's items are fetched at a time."""
+    first_items = headings.take(ITEMS_PER_TABLE + 1)
+    if len(first_items) <= ITEMS_PER_TABLE:
+        yield _pivoted(facts, dict(first_items))
+        return
+    # Headings that could clash go to the same table, where `_pivoted` tells them apart.
+    n_tables = math.ceil(headings.count() / ITEMS_PER_TABLE)
+    table_no = F.pmod(F.xxhash64(F.btrim(F.lower("heading"), F.lit("_"))), F.lit(n_tables))
+    dealt = staged(headings.withColumn("table_no", table_no), "table_no")
+    facts = staged(lookup(facts, dealt.drop("heading"), ["item"]).hint("rebalance", "table_no"), "table_no")
+    for number in range(n_tables):
+        own_facts, own_items = (rows.where(F.col("table_no") == number).drop("table_no") for rows in (facts, dealt))
+        yield _pivoted(own_facts, dict(own_items.collect()))
+
+
+def _pivoted(facts: DataFrame, headings: Mapping[str, str]) -> DataFrame:
+    """The items in sorted order, under headings that differ even if case is ignored."""
+    keys, items = facts.drop("item", "value").columns, sorted(headings)
+    names: dict[str, str] = {}
+    for name in [*keys, *(headings[item] or "_" for item in items)]:
+        while name.lower() in names:
+            name += "_"
+        names[name.lower()] = name
+    wide = spread(facts, keys, {item: f"_{at}" for at, item in enumerate(items)}) if items else facts.select(keys)
+    return wide.toDF(*names.values())

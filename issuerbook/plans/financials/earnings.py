@@ -1,18 +1,16 @@
 """Earnings summaries of actuals and forecasts, and the main accounting basis that follows from them."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions.basis import plain_basis
-from issuerbook.functions.dates import outlook_flag, report_year
+from issuerbook.functions.dates import outlook_flag
 from issuerbook.functions.text import remove
 from issuerbook.operators.newest import PROVENANCE, greatest_row, newest_fetch
 from issuerbook.operators.reshape import as_fractions, spread, suffixed, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
-from issuerbook.plans.table import cell_history, table
+from issuerbook.plans.table import cell_history, code_bucket, table
 from issuerbook.sources.landing import FACT_CELLS
 from issuerbook.vocabulary import ACTUAL, ANNUAL, EARNINGS_ITEMS, FORECAST_MARK
 
@@ -38,7 +36,7 @@ def earnings_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-@cell_history(earnings_cells, partition=report_year)
+@cell_history(earnings_cells, partition=code_bucket)
 def earnings_history(cells: DataFrame) -> DataFrame:
     """The unscaled cells of each row's last fetch, for all codes.
 
@@ -48,16 +46,16 @@ def earnings_history(cells: DataFrame) -> DataFrame:
     return newest_fetch(marked, [*ROW, "known"]).drop("known")
 
 
-def current_earnings(cells: DataFrame, tracked: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def _current_earnings(cells: DataFrame, tracked: DataFrame) -> DataFrame:
     """One wide row per tracked company, basis, period and date, from its last fetch; there, actuals beat forecasts."""
-    fetches = spread(cells, [*ROW, "flag", "fetched_at"], columns)
+    fetches = spread(cells, [*ROW, "flag", "fetched_at"], EARNINGS_ITEMS)
     return keyed(greatest_row(fetches, ROW, ["fetched_at", F.col("flag") == ACTUAL]), tracked)
 
 
 @table(earnings_history, tracked_companies, active_companies)
 def earnings_series(cells: DataFrame, tracked: DataFrame, companies: DataFrame) -> DataFrame:
     """The current earnings with ratios as fractions, and with company details unless the company is excluded."""
-    figures = as_fractions(current_earnings(cells, tracked, EARNINGS_ITEMS), _MARGINS + _SERIES_ONLY)
+    figures = as_fractions(_current_earnings(cells, tracked), _MARGINS + _SERIES_ONLY)
     return figures.join(companies.select("code", "name", "market", "industry"), "code", "left").drop("code")
 
 

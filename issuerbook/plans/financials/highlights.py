@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions.basis import plain_basis
-from issuerbook.functions.dates import dashed, outlook_flag, report_year
+from issuerbook.functions.dates import dashed, outlook_flag
 from issuerbook.functions.numbers import fraction_if
 from issuerbook.functions.text import after_last, remove
 from issuerbook.operators.newest import PROVENANCE, newest, newest_fetch
 from issuerbook.operators.reshape import as_fractions, spread, spread_newest_fetch
 from issuerbook.plans.financials.cells import usable_cells
 from issuerbook.plans.financials.earnings import main_statement, on_main_basis
-from issuerbook.plans.table import cell_history, history, table
+from issuerbook.plans.table import cell_history, code_bucket, history, table
 from issuerbook.sources.landing import FACT_CELLS
 from issuerbook.vocabulary import COST_ITEMS, FORECAST_MARK, HIGHLIGHT_ITEMS, PROVISIONAL_MARK
 
@@ -27,7 +27,7 @@ def highlight_cells(cells: DataFrame) -> DataFrame:
     return usable_cells(cells, "highlight").drop("item_order")
 
 
-@history(highlight_cells, partition=report_year)
+@history(highlight_cells, partition=code_bucket)
 def highlight_history(cells: DataFrame) -> DataFrame:
     """The newest number of every highlight on both bases. Dates keep their marks, so forecasts outlive actuals."""
     return newest(cells, ["code", "basis", "period", "item", "date_text"])
@@ -68,7 +68,7 @@ def cost_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-@cell_history(cost_cells, partition=report_year)
+@cell_history(cost_cells, partition=code_bucket)
 def cost_history(cells: DataFrame) -> DataFrame:
     """The cells of each date's last fetch, on both bases."""
     return newest_fetch(cells, _COST_ROW)

@@ -10,7 +10,7 @@ from issuerbook.operators.newest import PROVENANCE, newest_fetch, recency
 from issuerbook.operators.reshape import as_fractions, melt, spread, spread_newest_fetch, suffixed, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, listing_master, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
-from issuerbook.plans.table import cell_history, table
+from issuerbook.plans.table import cell_history, code_bucket, table
 from issuerbook.sources.landing import FACT_CELLS
 from issuerbook.vocabulary import ANNUAL, FIVE_YEAR_ITEMS, INDICATOR_ITEMS, QUARTER, SUMMARY_ITEMS, TRAILING, UNDATED
 
@@ -27,27 +27,31 @@ _FORMULA_ITEMS = ("ROE", "ROS", "S/A", "A/E")
 _VALUE_MARKS = ("(-)", "N/A")
 
 
+def _first_word() -> Column:
+    """What the known indicators are recognised by."""
+    return before_first("item", " ")
+
+
 @table(FACT_CELLS)
 def indicator_cells(cells: DataFrame) -> DataFrame:
-    """The usable indicator cells of a delivery, each item cut to its first word."""
-    item = before_first("item", " ").alias("item")
-    return usable_cells(cells, "indicator").select(*ROW, item, "value", *PROVENANCE)
+    """The usable indicator cells of a delivery."""
+    return usable_cells(cells, "indicator").select(*ROW, "item", "value", *PROVENANCE)
 
 
-@cell_history(indicator_cells)
+@cell_history(indicator_cells, partition=code_bucket)
 def indicator_history(cells: DataFrame) -> DataFrame:
-    """The cells of each row's last fetch. Every fetch spans all years, so partitions would save nothing.
+    """The cells of each row's last fetch.
 
     Items that the provider has added are kept too, but a fetch of nothing else displaces no known item.
     """
-    marked = cells.withColumn("known", F.col("item").isin(*INDICATOR_ITEMS))
+    marked = cells.withColumn("known", _first_word().isin(*INDICATOR_ITEMS))
     return newest_fetch(marked, [*ROW, "known"]).drop("known")
 
 
 @table(indicator_history)
 def indicator_tables(cells: DataFrame) -> DataFrame:
     """The unscaled indicators as columns, for all codes. A fetch replaces a row whole."""
-    return spread_newest_fetch(cells, ROW, INDICATOR_ITEMS)
+    return spread_newest_fetch(cells.withColumn("item", _first_word()), ROW, INDICATOR_ITEMS)
 
 
 def _formula_parts(text: Column) -> Column:
@@ -83,11 +87,8 @@ def snapshot_values(cells: DataFrame) -> DataFrame:
 
 @cell_history(snapshot_values, partition=lambda: F.concat_ws("-", "feed", "snapshot"))
 def indicator_snapshots(values: DataFrame) -> DataFrame:
-    """Every five-year and summary number ever fetched, in one snapshot per feed and day.
-
-    These are a sliver of the cells. Without rebalancing, each scan task would add a tiny file to each snapshot.
-    """
-    return values.hint("rebalance", "feed", "snapshot")
+    """Every five-year and summary number ever fetched, in one snapshot per feed and day."""
+    return values
 
 
 def _newest_values(snapshots: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -3,11 +3,11 @@
 The sales and export grids are read fetch by fetch, so a delivery must hold whole fetches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.functions.basis import plain_basis
-from issuerbook.functions.dates import dashed, report_year
+from issuerbook.functions.dates import dashed
 from issuerbook.functions.text import is_blank
 from issuerbook.operators.lookup import lookup
 from issuerbook.operators.newest import PROVENANCE, greatest_row, landed_first, newest, newest_fetch
@@ -15,7 +15,7 @@ from issuerbook.operators.reshape import spread_newest_fetch
 from issuerbook.plans.companies.listings import keyed, listing_master
 from issuerbook.plans.financials.cells import with_value
 from issuerbook.plans.financials.earnings import main_statement, on_main_basis
-from issuerbook.plans.table import cell_history, history, table
+from issuerbook.plans.table import cell_history, code_bucket, history, table
 from issuerbook.sources.landing import PRODUCT_CELLS
 from issuerbook.vocabulary import DOMESTIC, EXPORT
 
@@ -50,7 +50,7 @@ def delivered_sales_shares(cells: DataFrame) -> DataFrame:
 @history(delivered_sales_shares, listing_master)
 def sales_mix(shares: DataFrame, listing: DataFrame) -> DataFrame:
     """The newest share of sales per listed company and product."""
-    return keyed(newest(shares, ["code", "product"]), listing, "name")
+    return keyed(newest(shares, ["code", "product"]), listing, "name", unmerged=True)
 
 
 @table(PRODUCT_CELLS)
@@ -64,7 +64,7 @@ def delivered_market_shares(cells: DataFrame) -> DataFrame:
 @history(delivered_market_shares, listing_master)
 def market_share(shares: DataFrame, listing: DataFrame) -> DataFrame:
     """The newest market share per listed company and product."""
-    return keyed(newest(shares, ["code", "product"]), listing, "name")
+    return keyed(newest(shares, ["code", "product"]), listing, "name", unmerged=True)
 
 
 @table(PRODUCT_CELLS)
@@ -85,20 +85,21 @@ def export_cells(cells: DataFrame, keep_equal_values: bool = False) -> DataFrame
         F.when(~is_blank("value_text"), F.col("value_text")).alias("value_text"),
         *PROVENANCE,
     )
-    fetches = grid.groupBy(*_FETCH).agg((F.count("value_text") == 0).alias("all_blank"))
     if not keep_equal_values:
         equal = [*_FETCH, "basis", "sales_type", "product", "value_text"]
         grid = greatest_row(grid, equal, ["date_text", *landed_first()])
-    share = F.when(F.col("all_blank"), 0.0).otherwise(F.col("value") / 100)
+    # A fetch is the grid of one page, and its repeats are already gone unless they are to be kept.
+    all_blank = F.count("value_text").over(Window.partitionBy(*_FETCH)) == 0
+    share = F.when(all_blank, 0.0).otherwise(F.col("value") / 100)
     return (
-        lookup(with_value(grid), fetches, _FETCH)
+        with_value(grid)
         .withColumns({"value": share, "date_text": dashed("date_text")})
         .where(F.col("value").isNotNull())
         .select(*_EXPORT_ROW, "channel", "value", *PROVENANCE)
     )
 
 
-@cell_history(export_cells, partition=report_year)
+@cell_history(export_cells, partition=code_bucket)
 def export_history(cells: DataFrame) -> DataFrame:
     """The cells of the last fetch per product and date, on both bases."""
     return newest_fetch(cells, _EXPORT_ROW)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions.basis import plain_basis
-from issuerbook.functions.dates import report_year, year_before
+from issuerbook.functions.dates import year_before
 from issuerbook.functions.text import NO_BREAK_SPACE, after_last, matches, remove, trim
 from issuerbook.operators.newest import PROVENANCE, newest
 from issuerbook.operators.reshape import as_fractions, spread, suffixed, with_age
@@ -12,7 +12,7 @@ from issuerbook.plans.companies.listings import active_companies
 from issuerbook.plans.companies.master import standard_classification
 from issuerbook.plans.financials.cells import usable_cells
 from issuerbook.plans.financials.earnings import main_statement, on_main_basis
-from issuerbook.plans.table import history, table
+from issuerbook.plans.table import code_bucket, history, table
 from issuerbook.sources.landing import FACT_CELLS
 from issuerbook.vocabulary import ANNUAL, INVEST_ITEMS, PRIOR_YEAR_MARK, QUARTER, RATIO_ITEMS
 
@@ -35,7 +35,7 @@ def ratio_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-@history(ratio_cells, partition=report_year)
+@history(ratio_cells, partition=code_bucket)
 def ratio_history(cells: DataFrame) -> DataFrame:
     """The newest unscaled number of every ratio, for all codes."""
     return newest(cells, RATIO)
@@ -89,7 +89,7 @@ def invest_cells(cells: DataFrame) -> DataFrame:
     return usable_cells(cells, "invest").select("code", header, "item", "date_text", "value", *PROVENANCE)
 
 
-@history(invest_cells, partition=report_year)
+@history(invest_cells, partition=code_bucket)
 def invest_history(cells: DataFrame) -> DataFrame:
     """The newest number of every investment indicator, for all codes, bases and items."""
     return newest(cells, ["code", "basis_header", "item", "date_text"])

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.functions.dates import report_year
 from issuerbook.operators.newest import PROVENANCE, newest
 from issuerbook.operators.reshape import spread
 from issuerbook.plans.companies.listings import keyed, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
-from issuerbook.plans.table import history, table
+from issuerbook.plans.table import code_bucket, history, table
 from issuerbook.sources.landing import FACT_CELLS
 from issuerbook.vocabulary import STATEMENT_ITEMS
 
@@ -22,15 +21,10 @@ def statement_cells(cells: DataFrame) -> DataFrame:
     return usable_cells(cells, "statement").select(*FIGURE, "value", *PROVENANCE)
 
 
-def _no_longer_tracked(stored: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The dates stored for companies that have left the update list or changed their market."""
-    return stored.select("company_key", "code", "date_text").distinct().join(tracked, "company_key", "left_anti")
-
-
-@history(statement_cells, tracked_companies, partition=report_year, outdated=_no_longer_tracked)
+@history(statement_cells, tracked_companies, partition=code_bucket, has_roster=True)
 def statement_history(cells: DataFrame, tracked: DataFrame) -> DataFrame:
     """The newest number of every figure of the tracked companies."""
-    return keyed(newest(cells, FIGURE), tracked)
+    return keyed(newest(cells, FIGURE), tracked, unmerged=True)
 
 
 @table(statement_history)

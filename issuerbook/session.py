@@ -42,11 +42,12 @@ def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="issuerbook-", ignore_cleanup_errors=True)
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder, for steps that read them repeatedly.
 
     The copy outlives any executor, and its real size lets Spark decide whether to broadcast it.
+    With a `partition` column, a filter on that column reads only the files concerned.
     """
     path = scratch_path(rows.sparkSession, "staged")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -36,12 +36,16 @@ _LOSSLESS_CSV = {
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the run that wrote it, its schema, and the folder of each partition."""
+    """One state of a table: the run that wrote it, its schema, the folder of each partition, and their rule."""
 
     number: int
     run_id: str | None
     schema: dict
     folders: dict[str, str]
+    layout: str | None = None
+
+    def is_partitioned_by(self, partition: Column) -> bool:
+        return self.layout == str(partition)
 
 
 class Warehouse:
@@ -91,24 +95,33 @@ class Warehouse:
         partition: Column | None = None,
         *,
         cleared: Collection[str] = (),
+        carried: DataFrame | None = None,
+        rebalance: bool = True,
         run_id: str | None = None,
         options: Mapping[str, int | str] | None = None,
     ) -> DataFrame:
         """Make `rows` the table, and return the whole table as stored.
 
         With a `partition`, only the partitions that rows fall into are swapped and the others kept, except that
-        those in `cleared` go even if no row falls into them. `options` are for the Parquet writer.
+        those in `cleared` go even if no row falls into them. The rows are first brought together by partition, so
+        that files follow the size of the data and not the number of tasks, unless `rebalance` is off. `carried` rows
+        come from the table's own files, and are written as they lie. `options` are for the Parquet writer.
         """
         base, folder = self.version(name), f"data/{uuid.uuid4().hex}"
+        written, folders = rows, {_WHOLE_TABLE: folder}
+        if partition is not None and rebalance:
+            written = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
+        if carried is not None:
+            written = written.unionByName(carried)
         path, options = self.folder.path(f"{name}/{folder}"), options or {}
         if partition is None:
-            rows.write.options(**options).parquet(path)
-            folders = {_WHOLE_TABLE: folder}
+            written.write.options(**options).parquet(path)
         else:
-            rows.withColumn(_PARTITION, partition).write.options(**options).parquet(path, partitionBy=_PARTITION)
+            written.withColumn(_PARTITION, partition).write.options(**options).parquet(path, partitionBy=_PARTITION)
             kept = {key: old for key, old in base.folders.items() if key not in cleared} if base else {}
             folders = kept | self._partitions_in(name, folder)
-        version = Version(base.number + 1 if base else 1, run_id, rows.schema.jsonValue(), folders)
+        layout = None if partition is None else str(partition)
+        version = Version(base.number + 1 if base else 1, run_id, rows.schema.jsonValue(), folders, layout)
         self.folder.create_text(f"{name}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
         self._seen[name] = version
         return self.read(name)

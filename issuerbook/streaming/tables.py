@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.functions.dates import report_year
 from issuerbook.operators.newest import greatest_row, newest
 from issuerbook.plans.financials.cells import is_usable, with_value
 from issuerbook.plans.financials.statements import FIGURE, statement_cells
 from issuerbook.plans.pages.texts import page_profiles
-from issuerbook.plans.table import history, table
+from issuerbook.plans.table import code_bucket, history, table
 from issuerbook.sources.landing import FACT_CELLS, PRICE_RUNS
 
 
@@ -18,7 +17,7 @@ def latest_page_profiles(profiles: DataFrame) -> DataFrame:
     return greatest_row(profiles, ["code"], ["fetched_at", F.bitwise_not("page_id")])
 
 
-@history(statement_cells, partition=report_year)
+@history(statement_cells, partition=code_bucket)
 def statement_figures(cells: DataFrame) -> DataFrame:
     """The newest number of every statement figure."""
     return newest(cells, FIGURE)

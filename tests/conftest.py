@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from issuerbook.session import open_session
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample landing folders `sf0.001`, `sf0.01` and `sf0.1`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,6 +42,19 @@ def warehouse(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
+@pytest.fixture
+def writes(spark, monkeypatch) -> list[tuple[str, str]]:
+    """The path and physical plan of every Parquet table that is written from now on."""
+    written, write = [], DataFrameWriter.parquet
+
+    def noted(writer, path, *arguments, **options):
+        written.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return written
+
+
 @pytest.fixture(scope="module")
 def started_cases(spark):
     pool = ThreadPoolExecutor(6)

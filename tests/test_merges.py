@@ -1,12 +1,16 @@
 """Deliveries may be split, late, repeated or empty: the stored tables end up the same."""
 
 import zlib
+from pathlib import Path
 
 import pytest
 
 from issuerbook.cli import all_jobs
 from issuerbook.jobs import companies as company_jobs
 from issuerbook.jobs import financials, market, merge, quality
+from issuerbook.jobs.run import Run
+from issuerbook.plans.financials import indicators, statements
+from issuerbook.plans.table import CODE_BUCKETS
 from issuerbook.sources.warehouse import Warehouse
 from tests.helpers import assert_same_rows, at, cell, companies, land, landed_rows, specified, values
 
@@ -30,6 +34,7 @@ MERGING_JOBS = {
     "valuation_update": ("download_lines", None),
     "price_history": ("price_runs", None),
 }
+HISTORIES = {"statement": statements.statement_history, "indicator": indicators.indicator_history}
 
 
 def half_of(table: str, row: dict) -> int:
@@ -52,17 +57,48 @@ def test_split_repeated_and_empty_deliveries(spark, samples, tmp_path_factory, s
     side_by_side(check, name)
 
 
-def test_a_merge_rewrites_only_the_years_it_touches(spark, tmp_path, warehouse):
-    years = [cell("statement", "A", 1, "자산", "1", f"{year}/12") for year in (2001, 2024)]
-    restated = [cell("statement", "A", 2, "자산", "2", "2024/12")]
-    folders = []
-    for name, cells in (("years", years), ("restated", restated)):
-        delivery = land(tmp_path / name, fact_cells=cells, **companies("A"))
-        history = financials.statements_update(spark, delivery, warehouse)
-        folders.append(Warehouse(spark, warehouse).version("statement_history").folders)
-    assert values(history, "date_text", "value") == [("2001/12", 1), ("2024/12", 2)]
-    assert folders[0]["2001"] == folders[1]["2001"]
-    assert folders[0]["2024"] != folders[1]["2024"]
+@pytest.mark.parametrize(
+    ("job", "feed"), [(financials.statements_update, "statement"), (financials.indicator_tables_update, "indicator")]
+)
+def test_a_merge_reads_and_rewrites_only_the_buckets_it_touches(spark, tmp_path, warehouse, job, feed):
+    codes, history, folders = [str(number) for number in range(60)], f"{feed}_history", []
+    for day, delivered in enumerate([codes, codes[:1]], start=1):
+        cells = [cell(feed, code, day, "PER", str(day), f"{year}/12") for code in delivered for year in (2001, 2024)]
+        job(spark, land(tmp_path / str(day), fact_cells=cells, **companies(*codes)), warehouse)
+        folders.append(Warehouse(spark, warehouse).version(history).folders)
+    stored = Warehouse(spark, warehouse).read(history)
+    assert values(stored, "code", "value") == sorted([(code, 1 + (code == "0")) for code in codes] * 2)
+    untouched = [folder for bucket, folder in folders[1].items() if folders[0][bucket] == folder]
+    assert len(untouched) == len(folders[0]) - 1 > 10
+
+    # The other buckets are corrupted on purpose: a merge that so much as read them would fail.
+    for file in (file for folder in untouched for file in Path(warehouse, history, folder).glob("*.parquet")):
+        file.write_bytes(b"unreadable")
+    Run(spark, str(tmp_path / "2"), warehouse).publish(HISTORIES[feed])
+
+
+def test_a_history_is_rewritten_when_its_buckets_change(spark, tmp_path, warehouse, request):
+    request.addfinalizer(lambda: spark.conf.unset(CODE_BUCKETS))
+    for day, (buckets, codes) in enumerate([(16, "ABCDEF"), (2, "A")], start=1):
+        spark.conf.set(CODE_BUCKETS, buckets)
+        cells = [cell("ratio", code, day, "ROE", str(day), "2024/12") for code in codes]
+        history = financials.ratios_update(spark, land(tmp_path / codes, fact_cells=cells), warehouse)
+    assert values(history, "code", "value") == [("A", 2), *((code, 1) for code in "BCDEF")]
+    assert set(Warehouse(spark, warehouse).version("ratio_history").folders) == {"0", "1"}
+
+
+def test_a_company_leaves_even_if_a_stop_kept_its_arrival_from_being_noted(spark, tmp_path, warehouse, monkeypatch):
+    def update(codes: str, name: str):
+        cells = [cell("statement", code, 1, "자산", "1", "2024/12") for code in codes]
+        return financials.statements_update(
+            spark, land(tmp_path / name, fact_cells=cells, **companies(*codes)), warehouse
+        )
+
+    update("A", "first")
+    with monkeypatch.context() as patch:
+        patch.setattr("issuerbook.jobs.run.record_roster", lambda *_: None)
+        update("AB", "stopped")
+    assert values(update("A", "last"), "code") == [("A",)]
 
 
 @pytest.mark.parametrize("few_companies", [0, 1])

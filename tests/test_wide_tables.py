@@ -3,14 +3,13 @@
 import random
 from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from issuerbook.jobs import financials, quality
 from issuerbook.jobs.companies import company_overview
 from issuerbook.plans.financials import dynamic
 from issuerbook.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, cell, companies, land, rows_of, specified
+from tests.helpers import assert_same_rows, cell, companies, land, rows_of, specified, values
 
 
 def test_known_items_equal_the_fixed_tables(spark, samples, warehouse):
@@ -45,20 +44,49 @@ def test_unknown_items_become_columns(spark, tmp_path, warehouse):
     assert [name for name in latest.columns if "분기누적" not in name] == ["company_key", "EPS (달러)_Y", "EPS (원)_Y"]
 
 
-def test_too_many_items_fail_instead_of_being_cut(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(dynamic, "MAX_ITEMS", 2)
-    cells = [cell("earnings", "A", 1, item, "1", "2024.12") for item in "abc"]
-    with pytest.raises(ValueError, match="distinct items"):
-        financials.publish_dynamic_wide_tables(spark, land(tmp_path / "landing", fact_cells=cells, **companies("A")))
+def test_thousands_of_items_are_dealt_over_several_tables(spark, tmp_path, warehouse):
+    expected = {f"item {number}": number for number in range(2001)}
+    cells = [cell("earnings", "A", 1, item, str(number), "2024.12") for item, number in expected.items()]
+    many = land(tmp_path / "many", fact_cells=cells, **companies("A"))
+    (latest,) = rows_of(financials.publish_dynamic_wide_tables(spark, many, warehouse))
+    assert latest == {"company_key": "KOSPIA"} | {f"{item}_Y": number for item, number in expected.items()}
+
+    def published() -> dict:
+        store = Warehouse(spark, warehouse)
+        rows = [row for name in store.tables() if name.startswith("wide_earnings") for row in rows_of(store.read(name))]
+        assert all(len(row) < 1.2 * dynamic.ITEMS_PER_TABLE for row in rows)
+        return {name: value for row in rows for name, value in row.items() if name.startswith("item")}
+
+    assert published() == expected
+    financials.publish_dynamic_wide_tables(
+        spark, land(tmp_path / "few", fact_cells=cells[:1], **companies("A")), warehouse
+    )
+    assert published() == {"item 0": 0}
+
+
+def test_indicators_with_the_same_first_word_stay_apart(spark, tmp_path, warehouse, writes):
+    cells = [
+        cell("indicator", "A", 1, item, value, "24년12월") for item, value in [("주당 배당금", "100"), ("주당 매출액", "9000")]
+    ]
+    folder = land(tmp_path / "landing", fact_cells=cells, **companies("A"))
+    financials.indicator_tables_update(spark, folder, warehouse)
+    writes.clear()
+    latest = financials.publish_dynamic_wide_tables(spark, folder, warehouse)
+    assert rows_of(latest) == [{"company_key": "KOSPIA", "주당 매출액_최근Y": 9000, "주당배당금_최근Y": 100}]
+    pivots = [Path(path).parts[-3] for path, plan in writes if "주당 매출액" in plan]
+    assert pivots == ["wide_indicators", "wide_latest"]
 
 
 def test_earnings_slices_lack_their_empty_columns(spark, tmp_path, warehouse):
     cells = [cell("earnings", "A", 1, "매출액", "0", "2024.12"), cell("earnings", "A", 1, "EPS(원)", "3", "2025.12(E)")]
+    cells += [cell("earnings", "A", 1, "매출액", "5", "2024.12", period=f"junk {number}") for number in range(50)]
     quality.empty_column_report(spark, land(tmp_path / "landing", fact_cells=cells, **companies("A")), warehouse)
     store = Warehouse(spark, warehouse)
     actuals, forecasts = store.read("earnings_annual_actuals"), store.read("earnings_annual_forecasts")
     assert [name for name, kind in actuals.dtypes if kind == "double"] == ["revenue"]
     assert [name for name, kind in forecasts.dtypes if kind == "double"] == ["eps"]
+    assert len(store.tables()) == 5
+    assert values(store.read("earnings_other_periods"), "measure", "value") == [("revenue", 5)] * 50
 
 
 def test_the_overview_stores_a_large_industry_line_once(spark, tmp_path, warehouse):
