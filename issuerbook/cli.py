@@ -13,6 +13,7 @@ from issuerbook.streaming import jobs as streams
 
 _OPTION_HELP = {
     "new_codes_only": "parse only the pages of tracked companies that the history does not know yet",
+    "overview": "publish the company overview even if the warehouse has none yet",
     "keep_equal_values": "keep a share under every date even if it did not change",
     "averaged": "average the distinct values of all snapshots instead of taking the newest",
     "every": "keep running, and look for new files at this interval, such as '5 minutes'",

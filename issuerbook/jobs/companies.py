@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from issuerbook.jobs.run import Run
+from issuerbook.jobs.upkeep import BULLET_TABLES, MASTER_TABLES, carry_through, run_with_listing, take_in_master_data
 from issuerbook.operators.newest import POSITION
 from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies import groups, listings, master, texts
-from issuerbook.sources import landing as raw
 
 
 def listing_master(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -48,17 +48,17 @@ def industry_per(spark: SparkSession, landing: str, warehouse: str | None = None
 
 def company_explanations(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered explanations, keeping the newest of each listed company."""
-    return Run(spark, landing, warehouse).publish(texts.company_explanations).drop("code", *POSITION)
+    return run_with_listing(spark, landing, warehouse).publish(texts.company_explanations).drop("code", *POSITION)
 
 
 def company_profiles(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered business summaries and sectors, keeping the newest of each listed company."""
-    return Run(spark, landing, warehouse).publish(texts.company_profiles).drop(*POSITION)
+    return run_with_listing(spark, landing, warehouse).publish(texts.company_profiles).drop(*POSITION)
 
 
 def company_descriptions(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered descriptions, keeping the newest per listed company and topic."""
-    return Run(spark, landing, warehouse).publish(texts.company_descriptions).drop(*POSITION)
+    return run_with_listing(spark, landing, warehouse).publish(texts.company_descriptions).drop(*POSITION)
 
 
 def description_pieces(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -90,28 +90,14 @@ def company_overview(spark: SparkSession, landing: str, warehouse: str | None =
     """Rebuild master, industry lines and classification from the same inputs, then the overview over them."""
     run = Run(spark, landing, warehouse)
     run.stage(listings.listing_master)
-    return _publish_overview(run)
+    run.publish_together(*MASTER_TABLES)
+    return run.publish(master.company_overview)
 
 
 def master_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Take in whichever lists and texts were landed, then rebuild everything up to the overview, which is returned."""
     run = Run(spark, landing, warehouse)
-    if run.landing.has(raw.LISTING_SHEETS):
-        run.publish(listings.listing_master)
-    chains = [
-        (raw.LISTING_SHEETS, listings.sector_listing),
-        (raw.FILINGS, listings.filing_companies),
-        (raw.GROUP_MEMBERS, groups.theme_members, groups.themes_per_company),
-        (raw.GROUP_MEMBERS, groups.industry_members),
-        (raw.COMPANY_TEXTS, texts.company_explanations),
-        (raw.COMPANY_TEXTS, texts.company_profiles),
-        (raw.COMPANY_TEXTS, texts.company_descriptions),
-    ]
-    run.together(*(run.in_turn(*tables) for source, *tables in chains if run.landing.has(source)))
-    run.publish_together(*texts.PIECE_TABLES, *texts.DETAIL_TABLES)
-    return _publish_overview(run)
-
-
-def _publish_overview(run: Run) -> DataFrame:
-    run.publish_together(master.company_master, master.companies_per_industry, master.standard_classification)
-    return run.publish(master.company_overview)
+    run.take_in(listings.listing_master, listings.sector_listing)
+    take_in_master_data(run)
+    carry_through(run, *BULLET_TABLES, *MASTER_TABLES, master.company_overview)
+    return run.read(master.company_overview)

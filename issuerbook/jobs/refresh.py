@@ -1,7 +1,8 @@
 """Jobs that go all the way from landed pages to published tables.
 
-Rows that were landed as raw tables are merged too, if the landing folder has any. With `new_codes_only`,
-a job parses only the pages of tracked companies that its history does not know yet.
+Company lists and rows that were landed as raw tables are taken in too, if the landing folder has any. At the
+end, every stored table that depends on what changed is republished. With `new_codes_only`, a job parses only
+the pages of tracked companies that its history does not know yet.
 """
 
 from collections.abc import Callable, Mapping
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuerbook.jobs.run import Run
+from issuerbook.jobs.upkeep import BULLET_TABLES, MASTER_TABLES, carry_through, run_with_listing, take_in_master_data
 from issuerbook.operators.newest import POSITION
 from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies import groups, listings, master, texts
@@ -19,6 +21,9 @@ from issuerbook.plans.pages import deliveries
 from issuerbook.plans.table import History, Table
 from issuerbook.session import staged
 from issuerbook.sources import landing as raw
+from issuerbook.vocabulary import TOPICS
+
+Parse = Callable[[DataFrame], DataFrame]
 
 # What a full refresh publishes, by the job that would do so on its own.
 _FINANCIAL_RESULTS = {
@@ -44,6 +49,13 @@ _COMPANY_PAGE_RESULTS = (
     products.export_domestic_mix,
     master.company_master,
 )
+_EARNINGS_TABLES = (earnings.earnings_series, earnings.main_statement, earnings.earnings_latest)
+_RATIO_TABLES = (ratios.ratio_series, ratios.ratio_latest)
+# The screening figures that a refresh shows before and after, and those that pages of its feeds cannot change.
+_COMPARED = (
+    "basis revenue_y revenue_ly eps_y_e revenue_q operating_profit_q roe_quarter roe_year_ago debt_ratio_ytd"
+).split()
+_UNAFFECTED = ("per_10y", "per_r", "industry_per")
 
 
 def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -56,9 +68,12 @@ def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None
     last_finished = run.warehouse.version(combined.combined_numbers.name)
     run.run_id = f"refresh-{last_finished.number + 1 if last_finished else 1}-{run.landing.fingerprint()}"
 
-    page_cells, _ = run.together(
-        partial(run.publish, deliveries.page_figure_cells), partial(run.stage, listings.listing_master)
-    )
+    def prepare_company_details() -> None:
+        run.take_in(listings.listing_master)
+        take_in_master_data(run)
+        run.publish_together(*filter(run.is_outdated, MASTER_TABLES))
+
+    page_cells, _ = run.together(partial(run.publish, deliveries.page_figure_cells), prepare_company_details)
     _add_to_landed(run, raw.FACT_CELLS, page_cells)
     run.together(
         run.in_turn(earnings.earnings_history, earnings.main_statement, earnings.earnings_series),
@@ -67,33 +82,47 @@ def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None
         run.in_turn(statements.statement_history),
         run.in_turn(ratios.ratio_history),
         run.in_turn(ratios.invest_history),
+        run.in_turn(groups.industry_ratio_readings, groups.industry_per),
         partial(run.stage, master.company_details),
     )
     run.together(
         run.in_turn(earnings.earnings_latest),
         run.in_turn(indicators.long_term_indicators),
-        run.in_turn(ratios.ratio_series, ratios.ratio_latest),
+        run.in_turn(*_RATIO_TABLES),
         run.in_turn(ratios.invest_series),
         partial(run.stage, indicators.roe_decomposition),
-        partial(run.stage, groups.industry_per),
     )
-    run.publish(combined.combined_numbers)
+    carry_through(run, combined.combined_numbers)
     return _counts(run, _FINANCIAL_RESULTS)
 
 
 def company_page_refresh(
-    spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
+    spark: SparkSession,
+    landing: str,
+    warehouse: str | None = None,
+    *,
+    new_codes_only: bool = False,
+    overview: bool = False,
 ) -> DataFrame:
-    """Refresh the six tables that company pages feed, then the company master, and count what each now holds."""
-    run = Run(spark, landing, warehouse)
-    run.stage(listings.listing_master)
+    """Refresh the six tables that company pages feed, then the company master, and count what each now holds.
+
+    With `overview`, the company overview is published even if the warehouse has none yet.
+    """
+    run = run_with_listing(spark, landing, warehouse)
+
+    def prepare_main_basis() -> None:
+        run.take_in(earnings.earnings_history)
+        if run.stored(earnings.earnings_history) is not None:
+            run.publish(earnings.main_statement)
+
     pages = _pages(run, texts.company_profiles, new_codes_only)
-    run.together(
-        partial(run.stage, earnings.main_statement),
-        lambda: _add_to_landed(run, raw.COMPANY_TEXTS, staged(deliveries.profiles(pages))),
-        lambda: _add_to_landed(run, raw.FACT_CELLS, staged(deliveries.fact_cells(pages, "highlight", "cost"))),
-        lambda: _add_to_landed(run, raw.PRODUCT_CELLS, staged(deliveries.product_cells(pages))),
+    parsed, *_ = run.together(
+        lambda: staged(deliveries.parsed_rows(pages, "profile", "highlight", "cost", "shares", "export"), "feed"),
+        prepare_main_basis,
+        partial(take_in_master_data, run, but=texts.company_profiles),
     )
+    for source in (raw.COMPANY_TEXTS, raw.FACT_CELLS, raw.PRODUCT_CELLS):
+        _add_to_landed(run, source, source.conform(parsed))
     # Profiles are merged last: they say which codes are new, and that must still hold after a stop.
     run.publish_together(
         highlights.highlight_history,
@@ -108,15 +137,74 @@ def company_page_refresh(
         run.in_turn(highlights.cost_ratios),
         run.in_turn(products.export_domestic_mix),
     )
+    carry_through(run, *([master.company_overview] if overview else []))
     return _counts(run, {table.name: table for table in _COMPANY_PAGE_RESULTS})
 
 
+def screening_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Carry quote and ratio pages through to the screening table, and show each company's figures before and after.
+
+    The table before is what the stored and landed cells give without the pages. A company's `status` is
+    `added`, `dropped` or `kept`, and columns that end in `_before` come from that table.
+    """
+    run = run_with_listing(spark, landing, warehouse)
+    histories = (earnings.earnings_history, ratios.ratio_history)
+    others = (indicators.indicator_history, indicators.indicator_snapshots, groups.industry_ratio_readings)
+    cells, *_ = run.together(
+        lambda: staged(deliveries.fact_cells(run.read(raw.LANDED_PAGES), "earnings", "ratio"), "feed"),
+        partial(take_in_master_data, run),
+        *(partial(run.take_in, history) for history in histories + others),
+    )
+    unaffected = (groups.industry_per, indicators.long_term_indicators, *MASTER_TABLES)
+    carry_through(run, *unaffected, *_EARNINGS_TABLES, *_RATIO_TABLES, combined.combined_numbers)
+    before = run.read(combined.combined_numbers)
+
+    run.together(*(partial(run.merge, history, history.delivery(cells)) for history in histories))
+    carry_through(run, *_EARNINGS_TABLES, *_RATIO_TABLES, combined.combined_numbers)
+    after = run.read(combined.combined_numbers)
+
+    old, new = F.col("old"), F.col("new")
+    old_rows = before.select("company_key", F.struct(*_COMPARED).alias("old"))
+    new_rows = after.select("company_key", F.struct("name", *_COMPARED, *_UNAFFECTED).alias("new"))
+    return old_rows.join(new_rows, "company_key", "full").select(
+        "company_key",
+        F.when(old.isNull(), "added").when(new.isNull(), "dropped").otherwise("kept").alias("status"),
+        "new.name",
+        *(column for name in _COMPARED for column in (new[name].alias(name), old[name].alias(f"{name}_before"))),
+        *(f"new.{name}" for name in _UNAFFECTED),
+    )
+
+
+def overview_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Carry profile and description pages through to the bullet tables, the master and the overview.
+
+    It returns the overview's texts, with each company's numbers of product and raw-material bullets and items.
+    """
+    run = run_with_listing(spark, landing, warehouse)
+    parsed, _ = run.together(
+        lambda: staged(deliveries.company_texts(run.read(raw.LANDED_PAGES), "profile", "description"), "feed"),
+        partial(take_in_master_data, run),
+    )
+    histories = (texts.company_profiles, texts.company_descriptions)
+    run.together(*(partial(run.merge, history, history.delivery(parsed)) for history in histories))
+    carry_through(run, *BULLET_TABLES, *MASTER_TABLES, master.company_overview)
+
+    counted = dict(
+        zip(("product_pieces", "material_pieces", "product_items", "material_items"), BULLET_TABLES, strict=True)
+    )
+    bullets = stack(run.read(table).select("company_key", F.lit(1).alias(name)) for name, table in counted.items())
+    counts = bullets.groupBy("company_key").agg(*(F.count(name).alias(name) for name in counted))
+    shown = (*listings.IDENTITY, "exchange_sector", "fics", "headline", "summary", *TOPICS.values())
+    return run.read(master.company_overview).select(*shown).join(counts, "company_key", "left").fillna(0)
+
+
 def statements_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
     """Merge statement pages into the statement history; `origin` tells which figures came from a page."""
-    run = Run(spark, landing, warehouse)
-    figures = _merge_figure_pages(run, "statement", new_codes_only, statements.statement_history)
+    run = run_with_listing(spark, landing, warehouse)
+    run.take_in(statements.statement_history)
+    figures = _merge_pages(run, _cells_of("statement"), statements.statement_history, new_codes_only=new_codes_only)
     return figures.withColumn("origin", F.when(F.col("page_id").isNull(), "stored").otherwise("page")).drop(*POSITION)
 
 
@@ -124,53 +212,55 @@ def earnings_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
     """Merge quote pages into the earnings history; republish main basis, latest earnings and the returned series."""
-    run = Run(spark, landing, warehouse)
-    _merge_figure_pages(run, "earnings", new_codes_only, earnings.earnings_history)
-    series, _ = run.publish_together(earnings.earnings_series, earnings.main_statement)
-    run.publish(earnings.earnings_latest)
-    return series
+    run = run_with_listing(spark, landing, warehouse)
+    run.take_in(earnings.earnings_history)
+    _merge_pages(run, _cells_of("earnings"), earnings.earnings_history, new_codes_only=new_codes_only)
+    carry_through(run, *_EARNINGS_TABLES)
+    return run.read(earnings.earnings_series)
 
 
 def ratios_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
     """Merge ratio pages into the ratio history; republish the latest ratios and the returned series."""
-    run = Run(spark, landing, warehouse)
-    _merge_figure_pages(run, "ratio", new_codes_only, ratios.ratio_history)
-    series = run.publish(ratios.ratio_series)
-    run.publish(ratios.ratio_latest)
-    return series
+    run = run_with_listing(spark, landing, warehouse)
+    _merge_landed_and_pages(run, _cells_of("ratio"), ratios.ratio_history, new_codes_only=new_codes_only)
+    carry_through(run, *_RATIO_TABLES)
+    return run.read(ratios.ratio_series)
 
 
 def invest_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
     """Merge investment pages into their history and republish the series."""
-    run = Run(spark, landing, warehouse)
-    _merge_figure_pages(run, "invest", new_codes_only, ratios.invest_history)
-    return run.publish(ratios.invest_series)
+    run = run_with_listing(spark, landing, warehouse)
+    _merge_landed_and_pages(run, _cells_of("invest"), ratios.invest_history, new_codes_only=new_codes_only)
+    carry_through(run, ratios.invest_series)
+    return run.read(ratios.invest_series)
 
 
 def indicators_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
     """Merge indicator pages into history and snapshots; republish the series and the returned long-term table."""
-    run = Run(spark, landing, warehouse)
-    _merge_figure_pages(run, "indicator", new_codes_only, indicators.indicator_snapshots, indicators.indicator_history)
-    run.publish(indicators.indicator_tables)
-    run.publish(indicators.indicator_series)
-    return run.publish(indicators.long_term_indicators)
+    run = run_with_listing(spark, landing, warehouse)
+    histories = (indicators.indicator_snapshots, indicators.indicator_history)
+    _merge_landed_and_pages(run, _cells_of("indicator"), *histories, new_codes_only=new_codes_only)
+    carry_through(run, indicators.indicator_tables, indicators.indicator_series, indicators.long_term_indicators)
+    return run.read(indicators.long_term_indicators)
 
 
 def descriptions_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
-    """Merge description pages into the descriptions; `added` marks the rows that this run took from a page."""
-    run = Run(spark, landing, warehouse)
-    history = texts.company_descriptions
-    _merge_landed(run, history)
+    """Merge description pages and republish the bullet tables; `added` marks rows just taken from a page."""
+    run, history = run_with_listing(spark, landing, warehouse), texts.company_descriptions
+    run.take_in(history)
     before = run.stored(history)
-    after = _merge_pages(run, deliveries.descriptions, history, new_codes_only=new_codes_only)
+    after = _merge_pages(
+        run, lambda pages: deliveries.company_texts(pages, "description"), history, new_codes_only=new_codes_only
+    )
+    carry_through(run, *BULLET_TABLES)
     row = ["code", "label", "fetched_at", "row_id"]
     kept = (after.limit(0) if before is None else before).select(*row, F.lit(False).alias("added"))
     return after.join(kept, row, "left").fillna({"added": True}).select(*after.drop(*POSITION).columns, "added")
@@ -185,26 +275,26 @@ def explanations_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
     """Merge the explanations on quote pages into the stored ones."""
-    run = Run(spark, landing, warehouse)
-    _merge_landed(run, texts.company_explanations)
-    merged = _merge_pages(run, deliveries.explanations, texts.company_explanations, new_codes_only=new_codes_only)
-    return merged.drop("code", *POSITION)
+    run = run_with_listing(spark, landing, warehouse)
+    _merge_landed_and_pages(run, deliveries.explanations, texts.company_explanations, new_codes_only=new_codes_only)
+    carry_through(run)
+    return run.read(texts.company_explanations).drop("code", *POSITION)
 
 
 def industry_per_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge the industry ratios shown on quote pages and republish each industry's price-earnings ratio."""
-    run = Run(spark, landing, warehouse)
-    _merge_landed(run, groups.industry_ratio_readings)
-    _merge_pages(run, deliveries.industry_ratios, groups.industry_ratio_readings)
-    return run.publish(groups.industry_per)
+    run = run_with_listing(spark, landing, warehouse)
+    _merge_landed_and_pages(run, deliveries.industry_ratios, groups.industry_ratio_readings)
+    carry_through(run, groups.industry_per)
+    return run.read(groups.industry_per)
 
 
 def group_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Replace theme and industry membership with a crawl of list and member pages; return the distinct members."""
-    run = Run(spark, landing, warehouse)
+    run = run_with_listing(spark, landing, warehouse)
     run.substitute(raw.GROUP_MEMBERS, staged(deliveries.group_members(run.read(raw.LANDED_PAGES))))
     themes, industries = run.publish_together(groups.theme_members, groups.industry_members)
-    run.publish(groups.themes_per_company)
+    carry_through(run, groups.themes_per_company)
     memberships = (
         rows.select(F.lit(kind).alias("group_kind"), F.col(name).alias("group_name"), *listings.IDENTITY)
         for rows, kind, name in ((themes, "theme", "theme"), (industries, "industry", "portal_industry"))
@@ -224,16 +314,11 @@ def _pages(run: Run, history: History, new_codes_only: bool) -> DataFrame:
     return pages.join(staged(wanted), "code", "left_semi")
 
 
-def _merge_landed(run: Run, *histories: History) -> None:
-    """Merge what was landed as a raw table, if anything, into histories that share that table."""
-    (source,) = histories[0].delivery.inputs
-    if run.landing.has(source):
-        run.publish_together(*histories)
+def _cells_of(feed: str) -> Parse:
+    return lambda pages: deliveries.fact_cells(pages, feed)
 
 
-def _merge_pages(
-    run: Run, parse: Callable[[DataFrame], DataFrame], *histories: History, new_codes_only: bool = False
-) -> DataFrame:
+def _merge_pages(run: Run, parse: Parse, *histories: History, new_codes_only: bool) -> DataFrame:
     """Parse pages once, merge them into each history in turn, and return the last.
 
     The last one says which codes are new, so a code stays new until all have taken its pages.
@@ -244,11 +329,14 @@ def _merge_pages(
     return run.read(histories[-1])
 
 
-def _merge_figure_pages(run: Run, feed: str, new_codes_only: bool, *histories: History) -> DataFrame:
-    _merge_landed(run, *histories)
-    return _merge_pages(
-        run, lambda pages: deliveries.fact_cells(pages, feed), *histories, new_codes_only=new_codes_only
-    )
+def _merge_landed_and_pages(run: Run, parse: Parse, *histories: History, new_codes_only: bool = False) -> None:
+    """Merge both in one step, unless the landed rows must be stored first to tell which codes are new."""
+    if new_codes_only:
+        run.together(*(partial(run.take_in, history) for history in histories))
+        _merge_pages(run, parse, *histories, new_codes_only=True)
+    else:
+        _add_to_landed(run, histories[0].source, staged(parse(run.read(raw.LANDED_PAGES))))
+        run.publish_together(*histories)
 
 
 def _add_to_landed(run: Run, source: raw.Landed, parsed: DataFrame) -> None:

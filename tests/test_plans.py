@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 
 import issuerbook.plans
+from issuerbook.cli import all_jobs
 from issuerbook.jobs.run import Run
 from issuerbook.plans.companies import groups, listings
 from issuerbook.plans.financials import earnings, products, statements
@@ -64,6 +65,22 @@ def test_cells_are_aggregated_before_their_first_shuffle(run, table):
     assert "partial_" in first_stage
 
 
+@pytest.mark.parametrize(
+    ("job", "raw_table"),
+    [
+        ("full_refresh", "landed_pages"),
+        ("company_page_refresh", "landed_pages"),
+        ("page_indicator_cells", "landed_pages"),
+        ("export_domestic_mix", "product_cells"),
+        ("value_cleaning_audit", "fact_cells"),
+    ],
+)
+def test_a_job_scans_its_large_raw_table_once(run, writes, job, raw_table):
+    result = all_jobs()[job](run.spark, run.landing.folder.root)
+    plans = [plan_of(result), *(plan for _, plan in writes)]
+    assert sum(plan.count(f"/{raw_table}.parquet") for plan in plans) == 1
+
+
 @pytest.fixture(scope="module")
 def skewed_run(spark, tmp_path_factory):
     """A run over thousands of rows of one company, with Spark's idea of a large partition scaled down to match."""
