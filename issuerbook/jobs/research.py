@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issuerbook.jobs.run import Run
 from issuerbook.plans.companies import listings
-from issuerbook.plans.research import fundamentals, peers, trading
+from issuerbook.plans.research import fundamentals, peers, supply, trading
 
 
 def value_screen(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -44,6 +44,16 @@ def approx_valuation_quantiles(spark: SparkSession, landing: str, warehouse: str
     return Run(spark, landing, warehouse).derive(trading.approx_valuation_quantiles)
 
 
+def value_backtest(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Sort companies into fifths by price-earnings and price-book ratio each day, and follow their later prices."""
+    return Run(spark, landing, warehouse).derive(trading.value_backtest)
+
+
+def industry_supply_links(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Map which industries could supply which, by matching companies' raw materials to others' products."""
+    return Run(spark, landing, warehouse).derive(supply.industry_supply_links)
+
+
 def theme_families(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Group themes into families that are connected through overlapping membership."""
     return Run(spark, landing, warehouse).derive(peers.theme_families)

@@ -13,7 +13,8 @@ BULLET = "▷"
 # "The company", with which nearly every sentence of an explanation starts.
 _SUBJECT = "동사는"
 # The topics that are bullet lists, and what their tables are called after.
-_LIST_TOPICS = {"주요제품": "product", "원재료": "raw_material"}
+PRODUCTS, RAW_MATERIALS = "주요제품", "원재료"
+_LIST_TOPICS = {PRODUCTS: "product", RAW_MATERIALS: "raw_material"}
 
 
 @table(COMPANY_TEXTS)

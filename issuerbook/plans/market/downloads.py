@@ -103,6 +103,13 @@ def tracked_valuations(valuations: DataFrame, tracked: DataFrame) -> DataFrame:
     return keyed(valuations, tracked).select("trade_date", "company_key", "name", *VALUATION_MEASURES)
 
 
+@table(tracked_valuations)
+def company_valuations(valuations: DataFrame) -> DataFrame:
+    """One valuation per company and day. On the day of a renaming, it is the one under the smaller name."""
+    first = F.min(F.struct("name", *VALUATION_MEASURES)).alias("first")
+    return valuations.groupBy("company_key", "trade_date").agg(first).select("company_key", "trade_date", "first.*")
+
+
 @table(tracked_valuations)
 def valuation_long(valuations: DataFrame) -> DataFrame:
     """The tracked valuations as one row per measure."""

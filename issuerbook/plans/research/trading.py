@@ -1,18 +1,23 @@
 """Analyses of daily market data. Every window here runs over one row per day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.operators.asof import with_best_known
 from issuerbook.operators.lookup import lookup
 from issuerbook.operators.newest import recency
+from issuerbook.operators.ranking import with_smaller_count
 from issuerbook.operators.reshape import melt
 from issuerbook.plans.companies.groups import industry_members, theme_members
 from issuerbook.plans.companies.listings import keyed, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
-from issuerbook.plans.market.downloads import daily_valuations, investor_volume
+from issuerbook.plans.market.downloads import company_valuations, daily_valuations, investor_volume
 from issuerbook.plans.market.prices import price_history
+from issuerbook.plans.market.splits import is_priced, split_adjusted_prices
 from issuerbook.plans.table import table
+from issuerbook.session import staged
 from issuerbook.sources.landing import FACT_CELLS
 from issuerbook.vocabulary import TRAILING, UNDATED
 
@@ -20,6 +25,8 @@ _SEPARATE_EPS = "주당순이익(EPS,개별)"
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 # A quantile's position is off by at most one in this many values.
 _QUANTILE_ACCURACY = 1000
+_HOLDING_DAYS = 20
+_QUINTILES = 5
 
 
 @table(investor_volume, industry_members)
@@ -91,3 +98,32 @@ def approx_valuation_quantiles(valuations: DataFrame, tracked: DataFrame) -> Dat
         .groupBy("market", "trade_date", "measure")
         .agg(F.count("*").alias("value_count"), *(quantiles[at].alias(name) for at, name in enumerate(_QUANTILES)))
     )
+
+
+@table(company_valuations, split_adjusted_prices)
+def value_backtest(valuations: DataFrame, prices: DataFrame) -> DataFrame:
+    """How each day's fifths by price-earnings and price-book ratio fared, the cheapest being the first.
+
+    A share is bought at its first close after the day and held for 20 more. Equal ratios share a fifth,
+    and a company without so many later closes counts in its fifth but has no growth.
+    """
+    by_day, close = Window.partitionBy("company_key").orderBy("trade_date"), F.col("close_price")
+    # A close is the next one for every day from the close before it on.
+    holdings = prices.where(is_priced()).select(
+        "company_key",
+        F.coalesce(F.lag("trade_date").over(by_day), F.lit(date.min.isoformat()).cast("date")).alias("next_from"),
+        F.struct("trade_date", (F.lead(close, _HOLDING_DAYS).over(by_day) / close).alias("growth")).alias("holding"),
+    )
+    days = valuations.select("company_key", "trade_date", *(F.round(name, 6).alias(name) for name in ("per", "pbr")))
+    followed = with_best_known(days, holdings, ["company_key"], "trade_date", F.col("next_from"), F.col("holding"))
+    ratios = melt(followed.withColumn("growth", F.col("known.growth")), ["trade_date", "growth"], ["per", "pbr"])
+    ranked = with_smaller_count(staged(ratios.where(F.col("value") > 0)), ["measure", "trade_date"], "value")
+    quintile = F.call_function("div", _QUINTILES * F.col("smaller"), F.col("group_size")).cast("int") + 1
+    fifths = ranked.groupBy("measure", "trade_date", quintile.alias("quintile")).agg(
+        F.count("*").alias("companies"), F.count("growth").alias("priced"), F.avg("growth").alias("mean_growth")
+    )
+    whole_day = Window.partitionBy("measure", "trade_date")
+    overall = F.try_divide(
+        F.sum(F.col("mean_growth") * F.col("priced")).over(whole_day), F.sum("priced").over(whole_day)
+    )
+    return fifths.withColumn("relative_growth", F.try_divide("mean_growth", overall))
