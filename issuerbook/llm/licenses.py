@@ -23,7 +23,9 @@ from issuerbook.llm.corpus import with_fields
 from issuerbook.llm.words import text_function
 
 # The forms of evidence from the highest priority down, each with how surely it means that the license applies.
-CONFIDENCE = {"denial": 0.0, "tag": 1.0, "text": 0.95, "link": 0.9, "version": 0.85, "phrase": 0.8, "name": 0.7, "hint": 0.4}
+CONFIDENCE = {
+    "denial": 0.0, "tag": 1.0, "text": 0.95, "link": 0.9, "version": 0.85, "phrase": 0.8, "name": 0.7, "hint": 0.4
+}
 
 # Lowers A to Z, and turns all other ASCII characters but letters and digits into spaces.
 _WORD_BYTES = (string.ascii_letters + string.digits).encode()
@@ -89,7 +91,9 @@ def _scan(rules: list[Rule], gates: dict[bytes, list], texts: pa.Array) -> pa.Ar
         patterns = {gated for keyword in keywords.intersection(words) for gated in gates[keyword]}
         found = _resolved(list(_matches(words, patterns)), len(words)) if patterns else []
         rows.append((len(words), [(rules[rank].label, rules[rank].form, *rest) for rank, *rest in found]))
-    fields = {"label": pa.string(), "form": pa.string(), "start": pa.int64(), "end": pa.int64(), "suppressed": pa.bool_()}
+    fields = {
+        "label": pa.string(), "form": pa.string(), "start": pa.int64(), "end": pa.int64(), "suppressed": pa.bool_()
+    }
     return pa.array(rows, pa.struct({"n_words": pa.int64(), "detections": pa.list_(pa.struct(fields))}))
 
 

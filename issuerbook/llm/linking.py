@@ -90,7 +90,9 @@ def _tiles(members: DataFrame, payload: DataFrame) -> GroupedData:
     places = (
         lookup(members, members.groupBy("block").agg(parts.alias("parts")), ["block"])
         .groupBy(*_ROW)
-        .agg(*(F.max(name).alias(name) for name in _NODE[2:]), F.collect_list(F.struct("block", "parts")).alias("places"))
+        .agg(
+            *(F.max(name).alias(name) for name in _NODE[2:]), F.collect_list(F.struct("block", "parts")).alias("places")
+        )
     )
     own, other = F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.col("other")
     return (

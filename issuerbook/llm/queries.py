@@ -50,7 +50,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(
+            F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+        )
 
     return found.select(
         "doc_id",

@@ -137,7 +137,9 @@ def _matches_of(kind: Kind, rank: int, text: Column) -> Column:
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     marked = reduce(or_, map(text.contains, kind.markers or ("",)))
-    return F.when(marked & text.rlike(pattern), F.transform(F.filter(parts, lambda part: part["value"].isNotNull()), match))
+    return F.when(
+        marked & text.rlike(pattern), F.transform(F.filter(parts, lambda part: part["value"].isNotNull()), match)
+    )
 
 
 def _positioned(matches: DataFrame) -> DataFrame:
@@ -148,7 +150,7 @@ def _positioned(matches: DataFrame) -> DataFrame:
 
 
 def _ownership(matches: DataFrame) -> DataFrame:
-    """Distinct counts in steps, each of which combines before its shuffle, so that no value's holders meet in a task."""
+    """Distinct counts in steps that each combine before their shuffle, so that no value's holders meet in a task."""
     holders = matches.where(F.col("sha256").isNotNull()).select("sha256", "owner", "repository").distinct()
     per_owner = holders.groupBy("sha256", "owner").agg(F.count("*").alias("repositories"))
     return per_owner.groupBy("sha256").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))

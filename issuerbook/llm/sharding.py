@@ -45,7 +45,9 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
 
     scattered = records.select("record", _draw(records, seed)).select("*", bucket)
     schema = StructType([scattered.schema["record"]]).add("position", LongType())
-    shuffled = scattered.groupBy("bucket").cogroup(offsets.groupBy("bucket")).applyInArrow(partial(_shuffle, seed), schema)
+    shuffled = scattered.groupBy("bucket").cogroup(offsets.groupBy("bucket")).applyInArrow(
+        partial(_shuffle, seed), schema
+    )
     return shuffled.select("record.*", *_shard_and_slot(F.col("position"), n_rows, n_shards))
 
 
@@ -70,7 +72,7 @@ def _draws(records: DataFrame, seed: int) -> DataFrame:
 
 
 def _with_numbered_copies(records: DataFrame) -> DataFrame:
-    """Equal rows would all draw the same bucket. Numbering them takes a shuffle, so it is done only if there are any."""
+    """Equal rows would all draw the same bucket. Numbering them takes a shuffle, so it is done only if needed."""
     counted = stored(records.groupBy("record").count())
     # Two steps, so that no array grows with the number of copies.
     step = 1 << 16

@@ -82,7 +82,9 @@ def _descend(bitmaps: Lists, sizes: np.ndarray, sides: Pairs, threshold: Fractio
         if height == 1:
             yield np.stack([left_rows[pairs[0]], right_rows[pairs[1]]])
         else:
-            open_pairs += [(height - 1, pairs[:, at : at + _STEP_PAIRS]) for at in range(0, pairs.shape[1], _STEP_PAIRS)]
+            open_pairs += [
+                (height - 1, pairs[:, at : at + _STEP_PAIRS]) for at in range(0, pairs.shape[1], _STEP_PAIRS)
+            ]
 
 
 def _leaves(bitmaps: Lists, sizes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, Level]:

@@ -88,7 +88,9 @@ def train_toxicity(
         n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
         cues, evidence = _telling_features(sample, n_texts, n_toxic, max_cues, max_occurrences)
         listed = text_function(partial(_packed_occurrences, HashIndex(cues)), "array<bigint>")("text")
-        bags = sample.select(F.xxhash64("text").alias("order"), "toxic", listed.alias("cues")).toArrow().sort_by("order")
+        bags = sample.select(
+            F.xxhash64("text").alias("order"), "toxic", listed.alias("cues")
+        ).toArrow().sort_by("order")
     packed = Lists.from_arrow(bags["cues"])
     occurrences = Occurrences(packed.rows, *np.divmod(packed.values.view(np.int64), 1 << 32))
     costs = sparsity * (_LEAST_EVIDENCE / evidence) ** 2
@@ -158,7 +160,9 @@ def _telling_features(
 
     def surprise(toxic: Column, clean: Column) -> Column:
         cells = ((toxic, share), (clean, 1 - share))
-        return sum(F.when(seen > 0, 2 * seen * F.log(seen / (toxic + clean) / usual)).otherwise(0) for seen, usual in cells)
+        return sum(
+            F.when(seen > 0, 2 * seen * F.log(seen / (toxic + clean) / usual)).otherwise(0) for seen, usual in cells
+        )
 
     evidence = surprise(toxic, clean) + surprise(n_toxic - toxic, n_texts - n_toxic - clean)
     telling = counts.where((toxic > (toxic + clean) * share) & (evidence >= _LEAST_EVIDENCE))
@@ -199,7 +203,9 @@ def _occurrences(cues: HashIndex, texts: pa.Array) -> Occurrences:
 
     # The bytes at which `_SENTENCE_END` matches.
     data = words.data[:-1]
-    ends = np.flatnonzero((data == 0x0A) | ((data == 0x2E) | (data == 0x21) | (data == 0x3F)) & (words.data[1:] == 0x20))
+    ends = np.flatnonzero(
+        (data == 0x0A) | ((data == 0x2E) | (data == 0x21) | (data == 0x3F)) & (words.data[1:] == 0x20)
+    )
     places = words.starts[found // (1 + len(_STEM_BYTES))]
     sentences = np.searchsorted(ends, places) - np.searchsorted(ends, words.offsets[rows])
     return Occurrences(*np.unique(np.stack([rows, sentences, cue_numbers]), axis=1))
@@ -207,7 +213,9 @@ def _occurrences(cues: HashIndex, texts: pa.Array) -> Occurrences:
 
 def _packed_occurrences(cues: HashIndex, texts: pa.Array) -> pa.Array:
     found = _occurrences(cues, texts)
-    return Lists(found.sentences << 32 | found.cues, bounds_of(np.bincount(found.rows, minlength=len(texts)))).to_arrow()
+    return Lists(
+        found.sentences << 32 | found.cues, bounds_of(np.bincount(found.rows, minlength=len(texts)))
+    ).to_arrow()
 
 
 def _scores(model: ToxicityModel, sentence_threshold: float) -> Column:
@@ -222,7 +230,9 @@ def _score(model: ToxicityModel, cues: HashIndex, sentence_threshold: float, tex
     scores = -np.expm1(-hazards)
 
     offending, cuts = [[] for _ in range(len(texts))], []
-    for row, sentence, score in zip(*(values[scores >= sentence_threshold].tolist() for values in (rows, sentences, scores))):
+    for row, sentence, score in zip(
+        *(values[scores >= sentence_threshold].tolist() for values in (rows, sentences, scores))
+    ):
         if not offending[row]:
             text = texts[row].as_py()
             cuts = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]

@@ -60,7 +60,9 @@ def shingles(text: str | None, size: int) -> set[tuple]:
 
 
 def similar_pairs(texts: dict[int, str], size: int, threshold: Fraction) -> set[tuple[int, int]]:
-    sets, (part, whole) = [(doc_id, shingles(texts[doc_id], size)) for doc_id in sorted(texts)], threshold.as_integer_ratio()
+    sets, (part, whole) = [
+        (doc_id, shingles(texts[doc_id], size)) for doc_id in sorted(texts)
+    ], threshold.as_integer_ratio()
     return {
         (one, other)
         for (one, left), (other, right) in combinations(sets, 2)

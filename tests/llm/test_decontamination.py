@@ -37,7 +37,9 @@ def test_recall_at_the_most_edits_allowed_and_no_false_leak(n_words):
     dice, rule = random.Random(n_words), LeakRule()
     items, allowed = [prose(dice, n_words, vocabulary=300) for _ in range(200)], rule.edits_allowed(n_words)
     passages = [edited(dice, item, allowed if at % 4 else 2 * allowed + 1) for at, item in enumerate(items)]
-    texts = [f"{prose(dice, dice.randrange(9), 300)} {passage} {prose(dice, dice.randrange(9), 300)}" for passage in passages]
+    texts = [
+        f"{prose(dice, dice.randrange(9), 300)} {passage} {prose(dice, dice.randrange(9), 300)}" for passage in passages
+    ]
     closest = [closest_by_table(item.split(), text.split()) for item, text in zip(items, texts)]
     expected = {(at, at, edits) for at, (edits, _) in enumerate(closest) if edits <= allowed}
 
@@ -66,7 +68,9 @@ def test_odd_rows_have_defined_results_with_the_benchmark_in_blocks(spark):
         ((3, ""), []),
         ((4, f"{prose(dice, 150_000)} {unnamed.rpartition(' ')[0]}"), [(None, 20, 1, 150_019)]),
     ]
-    docs, benchmark = with_clashing_columns(corpus(spark, [row for row, _ in rows_and_leaks])), benchmark_of(spark, items)
+    docs, benchmark = with_clashing_columns(
+        corpus(spark, [row for row, _ in rows_and_leaks])
+    ), benchmark_of(spark, items)
     result = find_leaks(docs, benchmark, LeakRule(block_chars=300)).collect()
     found = [(row.doc_id, list(map(tuple, row.leaks))) for row in result]
     assert sorted(found, key=str) == sorted(((row[0], leaks) for row, leaks in rows_and_leaks), key=str)

@@ -9,7 +9,14 @@ import pytest
 
 from issuerbook.llm import queries
 from issuerbook.llm.licenses import detect_licenses, parse_rules, standard_rules
-from tests.llm.corpora import assert_other_columns_kept, corpus, physical_plan, report_rows, stated_rows, with_clashing_columns
+from tests.llm.corpora import (
+    assert_other_columns_kept,
+    corpus,
+    physical_plan,
+    report_rows,
+    stated_rows,
+    with_clashing_columns,
+)
 
 # These notices are made up for the test; none of them applies to this file.
 NOTICES = {
@@ -58,7 +65,12 @@ def test_every_match_of_a_rule_has_its_keyword_and_is_detected(spark):
     result = detect_licenses(corpus(spark, [(0, text) for text, _ in examples])).collect()
     found = {(row.text, detection.label, detection.form) for row in result for detection in row.detections}
     ungated = [(re.compile(f" (?:{rule.pattern}) "), rule) for rule in rules]
-    assert found == {(text, rule.label, rule.form) for text, _ in examples for pattern, rule in ungated if pattern.search(f" {text} ")}
+    assert found == {
+        (text, rule.label, rule.form)
+        for text, _ in examples
+        for pattern, rule in ungated
+        if pattern.search(f" {text} ")
+    }
 
 
 def test_the_most_specific_license_wins(spark):

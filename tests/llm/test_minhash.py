@@ -38,7 +38,9 @@ def test_signatures_equal_plain_arithmetic():
 def test_likeness_estimates_the_jaccard_similarity_without_bias(spark):
     dice = random.Random(2)
     pairs = [(text := prose(dice, 300), edited(dice, text, n_edits)) for n_edits in range(150)]
-    estimated = spark.createDataFrame(pairs, "one string, other string").select(likeness(fingerprint("one"), fingerprint("other")))
+    estimated = spark.createDataFrame(pairs, "one string, other string").select(
+        likeness(fingerprint("one"), fingerprint("other"))
+    )
     sets = [(shingles(one, 5), shingles(other, 5)) for one, other in pairs]
     errors = [row[0] - len(one & other) / len(one | other) for row, (one, other) in zip(estimated.collect(), sets)]
     assert errors[0] == 0 and abs(mean(errors)) < 0.01 and max(map(abs, errors)) < 0.16

@@ -13,7 +13,9 @@ from tests.llm.corpora import assert_other_columns_kept, corpus, with_clashing_c
 
 
 def weights_of(spark, weights: dict):
-    return spark.createDataFrame([(source, float(weight)) for source, weight in weights.items()], "source string, weight double")
+    return spark.createDataFrame(
+        [(source, float(weight)) for source, weight in weights.items()], "source string, weight double"
+    )
 
 
 def taken_by_source(plan: list) -> Counter:
@@ -47,7 +49,9 @@ def test_a_large_source_is_met_exactly_and_keeps_its_lengths(share):
     quotas = fit_budget(lengths, counts, budget)
     assert words_in(lengths, quotas) == budget and all(0 <= quota <= count for quota, count in zip(quotas, counts))
     for part in (slice(2, 2500), slice(2500, None)):
-        assert words_in(lengths[part], quotas[part]) / words_in(lengths[part], counts[part]) == pytest.approx(share, abs=0.01)
+        assert words_in(lengths[part], quotas[part]) / words_in(lengths[part], counts[part]) == pytest.approx(
+            share, abs=0.01
+        )
 
 
 def test_the_excess_of_a_small_source_is_shared_by_weight(spark):
@@ -62,7 +66,9 @@ def test_the_excess_of_a_small_source_is_shared_by_weight(spark):
     targets = {"small": 200, "large": rest * 2 / 3, "copies": rest / 3}
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
     assert taken_by_source(plan) == {source: round(target) for source, target in targets.items()}
-    assert {(row.source, row.repeats) for row in plan} == {("small", 2), ("large", 0), ("large", 1), ("copies", 1), ("copies", 2)}
+    assert {(row.source, row.repeats) for row in plan} == {
+        ("small", 2), ("large", 0), ("large", 1), ("copies", 1), ("copies", 2)
+    }
 
     mixed = mix_sources(with_clashing_columns(docs.repartition(3)), weights, 1.0, 2).collect()
     assert Counter(row.doc_id for row in mixed) == {row.doc_id: row.repeats for row in plan if row.repeats}
@@ -70,9 +76,13 @@ def test_the_excess_of_a_small_source_is_shared_by_weight(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    rows = [(1, "a b", None), (1, "a b", None), (1, "a", None), (None, "a b c", None), (2, None, None), (3, " ", "blank")]
+    rows = [
+        (1, "a b", None), (1, "a b", None), (1, "a", None), (None, "a b c", None), (2, None, None), (3, " ", "blank")
+    ]
     rows += [(4, "w " * 200_000, "unweighted")]
-    plan = plan_mix(with_clashing_columns(corpus(spark, rows)), weights_of(spark, {None: 1, "blank": 1}), 1.5, 2).collect()
+    plan = plan_mix(
+        with_clashing_columns(corpus(spark, rows)), weights_of(spark, {None: 1, "blank": 1}), 1.5, 2
+    ).collect()
     assert Counter((row.doc_id, row.size, row.source_size, row.target, row.taken) for row in plan) == {
         (1, 2, 8, 16.0, 4): 2,
         (1, 1, 8, 16.0, 2): 1,

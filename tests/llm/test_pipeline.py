@@ -16,7 +16,9 @@ def folder(spark, tmp_path_factory):
     clean, item = [prose(dice, dice.randrange(100, 200), vocabulary=500) for _ in range(200)], prose(dice, 30)
     rows = [(doc_id, text, f"source{doc_id % 3}") for doc_id, text in enumerate(clean)]
     rows += [(200 + n, f"{prose(dice, 50, vocabulary=500)}. You zorblat.") for n in range(40)]
-    rows += [(300, clean[0]), (301, edited(dice, clean[1], 1)), rows[2], (400, f"{prose(dice, 90)} {edited(dice, item, 1)}")]
+    rows += [
+        (300, clean[0]), (301, edited(dice, clean[1], 1)), rows[2], (400, f"{prose(dice, 90)} {edited(dice, item, 1)}")
+    ]
     rows += [(500, None, None), (501, ""), (None, prose(dice, 100), None), (502, prose(dice, 100_000), "long")]
     with_clashing_columns(corpus(spark, rows)).write.parquet(str(path / "documents.parquet"))
     labels = [(doc_id, int(doc_id >= 200)) for doc_id in range(0, 240, 2)]

@@ -76,7 +76,9 @@ def test_uncertain_kinds_count_only_where_they_look_live(spark):
 
 def test_odd_rows_have_defined_results(spark):
     text, long = f"a {ACCESS_KEY} b {ACCESS_KEY}", f"é token={'5e' * 12} " * 20_000 + "f" * 500_000
-    rows = [(1, text), (1, text), (1, text, "other"), (1, f"x{text}"), (None, text, None), (2, None), (3, ""), (4, long)]
+    rows = [
+        (1, text), (1, text), (1, text, "other"), (1, f"x{text}"), (None, text, None), (2, None), (3, ""), (4, long)
+    ]
     result = find_secrets(with_clashing_columns(corpus(spark, rows))).collect()
     assert len(result) == len(rows) and all(spans_of(row) == plain_scan(row.text) for row in result)
     assert {row.secrets[0][-3:-1] for row in result if row.text == text} == {(3, 3)}

@@ -61,5 +61,7 @@ def test_the_manifest_lists_every_document(spark, samples):
     folder = str(samples / "sf0.01")
     manifest = queries.shard_manifest(spark, folder).collect()
     assert_even_and_gapless(manifest, queries.N_SHARDS)
-    expected = queries.read_table(spark, folder, "documents").select("doc_id", F.octet_length("text") + 16, F.crc32("text"))
+    expected = queries.read_table(spark, folder, "documents").select(
+        "doc_id", F.octet_length("text") + 16, F.crc32("text")
+    )
     assert sorted(row[:3] for row in manifest) == sorted(map(tuple, expected.collect()))

@@ -54,7 +54,9 @@ def test_sentences_count_as_in_sentencepiece(vocabulary):
 
 
 def test_odd_rows_have_defined_results(spark, vocabulary):
-    texts = [None, "", "   ", " two  spaces ", "漢字かな𓀀" * 40, "ab" * 50_000, prose(random.Random(1), 50_000), "twice", "twice"]
+    texts = [
+        None, "", "   ", " two  spaces ", "漢字かな𓀀" * 40, "ab" * 50_000, prose(random.Random(1), 50_000), "twice", "twice"
+    ]
     counted = count_tokens(with_clashing_columns(corpus(spark, [(None, text, None) for text in texts])), vocabulary)
     result = counted.collect()
     assert [row.n_tokens for row in result] == real_counts(vocabulary, texts)

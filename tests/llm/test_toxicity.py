@@ -25,7 +25,9 @@ def model(spark):
         if doc_id % 6 == 0:
             sentences[dice.randrange(len(sentences))] += f" {dice.choice(INSULTS)}"
         texts.append(". ".join(sentences))
-    labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(600)] + [(0, 0), (1, None), (None, 1), (600, 0), (999, 1)]
+    labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(600)] + [
+        (0, 0), (1, None), (None, 1), (600, 0), (999, 1)
+    ]
     docs = corpus(spark, [*enumerate(texts), (0, texts[0]), (600, None), (None, "w1 w2")])
     return train_toxicity(with_clashing_columns(docs).withColumn("toxic", F.lit(1)), labels_of(spark, labels))
 
@@ -64,7 +66,9 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_read(spark, samples,
     labels = queries.read_table(spark, str(folder), "labels")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     # The held-out labels are inverted on purpose: a model that read them would score differently.
-    labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))).write.parquet(str(tmp_path / "labels.parquet"))
+    labels.withColumn("toxic", F.when(held_out, 1 - F.col("toxic")).otherwise(F.col("toxic"))).write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     report = sorted(queries.toxicity_scores(spark, str(folder)).collect())
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == report
