@@ -24,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest `doc_id` of each group of near copies, and a repeated row once. Rows without id or words stay."""
+    """Keep the first of each group of near copies, and a repeated row once. Rows without id or words stay."""
     return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -74,4 +74,6 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="the folder with the documents, labels and benchmark")
     parser.add_argument("output", help="the folder for the stages' results")
     arguments = parser.parse_args()
-    run(open_session("corpus pipeline"), arguments.folder, arguments.output).groupBy("shard").count().sort("shard").show(N_SHARDS)
+    run(
+        open_session("corpus pipeline"), arguments.folder, arguments.output
+    ).groupBy("shard").count().sort("shard").show(N_SHARDS)
