@@ -29,8 +29,9 @@ from issuerbook.llm.words import gram_hashes, slices, spaced_words, text_functio
 from issuerbook.operators.lookup import lookup
 
 _ROW = ["doc_id", "version"]
-_SEEDS = "array<struct<anchor: bigint, position: int, n_before: int, n_after: int>>"
-_FLANKED = "doc_id bigint, version int, anchor bigint, position int, n_before int, n_after int, before string, after string"
+_SEED = "anchor bigint, position int, n_before int, n_after int"
+_SEEDS = f"array<struct<{_SEED}>>"
+_FLANKED = f"doc_id bigint, version int, {_SEED}, is_first boolean, before string, after string"
 _CUT = "struct<text: string, n_words: bigint, n_removed: bigint, repeats: array<struct<start: bigint, end: bigint>>>"
 
 
@@ -52,13 +53,15 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
     seeds = texts.select(*_ROW, F.inline(winnowed("text")))
     with workspace(docs.sparkSession) as stage:
         shared = stage(_first_holders(seeds, ["anchor"]))
+        is_first = (F.col("doc_id") == F.col("first_doc")).alias("is_first")
         seeded = stage(
             lookup(seeds, shared, ["anchor"])
             .groupBy(*_ROW)
-            .agg(F.collect_set(F.struct("anchor", "position", "n_before", "n_after")).alias("seeds"))
+            .agg(F.collect_set(F.struct("anchor", "position", "n_before", "n_after", is_first)).alias("seeds"))
         )
-        flanked = texts.join(seeded, _ROW).mapInArrow(partial(_with_flanks, anchor_words), _FLANKED)
-        extended = stage(_extend(flanked))
+        flanked = stage(texts.join(seeded, _ROW).mapInArrow(partial(_with_flanks, anchor_words), _FLANKED))
+        firsts = flanked.where("is_first").groupBy("anchor").agg(F.min(F.struct("before", "after")).alias("first"))
+        extended = stage(_extend(flanked, stage(firsts)))
         matches = _first_holder_matches(extended, min_words, anchor_words).unionByName(
             _other_matches(extended, min_words, anchor_words)
         )
@@ -74,16 +77,14 @@ def _first_holders(rows: DataFrame, key: list[str]) -> DataFrame:
     return holders.where(F.col("first_doc") < F.col("last_doc")).drop("last_doc")
 
 
-def _extend(flanked: DataFrame) -> DataFrame:
+def _extend(flanked: DataFrame, firsts: DataFrame) -> DataFrame:
     """Add how many words to the `left` and `right` agree with the first holder. Flanks stay only if some don't."""
-    first = flanked.groupBy("anchor").agg(F.min(F.struct("doc_id", "before", "after")).alias("first"))
-    extended = lookup(flanked, first, ["anchor"]).withColumns(
+    extended = lookup(flanked, firsts, ["anchor"]).withColumns(
         {"left": _agreeing("before", backwards=True), "right": _agreeing("after", backwards=False)}
     )
     differs = (F.col("left") < F.col("n_before")) | (F.col("right") < F.col("n_after"))
     unmatched = F.when(differs, F.struct("anchor", "n_before", "n_after", "before", "after"))
-    is_later = F.col("doc_id") > F.col("first.doc_id")
-    return extended.select(*_ROW, "position", "left", "right", is_later.alias("is_later"), unmatched.alias("unmatched"))
+    return extended.select(*_ROW, "position", "left", "right", "is_first", unmatched.alias("unmatched"))
 
 
 def _agreeing(flank: str, backwards: bool) -> Column:
@@ -96,7 +97,7 @@ def _agreeing(flank: str, backwards: bool) -> Column:
 
 def _first_holder_matches(extended: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
     start, end = F.col("position") - F.col("left"), F.col("position") + anchor_words + F.col("right")
-    long_enough = extended.where(F.col("is_later") & (end - start >= min_words))
+    long_enough = extended.where(~F.col("is_first") & (end - start >= min_words))
     return long_enough.select(*_ROW, start.alias("start"), end.alias("end"))
 
 
