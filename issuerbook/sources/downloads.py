@@ -4,7 +4,7 @@ Files are kept as lines until a job parses them, so that a faulty line can be qu
 file name and position instead of failing, or silently shortening, the load.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,27 +26,57 @@ _LABELS = ("day", "code", "name", "watch_flag", "serial_no", "total_count")
 # What the exchange prints for a figure that does not apply.
 NO_VALUE = "-"
 
+# A file up to this size is read whole by one task.
+WHOLE_FILE_BYTES = 64 * 2**20
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 # Quotes in a field come in pairs, and a comma between them does not end it.
 _FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
 _QUOTED = r'(?:"[^"]*+")++'
 
 
-def read_download_files(reader: DataFrameReader | DataStreamReader, root: str) -> DataFrame:
+def read_download_files(spark: SparkSession, root: str) -> DataFrame:
     """The lines of `<root>/**/<folder>/*.csv`, shaped like the `download_lines` table.
 
-    A file's modification time stands for the time of its download. One download is one day or one
-    company, so a task reads each file whole and can number its lines. A line is identified by its folder,
-    file name and number; its `row_id` counts up from a 63-bit hash of the file's path.
+    A file's modification time stands for the time of its download. A line is identified by its folder,
+    file name and number; its `row_id` counts up from a 63-bit hash of the file's path. A file that fits one
+    task is numbered as it is read. A larger one is read in splits, whose lines are numbered afterwards.
     """
-    files = reader.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    lines = files.select(
+    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
+    lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line_no", "line")
+    small = spark.read.text(root, wholetext=True, **_CSV_FILES).where(is_small).select(*_origin(), lines)
+
+    large = spark.read.text(root, lineSep="\n", **_CSV_FILES).where(~is_small).select(
+        *_origin(),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("read_as"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    numbered = small.unionByName(_numbered_across_splits(large).select(small.columns))
+    return numbered.withColumn("row_id", F.col("row_id") + F.col("line_no"))
+
+
+def stream_download_files(reader: DataStreamReader, root: str) -> DataFrame:
+    """The same lines as a stream, read in splits and not numbered. A header is no record, as it has no date."""
+    lines = reader.text(root, **_CSV_FILES)
+    return lines.select(*_origin(), F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+
+
+def _origin() -> list[Column]:
+    return [
         F.shiftright(F.xxhash64("_metadata.file_path"), 1).alias("row_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
         F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder"),
         F.url_decode(replace("_metadata.file_name", "+", "%2B")).alias("file_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line_no", "line"),
-    )
-    return lines.withColumn("row_id", F.col("row_id") + F.col("line_no"))
+    ]
+
+
+def _numbered_across_splits(lines: DataFrame) -> DataFrame:
+    """Add `line_no`: a line's place in its split, after the lines of the file's earlier splits."""
+    split = ["row_id", "split"]
+    earlier = F.sum("count").over(Window.partitionBy("row_id").orderBy("split")) - F.col("count")
+    offsets = lines.groupBy(split).count().select(*split, earlier.alias("earlier"))
+    place = F.row_number().over(Window.partitionBy(split).orderBy("read_as")) - 1
+    return lines.join(offsets, split).withColumn("line_no", (F.col("earlier") + place).cast("int"))
 
 
 def measures(folder: str) -> list[str]:
@@ -64,7 +94,7 @@ def parsed_lines(lines: DataFrame, folder: str) -> DataFrame:
     complete = F.when(matches("line", f"{_FIELD}(?:,{_FIELD}){{{len(fields) - 1}}}+"), F.concat("line", F.lit(",")))
     texts = (_unquoted(F.col("fields")[at]).alias(field) for at, field in enumerate(fields))
     parsed = (
-        lines.where((F.col("folder") == folder) & (F.col("line_no") > 0))
+        lines.where((F.col("folder") == folder) & (F.col("line_no").isNull() | (F.col("line_no") > 0)))
         .withColumn("fields", once(F.regexp_extract_all(complete, F.lit(f"({_FIELD}),"), 1)))
         .select(*lines.columns, *texts, F.col("fields").isNotNull().alias("well_formed"))
         .withColumn("trade_date", once(day("day")))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from issuerbook.sources.downloads import read_download_files
+from issuerbook.sources.downloads import read_download_files, stream_download_files
 from issuerbook.sources.folder import Folder
 
 # Holds the downloaded CSV files themselves, where they have not been landed as `download_lines`.
@@ -96,7 +96,7 @@ class Landing:
         entry = self._entry(table)
         path = self.folder.path(entry)
         if entry == DOWNLOADS_FOLDER:
-            return read_download_files(self.spark.read, path)
+            return read_download_files(self.spark, path)
         if entry.endswith(".csv"):
             sheet = self.spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
             return table.conform(sheet)
@@ -108,7 +108,7 @@ class Landing:
         # By default Spark ignores a file that is a week older than the newest, but old fetches do land late.
         reader = reader.option("maxFileAge", "36500d")
         if entry == DOWNLOADS_FOLDER:
-            return read_download_files(reader, self.folder.path(entry))
+            return stream_download_files(reader, self.folder.path(entry))
         if not self.folder.exists(f"{table.name}.parquet"):
             raise FileNotFoundError(self.folder.path(f"{table.name}.parquet"))
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
