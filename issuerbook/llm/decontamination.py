@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from issuerbook.llm.arrays import HashIndex, Lists, bounds_of
 from issuerbook.llm.cgk import Walks, closest_passage
 from issuerbook.llm.corpus import attach, identified, row_identity, without
+from issuerbook.llm.shipping import broadcast
 from issuerbook.llm.staging import stored, workspace
 from issuerbook.llm.words import gram_hashes, plain_words, text_function
 
@@ -78,7 +79,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     found = [identified(docs, F.explode(F.lit(None).cast(_LEAKS)).alias("leak")).limit(0)]
     with workspace(spark) as stage:
         for block in _blocks(benchmark, rule.block_chars):
-            index = spark.sparkContext.broadcast(BenchmarkIndex(block, rule))
+            index = broadcast(spark, BenchmarkIndex(block, rule))
             search = text_function(lambda texts, index=index: index.value.search(texts), _LEAKS)
             found.append(stage(identified(docs, F.explode(search("text")).alias("leak"))))
             index.destroy()

@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issuerbook.llm.shipping import broadcast
 from issuerbook.llm.words import slices
 
 SPACE = "▁"
@@ -60,7 +61,7 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     unknown characters is one token unless they fall back to bytes. No start or end token is added, so
     null and empty texts count 0. Rows are counted one by one, repeated or not, without a shuffle.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = broadcast(docs.sparkSession, vocabulary)
 
     def count_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         count = token_counter(shared.value)
