@@ -17,6 +17,7 @@ _SAMPLED_POSITIONS = 4
 _TRIALS = 600
 _WALKS_PER_TRY = 8
 _MOST_WALKS = 4096
+_KEYS_AT_A_TIME = 1 << 14
 
 
 class Walks(NamedTuple):
@@ -52,7 +53,13 @@ class Walks(NamedTuple):
         raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {size} words")
 
     def keys(self, sequences: np.ndarray) -> np.ndarray:
-        """The key of each row of symbols under each walk."""
+        """The key of each row of symbols under each walk. Equal rows, as repetitive text has many, are walked once."""
+        hashes = (sequences * random_odd(0, sequences.shape[1])).sum(axis=1)
+        _, distinct, copies = np.unique(hashes, return_index=True, return_inverse=True)
+        parts = np.array_split(distinct, len(distinct) * self.coins.shape[1] // _KEYS_AT_A_TIME + 1)
+        return np.concatenate([self._walked(sequences[part]) for part in parts])[copies]
+
+    def _walked(self, sequences: np.ndarray) -> np.ndarray:
         symbols = np.pad(sequences, [(0, 0), (0, 1)])
         at = np.repeat(np.arange(len(symbols))[:, None] * symbols.shape[1], self.coins.shape[1], axis=1)
         keys = np.zeros(at.shape, np.uint64)

@@ -2,8 +2,8 @@
 
 Items and the item-sized windows of a text, one at every word, are hashed by repeated CGK walks (see
 `cgk`). A window that shares a key with an item is a candidate, and the exact edit distance from the
-whole item to the text around it decides. Windows with too few of the benchmark's word pairs to be
-near any item are not walked, which loses nothing.
+whole item to the text around it decides. Windows with too few word pairs of the items of their
+size to be near any of them are not walked, which loses nothing.
 
 The benchmark is the query set. It is indexed in blocks of bounded size, and each block is broadcast
 and held against the whole corpus, so the search itself shuffles no text.
@@ -30,7 +30,7 @@ from issuerbook.llm.words import gram_hashes, plain_words, text_function
 
 # An item is looked for with the largest of these windows that fits it, and a longer item piece by piece.
 _WINDOW_SIZES = (2, 3, 4, 5, 6, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 52, 64)
-_KEYS_AT_A_TIME = 1 << 15
+_KEYS_AT_A_TIME = 1 << 19
 _LEAKS = "array<struct<item_id: bigint, item_words: int, edits: int, end_word: bigint>>"
 
 
@@ -101,13 +101,14 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int |
 
 
 class _Windows(NamedTuple):
-    """The indexed windows of one size: the `items` they are from, at which `offsets`, and all their keys."""
+    """The indexed windows of one size: the `items` they are from, at which `offsets`, their word pairs and keys."""
 
     size: int
     edits: int
     walks: Walks
     items: np.ndarray
     offsets: np.ndarray
+    pairs: HashIndex
     keys: HashIndex
 
 
@@ -117,7 +118,6 @@ class BenchmarkIndex:
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
         self._rule, self._ids = rule, [item_id for item_id, _ in items]
         self._words = words = plain_words(pa.array([text for _, text in items], pa.string())).hashes
-        self._pairs = HashIndex(gram_hashes(words.values, 2))
         places, edits = defaultdict(list), defaultdict(int)
         for item, n_words in enumerate(words.sizes.tolist()):
             if n_words >= rule.min_words:
@@ -131,7 +131,8 @@ class BenchmarkIndex:
     def _indexed(self, size: int, edits: int, items: np.ndarray, offsets: np.ndarray) -> _Windows:
         walks = Walks.for_recall(size, edits, self._rule.recall, self._rule.seed)
         sequences = self._words.values[(self._words.bounds[items] + offsets)[:, None] + np.arange(size)]
-        return _Windows(size, edits, walks, items, offsets, HashIndex(walks.keys(sequences).ravel()))
+        pairs = HashIndex(gram_hashes(sequences.ravel(), 2))
+        return _Windows(size, edits, walks, items, offsets, pairs, HashIndex(walks.keys(sequences).ravel()))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """The leaks of each text."""
@@ -150,8 +151,8 @@ class BenchmarkIndex:
 
     def _regions(self, words: Lists) -> list[list[int]]:
         """`[row, item, start, end]` for the stretches of `words` where an item may lie. Overlapping ones are merged."""
-        known_pairs, item_sizes = bounds_of(self._pairs.may_hold(gram_hashes(words.values, 2))), self._words.sizes
-        candidates = {found for windows in self._windows for found in _candidates(windows, words, known_pairs)}
+        pairs, item_sizes = gram_hashes(words.values, 2), self._words.sizes
+        candidates = {found for windows in self._windows for found in _candidates(windows, words, pairs)}
         regions = []
         for row, item, item_start in sorted(candidates):
             slack = self._rule.edits_allowed(item_sizes[item])
@@ -164,10 +165,10 @@ class BenchmarkIndex:
         return regions
 
 
-def _candidates(windows: _Windows, words: Lists, known_pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
+def _candidates(windows: _Windows, words: Lists, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
     """`(row, item, where the item would start)` for each window of `words` that shares a key with an item's."""
     # An edit spoils at most two of a window's pairs of neighbouring words.
-    size, n_words = windows.size, len(words.values)
+    size, n_words, known_pairs = windows.size, len(words.values), bounds_of(windows.pairs.may_hold(pairs))
     before_end = np.pad(known_pairs, (0, size), "edge")[size - 1 : size - 1 + n_words]
     needed = size - 1 - 2 * windows.edits
     starts = np.flatnonzero(before_end - known_pairs[:n_words] >= needed)
