@@ -82,8 +82,8 @@ def earnings_latest(figures: DataFrame) -> DataFrame:
     """One row per company with actuals: the latest and previous actual and the furthest forecast.
 
     Annual columns end in `_y`, `_ly` and `_y_e`, quarterly ones in `_q`, `_lq` and `_q_e`. "Previous"
-    is the row before, however old. A forecast is shown only next to an actual of its period, and
-    quarters have no dividend.
+    is the row before, however old; for a company that reports on both bases, it can be the same date on
+    the other basis. A forecast is shown only next to an actual of its period, and quarters have no dividend.
     """
     yearly = [name for name in MEASURES if name not in _SERIES_ONLY]
     quarterly = [name for name in yearly if name != "dps"]

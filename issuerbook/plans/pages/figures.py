@@ -159,8 +159,7 @@ def indicators(page: Column) -> Column:
 
     def as_row(cell: Cell) -> Column:
         labels = cell.grid.labels
-        row = cell.labelled(container=labels["container"], feed="indicator", period=labels["period"])
-        return F.when(cell.value_text != "N/A", row)
+        return cell.labelled(container=labels["container"], feed="indicator", period=labels["period"])
 
     def pairs(box: Column) -> Column:
         zipped = F.zip_with(
@@ -185,7 +184,7 @@ def indicators(page: Column) -> Column:
         record(container=name, feed=feed, element=html.first(page, f"div.{name}"))
         for name, feed in _INDICATOR_BOXES.items()
     ]
-    return F.concat(series, flat_map(F.array(*boxes), pairs))
+    return F.concat(F.filter(series, lambda cell: cell["value_text"] != "N/A"), flat_map(F.array(*boxes), pairs))
 
 
 @table(LANDED_PAGES)

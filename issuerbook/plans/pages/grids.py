@@ -91,8 +91,7 @@ def grid_cells(
     def of_body(grid: Grid, rows: Column, days: Column) -> Column:
         def of_row(row: Column, item_order: Column) -> Column:
             def of_cell(name: Column, cell: Column, column_no: Column) -> Column:
-                position = (grid, F.size(rows), item_order, column_no)
-                return let(html.text(cell), lambda shown: as_row(Cell(*position, name, days[column_no], shown)))
+                return as_row(Cell(grid, F.size(rows), item_order, column_no, name, days[column_no], html.text(cell)))
 
             dated = F.slice(row["cells"], 1, F.array_size(days))
             return let(item(row["label"]), lambda name: F.transform(dated, lambda cell, at: of_cell(name, cell, at)))
