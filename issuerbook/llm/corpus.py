@@ -31,11 +31,13 @@ def attach(docs: DataFrame, facts: DataFrame, key: Mapping[str, Column]) -> Data
     `key` maps the key columns of `facts` to expressions over `docs`. Null matches null.
     """
     prefix = uuid.uuid4().hex
-    hidden = {name: f"{name}_{prefix}" for name in key}
-    added = {name: f"{name}_{prefix}" for name in facts.columns if name not in key}
-    matches = [column.eqNullSafe(F.col(hidden[name])) for name, column in key.items()]
-    joined = docs.join(facts.withColumnsRenamed(hidden | added), matches, "left")
-    return joined.withColumns({name: F.col(alias) for name, alias in added.items()}).drop(*(hidden | added).values())
+    own, theirs = {name: f"own_{name}_{prefix}" for name in key}, {name: f"{name}_{prefix}" for name in facts.columns}
+    # The key is computed before the join, so that a text is not shuffled merely because its hash is part of the key.
+    keyed = docs.withColumns({own[name]: column for name, column in key.items()})
+    matches = [F.col(own[name]).eqNullSafe(F.col(theirs[name])) for name in key]
+    joined = keyed.join(facts.withColumnsRenamed(theirs), matches, "left")
+    added = {name: F.col(theirs[name]) for name in facts.columns if name not in key}
+    return joined.withColumns(added).drop(*own.values(), *theirs.values())
 
 
 def without(docs: DataFrame, unwanted: DataFrame, key: Mapping[str, Column]) -> DataFrame:
