@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.llm.arrays import GOLDEN, mix
@@ -22,7 +22,6 @@ from issuerbook.llm.ordering import with_total_before
 from issuerbook.llm.staging import stored, workspace
 from issuerbook.llm.words import word_count
 from issuerbook.operators.lookup import lookup
-from issuerbook.operators.ranking import with_smaller_count
 
 # About this many words of a remainder are left to the knapsack, whose table has an entry per word.
 _KNAPSACK_WORDS = 1 << 14
@@ -79,24 +78,27 @@ def plan_mix(
             .groupBy("origin")
             .applyInArrow(lambda of_source: _quotas(seed, of_source), _QUOTAS)
         )
-        drawn = units.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "version"))
-        ranked = lookup(with_smaller_count(drawn, ["origin", "length"], "draw"), quotas, ["origin", "length"], "left")
-        is_drawn = F.coalesce(F.col("smaller") < F.col("quota"), F.lit(False))
-        repeats = F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("int")).otherwise(0).cast("int")
+        repeats = F.when(F.col("size") > 0, F.col("epochs") + F.col("is_drawn").cast("int")).otherwise(0).cast("int")
         plan = stored(
-            lookup(ranked, sources, ["origin"]).select(
-                *key, "size", "source_size", "target", repeats.alias("repeats"), (F.col("size") * repeats).alias("taken")
+            lookup(_drawn(units, quotas, seed), sources, ["origin"]).select(
+                *key, "size", "source_size", "target", repeats.alias("repeats"), (
+                    F.col("size") * repeats
+                ).alias("taken")
             )
         )
     return attach(docs, plan, key)
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_epochs: int = 1, seed: int = 0
+) -> DataFrame:
     """The mix itself: each row as often as `plan_mix` takes it by its words, with the columns of `docs`."""
     packed = docs.select("doc_id", "text", "source", F.struct("*").dropFields("text").alias("others"))
     planned = plan_mix(packed, weights, budget_share, max_epochs, seed=seed)
     repeated = planned.select("text", "others", F.explode(F.array_repeat(F.lit(0), F.col("repeats"))))
-    return repeated.select(*((F.col("text") if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns))
+    return repeated.select(
+        *((F.col("text") if name == "text" else F.col("others")[name]).alias(name) for name in docs.columns)
+    )
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
@@ -121,6 +123,22 @@ def _with_targets(sources: DataFrame, budget_share: float, max_epochs: int) -> D
     )
 
 
+def _drawn(units: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
+    """Add `is_drawn`: whether a unit's seeded hash is among the `quota` smallest of its source and length.
+
+    Copies make such groups large, so hashes are ranked within bands, one per shuffle partition, and the quota
+    is used up band by band. Bands keep the order of the hashes, so their number does not affect the result.
+    """
+    group, n_bands = ["origin", "length"], int(units.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = F.xxhash64(F.lit(seed), "doc_id", "version")
+    banded = units.withColumn("band", F.floor(draw / 2.0**64 * n_bands))
+    earlier = F.sum("count").over(Window.partitionBy(*group).orderBy("band")) - F.col("count")
+    bands = banded.groupBy(*group, "band").count().join(quotas, group, "left")
+    open_quotas = bands.select(*group, "band", (F.zeroifnull("quota") - earlier).alias("quota"))
+    rank = F.row_number().over(Window.partitionBy(*group, "band").orderBy(draw, "doc_id"))
+    return banded.join(open_quotas, [*group, "band"]).withColumn("is_drawn", rank <= F.col("quota"))
+
+
 def _quotas(seed: int, counts: pa.Table) -> pa.Table:
     counts = counts.sort_by([("length", "descending")])
     quotas = fit_budget(counts["length"].to_pylist(), counts["count"].to_pylist(), counts["remainder"][0].as_py(), seed)
