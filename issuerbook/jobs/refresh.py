@@ -109,16 +109,10 @@ def company_page_refresh(
     With `overview`, the company overview is published even if the warehouse has none yet.
     """
     run = run_with_listing(spark, landing, warehouse)
-
-    def prepare_main_basis() -> None:
-        run.take_in(earnings.earnings_history)
-        if run.stored(earnings.earnings_history) is not None:
-            run.publish(earnings.main_statement)
-
     pages = _pages(run, texts.company_profiles, new_codes_only)
     parsed, *_ = run.together(
         lambda: staged(deliveries.parsed_rows(pages, "profile", "highlight", "cost", "shares", "export"), "feed"),
-        prepare_main_basis,
+        partial(run.take_in, earnings.earnings_history, earnings.main_statement),
         partial(take_in_master_data, run, but=texts.company_profiles),
     )
     for source in (raw.COMPANY_TEXTS, raw.FACT_CELLS, raw.PRODUCT_CELLS):
@@ -224,7 +218,10 @@ def ratios_refresh(
 ) -> DataFrame:
     """Merge ratio pages into the ratio history; republish the latest ratios and the returned series."""
     run = run_with_listing(spark, landing, warehouse)
-    _merge_landed_and_pages(run, _cells_of("ratio"), ratios.ratio_history, new_codes_only=new_codes_only)
+    run.together(
+        partial(_merge_landed_and_pages, run, _cells_of("ratio"), ratios.ratio_history, new_codes_only=new_codes_only),
+        partial(run.take_in, earnings.earnings_history, earnings.main_statement),
+    )
     carry_through(run, *_RATIO_TABLES)
     return run.read(ratios.ratio_series)
 
@@ -234,7 +231,12 @@ def invest_refresh(
 ) -> DataFrame:
     """Merge investment pages into their history and republish the series."""
     run = run_with_listing(spark, landing, warehouse)
-    _merge_landed_and_pages(run, _cells_of("invest"), ratios.invest_history, new_codes_only=new_codes_only)
+    history = ratios.invest_history
+    run.together(
+        partial(_merge_landed_and_pages, run, _cells_of("invest"), history, new_codes_only=new_codes_only),
+        partial(run.take_in, earnings.earnings_history, earnings.main_statement),
+        partial(run.take_in, listings.filing_companies),
+    )
     carry_through(run, ratios.invest_series)
     return run.read(ratios.invest_series)
 
@@ -284,7 +286,10 @@ def explanations_refresh(
 def industry_per_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge the industry ratios shown on quote pages and republish each industry's price-earnings ratio."""
     run = run_with_listing(spark, landing, warehouse)
-    _merge_landed_and_pages(run, deliveries.industry_ratios, groups.industry_ratio_readings)
+    run.together(
+        partial(_merge_landed_and_pages, run, deliveries.industry_ratios, groups.industry_ratio_readings),
+        partial(run.take_in, groups.industry_members),
+    )
     carry_through(run, groups.industry_per)
     return run.read(groups.industry_per)
 

@@ -58,6 +58,9 @@ AFTER_TWO_DELIVERIES = {
         ("financial_highlights", "company_key", "revenue"): [("KOSPIA", 2), ("KOSPIB", 3)],
         ("market_share", "code", "share"): [("A", 0.2), ("B", 0.3)],
     },
+    "ratios_refresh": {("ratio_latest", "company_key", "debt_ratio_ytd"): [("KOSPIA", 0.5), ("KOSPIB", 0.5)]},
+    "invest_refresh": {("invest_series", "name", "per"): [("name A", 9), ("name B", 9)]},
+    "industry_per_refresh": {("industry_per", "code", "industry_per"): [("A", 12), ("B", 13)]},
 }
 
 
@@ -143,6 +146,12 @@ def test_pages_are_carried_through_to_the_overview(spark, tmp_path, warehouse):
     ) == [("salt",)]
 
 
+def test_the_company_page_refresh_publishes_a_first_overview_on_request(spark, tmp_path, warehouse):
+    folder = land(tmp_path / "landing", landed_pages=[profile_page("A", 1, "new")], **lists("A"))
+    refresh.company_page_refresh(spark, folder, warehouse, overview=True)
+    assert values(Warehouse(spark, warehouse).read("company_overview"), "headline") == [("new",)]
+
+
 def test_a_newer_page_without_a_number_voids_the_industry_ratio_but_an_error_page_does_not(spark, tmp_path):
     pages = [industry_ratio_page(code, 1, "12.5") for code in "AB"]
     pages += [industry_ratio_page("A", 2, "N/A"), page("quote", "B", 2, "try again later")]
