@@ -1,5 +1,7 @@
 """A refresh gives what the plain jobs would give if the pages had been landed as raw rows."""
 
+from collections import Counter
+
 import pytest
 
 from issuerbook.jobs import refresh
@@ -114,6 +116,34 @@ def test_refreshing_once_or_twice(spark, sample, with_pages_of, side_by_side, na
     side_by_side(check, name)
 
 
+def test_the_screening_refresh_compares_the_tables_without_and_with_the_pages(spark, sample, with_pages_of):
+    old, new = (
+        {row["company_key"]: row for row in specified("combined_numbers", folder)}
+        for folder in (sample, with_pages_of("earnings", "ratio"))
+    )
+    result = refresh.screening_refresh(spark, sample)
+
+    def expected(key: str) -> dict:
+        before = {f"{name}_before": value for name, value in old.get(key, {}).items()}
+        status = "added" if key not in old else "dropped" if key not in new else "kept"
+        row = new.get(key, {}) | before | {"company_key": key, "status": status}
+        return {name: row.get(name) for name in result.columns}
+
+    assert_same_rows(result, list(map(expected, old | new)))
+
+
+def test_the_overview_refresh_counts_the_bullets_with_the_pages(spark, sample, with_pages_of):
+    folder, result = with_pages_of("profile", "description"), refresh.overview_refresh(spark, sample)
+    counts = Counter(
+        (row["company_key"], f"{'product' if row['label'] == '주요제품' else 'material'}_{unit}")
+        for table, unit in (("description_pieces", "pieces"), ("description_details", "items"))
+        for row in specified(table, folder)
+    )
+    overview = specified("company_overview", folder)
+    expected = [{name: row.get(name, counts[row["company_key"], name]) for name in result.columns} for row in overview]
+    assert_same_rows(result, expected)
+
+
 def test_origin_tells_page_figures_from_landed_ones(spark, sample):
     landed = {tuple(row.values()) for row in specified("statements_update", sample)}
     origins = {(row.origin, row[:-1] in landed) for row in refresh.statements_refresh(spark, sample).collect()}
