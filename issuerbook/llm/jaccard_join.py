@@ -38,21 +38,24 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
     Rows that share a `doc_id` are one document, for which the text with most shingles speaks. A row
     without `doc_id` is compared with nothing and gets nulls.
     """
-    return attach(docs, _groups(docs, shingle_words, threshold), {"doc_id": F.col("doc_id")})
+    return attach(docs, _groups(docs, shingle_words, threshold, count_links=True), {"doc_id": F.col("doc_id")})
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep the document with the smallest `doc_id` of each group of `jaccard_groups`, and a repeated row once."""
-    later = _groups(docs, shingle_words, threshold).where(F.col("component_id") < F.col("doc_id")).select("doc_id")
+    groups = _groups(docs, shingle_words, threshold, count_links=False)
+    later = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
     kept = docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
     return kept.to(docs.schema)
 
 
-def _groups(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _groups(docs: DataFrame, shingle_words: int, threshold: float, count_links: bool) -> DataFrame:
     fraction = as_fraction(threshold)
     commonness = docs.sparkSession.sparkContext.broadcast(_commonness(docs, shingle_words))
     try:
-        return linked_groups(docs, shingle_words, fraction, lambda sets: prefix_keys(sets, fraction, commonness.value))
+        return linked_groups(
+            docs, shingle_words, fraction, lambda sets: prefix_keys(sets, fraction, commonness.value), count_links
+        )
     finally:
         commonness.destroy()
 

@@ -8,6 +8,11 @@
 4. Tiles are searched twice: with bitmaps only, and then, for the nodes that had a candidate, with their
    texts, from which the Jaccard similarity is verified exactly.
 5. A tile reports one row per node, not its pairs. Connected components over these rows give the groups.
+
+Counting links takes every pair of a block, but grouping does not. If only the groups are wanted, a large
+block is first held against a few probe nodes. The members that link to the same group of probes are
+settled: they still meet all other members, but no longer one another. A mass of near copies then costs
+linear work.
 """
 
 from collections.abc import Callable
@@ -16,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from issuerbook.llm.arrays import GOLDEN, Lists, bounds_of, mix
@@ -26,6 +31,7 @@ from issuerbook.llm.staging import Stage, stored, workspace
 from issuerbook.llm.words import shingle_sets, slices, text_function
 from issuerbook.operators.components import component_roots
 from issuerbook.operators.lookup import lookup
+from issuerbook.operators.reshape import stack
 
 # A part of a block has about this many nodes and bytes of text at most.
 PART_NODES = 512
@@ -33,9 +39,10 @@ PART_BYTES = 4 << 20
 
 _ROW = ["doc_id", "version"]
 _SET = ["set_id", "set_check"]
-_NODE = [*_ROW, "n_bytes", "copies"]
+_MEMBER = ["block", *_ROW, "n_bytes", "copies", "is_open"]
 _PROFILE = "struct<n_shingles: bigint, set_id: bigint, set_check: bigint, keys: array<bigint>, bitmap: array<bigint>>"
 _LINKS = "doc_id bigint, root bigint, n_links bigint"
+_SETTLED = "block bigint, doc_id bigint, root bigint"
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -46,9 +53,9 @@ def as_fraction(threshold: float) -> Fraction:
 
 
 def linked_groups(
-    docs: DataFrame, shingle_words: int, threshold: Fraction, blocking_keys: Callable[[Lists], Lists]
+    docs: DataFrame, shingle_words: int, threshold: Fraction, blocking_keys: Callable[[Lists], Lists], count_links: bool
 ) -> DataFrame:
-    """One row per `doc_id` with `n_shingles`, `component_id` and `n_links`.
+    """One row per `doc_id` with `n_shingles` and `component_id`, and with `count_links` also `n_links`.
 
     `blocking_keys` gives the keys of each shingle set. Every similar pair that shares a key is found.
     """
@@ -65,14 +72,21 @@ def linked_groups(
             .agg(F.min(F.struct(*_ROW, "n_bytes")).alias("first"), F.count("*").alias("copies"))
             .select(*_SET, "first.*", "copies")
         )
-        members = stage(_blocks(profiles, stage).join(nodes, "set_id").select("block", *_NODE))
+        members = _blocks(profiles, stage).join(nodes, "set_id").withColumn("is_open", F.lit(True))
+        members, found = stage(members.select(_MEMBER)), []
+        if not count_links and not (crowds := stage(_probed_crowds(members))).isEmpty():
+            probed = _tiles(crowds, texts)
+            settled = stage(probed.applyInArrow(lambda tile: _settle(shingle_words, threshold, tile), _SETTLED))
+            marked = members.join(settled, ["block", "doc_id"], "left").withColumn("is_open", F.col("root").isNull())
+            members, found = stage(marked.select(_MEMBER)), [settled]
         screened = _tiles(members, profiles.select(*_ROW, "n_shingles", "bitmap")).applyInArrow(
             lambda tile: _screen(threshold, tile), members.schema
         )
         links = _tiles(stage(screened.distinct()), texts).applyInArrow(
             lambda tile: _verify(shingle_words, threshold, tile), _LINKS
         )
-        return stored(_groups(documents, nodes, stage(links)))
+        groups = _groups(documents, nodes, stack([stage(links), *found]))
+        return stored(groups if count_links else groups.drop("n_links"))
 
 
 def _blocks(profiles: DataFrame, stage: Stage) -> DataFrame:
@@ -83,26 +97,43 @@ def _blocks(profiles: DataFrame, stage: Stage) -> DataFrame:
     return lookup(keys, shared, ["key"]).select("set_id", "block").distinct()
 
 
+def _parts(chosen: Column) -> Column:
+    """Aggregate: how many parts the chosen members of a block fill."""
+    count, size = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_bytes")))
+    return F.least(count, F.ceil(F.greatest(count / PART_NODES, size / PART_BYTES)))
+
+
+def _probed_crowds(members: DataFrame) -> DataFrame:
+    """The members of blocks with several parts. Only about half a part of each block is open: its probes."""
+    crowded = members.groupBy("block").agg(_parts(F.lit(True)).alias("parts")).where(F.col("parts") > 1)
+    is_probe = F.pmod(F.xxhash64("doc_id", "block"), 2 * F.col("parts")) == 0
+    return lookup(members, crowded, ["block"]).withColumn("is_open", is_probe).select(_MEMBER)
+
+
 def _tiles(members: DataFrame, payload: DataFrame) -> GroupedData:
-    """Send each member's payload to the tiles of its blocks: one for its own part with each part."""
-    count = F.count("*")
-    parts = F.least(count, F.ceil(F.greatest(count / PART_NODES, F.sum("n_bytes") / PART_BYTES)))
+    """Send each member's payload to its tiles. An open part is paired with every part, and no others are."""
+    is_open, n_open, n_others = F.col("is_open"), F.col("n_open"), F.col("n_others")
+    blocks = members.groupBy("block").agg(_parts(is_open).alias("n_open"), _parts(~is_open).alias("n_others"))
+    draw = F.xxhash64("doc_id")
+    place = F.struct(
+        "block",
+        "is_open",
+        F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_others)).alias("part"),
+        F.when(is_open, n_open + n_others).otherwise(n_open).alias("partners"),
+    )
     places = (
-        lookup(members, members.groupBy("block").agg(parts.alias("parts")), ["block"])
+        lookup(members, blocks.where(n_open > 0), ["block"])
         .groupBy(*_ROW)
-        .agg(
-            *(F.max(name).alias(name) for name in _NODE[2:]), F.collect_list(F.struct("block", "parts")).alias("places")
-        )
+        .agg(*(F.max(name).alias(name) for name in ("n_bytes", "copies")), F.collect_list(place).alias("places"))
     )
-    own, other = F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.col("other")
     return (
         probably_among(payload, members)
         .dropDuplicates(_ROW)
         .join(places, _ROW)
         .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "part": own})
-        .drop("places", "parts", "other")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .drop("places", "partners", "partner")
         .groupBy("block", "low", "high")
     )
 
@@ -139,17 +170,37 @@ def _sides(tile: pa.Table) -> Pairs:
 def _screen(threshold: Fraction, tile: pa.Table) -> pa.Table:
     """The members that may have a similar partner in the tile."""
     pairs = candidate_pairs(Lists.from_arrow(tile["bitmap"]), tile["n_shingles"].to_numpy(), _sides(tile), threshold)
-    return tile.select(["block", *_NODE]).take(np.flatnonzero(np.bincount(np.concatenate(pairs))))
+    return tile.select(_MEMBER).take(np.flatnonzero(np.bincount(np.concatenate(pairs))))
 
 
-def _verify(shingle_words: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """Each linked node with the smallest node that it reaches in the tile, and the documents that it links to."""
+def _sets(tile: pa.Table, shingle_words: int) -> Lists:
     parts = [shingle_sets(texts, shingle_words) for chunk in tile["text"].chunks for texts in slices(chunk)]
     sizes = np.concatenate([part.sizes for part in parts])
-    sets = Lists(np.concatenate([part.values for part in parts]), bounds_of(sizes))
-    left, right = pairs = candidate_pairs(bitmaps_of(sets), sizes, _sides(tile), threshold)
+    return Lists(np.concatenate([part.values for part in parts]), bounds_of(sizes))
+
+
+def _similar_pairs(sets: Lists, sides: Pairs, threshold: Fraction) -> Pairs:
+    sizes = sets.sizes
+    left, right = pairs = candidate_pairs(bitmaps_of(sets), sizes, sides, threshold)
     similar = is_similar(overlaps(sets, pairs), sizes[left] + sizes[right], threshold)
-    left, right = pairs = left[similar], right[similar]
+    return left[similar], right[similar]
+
+
+def _settle(shingle_words: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
+    """The members that link to the largest group in the block's first part of probes, with its smallest node."""
+    sets, (probes, others) = _sets(tile, shingle_words), _sides(tile)
+    roots = _smallest_reachable(tile["doc_id"].to_numpy(), _similar_pairs(sets, (probes, probes), threshold))
+    groups, sizes = np.unique(roots[probes], return_counts=True)
+    root = groups[sizes.argmax()]
+    linked = (roots == root) & (tile["part"].to_numpy() == 0)
+    linked[_similar_pairs(sets, (np.flatnonzero(linked), np.setdiff1d(others, probes)), threshold)[1]] = True
+    settled = tile.select(["block", "doc_id"]).take(others[linked[others]])
+    return settled.append_column("root", pa.array(np.full(len(settled), root)))
+
+
+def _verify(shingle_words: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
+    """Each linked node with the smallest node that it reaches in the tile, and the documents that it links to."""
+    left, right = pairs = _similar_pairs(_sets(tile, shingle_words), _sides(tile), threshold)
 
     # Two nodes may meet in several blocks. Their link is counted in the smallest of them.
     blocks = Lists.from_arrow(tile["blocks"])

@@ -54,13 +54,15 @@ def minhash_groups(
     """Group near duplicates: documents that share a band, and whose exact Jaccard similarity reaches `threshold`.
 
     A pair right at the threshold is found with probability `recall` at least, and closer pairs more surely.
-    No link is false. Adds `n_shingles`, `component_id` (the smallest `doc_id` that links reach) and
-    `n_links`. A null or blank text has no links. Rows that share a `doc_id` are one document, for which the
+    No link is false. Adds `n_shingles` and `component_id`, the smallest `doc_id` that links reach.
+    A null or blank text has no links. Rows that share a `doc_id` are one document, for which the
     text with most shingles speaks. A row without `doc_id` is compared with nothing and gets nulls.
     """
     fraction = as_fraction(threshold)
     keys = partial(_band_keys, permutations, band_width(permutations, threshold, recall), seed)
-    return attach(docs, linked_groups(docs, shingle_words, fraction, keys), {"doc_id": F.col("doc_id")})
+    return attach(
+        docs, linked_groups(docs, shingle_words, fraction, keys, count_links=False), {"doc_id": F.col("doc_id")}
+    )
 
 
 def band_width(permutations: int, threshold: float, recall: float) -> int:

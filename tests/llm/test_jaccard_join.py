@@ -69,8 +69,23 @@ def test_groups_and_link_counts_equal_brute_force_when_blocks_are_cut_into_tiles
     texts += [f"{boilerplate} {prose(dice, dice.randrange(30))}" for _ in range(40)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]
     texts = dict(zip(dice.sample(range(-(10**12), 10**12), len(texts)), texts))
-    grouped = jaccard_groups(corpus(spark, texts.items()))
-    assert report_rows(grouped, "doc_id", *RESULTS) == groups_by_brute_force(texts, 5, Fraction(4, 5))
+    docs, expected = corpus(spark, texts.items()), groups_by_brute_force(texts, 5, Fraction(4, 5))
+    assert report_rows(jaccard_groups(docs), "doc_id", *RESULTS) == expected
+    assert report_rows(drop_near_duplicates(docs), "doc_id") == sorted({(group,) for _, _, group, _ in expected})
+
+
+def test_a_mass_of_near_copies_is_grouped_without_comparing_all_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(linking, "PART_NODES", 32)
+    compared, pairs_of = spark.sparkContext.accumulator(0), linking.candidate_pairs
+    monkeypatch.setattr(
+        linking,
+        "candidate_pairs",
+        lambda *tile: compared.add(len(tile[2][0]) * len(tile[2][1])) or pairs_of(*tile),
+    )
+    original = prose(random.Random(6), 100)
+    docs = corpus(spark, [(doc_id, f"{original} visitor{doc_id}") for doc_id in range(3000)])
+    assert report_rows(drop_near_duplicates(docs), "doc_id") == [(0,)]
+    assert 0 < compared.value < 3000 * 100
 
 
 def test_odd_rows_have_defined_results(spark):

@@ -64,9 +64,9 @@ def test_groups_equal_brute_force_and_odd_rows_have_defined_results(spark):
     texts = dict(enumerate([*families(random.Random(4), 20), None, "", ""]))
     docs = with_clashing_columns(corpus(spark, [*texts.items(), (0, texts[0], None), (None, texts[0])]))
     result = minhash_groups(docs).collect()
-    expected = groups_by_brute_force(texts, 5, Fraction(4, 5))
-    found = [(row.doc_id, row.n_shingles, row.component_id, row.n_links) for row in result]
-    assert sorted(found, key=str) == sorted([*expected, expected[0], (None,) * 4], key=str)
+    expected = [row[:3] for row in groups_by_brute_force(texts, 5, Fraction(4, 5))]
+    found = [(row.doc_id, row.n_shingles, row.component_id) for row in result]
+    assert sorted(found, key=str) == sorted([*expected, expected[0], (None,) * 3], key=str)
     assert_other_columns_kept(result, [])
 
 
