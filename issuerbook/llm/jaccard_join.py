@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.llm.arrays import GOLDEN, Lists, bounds_of, mix, ranges, run_starts
+from issuerbook.llm.arrays import GOLDEN, Lists, bounds_of, mix, ranges
 from issuerbook.llm.corpus import attach
 from issuerbook.llm.linking import as_fraction, linked_groups
 from issuerbook.llm.words import shingle_sets, slices
@@ -101,10 +101,9 @@ def _common_in_batches(shingle_words: int, batches: Iterator[pa.RecordBatch]) ->
     for batch in batches:
         shingles = np.concatenate([shingle_sets(texts, shingle_words).values for texts in slices(batch["text"])])
         shingles.sort()
-        firsts = np.flatnonzero(run_starts(shingles))
-        counts = np.diff(firsts, append=len(shingles))
-        common = counts >= _COMMON_IN_BATCH
-        yield pa.record_batch({"cell": _cells(shingles[firsts[common]]), "count": counts[common]})
+        skipped = _COMMON_IN_BATCH - 1
+        common, further = np.unique(shingles[skipped:][shingles[skipped:] == shingles[:-skipped]], return_counts=True)
+        yield pa.record_batch({"cell": _cells(common), "count": further + skipped})
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
