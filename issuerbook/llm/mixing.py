@@ -79,13 +79,9 @@ def plan_mix(
             .applyInArrow(lambda of_source: _quotas(seed, of_source), _QUOTAS)
         )
         repeats = F.when(F.col("size") > 0, F.col("epochs") + F.col("is_drawn").cast("int")).otherwise(0).cast("int")
-        plan = stored(
-            lookup(_drawn(units, quotas, seed), sources, ["origin"]).select(
-                *key, "size", "source_size", "target", repeats.alias("repeats"), (
-                    F.col("size") * repeats
-                ).alias("taken")
-            )
-        )
+        decided = lookup(_drawn(units, quotas, seed), sources, ["origin"]).withColumn("repeats", repeats)
+        taken = (F.col("size") * F.col("repeats")).alias("taken")
+        plan = stored(decided.select(*key, "size", "source_size", "target", "repeats", taken))
     return attach(docs, plan, key)
 
 

@@ -88,9 +88,8 @@ def train_toxicity(
         n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
         cues, evidence = _telling_features(sample, n_texts, n_toxic, max_cues, max_occurrences)
         listed = text_function(partial(_packed_occurrences, HashIndex(cues)), "array<bigint>")("text")
-        bags = sample.select(
-            F.xxhash64("text").alias("order"), "toxic", listed.alias("cues")
-        ).toArrow().sort_by("order")
+        unordered = sample.select(F.xxhash64("text").alias("order"), "toxic", listed.alias("cues")).toArrow()
+    bags = unordered.sort_by("order")
     packed = Lists.from_arrow(bags["cues"])
     occurrences = Occurrences(packed.rows, *np.divmod(packed.values.view(np.int64), 1 << 32))
     costs = sparsity * (_LEAST_EVIDENCE / evidence) ** 2
@@ -213,9 +212,8 @@ def _occurrences(cues: HashIndex, texts: pa.Array) -> Occurrences:
 
 def _packed_occurrences(cues: HashIndex, texts: pa.Array) -> pa.Array:
     found = _occurrences(cues, texts)
-    return Lists(
-        found.sentences << 32 | found.cues, bounds_of(np.bincount(found.rows, minlength=len(texts)))
-    ).to_arrow()
+    bounds = bounds_of(np.bincount(found.rows, minlength=len(texts)))
+    return Lists(found.sentences << 32 | found.cues, bounds).to_arrow()
 
 
 def _scores(model: ToxicityModel, sentence_threshold: float) -> Column:
@@ -230,9 +228,8 @@ def _score(model: ToxicityModel, cues: HashIndex, sentence_threshold: float, tex
     scores = -np.expm1(-hazards)
 
     offending, cuts = [[] for _ in range(len(texts))], []
-    for row, sentence, score in zip(
-        *(values[scores >= sentence_threshold].tolist() for values in (rows, sentences, scores))
-    ):
+    blamed = (values[scores >= sentence_threshold].tolist() for values in (rows, sentences, scores))
+    for row, sentence, score in zip(*blamed):
         if not offending[row]:
             text = texts[row].as_py()
             cuts = [0, *(end.end() for end in _SENTENCE_END.finditer(text)), len(text)]

@@ -116,7 +116,7 @@ def test_odd_rows_have_defined_results(spark):
 
 
 def test_an_empty_corpus_stays_empty(spark):
-    assert drop_near_duplicates(corpus(spark, [])).collect() == []
+    assert drop_near_duplicates(with_clashing_columns(corpus(spark, []))).collect() == []
 
 
 def test_the_report_equals_brute_force(spark, samples):

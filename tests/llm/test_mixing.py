@@ -80,9 +80,8 @@ def test_odd_rows_have_defined_results(spark):
         (1, "a b", None), (1, "a b", None), (1, "a", None), (None, "a b c", None), (2, None, None), (3, " ", "blank")
     ]
     rows += [(4, "w " * 200_000, "unweighted")]
-    plan = plan_mix(
-        with_clashing_columns(corpus(spark, rows)), weights_of(spark, {None: 1, "blank": 1}), 1.5, 2
-    ).collect()
+    docs = with_clashing_columns(corpus(spark, rows))
+    plan = plan_mix(docs, weights_of(spark, {None: 1, "blank": 1}), 1.5, 2).collect()
     assert Counter((row.doc_id, row.size, row.source_size, row.target, row.taken) for row in plan) == {
         (1, 2, 8, 16.0, 4): 2,
         (1, 1, 8, 16.0, 2): 1,
