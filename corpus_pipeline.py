@@ -74,6 +74,5 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="the folder with the documents, labels and benchmark")
     parser.add_argument("output", help="the folder for the stages' results")
     arguments = parser.parse_args()
-    run(
-        open_session("corpus pipeline"), arguments.folder, arguments.output
-    ).groupBy("shard").count().sort("shard").show(N_SHARDS)
+    shards = run(open_session("corpus pipeline"), arguments.folder, arguments.output)
+    shards.groupBy("shard").count().sort("shard").show(N_SHARDS)
