@@ -52,11 +52,8 @@ def company_pages(pages: DataFrame, *kinds: str) -> DataFrame:
 def read_together(pages: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     """The rows of several readers, each with its reader's name as `reader`, and null for the others' columns."""
     prepared = company_pages(pages, *dict.fromkeys(one.kind for one in readers.values()))
-    found = prepared.select(
-        *PAGE, *(
-            F.when(F.col("kind") == one.kind, one.read(F.col("markup"))).alias(name) for name, one in readers.items()
-        )
-    )
+    columns = {name: F.when(F.col("kind") == one.kind, one.read(F.col("markup"))) for name, one in readers.items()}
+    found = prepared.withColumns(columns)
     shapes = {name: found.schema[name].dataType.elementType for name in readers}
     absent = {field.name: F.lit(None).cast(field.dataType) for shape in shapes.values() for field in shape}
 

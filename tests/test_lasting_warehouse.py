@@ -141,9 +141,8 @@ def test_pages_are_carried_through_to_the_overview(spark, tmp_path, warehouse):
         assert values(store.read("company_overview"), "headline", "product_detail") == [
             (None, None), (headline, "▷ salt")
         ]
-    assert values(store.read("product_pieces"), "piece") == values(
-        store.read("product_details"), "item_name"
-    ) == [("salt",)]
+    assert values(store.read("product_pieces"), "piece") == [("salt",)]
+    assert values(store.read("product_details"), "item_name") == [("salt",)]
 
 
 def test_the_company_page_refresh_publishes_a_first_overview_on_request(spark, tmp_path, warehouse):

@@ -55,9 +55,8 @@ def test_only_delivered_partitions_are_replaced(spark, warehouse):
 def test_files_follow_the_partitions_and_not_the_tasks(spark, warehouse):
     for tasks in (2, 40):
         rows = spark.range(10_000).repartition(tasks, "id")
-        assert len(
-            Warehouse(spark, warehouse).replace("numbers", rows, (F.col("id") % 5).cast("string")).inputFiles()
-        ) == 5
+        stored = Warehouse(spark, warehouse).replace("numbers", rows, (F.col("id") % 5).cast("string"))
+        assert len(stored.inputFiles()) == 5
 
 
 def test_empty_tables_keep_their_columns(spark, warehouse):
