@@ -19,13 +19,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.llm.arrays import Lists, bounds_of, ranges, run_starts
 from issuerbook.llm.corpus import attach, identified, row_identity, with_fields
 from issuerbook.llm.staging import stored, workspace
-from issuerbook.llm.words import gram_hashes, slices, spaced_words, text_function
+from issuerbook.llm.words import gram_hashes, slices, spaced_words, text_function, word_offsets
 from issuerbook.operators.lookup import lookup
 
 _ROW = ["doc_id", "version"]
@@ -78,8 +79,13 @@ def _first_holders(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def _extend(flanked: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Add how many words to the `left` and `right` agree with the first holder. Flanks stay only if some don't."""
-    extended = lookup(flanked, firsts, ["anchor"]).withColumns(
+    """Add how many words to the `left` and `right` agree with the first holder. Flanks stay only if some don't.
+
+    The seed that the others are held against repeats nothing, and is left out.
+    """
+    is_original = F.col("is_first") & (F.struct("before", "after") == F.col("first"))
+    others = lookup(flanked, firsts, ["anchor"]).where(~is_original)
+    extended = others.withColumns(
         {"left": _agreeing("before", backwards=True), "right": _agreeing("after", backwards=False)}
     )
     differs = (F.col("left") < F.col("n_before")) | (F.col("right") < F.col("n_after"))
@@ -156,17 +162,21 @@ def _with_flanks(anchor_words: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             rows, done = batch.slice(done, len(texts)), done + len(texts)
             seeds = rows["seeds"].flatten()
             owners = np.repeat(np.arange(len(rows)), rows["seeds"].value_lengths())
-            words = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
-            extents = (seeds.field(name).to_numpy().tolist() for name in ("position", "n_before", "n_after"))
-            before, after = [], []
-            for owner, start, n_before, n_after in zip(owners.tolist(), *extents):
-                before.append(b" ".join(words[owner][start - n_before : start]))
-                after.append(b" ".join(words[owner][start + anchor_words : start + anchor_words + n_after]))
-            flanks = [pa.array(flank, pa.binary()).view(pa.string()) for flank in (before, after)]
-            columns = [*rows.select(_ROW).take(owners).columns, *seeds.flatten(), *flanks]
+            words = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(texts))
+            position, n_before, n_after = (seeds.field(name).to_numpy() for name in ("position", "n_before", "n_after"))
+            anchors = words.offsets.to_numpy()[owners] + position
+            before = _phrases(words.values, anchors - n_before, n_before)
+            after = _phrases(words.values, anchors + anchor_words, n_after)
+            columns = [*rows.select(_ROW).take(owners).columns, *seeds.flatten(), before, after]
             yield pa.record_batch(columns, [*_ROW, *seeds.type.names, "before", "after"])
 
 
+def _phrases(words: pa.Array, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """For each start and size, that many consecutive words joined by spaces."""
+    chosen = pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), words.take(ranges(starts, sizes)))
+    return pc.binary_join(chosen, " ")
+
+
 def _cut_batch(texts: pa.Array, matches: pa.Array) -> pa.Array:
     parts, done = [], 0
     for part in slices(texts):
@@ -178,7 +188,7 @@ def _cut_batch(texts: pa.Array, matches: pa.Array) -> pa.Array:
 
 def _cut(texts: pa.Array, missing: np.ndarray, matches: Lists) -> pa.Array:
     """Merge each text's matches, given as `start << 32 | end`, into maximal repeats, and leave those out."""
-    words = spaced_words(texts)
+    words = word_offsets(texts)
     matches = matches.as_sets()
     # Rows are set far apart, so that one running maximum serves all of them.
     apart = matches.rows << 32
@@ -190,14 +200,13 @@ def _cut(texts: pa.Array, missing: np.ndarray, matches: Lists) -> pa.Array:
     kept = texts.cast(pa.binary()).to_pylist()
     for row in np.flatnonzero(repeats.sizes).tolist():
         text, own = kept[row], slice(*repeats.bounds[row : row + 2])
-        word_starts = words.starts[slice(*words.hashes.bounds[row : row + 2])]
-        offsets = np.append(word_starts - words.offsets[row], len(text))
+        offsets = np.append(words.values[slice(*words.bounds[row : row + 2])], len(text))
         pieces = zip([0, *offsets[ends[own]]], [*offsets[repeats.values[own]], len(text)])
         kept[row] = b"".join(text[start:end] for start, end in pieces)
     spans = pa.StructArray.from_arrays([repeats.values, ends], ["start", "end"])
     columns = {
         "text": pa.array(kept, pa.binary(), mask=missing).view(pa.string()),
-        "n_words": words.hashes.sizes,
+        "n_words": words.sizes,
         "n_removed": np.diff(bounds_of(ends - repeats.values)[repeats.bounds]),
         "repeats": pa.ListArray.from_arrays(repeats.bounds.astype(np.int32), spans),
     }

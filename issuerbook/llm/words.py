@@ -56,7 +56,15 @@ def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) ->
 def spaced_words(texts: pa.Array) -> Words:
     """Runs of anything but ASCII white space, unchanged."""
     data, offsets = _lines(texts)
-    return _words(data, offsets, (data != 0x20) & (data - 0x09 > 0x0D - 0x09))
+    return _words(data, offsets, _is_not_space(data))
+
+
+def word_offsets(texts: pa.Array) -> Lists:
+    """The byte of its text at which each of the `spaced_words` starts, without the cost of hashing them."""
+    data, offsets = _lines(texts)
+    starts = np.flatnonzero(np.diff(_is_not_space(data), prepend=False))[::2]
+    bounds = np.searchsorted(starts, offsets)
+    return Lists(starts - np.repeat(offsets[:-1], np.diff(bounds)), bounds)
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -71,6 +79,10 @@ def plain_words(texts: pa.Array) -> Words:
     return _words(data, offsets, inside)
 
 
+def _is_not_space(data: np.ndarray) -> np.ndarray:
+    return (data != 0x20) & (data - 0x09 > 0x0D - 0x09)
+
+
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of the texts, each followed by enough line breaks to read 8 bytes at any word."""
     padded = pc.binary_join_element_wise(texts, "", "\n" * 8)

@@ -50,6 +50,19 @@ def test_the_same_words_go_as_by_brute_force(spark, min_words, anchor_words):
         assert (row.n_words, row.n_removed) == (len(words), len(gone))
 
 
+def test_only_ascii_white_space_parts_words_and_any_run_of_it_does(spark):
+    dice = random.Random(3)
+    # Characters that other definitions of white space include, and that are letters here.
+    letters, gaps = "\x00\x1c\x1f\x85\xa0\u2003\u3000", [" ", "  ", "\t", "\n", "\x0b", "\x0c", " \r\n"]
+    words = [f"{dice.choice(letters)}{number}{dice.choice(letters)}" for number in range(120)]
+    stretches = [words[start : start + 30] for start in dice.sample(range(100), 12)]
+    rows = list(enumerate("".join(dice.choice(gaps) + word for word in stretch) for stretch in stretches))
+    expected = removed_places(rows, 13)
+    result = remove_repeats(corpus(spark, rows)).collect()
+    assert any(expected.values())
+    assert {row.doc_id: {at for span in row.repeats for at in range(*span)} for row in result} == expected
+
+
 def test_odd_rows_have_defined_results(spark):
     dice = random.Random(2)
     passage, own, long = prose(dice, 13), prose(dice, 20), prose(dice, 150_000)
