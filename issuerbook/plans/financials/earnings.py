@@ -83,9 +83,10 @@ def earnings_latest(figures: DataFrame) -> DataFrame:
 
     Annual columns end in `_y`, `_ly` and `_y_e`, quarterly ones in `_q`, `_lq` and `_q_e`. "Previous"
     is the row before, however old; for a company that reports on both bases, it can be the same date on
-    the other basis. A forecast is shown only next to an actual of its period, and quarters have no dividend.
+    the other basis. Each set of figures therefore comes with its own `date_text` and `basis_header`.
+    A forecast is shown only next to an actual of its period, and quarters have no dividend.
     """
-    yearly = [name for name in MEASURES if name not in _SERIES_ONLY]
+    yearly = [name for name in MEASURES if name not in _SERIES_ONLY] + ["date_text", "basis_header"]
     quarterly = [name for name in yearly if name != "dps"]
     annual, actual, age = F.col("annual"), F.col("flag") == ACTUAL, F.col("age")
     series = figures.withColumn("annual", F.col("period") == ANNUAL).repartition("company_key")

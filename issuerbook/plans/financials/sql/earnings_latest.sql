@@ -5,7 +5,8 @@ WITH aged AS (
             PARTITION BY company_key, period = '연간', flag
             ORDER BY date_text DESC, period DESC, fetched_at DESC, basis_header DESC
         ) AS age,
-        revenue, operating_profit, net_income, operating_margin, net_margin, roe, eps, per, bps, pbr, dps
+        revenue, operating_profit, net_income, operating_margin, net_margin, roe, eps, per, bps, pbr, dps,
+        date_text, basis_header
     FROM earnings_series
 ), yearly AS (
     SELECT * EXCLUDE (annual) FROM aged WHERE annual

@@ -132,3 +132,15 @@ def test_growth_goes_by_the_calendar(run):
         ("2024/12", 2, 26),
         ("2025/06", 2.5, None),
     ]
+
+
+def test_latest_earnings_say_which_date_and_basis_each_figure_is_from(run):
+    reports = [("A", "2024.12", "IFRS연결"), ("A", "2024.12", "IFRS별도"), ("A", "2023.12", "IFRS연결")]
+    reports += [("B", "2025.12(E)", "IFRS연결"), ("B", "2024.12", "IFRS연결"), ("B", "2021.12", "GAAP연결")]
+    cells = [cell("earnings", code, 1, "매출액", "1", date_text, basis=basis) for code, date_text, basis in reports]
+    latest = run(financials.earnings_latest, fact_cells=cells, **companies("A", "B"))
+    labels = ("date_text_y", "basis_header_y", "date_text_ly", "basis_header_ly", "date_text_y_e")
+    assert values(latest, "company_key", *labels) == [
+        ("KOSPIA", "2024.12", "IFRS연결", "2024.12", "IFRS별도", None),
+        ("KOSPIB", "2024.12", "IFRS연결", "2021.12", "GAAP연결", "2025.12"),
+    ]
