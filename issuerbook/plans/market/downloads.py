@@ -40,7 +40,7 @@ def delivered_highs(lines: DataFrame) -> DataFrame:
     return priced.withColumn("high_price", whole("high_price")).dropna()
 
 
-@history(delivered_highs)
+@history(delivered_highs, partition=trade_month)
 def high_history(highs: DataFrame) -> DataFrame:
     """Every distinct record price ever downloaded, for all codes."""
     return highs.distinct()

@@ -77,6 +77,18 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_it_touches(spark, tmp_path,
     Run(spark, str(tmp_path / "2"), warehouse).publish(HISTORIES[feed])
 
 
+def test_new_highs_rewrite_only_their_months(spark, tmp_path, warehouse):
+    folders = []
+    for day, highs in enumerate([["2024/05/02,100", "2024/06/03,110"], ["2024/06/03,110", "2024/06/04,120"]], start=1):
+        file = {"fetched_at": at(day), "folder": "high", "file_name": "highs.csv"}
+        lines = [file | {"line_no": number, "line": f"A,name,1,1,1,1,1,{high}"} for number, high in enumerate(highs, 1)]
+        delivery = land(tmp_path / str(day), download_lines=lines, **companies("A"))
+        history = market.new_high_history(spark, delivery, warehouse)
+        folders.append(Warehouse(spark, warehouse).version("high_history").folders)
+    assert values(history, "high_price") == [(100,), (110,), (120,)]
+    assert [month for month, folder in folders[1].items() if folders[0][month] == folder] == ["2024-05"]
+
+
 def test_a_history_is_rewritten_when_its_buckets_change(spark, tmp_path, warehouse, request):
     request.addfinalizer(lambda: spark.conf.unset(CODE_BUCKETS))
     for day, (buckets, codes) in enumerate([(16, "ABCDEF"), (2, "A")], start=1):
