@@ -42,7 +42,11 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the document with the smallest `doc_id` of each group of `jaccard_groups`, and a repeated row once."""
+    """Keep the document with the smallest `doc_id` of each group of `jaccard_groups`.
+
+    Rows without `doc_id` or without words link to nothing, and stay. Of rows equal in `doc_id` and text,
+    nulls included, one stays.
+    """
     groups = _groups(docs, shingle_words, threshold, count_links=False)
     later = groups.where(F.col("component_id") < F.col("doc_id")).select("doc_id")
     kept = docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])

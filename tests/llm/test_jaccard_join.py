@@ -1,12 +1,14 @@
 """The join finds exactly the links that a comparison of all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from issuerbook.llm import linking, queries, signature_tree
 from issuerbook.llm.jaccard_join import drop_near_duplicates, jaccard_groups, prefix_keys
@@ -115,6 +117,18 @@ def test_odd_rows_have_defined_results(spark):
     assert_other_columns_kept(result, [])
 
 
+def test_dropping_keeps_a_repeated_row_once_and_all_rows_that_are_in_no_group(spark):
+    text = prose(random.Random(7), 40)
+    staying = [(1, text), (1, "another version"), (3, None), (4, ""), (5, ""), (None, text), (None, None)]
+    going = [(1, text), (2, text), (2, text), (3, None), (None, text), (6, f"{text} tail")]
+    docs = with_clashing_columns(corpus(spark, staying + going)).withColumn("doc_id", F.col("doc_id").cast("int"))
+    kept = drop_near_duplicates(docs)
+    result = kept.collect()
+    assert kept.dtypes == docs.dtypes
+    assert Counter((row.doc_id, row.text) for row in result) == Counter(staying)
+    assert_other_columns_kept(result, [])
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert drop_near_duplicates(with_clashing_columns(corpus(spark, []))).collect() == []
 
