@@ -7,38 +7,46 @@ from issuerbook.jobs.upkeep import BULLET_TABLES, MASTER_TABLES, carry_through,
 from issuerbook.operators.newest import POSITION
 from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies import groups, listings, master, texts
+from issuerbook.workspace import tidy
 
 
+@tidy
 def listing_master(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the listing from the exchange and filing lists. All other jobs look up company keys in it."""
     return Run(spark, landing, warehouse).publish(listings.listing_master).drop("filing_row_id")
 
 
+@tidy
 def filing_companies(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the table of listed corporations from the filing agency's successful answers."""
     return Run(spark, landing, warehouse).publish(listings.filing_companies)
 
 
+@tidy
 def sector_listing(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the data vendor's sectors and products of listed common shares."""
     return Run(spark, landing, warehouse).publish(listings.sector_listing)
 
 
+@tidy
 def theme_members(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild which listed companies belong to which investment theme, with hand-kept corrections."""
     return Run(spark, landing, warehouse).publish(groups.theme_members)
 
 
+@tidy
 def themes_per_company(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the line of themes that the company master shows."""
     return Run(spark, landing, warehouse).publish(groups.themes_per_company)
 
 
+@tidy
 def industry_members(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild which listed companies belong to which of the portal's industries."""
     return Run(spark, landing, warehouse).publish(groups.industry_members)
 
 
+@tidy
 def industry_per(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge the delivered readings and rebuild each industry's price-earnings ratio."""
     run = Run(spark, landing, warehouse)
@@ -46,46 +54,55 @@ def industry_per(spark: SparkSession, landing: str, warehouse: str | None = None
     return run.publish(groups.industry_per)
 
 
+@tidy
 def company_explanations(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered explanations, keeping the newest of each listed company."""
     return run_with_listing(spark, landing, warehouse).publish(texts.company_explanations).drop("code", *POSITION)
 
 
+@tidy
 def company_profiles(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered business summaries and sectors, keeping the newest of each listed company."""
     return run_with_listing(spark, landing, warehouse).publish(texts.company_profiles).drop(*POSITION)
 
 
+@tidy
 def company_descriptions(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered descriptions, keeping the newest per listed company and topic."""
     return run_with_listing(spark, landing, warehouse).publish(texts.company_descriptions).drop(*POSITION)
 
 
+@tidy
 def description_pieces(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild `product_pieces` and `raw_material_pieces`, with one row per bullet, and return both."""
     return stack(Run(spark, landing, warehouse).publish_together(*texts.PIECE_TABLES))
 
 
+@tidy
 def description_details(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild `product_details` and `raw_material_details`, with each bullet's name and detail, and return both."""
     return stack(Run(spark, landing, warehouse).publish_together(*texts.DETAIL_TABLES))
 
 
+@tidy
 def company_master(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the master: one corrected row per company from listing, groups, texts and filings."""
     return Run(spark, landing, warehouse).publish(master.company_master)
 
 
+@tidy
 def companies_per_industry(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the line of member companies of each exchange industry."""
     return Run(spark, landing, warehouse).publish(master.companies_per_industry)
 
 
+@tidy
 def standard_classification(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild each company's place in the five-level standard industry classification."""
     return Run(spark, landing, warehouse).publish(master.standard_classification)
 
 
+@tidy
 def company_overview(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild master, industry lines and classification from the same inputs, then the overview over them."""
     run = Run(spark, landing, warehouse)
@@ -94,6 +111,7 @@ def company_overview(spark: SparkSession, landing: str, warehouse: str | None =
     return run.publish(master.company_overview)
 
 
+@tidy
 def master_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Take in whichever lists and texts were landed, then rebuild everything up to the overview, which is returned."""
     run = Run(spark, landing, warehouse)

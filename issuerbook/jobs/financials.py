@@ -18,19 +18,22 @@ from issuerbook.plans.financials import (
     ratios,
     statements,
 )
-from issuerbook.session import staged
+from issuerbook.workspace import staged, tidy
 
 
+@tidy
 def statements_update(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge usable statement cells into the statement history, and drop companies that are no longer tracked."""
     return run_with_listing(spark, landing, warehouse).publish(statements.statement_history).drop(*POSITION)
 
 
+@tidy
 def statements_wide(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Show the statement history as one row of headline accounts per company, basis, period and date."""
     return Run(spark, landing, warehouse).derive(statements.statements_wide)
 
 
+@tidy
 def earnings_series(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge earnings summaries into their unscaled history and republish the series of actuals and forecasts."""
     run = Run(spark, landing, warehouse)
@@ -38,31 +41,37 @@ def earnings_series(spark: SparkSession, landing: str, warehouse: str | None = N
     return run.publish(earnings.earnings_series)
 
 
+@tidy
 def main_statement(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish each company's main accounting basis, by which other jobs choose between the two."""
     return Run(spark, landing, warehouse).publish(earnings.main_statement).drop("code")
 
 
+@tidy
 def earnings_latest(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish one row per company with its latest, previous and forecast annual and quarterly earnings."""
     return Run(spark, landing, warehouse).publish(earnings.earnings_latest)
 
 
+@tidy
 def ratios_update(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge usable ratio cells, with cleaned item names, into the raw ratio history."""
     return Run(spark, landing, warehouse).publish(ratios.ratio_history).drop(*POSITION)
 
 
+@tidy
 def ratio_series(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish the ratios as a wide series on the main basis, with prior-year items at their true date."""
     return Run(spark, landing, warehouse).publish(ratios.ratio_series)
 
 
+@tidy
 def ratio_latest(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish one row per company with the ratios of its latest quarters and years."""
     return Run(spark, landing, warehouse).publish(ratios.ratio_latest)
 
 
+@tidy
 def invest_series(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge investment indicators into their history and republish the series on the main basis."""
     run = Run(spark, landing, warehouse)
@@ -70,6 +79,7 @@ def invest_series(spark: SparkSession, landing: str, warehouse: str | None = Non
     return run.publish(ratios.invest_series)
 
 
+@tidy
 def financial_highlights(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge highlights into their raw history and republish the long and the wide form on the main basis."""
     run = Run(spark, landing, warehouse)
@@ -78,6 +88,7 @@ def financial_highlights(spark: SparkSession, landing: str, warehouse: str | Non
     return run.publish(highlights.financial_highlights)
 
 
+@tidy
 def cost_ratios(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge cost ratios into a history of both bases and republish those of the main basis."""
     run = Run(spark, landing, warehouse)
@@ -85,18 +96,21 @@ def cost_ratios(spark: SparkSession, landing: str, warehouse: str | None = None)
     return run.publish(highlights.cost_ratios)
 
 
+@tidy
 def sales_mix(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered sales grids, keeping each company's latest share of sales per product."""
     shares = run_with_listing(spark, landing, warehouse).publish(products.sales_mix)
     return shares.select("company_key", "product", "code", "name", "share", "as_of_text")
 
 
+@tidy
 def market_share(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge delivered market shares, keeping each company's latest per product."""
     shares = run_with_listing(spark, landing, warehouse).publish(products.market_share)
     return shares.select("company_key", "product", "code", "name", "share", "fetched_at")
 
 
+@tidy
 def export_domestic_mix(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, keep_equal_values: bool = False
 ) -> DataFrame:
@@ -106,6 +120,7 @@ def export_domestic_mix(
     return run.publish(products.export_domestic_mix)
 
 
+@tidy
 def indicator_tables_update(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge indicator grids into their history and republish it with the indicators as columns."""
     run = Run(spark, landing, warehouse)
@@ -113,27 +128,32 @@ def indicator_tables_update(spark: SparkSession, landing: str, warehouse: str |
     return run.publish(indicators.indicator_tables)
 
 
+@tidy
 def indicator_snapshots(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Write the five-year and summary snapshots of the delivered days, in place of any earlier ones of those days."""
     run = Run(spark, landing, warehouse)
     return run.store(indicators.indicator_snapshots, run.derive(indicators.indicator_snapshots)).drop("page_id")
 
 
+@tidy
 def indicator_series(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish the indicator series, without the part years that pose as annual figures."""
     return Run(spark, landing, warehouse).publish(indicators.indicator_series).drop("code")
 
 
+@tidy
 def trimmed_means(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Average each company's indicators without their extremes, over all history and the latest ten periods."""
     return Run(spark, landing, warehouse).derive(indicators.trimmed_means)
 
 
+@tidy
 def long_term_indicators(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish one row per company from all five-year snapshots, long-run means and the latest indicators."""
     return Run(spark, landing, warehouse).publish(indicators.long_term_indicators)
 
 
+@tidy
 def roe_decomposition(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, averaged: bool = False
 ) -> DataFrame:
@@ -141,6 +161,7 @@ def roe_decomposition(
     return Run(spark, landing, warehouse).derive(indicators.roe_decomposition, averaged=averaged)
 
 
+@tidy
 def combined_numbers(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish the screening table: all providers' latest numbers beside each company's details."""
     run = Run(spark, landing, warehouse)
@@ -149,6 +170,7 @@ def combined_numbers(spark: SparkSession, landing: str, warehouse: str | None =
     return run.publish(combined.combined_numbers)
 
 
+@tidy
 def publish_dynamic_wide_tables(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish `wide_<feed>` with a column for every delivered item, and `wide_latest`, which is returned.
 

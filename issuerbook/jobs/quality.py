@@ -11,6 +11,7 @@ from issuerbook.plans.companies import texts
 from issuerbook.plans.financials import earnings, indicators, ratios, statements
 from issuerbook.plans.quality import consistency, deliveries, revisions
 from issuerbook.vocabulary import ACTUAL, ANNUAL, FORECAST, QUARTER
+from issuerbook.workspace import tidy
 
 _FEED_HISTORIES = {
     "statement": statements.statement_history,
@@ -26,11 +27,13 @@ _SLICE_PERIODS = {ANNUAL: "annual", QUARTER: "quarterly"}
 _SLICE_FLAGS = {ACTUAL: "actuals", FORECAST: "forecasts"}
 
 
+@tidy
 def download_rejects(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Quarantine every faulty line of the CSV downloads, with its reason."""
     return Run(spark, landing, warehouse).publish(deliveries.download_rejects)
 
 
+@tidy
 def value_cleaning_audit(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Store all figure cells in `assessed_cells`, usable and quarantined ones apart, and count them by outcome."""
     run = Run(spark, landing, warehouse)
@@ -38,21 +41,25 @@ def value_cleaning_audit(spark: SparkSession, landing: str, warehouse: str | Non
     return run.derive(deliveries.value_cleaning_audit)
 
 
+@tidy
 def period_end_dates(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Map every feed's date spellings to month ends, so that feeds can be compared."""
     return Run(spark, landing, warehouse).derive(deliveries.period_end_dates)
 
 
+@tidy
 def approx_feed_coverage(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Estimate how many companies and distinct figures each feed delivered, per month and overall."""
     return Run(spark, landing, warehouse).derive(deliveries.approx_feed_coverage)
 
 
+@tidy
 def unlisted_codes(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Report the codes whose rows the company-key lookup would silently drop."""
     return Run(spark, landing, warehouse).derive(deliveries.unlisted_codes)
 
 
+@tidy
 def new_codes_to_fetch(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """List the tracked companies that each feed has never delivered, to plan an incremental fetch."""
     run = Run(spark, landing, warehouse)
@@ -60,31 +67,37 @@ def new_codes_to_fetch(spark: SparkSession, landing: str, warehouse: str | None
     return run.derive(deliveries.new_codes_to_fetch, stored=stored)
 
 
+@tidy
 def pages_to_refetch(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """List the pages of tracked companies whose latest fetch failed, to plan a second pass."""
     return Run(spark, landing, warehouse).derive(deliveries.pages_to_refetch)
 
 
+@tidy
 def merge_statistics(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Count the statement figures that each day's deliveries inserted, changed or merely repeated."""
     return Run(spark, landing, warehouse).derive(revisions.merge_statistics)
 
 
+@tidy
 def statement_versions(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """List every restatement of a statement figure, with the time span in which it was the known value."""
     return Run(spark, landing, warehouse).derive(revisions.statement_versions)
 
 
+@tidy
 def ratio_conflicts(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Show where the ratio series averages a first report with a differing prior-year figure."""
     return Run(spark, landing, warehouse).derive(consistency.ratio_conflicts)
 
 
+@tidy
 def revenue_reconciliation(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Check the revenue in the statements against that in the earnings summaries."""
     return Run(spark, landing, warehouse).derive(consistency.revenue_reconciliation)
 
 
+@tidy
 def empty_column_report(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Publish the earnings series by period and flag without each slice's empty columns, and report those.
 

@@ -19,9 +19,9 @@ from issuerbook.plans.companies import groups, listings, master, texts
 from issuerbook.plans.financials import combined, earnings, highlights, indicators, products, ratios, statements
 from issuerbook.plans.pages import deliveries
 from issuerbook.plans.table import History, Table
-from issuerbook.session import staged
 from issuerbook.sources import landing as raw
 from issuerbook.vocabulary import TOPICS
+from issuerbook.workspace import staged, tidy
 
 Parse = Callable[[DataFrame], DataFrame]
 
@@ -58,6 +58,7 @@ _COMPARED = (
 _UNAFFECTED = ("per_10y", "per_r", "industry_per")
 
 
+@tidy
 def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Refresh every financial table from landed pages and cells, and count what each now holds.
 
@@ -96,6 +97,7 @@ def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None
     return _counts(run, _FINANCIAL_RESULTS)
 
 
+@tidy
 def company_page_refresh(
     spark: SparkSession,
     landing: str,
@@ -135,6 +137,7 @@ def company_page_refresh(
     return _counts(run, {table.name: table for table in _COMPANY_PAGE_RESULTS})
 
 
+@tidy
 def screening_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Carry quote and ratio pages through to the screening table, and show each company's figures before and after.
 
@@ -169,6 +172,7 @@ def screening_refresh(spark: SparkSession, landing: str, warehouse: str | None =
     )
 
 
+@tidy
 def overview_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Carry profile and description pages through to the bullet tables, the master and the overview.
 
@@ -192,6 +196,7 @@ def overview_refresh(spark: SparkSession, landing: str, warehouse: str | None =
     return run.read(master.company_overview).select(*shown).join(counts, "company_key", "left").fillna(0)
 
 
+@tidy
 def statements_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
@@ -202,6 +207,7 @@ def statements_refresh(
     return figures.withColumn("origin", F.when(F.col("page_id").isNull(), "stored").otherwise("page")).drop(*POSITION)
 
 
+@tidy
 def earnings_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
@@ -213,6 +219,7 @@ def earnings_refresh(
     return run.read(earnings.earnings_series)
 
 
+@tidy
 def ratios_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
@@ -226,6 +233,7 @@ def ratios_refresh(
     return run.read(ratios.ratio_series)
 
 
+@tidy
 def invest_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
@@ -241,6 +249,7 @@ def invest_refresh(
     return run.read(ratios.invest_series)
 
 
+@tidy
 def indicators_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
@@ -252,6 +261,7 @@ def indicators_refresh(
     return run.read(indicators.long_term_indicators)
 
 
+@tidy
 def descriptions_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
@@ -268,11 +278,13 @@ def descriptions_refresh(
     return after.join(kept, row, "left").fillna({"added": True}).select(*after.drop(*POSITION).columns, "added")
 
 
+@tidy
 def new_codes_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Load description pages only for the tracked companies that have no description yet."""
     return descriptions_refresh(spark, landing, warehouse, new_codes_only=True)
 
 
+@tidy
 def explanations_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False
 ) -> DataFrame:
@@ -283,6 +295,7 @@ def explanations_refresh(
     return run.read(texts.company_explanations).drop("code", *POSITION)
 
 
+@tidy
 def industry_per_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Merge the industry ratios shown on quote pages and republish each industry's price-earnings ratio."""
     run = run_with_listing(spark, landing, warehouse)
@@ -294,6 +307,7 @@ def industry_per_refresh(spark: SparkSession, landing: str, warehouse: str | Non
     return run.read(groups.industry_per)
 
 
+@tidy
 def group_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Replace theme and industry membership with a crawl of list and member pages; return the distinct members."""
     run = run_with_listing(spark, landing, warehouse)

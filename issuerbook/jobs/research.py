@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from issuerbook.jobs.run import Run
 from issuerbook.plans.companies import listings
 from issuerbook.plans.research import fundamentals, peers, supply, trading
+from issuerbook.workspace import tidy
 
 
+@tidy
 def value_screen(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Rank companies by price-earnings ratio within their industry, against the industry and their own past."""
     run = Run(spark, landing, warehouse)
@@ -14,56 +16,67 @@ def value_screen(spark: SparkSession, landing: str, warehouse: str | None = None
     return run.derive(fundamentals.value_screen)
 
 
+@tidy
 def earnings_surprise(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Compare each reported figure with the last forecast collected before it appeared."""
     return Run(spark, landing, warehouse).derive(fundamentals.earnings_surprise)
 
 
+@tidy
 def quarterly_growth(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Derive year-on-year revenue growth and trailing four-quarter revenue on the main basis."""
     return Run(spark, landing, warehouse).derive(fundamentals.quarterly_growth)
 
 
+@tidy
 def investor_flows_by_industry(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Total the value of institutional and foreign net buying per industry and day."""
     return Run(spark, landing, warehouse).derive(trading.investor_flows_by_industry)
 
 
+@tidy
 def point_in_time_per(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Price each trading day against the trailing earnings known by then, without looking ahead."""
     return Run(spark, landing, warehouse).derive(trading.point_in_time_per)
 
 
+@tidy
 def theme_daily_returns(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Track each theme's equal-weighted daily return and cumulative index."""
     return Run(spark, landing, warehouse).derive(trading.theme_daily_returns)
 
 
+@tidy
 def approx_valuation_quantiles(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Estimate the daily spread of price-earnings and price-book ratios in each market."""
     return Run(spark, landing, warehouse).derive(trading.approx_valuation_quantiles)
 
 
+@tidy
 def value_backtest(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Sort companies into fifths by price-earnings and price-book ratio each day, and follow their later prices."""
     return Run(spark, landing, warehouse).derive(trading.value_backtest)
 
 
+@tidy
 def industry_supply_links(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Map which industries could supply which, by matching companies' raw materials to others' products."""
     return Run(spark, landing, warehouse).derive(supply.industry_supply_links)
 
 
+@tidy
 def theme_families(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Group themes into families that are connected through overlapping membership."""
     return Run(spark, landing, warehouse).derive(peers.theme_families)
 
 
+@tidy
 def industry_from_products(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Learn the portal industry from product lists, to fill in companies that the portal leaves unclassified."""
     return Run(spark, landing, warehouse).derive(peers.industry_from_products)
 
 
+@tidy
 def peer_clusters(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Group companies into peers with similar long-run valuation and profitability."""
     return Run(spark, landing, warehouse).derive(peers.peer_clusters)

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issuerbook.jobs.merge import merged_rows, record_roster
 from issuerbook.plans.table import CellHistory, History, Table
-from issuerbook.session import staged
 from issuerbook.sources.landing import Landed, Landing
 from issuerbook.sources.warehouse import Warehouse
+from issuerbook.workspace import staged
 
 log = logging.getLogger(__name__)
 

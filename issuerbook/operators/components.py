@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.operators.lookup import lookup
-from issuerbook.session import staged
+from issuerbook.workspace import staged, workspace
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """From links `(left, right)`, each `node` with the smallest node of its component, `root`. Roots have no row."""
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
-    edges = staged(edges.where(F.col("node") != F.col("root")))
-    while not _are_stars(edges):
-        edges = staged(_small_star(_large_star(edges)))
-    return edges
+    with workspace() as work:
+        edges = staged(edges.where(F.col("node") != F.col("root")))
+        while not _are_stars(edges):
+            edges = staged(_small_star(_large_star(edges)))
+            work.release(but=edges)
+        return work.keep(edges)
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.operators.lookup import lookup
-from issuerbook.session import staged
+from issuerbook.workspace import staged
 
 HUB_DEGREE = 32
 

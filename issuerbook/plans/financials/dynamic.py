@@ -21,8 +21,8 @@ from issuerbook.operators.reshape import spread, stack, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, tracked_companies
 from issuerbook.plans.financials import earnings, highlights, indicators, ratios
 from issuerbook.plans.table import Table, table
-from issuerbook.session import staged
 from issuerbook.vocabulary import ACTUAL, ANNUAL, FORECAST, QUARTER, TRAILING
+from issuerbook.workspace import staged
 
 # Beyond about this many columns, a feed's items are dealt out over several tables.
 ITEMS_PER_TABLE = 500

@@ -11,8 +11,8 @@ from issuerbook.operators.lookup import lookup
 from issuerbook.plans.companies.listings import tracked_companies
 from issuerbook.plans.market.prices import daily_prices, price_history
 from issuerbook.plans.table import table
-from issuerbook.session import staged
 from issuerbook.sources.landing import PRICE_RUNS
+from issuerbook.workspace import staged, tidy
 
 _DELIVERY = ["code", "fetched_at"]
 _PRICES = ("open_price", "high_price", "low_price", "close_price")
@@ -48,6 +48,7 @@ def delivery_anchors(runs: DataFrame) -> DataFrame:
 
 
 @table(delivery_anchors)
+@tidy
 def delivery_factors(anchors: DataFrame) -> DataFrame:
     """The factor from each delivery to its code's latest. Skipping to the anchor's anchor halves each chain."""
     links = staged(anchors)

@@ -10,9 +10,9 @@ from issuerbook.operators.ranking import with_smaller_count
 from issuerbook.plans.pages import figures, groups, products, texts
 from issuerbook.plans.pages.reading import read_together
 from issuerbook.plans.table import table
-from issuerbook.session import staged
 from issuerbook.sources.landing import COMPANY_TEXTS, FACT_CELLS, GROUP_MEMBERS, LANDED_PAGES
 from issuerbook.vocabulary import EXPORT
+from issuerbook.workspace import staged
 
 # Each reader under the feed of its rows. Those of indicators and product shares name their own, several, feeds.
 READERS = {

@@ -13,8 +13,8 @@ from issuerbook.plans.financials import earnings
 from issuerbook.plans.financials.combined import combined_numbers
 from issuerbook.plans.financials.statements import statement_history, statements_wide
 from issuerbook.plans.table import table
-from issuerbook.session import staged
 from issuerbook.vocabulary import ACTUAL, CONSOLIDATED, FORECAST, QUARTER, STANDALONE
+from issuerbook.workspace import staged
 
 _REVENUE = "매출액"
 # Revenue, operating profit and net income.

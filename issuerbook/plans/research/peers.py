@@ -15,8 +15,8 @@ from issuerbook.plans.companies.groups import main_industries, theme_members
 from issuerbook.plans.companies.listings import active_companies
 from issuerbook.plans.financials.indicators import long_term_indicators
 from issuerbook.plans.table import table
-from issuerbook.session import staged
 from issuerbook.vocabulary import OTHER_INDUSTRY
+from issuerbook.workspace import staged
 
 # Two themes are related if at least one in this many of their companies is in both.
 _OVERLAP_RATIO = 5

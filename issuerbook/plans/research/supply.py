@@ -13,7 +13,7 @@ from issuerbook.operators.lookup import lookup
 from issuerbook.plans.companies.groups import industry_members
 from issuerbook.plans.companies.texts import PRODUCTS, description_details
 from issuerbook.plans.table import table
-from issuerbook.session import staged
+from issuerbook.workspace import staged
 
 _PAIR = _SUPPLIER, _BUYER = ["supplier_industry", "buyer_industry"]
 

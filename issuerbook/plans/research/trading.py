@@ -17,9 +17,9 @@ from issuerbook.plans.market.downloads import company_valuations, daily_valuatio
 from issuerbook.plans.market.prices import price_history
 from issuerbook.plans.market.splits import is_priced, split_adjusted_prices
 from issuerbook.plans.table import table
-from issuerbook.session import staged
 from issuerbook.sources.landing import FACT_CELLS
 from issuerbook.vocabulary import TRAILING, UNDATED
+from issuerbook.workspace import staged
 
 _SEPARATE_EPS = "주당순이익(EPS,개별)"
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}

@@ -11,8 +11,10 @@ from issuerbook.plans.market import downloads
 from issuerbook.plans.table import History
 from issuerbook.streaming import tables
 from issuerbook.streaming.merge import start_merging
+from issuerbook.workspace import tidy
 
 
+@tidy
 def stream_page_profiles(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -21,6 +23,7 @@ def stream_page_profiles(
     return profiles.select("code", *profiles.drop("code").columns)
 
 
+@tidy
 def stream_statement_upsert(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -28,6 +31,7 @@ def stream_statement_upsert(
     return _follow(Run(spark, landing, warehouse), tables.statement_figures, every).drop(*POSITION)
 
 
+@tidy
 def stream_valuation_files(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -35,6 +39,7 @@ def stream_valuation_files(
     return downloads.daily_valuations(_follow(Run(spark, landing, warehouse), downloads.valuation_history, every))
 
 
+@tidy
 def stream_latest_prices(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -42,6 +47,7 @@ def stream_latest_prices(
     return _follow(Run(spark, landing, warehouse), tables.latest_prices, every)
 
 
+@tidy
 def stream_feed_quality(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, every: str | None = None
 ) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from issuerbook.session import scratch_path, staged
+from issuerbook.session import scratch_path
 from issuerbook.sources.warehouse import Warehouse
+from issuerbook.workspace import staged
 from tests.helpers import frame, values
 
 
