@@ -25,8 +25,9 @@ from issuerbook.llm.arrays import HashIndex, Lists, bounds_of
 from issuerbook.llm.cgk import Walks, closest_passage
 from issuerbook.llm.corpus import attach, identified, row_identity, without
 from issuerbook.llm.shipping import broadcast
-from issuerbook.llm.staging import stored, workspace
+from issuerbook.llm.staging import stage
 from issuerbook.llm.words import gram_hashes, plain_words, text_function
+from issuerbook.workspace import workspace
 
 # An item is looked for with the largest of these windows that fits it, and a longer item piece by piece.
 _WINDOW_SIZES = (2, 3, 4, 5, 6, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 52, 64)
@@ -77,14 +78,14 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     spark = docs.sparkSession
     found = [identified(docs, F.explode(F.lit(None).cast(_LEAKS)).alias("leak")).limit(0)]
-    with workspace(spark) as stage:
+    with workspace() as work:
         for block in _blocks(benchmark, rule.block_chars):
             index = broadcast(spark, BenchmarkIndex(block, rule))
             search = text_function(lambda texts, index=index: index.value.search(texts), _LEAKS)
             found.append(stage(identified(docs, F.explode(search("text")).alias("leak"))))
             index.destroy()
         per_text = reduce(DataFrame.unionByName, found).groupBy("doc_id", "version")
-        return stored(per_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+        return work.keep(stage(per_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks"))))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:

@@ -27,11 +27,12 @@ from pyspark.sql import functions as F
 from issuerbook.llm.arrays import GOLDEN, Lists, bounds_of, mix
 from issuerbook.llm.corpus import identified, probably_among
 from issuerbook.llm.signature_tree import Pairs, bitmaps_of, candidate_pairs, is_similar, overlaps
-from issuerbook.llm.staging import Stage, stored, workspace
+from issuerbook.llm.staging import stage
 from issuerbook.llm.words import shingle_sets, slices, text_function
 from issuerbook.operators.components import component_roots
 from issuerbook.operators.lookup import lookup
 from issuerbook.operators.reshape import stack
+from issuerbook.workspace import workspace
 
 # A part of a block has about this many nodes and bytes of text at most.
 PART_NODES = 512
@@ -61,7 +62,7 @@ def linked_groups(
     """
     texts = identified(docs, "text").where(F.col("doc_id").isNotNull())
     profile = text_function(partial(_profile, shingle_words, blocking_keys), _PROFILE)("text").alias("profile")
-    with workspace(docs.sparkSession) as stage:
+    with workspace() as work:
         profiled = texts.select(*_ROW, F.octet_length("text").alias("n_bytes"), profile)
         profiles = stage(profiled.select(*_ROW, "n_bytes", "profile.*"))
         fullest = F.max(F.struct("n_shingles", *_SET, "version", "n_bytes")).alias("fullest")
@@ -72,7 +73,7 @@ def linked_groups(
             .agg(F.min(F.struct(*_ROW, "n_bytes")).alias("first"), F.count("*").alias("copies"))
             .select(*_SET, "first.*", "copies")
         )
-        members = _blocks(profiles, stage).join(nodes, "set_id").withColumn("is_open", F.lit(True))
+        members = _blocks(profiles).join(nodes, "set_id").withColumn("is_open", F.lit(True))
         members, found = stage(members.select(_MEMBER)), []
         if not count_links and not (crowds := stage(_probed_crowds(members))).isEmpty():
             probed = _tiles(crowds, texts)
@@ -86,10 +87,10 @@ def linked_groups(
             lambda tile: _verify(shingle_words, threshold, tile), _LINKS
         )
         groups = _groups(documents, nodes, stack([stage(links), *found]))
-        return stored(groups if count_links else groups.drop("n_links"))
+        return work.keep(stage(groups if count_links else groups.drop("n_links")))
 
 
-def _blocks(profiles: DataFrame, stage: Stage) -> DataFrame:
+def _blocks(profiles: DataFrame) -> DataFrame:
     """`set_id` and `block`, for the keys that different sets share."""
     keys = profiles.select("set_id", F.explode("keys").alias("key"))
     holders = keys.groupBy("key").agg(F.min("set_id").alias("block"), F.max("set_id").alias("last"))

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from issuerbook.llm.arrays import GOLDEN, mix
 from issuerbook.llm.corpus import attach, row_identity
 from issuerbook.llm.ordering import with_total_before
-from issuerbook.llm.staging import stored, workspace
+from issuerbook.llm.staging import stage
 from issuerbook.llm.words import word_count
 from issuerbook.operators.lookup import lookup
+from issuerbook.workspace import workspace
 
 # About this many words of a remainder are left to the knapsack, whose table has an entry per word.
 _KNAPSACK_WORDS = 1 << 14
@@ -30,11 +31,11 @@ _QUOTAS = "origin struct<source: string>, length bigint, quota bigint"
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`: the corpus's sources by code point, null last, take the weights of `cycle` in turn."""
-    with workspace(docs.sparkSession) as stage:
+    with workspace() as work:
         sources = stage(docs.select("source").distinct())
-        ranked = with_total_before(sources, F.col("source").asc_nulls_last(), F.lit(1), stage)
+        ranked = with_total_before(sources, F.col("source").asc_nulls_last(), F.lit(1))
         weight = F.lit([float(weight) for weight in cycle])[(F.col("total_before") % len(cycle)).cast("int")]
-        return stored(ranked.select("source", weight.alias("weight")))
+        return work.keep(stage(ranked.select("source", weight.alias("weight"))))
 
 
 def plan_mix(
@@ -62,7 +63,7 @@ def plan_mix(
     # Wrapped in a struct, the null source joins and groups like the others.
     key = row_identity() | {"origin": F.struct(F.col("source").cast("string").alias("source"))}
     weight = F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight")
-    with workspace(docs.sparkSession) as stage:
+    with workspace() as work:
         units = stage(
             docs.groupBy(*(column.alias(name) for name, column in key.items()))
             .agg(F.max(size).alias("size"), F.count("*").alias("rows"))
@@ -81,7 +82,7 @@ def plan_mix(
         repeats = F.when(F.col("size") > 0, F.col("epochs") + F.col("is_drawn").cast("int")).otherwise(0).cast("int")
         decided = lookup(_drawn(units, quotas, seed), sources, ["origin"]).withColumn("repeats", repeats)
         taken = (F.col("size") * F.col("repeats")).alias("taken")
-        plan = stored(decided.select(*key, "size", "source_size", "target", "repeats", taken))
+        plan = work.keep(stage(decided.select(*key, "size", "source_size", "target", "repeats", taken)))
     return attach(docs, plan, key)
 
 

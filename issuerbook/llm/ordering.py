@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuerbook.llm.staging import Stage
+from issuerbook.llm.staging import stage
 
 
-def with_total_before(rows: DataFrame, order: Column, value: Column, stage: Stage) -> DataFrame:
+def with_total_before(rows: DataFrame, order: Column, value: Column) -> DataFrame:
     """Add `total_before`, the sum of `value` over all earlier rows. `order` must have no ties.
 
     The rows are cut into ranges. Each range sums by itself and is offset by the totals of the ranges

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.llm.corpus import attach, identified, row_identity
-from issuerbook.llm.staging import stored, workspace
+from issuerbook.llm.staging import stage
 from issuerbook.operators.lookup import lookup
+from issuerbook.workspace import workspace
 
 _ROW = ["doc_id", "version"]
 _PLACEHOLDER = r"(?i)example|sample|dummy|change_?me|placeholder|redacted|your[_-]|xxxx|123456|abcdef"
@@ -84,7 +85,7 @@ def find_secrets(
     counts as one more owner, repository or `doc_id`. Repeated rows get the same findings and count once.
     """
     holder = [_column(owner).cast("string").alias("owner"), _column(repository).cast("string").alias("repository")]
-    with workspace(docs.sparkSession) as stage:
+    with workspace() as work:
         matches = stage(_matches(identified(docs, "text", *holder), kinds))
         findings = lookup(_positioned(matches), _ownership(matches), ["sha256"])
         owners = F.col("owners")
@@ -93,12 +94,13 @@ def find_secrets(
         certain = F.col("rank").isin([rank for rank, kind in enumerate(kinds) if kind.certain])
         name = F.lit([kind.name for kind in kinds])[F.col("rank")].alias("kind")
         finding = F.struct(name, "start", "end", "sha256", "owners", "repositories", "verdict").alias("finding")
-        found = stored(
+        found = stage(
             findings.withColumn("verdict", verdict.otherwise("shared"))
             .where(certain | (F.col("verdict") == "live"))
             .groupBy(*_ROW)
             .agg(F.sort_array(F.collect_list(F.struct("start", "rank", finding)))["finding"].alias("secrets"))
         )
+        work.keep(found)
     return attach(docs, found, row_identity()).withColumn("secrets", F.coalesce("secrets", F.array()))
 
 

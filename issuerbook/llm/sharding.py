@@ -16,7 +16,8 @@ from pyspark.sql.types import LongType, StructType
 
 from issuerbook.llm.arrays import GOLDEN, mix
 from issuerbook.llm.ordering import with_total_before
-from issuerbook.llm.staging import stored, workspace
+from issuerbook.llm.staging import stage
+from issuerbook.workspace import workspace
 
 # What a row takes in memory besides its text.
 _ROW_OVERHEAD = 128
@@ -33,15 +34,15 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
         raise ValueError("n_shards must be at least 1")
     docs = docs.drop("shard", "slot")
     records = docs.select(F.struct("*").alias("record"), F.lit(1).cast("long").alias("copy"))
-    with workspace(docs.sparkSession) as stage:
+    with workspace() as work:
         draws = stage(_draws(records, seed))
         if not draws.groupBy("doc_id", "draw").count().where(F.col("count") > 1).isEmpty():
-            records = _with_numbered_copies(records)
+            records = work.keep(_with_numbered_copies(records))
             draws = stage(_draws(records, seed))
         n_rows, n_bytes = draws.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
         bucket = F.pmod("draw", F.lit(max(math.ceil(n_bytes / bucket_bytes), n_shards))).alias("bucket")
         counts = stage(draws.groupBy(bucket).count())
-        offsets = stored(with_total_before(counts, F.col("bucket"), F.col("count"), stage))
+        offsets = work.keep(stage(with_total_before(counts, F.col("bucket"), F.col("count"))))
 
     scattered = records.select("record", _draw(records, seed)).select("*", bucket)
     schema = StructType([scattered.schema["record"]]).add("position", LongType())
@@ -73,7 +74,7 @@ def _draws(records: DataFrame, seed: int) -> DataFrame:
 
 def _with_numbered_copies(records: DataFrame) -> DataFrame:
     """Equal rows would all draw the same bucket. Numbering them takes a shuffle, so it is done only if needed."""
-    counted = stored(records.groupBy("record").count())
+    counted = stage(records.groupBy("record").count())
     # Two steps, so that no array grows with the number of copies.
     step = 1 << 16
     firsts = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(step))))

@@ -1,41 +1,39 @@
-"""Working tables in the shared folder, kept no longer than an operator needs them."""
+"""Working tables for steps that each shuffle a corpus."""
 
-import uuid
-from collections.abc import Callable, Iterator
+import threading
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from issuerbook.session import scratch_path
-
-Stage = Callable[[DataFrame], DataFrame]
+from issuerbook.workspace import staged
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-
-@contextmanager
-def workspace(spark: SparkSession) -> Iterator[Stage]:
-    """A function that computes a table once into a new folder, which is removed when the block ends."""
-    root = scratch_path(spark, "work")
-    try:
-        yield lambda rows: _written(rows, f"{root}/{uuid.uuid4().hex}")
-    finally:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+_lock = threading.Lock()
+# Per session, the writes under way and the setting as the first of them found it.
+_writing: dict[SparkSession, tuple[int, str]] = {}
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute a table once into the shared folder and leave it there, for results that the caller goes on reading."""
-    return _written(rows, scratch_path(rows.sparkSession, "result"))
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `staged`, but shuffle files go as soon as the table is written, so disks hold one step's at a time."""
+    with _releasing_shuffles(rows.sparkSession):
+        return staged(rows, compression="zstd")
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    """Shuffle files go as soon as the table is written, so that disks hold the shuffles of one step at a time."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has this setting per session only. The last of any overlapping writes puts it back."""
+    with _lock:
+        writes, before = _writing.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _writing[spark] = (writes + 1, before)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path, compression="zstd")
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+        with _lock:
+            writes, before = _writing.pop(spark)
+            if writes > 1:
+                _writing[spark] = (writes - 1, before)
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from issuerbook.llm.arrays import Lists, bounds_of, ranges, run_starts
 from issuerbook.llm.corpus import attach, identified, row_identity, with_fields
-from issuerbook.llm.staging import stored, workspace
+from issuerbook.llm.staging import stage
 from issuerbook.llm.words import gram_hashes, slices, spaced_words, text_function, word_offsets
 from issuerbook.operators.lookup import lookup
+from issuerbook.workspace import workspace
 
 _ROW = ["doc_id", "version"]
 _SEED = "anchor bigint, position int, n_before int, n_after int"
@@ -52,7 +53,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
     texts = identified(docs, "text").where(F.col("doc_id").isNotNull())
     winnowed = text_function(partial(_winnow, min_words, anchor_words), _SEEDS)
     seeds = texts.select(*_ROW, F.inline(winnowed("text")))
-    with workspace(docs.sparkSession) as stage:
+    with workspace() as work:
         shared = stage(_first_holders(seeds, ["anchor"]))
         is_first = (F.col("doc_id") == F.col("first_doc")).alias("is_first")
         seeded = stage(
@@ -67,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
             _other_matches(extended, min_words, anchor_words)
         )
         packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("end")
-        found = stored(matches.groupBy(*_ROW).agg(F.collect_set(packed).alias("repeats")))
+        found = work.keep(stage(matches.groupBy(*_ROW).agg(F.collect_set(packed).alias("repeats"))))
     cut = F.arrow_udf(_cut_batch, _CUT)("text", F.coalesce("repeats", F.array()))
     return with_fields(attach(docs, found, row_identity()), cut, ["text", "n_words", "n_removed", "repeats"])
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from issuerbook.llm.arrays import HashIndex, Lists, bounds_of, run_starts
 from issuerbook.llm.corpus import with_fields
-from issuerbook.llm.staging import workspace
+from issuerbook.llm.staging import stage
 from issuerbook.llm.words import Words, hash_spans, plain_words, slices, text_function
+from issuerbook.workspace import workspace
 
 _SENTENCE_END = re.compile(r"\n|[.!?](?= )")
 _STEM_BYTES = (4, 5, 6, 7)
@@ -82,7 +83,7 @@ def train_toxicity(
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents)
-    with workspace(docs.sparkSession) as stage:
+    with workspace():
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
         sample = stage(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
         n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
