@@ -19,6 +19,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Digits, ASCII letters, and every byte of a longer UTF-8 sequence.
 _ALPHANUMERIC = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _LENGTH_BITS = 7
+_PADDING = 8
 
 
 class Words(NamedTuple):
@@ -36,6 +37,11 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
+def single_spaced(text: Column) -> Column:
+    """The words of a text joined by one space; empty for null."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """A batch of texts in small slices of whole texts, with nulls made empty."""
     texts = texts.cast(pa.string()).fill_null("")
@@ -59,10 +65,12 @@ def spaced_words(texts: pa.Array) -> Words:
     return _words(data, offsets, _is_not_space(data))
 
 
-def word_offsets(texts: pa.Array) -> Lists:
-    """The byte of its text at which each of the `spaced_words` starts, without the cost of hashing them."""
+def word_offsets(texts: pa.Array, with_end: bool = False) -> Lists:
+    """The byte of its text at which each of the `spaced_words` starts, and `with_end` the text's length too."""
     data, offsets = _lines(texts)
     starts = np.flatnonzero(np.diff(_is_not_space(data), prepend=False))[::2]
+    if with_end:
+        starts = np.union1d(starts, offsets[1:] - _PADDING)
     bounds = np.searchsorted(starts, offsets)
     return Lists(starts - np.repeat(offsets[:-1], np.diff(bounds)), bounds)
 
@@ -85,7 +93,7 @@ def _is_not_space(data: np.ndarray) -> np.ndarray:
 
 def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of the texts, each followed by enough line breaks to read 8 bytes at any word."""
-    padded = pc.binary_join_element_wise(texts, "", "\n" * 8)
+    padded = pc.binary_join_element_wise(texts, "", "\n" * _PADDING)
     offsets = bounds_of(pc.binary_length(padded).to_numpy())
     return np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1]), offsets
 

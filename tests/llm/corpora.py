@@ -14,7 +14,8 @@ SCHEMA = "doc_id bigint, text string, source string"
 # Names that the operators use for results or on the way, and one that needs quoting.
 CLASHING_NAMES = (
     "version anchor position start end rank count size length bucket draw record copy origin weight node root "
-    "block keys label score shard slot repeats secrets licenses leaks n_words n_tokens others odd.name"
+    "block keys label score shard slot repeats secrets licenses leaks n_words n_tokens others odd.name "
+    "runs period octave words spans kept key bytes part form output index n_lines"
 ).split()
 
 
