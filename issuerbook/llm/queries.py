@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from issuerbook.llm import (
     decontamination,
+    fill_in_middle,
     jaccard_join,
     licenses,
     mixing,
     secret_scan,
     sharding,
     substrings,
+    suffix_dedup,
     token_counts,
     toxicity,
 )
+from issuerbook.llm.words import single_spaced
 from issuerbook.session import scratch_path
 
 N_SHARDS = 40
@@ -37,8 +40,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words lie in 13-word windows of earlier documents, and a digest of the words that stay."""
     cut = substrings.remove_repeats(read_table(spark, folder, "documents"), min_words=13)
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,3 +139,24 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("offending").cast("long").alias("n_offending"),
     )
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes lie in 50-byte strings of earlier documents, in how many spans, and a digest of the rest."""
+    cut = suffix_dedup.remove_repeated_bytes(read_table(spark, folder, "documents"), min_bytes=50)
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return cut.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text cut at two line boundaries, with digests of its rearranged form and of the text restored from that."""
+    docs = read_table(spark, folder, "documents")
+    return fill_in_middle.fill_in_middle(docs, seed=7, percent=100, spm_percent=50).select(
+        "doc_id",
+        F.col("n_lines").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"),
+    )
