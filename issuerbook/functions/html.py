@@ -1,9 +1,9 @@
 """Pick elements and text out of HTML columns with Spark's own regular expressions.
 
-A page goes through `markup` first, which numbers its tags by depth. An element then ends at the first
-end tag with its own name and number, however deeply it nests. A selector is `tag`, `tag.class`,
-`tag[attribute]` or `#id`. An element is returned as its inner markup, so selections chain. Content is
-matched possessively, so it is never backtracked into, and a long page cannot exhaust the stack.
+A page goes through `markup` first, which leaves a `<` only where a tag starts (see `html_tokens`) and numbers
+the tags by depth. An element then ends at the first end tag with its own name and number, however deeply it
+nests. A selector is `tag`, `tag.class`, `tag[attribute]` or `#id`. An element is returned as its inner markup,
+so selections chain. Content is matched possessively, so a long page cannot exhaust the stack.
 """
 
 import json
@@ -16,16 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from issuerbook.functions.control import as_column, flat_map, let, record
+from issuerbook.functions.html_tokens import NAME_END, VALUE, tokenised
 from issuerbook.functions.text import after_first, before_first, trim
 
 _TEXT = "[^<]*+"
 _NAME = r"[a-z][a-z0-9-]*+"
-_NAME_END = r"[\s/>]"
 _NUMBER = r"(?: @-?\d++)?+"
-_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
-_TAG_REST = rf"(?:[^>=]++|=\s*+{_VALUE})*+>"
-# What follows a `<`: a whole tag if it starts one, so that nothing in an attribute is taken for markup.
-_ANY_TAG = f"(?:/?+[a-z]{_TAG_REST})?+"
+_TAG_REST = "[^>]*+>"
 
 # Elements whose end tag may be left out: the tags that end them, and the container that may nest in them.
 _IMPLIED_ENDS = {
@@ -38,13 +35,12 @@ _IMPLIED_ENDS = {
 }
 _VOID = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
 # The name of an element that ends only at its end tag. These are the ones that get numbers.
-_CLOSED = f"(?!(?:{'|'.join([*_IMPLIED_ENDS, _VOID])}){_NAME_END}){_NAME}(?={_NAME_END})"
+_CLOSED = f"(?!(?:{'|'.join([*_IMPLIED_ENDS, _VOID])}){NAME_END}){_NAME}(?={NAME_END})"
 
 
 def markup(page: Column | str) -> Column:
-    """A page as the other functions take it: numbered, and without comments, scripts and styles."""
-    hidden = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*+>|\z))"
-    return _numbered(_with_plain_entities(F.regexp_replace(page, hidden, "")))
+    """A page as the other functions take it: tokenised and numbered."""
+    return _numbered(_with_plain_entities(tokenised(page)))
 
 
 def first(html: Column | str, selector: str) -> Column:
@@ -58,8 +54,8 @@ def every(html: Column | str, selector: str) -> Column:
 
 
 def has(html: Column | str, selector: str) -> Column:
-    """Whether any element matches."""
-    return as_column(html).rlike(f"(?i){_up_to(selector)}")
+    """Whether any element matches. For this, a page need only be `tokenised`."""
+    return as_column(html).rlike(f"(?i)<{_start(selector)}")
 
 
 def children(html: Column | str, tag: str) -> Column:
@@ -74,7 +70,7 @@ def first_child(html: Column | str, tag: str) -> Column:
 
 def attribute(html: Column | str, selector: str, name: str) -> Column:
     """An attribute of the first matching element, entities decoded; null if either is missing."""
-    value = F.get(_captures(html, f"{_up_to(selector)}{_NAME}{_up_to_value(name)}(?<found>{_VALUE})"), 0)
+    value = F.get(_captures(html, f"{_up_to(selector)}{_NAME}{_up_to_value(name)}(?<found>{VALUE})"), 0)
     return let(F.regexp_replace(value, r"""(?s)\A(["'])(.*)\1\z""", "$2"), _decoded)
 
 
@@ -82,7 +78,7 @@ def text(html: Column | str) -> Column:
     """An element's text: no tags, entities decoded, trimmed."""
 
     def stripped(fragment: Column) -> Column:
-        decoded = let(F.regexp_replace(fragment, f"<[/!?a-zA-Z]{_TAG_REST}", ""), _decoded)
+        decoded = let(F.regexp_replace(fragment, f"<{_TAG_REST}", ""), _decoded)
         return F.when(fragment.contains("<") | fragment.contains("&"), decoded).otherwise(fragment)
 
     return trim(let(as_column(html), stripped))
@@ -100,8 +96,7 @@ def _numbered(page: Column) -> Column:
     sorted by name, a depth is the start tags so far less the end tags so far. Spark has no running sum
     over an array, but cutting the sequence before each start tag makes that count the index of a run.
     """
-    tag = f"<(?=/?+{_CLOSED})/?+[a-z]{_TAG_REST}"
-    pieces = _captures(page, rf"(?!\z)(?<found>(?:{tag})?+{_TEXT}(?:(?!{tag})<{_ANY_TAG}{_TEXT})*+)")
+    pieces = F.split(page, f"(?i)(?=</?+{_CLOSED})")
 
     def described(piece: Column, at: Column) -> Column:
         name = F.lower(F.regexp_extract(piece, rf"(?i)\A</?+({_CLOSED})", 1))
@@ -171,18 +166,18 @@ def _start(selector: str) -> str:
         wanted = rf"""{_up_to_value("class")}(?:["'](?:[^"']*?\s)?)?(?-i:{class_name})["'\s>]"""
     else:
         wanted = _up_to_value(attribute_name) if attribute_name else ""
-    return f"{tag or _NAME}(?={_NAME_END}){wanted}"
+    return f"{tag or _NAME}(?={NAME_END}){wanted}"
 
 
 def _up_to_value(name: str) -> str:
     """A pattern that steps over a tag's other attributes, to the value of this one."""
-    return rf"(?:[\s/]*+(?!{name}\s*+=)[^\s/=>]++(?:\s*+=\s*+{_VALUE})?+)*+[\s/]*+{name}\s*+=\s*+"
+    return rf"(?:[\s/]*+(?!{name}\s*+=)[^\s/=>]++(?:\s*+=\s*+{VALUE})?+)*+[\s/]*+{name}\s*+=\s*+"
 
 
 def _up_to(selector: str) -> str:
     """A pattern for everything from the beginning through the `<` of the first matching element."""
     start = _start(selector)
-    return rf"\A{_TEXT}(?:<(?!{start}){_ANY_TAG}{_TEXT})*+<"
+    return rf"\A{_TEXT}(?:<(?!{start}){_TEXT})*+<"
 
 
 def _element(selector: str) -> str:
@@ -190,27 +185,27 @@ def _element(selector: str) -> str:
     tag = re.match("[a-z0-9]*", selector)[0]
     kinds = [names for names in _IMPLIED_ENDS if not tag or tag in names.split("|")]
     # Each kind of element ends in its own way. An empty group notes the kind, and only then can it be referred to.
-    noted = "".join(f"(?:(?=(?:{names}){_NAME_END})(?<kind{n}>)|)" for n, names in enumerate(kinds))
+    noted = "".join(f"(?:(?=(?:{names}){NAME_END})(?<kind{n}>)|)" for n, names in enumerate(kinds))
     contents = [rf"\k<kind{n}>{_until_implied_end(names, f'inner{n}')}" for n, names in enumerate(kinds)]
     return f"{noted}(?<own>{_NAME}{_NUMBER}){_TAG_REST}(?<found>{'|'.join([*contents, _until_end_tag('own')])})"
 
 
 def _next_child(tag: str) -> str:
     """A pattern that steps over other elements whole and finds the content of the next `tag`."""
-    other = f"<(?!{_start(tag)})(?>{_whole_element(_CLOSED, 'other')}|{_ANY_TAG})"
+    other = f"<(?!{_start(tag)})(?:{_whole_element(_CLOSED, 'other')})?+"
     return f"{_TEXT}(?:{other}{_TEXT})*+<{_element(tag)}"
 
 
 def _until_implied_end(names: str, group: str) -> str:
     enders, container = _IMPLIED_ENDS[names]
-    harmless = f"(?!/?+(?:{enders}|{container}){_NAME_END}){_ANY_TAG}"
+    harmless = f"(?!/?+(?:{enders}|{container}){NAME_END})"
     return f"{_TEXT}(?:<(?:{harmless}|{_whole_element(container, group)}){_TEXT})*+"
 
 
 def _whole_element(name: str, group: str) -> str:
     """A pattern from after the `<` of a start tag through the `<` of its end tag."""
-    return f"(?<{group}>{name}(?={_NAME_END}){_NUMBER}){_TAG_REST}{_until_end_tag(group)}<?+"
+    return f"(?<{group}>{name}(?={NAME_END}){_NUMBER}){_TAG_REST}{_until_end_tag(group)}<?+"
 
 
 def _until_end_tag(group: str) -> str:
-    return rf"{_TEXT}(?:<(?!/\k<{group}>{_NAME_END}){_TEXT})*+"
+    return rf"{_TEXT}(?:<(?!/\k<{group}>{NAME_END}){_TEXT})*+"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from issuerbook.functions import dates, html, numbers, text
 from issuerbook.functions.basis import plain_basis
+from issuerbook.functions.html_tokens import tokenised
 from tests.helpers import frame
 
 
@@ -106,13 +107,31 @@ def test_elements_end_at_their_own_end_tag(check):
             f"<div title='{'x' * 100_000}' id=a>1</div>2": "1",
             f"<div {'x=1 ' * 50_000} id=a>1</div>2": "1",
             "</div></div><div id=a><b>1<span>2</div>3": "<b>1<span>2",
-            "<i title='<p id=a>'></i><div id=a><i title='</div>'>1</i></div>2": "<i title='</div>'>1</i>",
+            "<i title='<p id=a>'></i><div id=a><i title='</div>'>1</i></div>2": "<i title='&lt;/div&gt;'>1</i>",
             "<td id=a><table><td>1</td></table>2<td>3": "<table><td>1</td></table>2",
             "": None,
         },
     )
 
 
+def test_a_bracket_is_left_only_where_a_tag_starts(check):
+    check(
+        tokenised,
+        {
+            '<a title="<em>tip</em>" id=x>1</a>': '<a title="&lt;em&gt;tip&lt;/em&gt;" id=x>1</a>',
+            "<a title='a <!-- b'>1</a><!-- <a title=' -->2": "<a title='a &lt;!-- b'>1</a>2",
+            '<a title="<script>">1</a>': '<a title="&lt;script&gt;">1</a>',
+            '<SCRIPT src="</script>">"<!--"</script >1<style>a>b{}</style>': "1",
+            "<!-- <script> -->1<!-->2<!DOCTYPE html><?xml?>3<!-- open": "123",
+            "<textarea title='>'><td><!--</textarea><td>": "<textarea title='&gt;'>&lt;td&gt;&lt;!--</textarea><td>",
+            "<title>open <b>1</b><styled>2</styled>": "<title>open <b>1</b><styled>2</styled>",
+            "1 < 2 <3 <a x=<b>": "1 &lt; 2 &lt;3 <a x=&lt;b>",
+            "": "",
+            None: None,
+        },
+    )
+
+
 def test_end_tags_may_be_left_out(check):
     check(lambda x: html.texts(html.children(html.markup(x), "td")), {"<th>a<td>1<td><b>2<td>3</tr>": ["1", "2", "3"]})
     check(
@@ -129,6 +148,7 @@ def test_text_of_markup(check):
 
 def test_attribute(check):
     cases = {"<a x='>' href='/q?a=1&amp;b=2'>": "/q?a=1&b=2", "<a href=/q>": "/q", "<a>1</a><a href=x>": None}
+    cases |= {"<a href='<b>'>": "<b>"}
     check(lambda x: html.attribute(html.markup(x), "a", "href"), cases)
 
 

@@ -6,11 +6,11 @@ import re
 import pytest
 
 from issuerbook.cli import all_jobs
-from issuerbook.jobs.pages import page_descriptions
+from issuerbook.jobs.pages import page_descriptions, page_quote_texts
 from issuerbook.jobs.quality import pages_to_refetch
 from tests import slow_pages
 from tests.helpers import assert_same_rows, at, companies, land, landed_rows, values
-from tests.made_up_pages import description_page
+from tests.made_up_pages import description_page, page
 
 PAGE_JOBS = [name for name in all_jobs() if name.startswith("page_")]
 
@@ -41,11 +41,20 @@ TWISTS = [
     (r"FICS ", "KSE "),
     (r"<br>\n", " - "),
 ]
+# Made-up tooltips, with markup of every kind that the readers look for.
+TOOLTIPS = [
+    "<em>tip</em>",
+    "<tr><th>a</th><td class=r>1</td></tr>",
+    "a <!-- b",
+    "<script>",
+    "<li><p class=info_txt>x</p>",
+    "</table></div><div class='um_table name_area'>",
+]
 
 
 @pytest.fixture(scope="module")
 def pages(samples) -> list[dict]:
-    """The sample pages, and two twisted copies of each."""
+    """The sample pages, and of each two twisted copies and one with a tooltip on every tag."""
     generator = random.Random(2)
 
     def twisted(html: str) -> str:
@@ -53,8 +62,12 @@ def pages(samples) -> list[dict]:
             html = re.sub(pattern, lambda found, new=replacement: new if generator.random() < 0.3 else found[0], html)
         return html
 
+    def with_tooltips(html: str) -> str:
+        return re.sub(r"<[a-z]\w*", lambda tag: f'{tag[0]} title="{generator.choice(TOOLTIPS)}"', html)
+
     originals = landed_rows(samples / "sf0.01")["landed_pages"]
     copies = [{**page, "html": twisted(page["html"])} for page in originals * 2 if page["html"]]
+    copies += [{**page, "html": with_tooltips(page["html"])} for page in originals if page["html"]]
     return [{**page, "page_id": number} for number, page in enumerate(originals + copies)]
 
 
@@ -80,6 +93,13 @@ def test_neither_deep_nesting_nor_a_long_tag_nor_a_bad_entity_loses_anything(spa
     assert values(found, "code", "content") == [("deep", "text"), ("entity", "R&D \ufffd 5%"), ("long", "text")]
 
 
+def test_markup_in_a_tooltip_is_not_read(spark, tmp_path):
+    panel = '<div id=tab_con1><em>12.5</em><em>0.3</em><a title="<em>tip</em>">?</a></div>'
+    body = f'<a title="a <!-- b">?</a><div id=summary_info><p>makes tea</p></div>{panel}'
+    found = page_quote_texts(spark, land(tmp_path / "landing", landed_pages=[page("quote", "A", 1, body)]))
+    assert values(found, "explanation", "industry_per") == [("makes tea", 12.5)]
+
+
 def test_a_page_is_refetched_if_its_latest_fetch_gave_nothing(spark, tmp_path):
     notice = "<html>try again later <!-- <div class='ainfo_com'> --></html>"
     failures = {"A": notice, "B": "<html><div class='ainfo_com'>", "C": None}
