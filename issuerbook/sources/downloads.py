@@ -26,8 +26,6 @@ _LABELS = ("day", "code", "name", "watch_flag", "serial_no", "total_count")
 # What the exchange prints for a figure that does not apply.
 NO_VALUE = "-"
 
-# A file up to this size is read whole by one task.
-WHOLE_FILE_BYTES = 64 * 2**20
 _CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 # Quotes in a field come in pairs, and a comma between them does not end it.
 _FIELD = r'[^",]*+(?:"[^"]*+"[^",]*+)*+'
@@ -38,21 +36,17 @@ def read_download_files(spark: SparkSession, root: str) -> DataFrame:
     """The lines of `<root>/**/<folder>/*.csv`, shaped like the `download_lines` table.
 
     A file's modification time stands for the time of its download. A line is identified by its folder,
-    file name and number; its `row_id` counts up from a 63-bit hash of the file's path. A file that fits one
-    task is numbered as it is read. A larger one is read in splits, whose lines are numbered afterwards.
+    file name and number; its `row_id` counts up from a 63-bit hash of the file's path. Files of any size
+    are read in splits, whose lines are numbered afterwards. A byte order mark and a line's final CR are dropped.
     """
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    lines = F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line_no", "line")
-    small = spark.read.text(root, wholetext=True, **_CSV_FILES).where(is_small).select(*_origin(), lines)
-
-    large = spark.read.text(root, lineSep="\n", **_CSV_FILES).where(~is_small).select(
+    lines = spark.read.text(root, lineSep="\n", **_CSV_FILES).select(
         *_origin(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("read_as"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
-    numbered = small.unionByName(_numbered_across_splits(large).select(small.columns))
-    return numbered.withColumn("row_id", F.col("row_id") + F.col("line_no"))
+    row_id = (F.col("row_id") + F.col("line_no")).alias("row_id")
+    return _numbered_across_splits(lines).select(row_id, "fetched_at", "folder", "file_name", "line_no", "line")
 
 
 def stream_download_files(reader: DataStreamReader, root: str) -> DataFrame:
