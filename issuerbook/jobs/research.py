@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from issuerbook.jobs.run import Run
 from issuerbook.plans.companies import listings
-from issuerbook.plans.research import fundamentals, peers, supply, trading
+from issuerbook.plans.research import fundamentals, industries, peers, risk, supply, trading
 from issuerbook.workspace import tidy
 
 
@@ -58,6 +58,28 @@ def value_backtest(spark: SparkSession, landing: str, warehouse: str | None = No
     return Run(spark, landing, warehouse).derive(trading.value_backtest)
 
 
+@tidy
+def market_risk(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Measure each company's volatility, worst drawdown and beta against its market's value-weighted return."""
+    run = Run(spark, landing, warehouse)
+    run.stage(risk.company_returns)
+    return run.derive(risk.market_risk)
+
+
+@tidy
+def earnings_reaction(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Follow prices against their market for twenty trading days after earnings beat, met or missed the forecast."""
+    run = Run(spark, landing, warehouse)
+    run.stage(risk.company_returns)
+    return run.derive(risk.earnings_reaction)
+
+
+@tidy
+def industry_fundamentals(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Roll quarterly revenue, margin, growth and concentration up the five levels of the standard classification."""
+    return Run(spark, landing, warehouse).derive(industries.industry_fundamentals)
+
+
 @tidy
 def industry_supply_links(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Map which industries could supply which, by matching companies' raw materials to others' products."""

@@ -19,6 +19,17 @@ def with_smaller_count(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     which spread over the cluster, and each band is offset by the rows of the bands below it. Rows with
     a null key or value are dropped. `rows` is read more than once.
     """
+    return lookup(rows, _ranked_values(rows, keys, value), [*keys, value])
+
+
+def median_of(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact `median`: its middle value, or the mean of the middle two. No task holds a whole group."""
+    smaller, size = F.col("smaller"), F.col("group_size")
+    lower, upper = (F.max(F.when(2 * smaller <= size - short, F.col(value))) for short in (1, 0))
+    return _ranked_values(rows, keys, value).groupBy(*keys).agg(((lower + upper) / 2).alias("median"))
+
+
+def _ranked_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
@@ -35,12 +46,11 @@ def with_smaller_count(rows: DataFrame, keys: Sequence[str], value: str) -> Data
             F.sum("_rows").over(Window.partitionBy(*keys)).alias("group_size"),
         )
     )
-    ranks = (
+    return (
         counts.withColumn("_in_band", _rows_before([*keys, "_band"], value))
         .join(offsets, [*keys, "_band"])
         .select(*keys, value, (F.col("_offset") + F.col("_in_band")).alias("smaller"), "group_size")
     )
-    return lookup(rows, ranks, [*keys, value])
 
 
 def _band(value: Column) -> Column:
