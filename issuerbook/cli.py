@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from issuerbook.jobs import companies, financials, market, pages, quality, refresh, research
+from issuerbook.jobs import companies, financials, market, pages, quality, refresh, research, wide
 from issuerbook.session import open_session
 from issuerbook.streaming import jobs as streams
 
@@ -24,7 +24,7 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
     return {
         name: job
-        for module in (companies, financials, market, pages, refresh, quality, research, streams)
+        for module in (companies, financials, wide, market, pages, refresh, quality, research, streams)
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }

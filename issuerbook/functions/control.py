@@ -1,6 +1,7 @@
 """Lookups, and ways to make Spark evaluate a costly expression only once per row."""
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,16 @@ def recode(value: Column | str, mapping: Mapping) -> Column:
     return F.try_element_at(table, as_column(value))
 
 
+def is_among(value: Column, texts: Collection[str | None]) -> Column:
+    """Like `isin`, but never null, and null is among the texts if they list it."""
+    return F.coalesce(value.isin([text for text in texts if text is not None]), F.lit(None in texts))
+
+
+def constant_list(texts: Collection[str | None]) -> Column:
+    """An array of any number of texts, handed to Spark in one piece. It is meant for a frame of one row."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
+
+
 def once(expression: Column) -> Column:
     """`expression` as a selected column that later filters read instead of recomputing.
 

@@ -48,8 +48,3 @@ def dashed(date_text: Column | str) -> Column:
 def outlook_flag(date_text: Column | str, *marks: str) -> Column:
     """Forecast if the header carries one of the marks, otherwise actual."""
     return F.when(contains_any(date_text, *marks), FORECAST).otherwise(ACTUAL)
-
-
-def trade_month() -> Column:
-    """The partition of a daily history: the month of `trade_date`."""
-    return F.date_format("trade_date", "yyyy-MM")

@@ -1,24 +1,24 @@
 """Jobs that merge delivered figures into their histories and publish the tables built on them."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from issuerbook.jobs.run import Run
 from issuerbook.jobs.upkeep import run_with_listing
 from issuerbook.operators.newest import POSITION
-from issuerbook.plans.companies import listings
+from issuerbook.plans.companies import groups, listings
 from issuerbook.plans.financials import (
     combined,
-    dynamic,
     earnings,
     highlights,
     indicators,
+    monthly,
     products,
     ratios,
     statements,
 )
-from issuerbook.workspace import staged, tidy
+from issuerbook.workspace import tidy
 
 
 @tidy
@@ -132,7 +132,9 @@ def indicator_tables_update(spark: SparkSession, landing: str, warehouse: str |
 def indicator_snapshots(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Write the five-year and summary snapshots of the delivered days, in place of any earlier ones of those days."""
     run = Run(spark, landing, warehouse)
-    return run.store(indicators.indicator_snapshots, run.derive(indicators.indicator_snapshots)).drop("page_id")
+    snapshots = run.store(indicators.indicator_snapshots, run.derive(indicators.indicator_snapshots), cleared=())
+    run.publish(indicators.newest_snapshot_values)
+    return snapshots.drop("page_id")
 
 
 @tidy
@@ -158,44 +160,34 @@ def roe_decomposition(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, averaged: bool = False
 ) -> DataFrame:
     """Give each company's current return on equity and its three factors, from all summary snapshots."""
-    return Run(spark, landing, warehouse).derive(indicators.roe_decomposition, averaged=averaged)
+    table = indicators.mean_roe_decomposition if averaged else indicators.roe_decomposition
+    return Run(spark, landing, warehouse).derive(table)
 
 
 @tidy
 def combined_numbers(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Republish the screening table: all providers' latest numbers beside each company's details."""
     run = Run(spark, landing, warehouse)
-    run.stage(listings.listing_master)
-    run.together(*(partial(run.stage, table) for table in combined.combined_numbers.inputs))
+    if not run.is_stored(combined.combined_numbers):
+        run.stage(listings.listing_master)
+        run.together(*(partial(run.stage, table) for table in combined.combined_numbers.inputs))
     return run.publish(combined.combined_numbers)
 
 
 @tidy
-def publish_dynamic_wide_tables(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
-    """Republish `wide_<feed>` with a column for every delivered item, and `wide_latest`, which is returned.
+def screening_history(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the screening figures as they stood at each month's end, so that a past screen has no hindsight.
 
-    Where there are more items than fit one table, `wide_<feed>_2` and so on hold further columns under the same keys.
+    A delivery recomputes the companies that it has cells about, and updates those in an industry whose ratio it
+    changes. One that lands late corrects its own and later months. Each month has folders of its own.
     """
     run = Run(spark, landing, warehouse)
-    run.stage(earnings.main_statement)
-
-    def publish(name: str, facts: DataFrame, headings: DataFrame) -> list[DataFrame]:
-        parts = [
-            run.warehouse.replace(f"{name}_{number}" if number > 1 else name, wide)
-            for number, wide in enumerate(dynamic.wide_tables(facts, headings), start=1)
-        ]
-        surplus = len(parts) + 1
-        while run.warehouse.version(f"{name}_{surplus}"):
-            run.warehouse.replace(f"{name}_{surplus}", facts.drop("item", "value").limit(0))
-            surplus += 1
-        return parts
-
-    def publish_series(feed: dynamic.WideFeed) -> DataFrame:
-        facts = staged(feed.scaled(run.read(feed.facts)))
-        publish(f"wide_{feed.name}", facts, feed.headings(facts))
-        return facts
-
-    series = run.together(*(partial(publish_series, feed) for feed in dynamic.FEEDS))
-    latest = staged(dynamic.latest_facts(zip(dynamic.FEEDS, series, strict=True)))
-    parts = publish("wide_latest", latest.drop("heading"), latest.select("item", "heading").distinct())
-    return reduce(lambda rows, more: rows.join(more, "company_key", "full"), parts)
+
+    def take_in_lists() -> None:
+        run.take_in(listings.listing_master)
+        run.together(*(partial(run.take_in, table) for table in (listings.filing_companies, groups.industry_members)))
+
+    histories = (monthly.monthly_cells, monthly.monthly_industry_readings, monthly.fetch_months)
+    run.together(take_in_lists, *(partial(run.take_in, history) for history in histories))
+    run.publish_together(monthly.screening_states, monthly.monthly_industry_per)
+    return run.publish(monthly.screening_history).drop("portal_industry")

@@ -1,73 +1,57 @@
-"""Merging a delivery into a stored history while touching as little of it as possible."""
+"""Bringing what is stored together with what is new, while reading as little of the former as possible."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from issuerbook.functions.control import is_among
+from issuerbook.jobs.changes import Scope, few_codes, touched_by
 from issuerbook.operators.reshape import stack
-from issuerbook.plans.table import CellHistory, History
-from issuerbook.sources.warehouse import Warehouse
+from issuerbook.plans.table import COMPANY, CellHistory, History, Rollup
+from issuerbook.sources.warehouse import Version, Warehouse
 
-# A delivery about at most this many companies has its codes broadcast, which takes a few megabytes.
-FEW_COMPANIES = 200_000
-_COMPANY = ["company_key", "code"]
 
+class Update(NamedTuple):
+    """The `rows` that a `scope` of companies is to have in some `partitions`, by default in all."""
 
-class Merge(NamedTuple):
-    """The new content of some `partitions`: the `merged` rows, and those that are `carried` over unchanged."""
+    rows: DataFrame
+    scope: Scope = Scope()
+    partitions: Collection[str] | None = None
 
-    merged: DataFrame
-    partitions: list[str]
-    carried: DataFrame | None = None
 
+def merged(
+    warehouse: Warehouse, history: History, delivery: DataFrame, others: list[DataFrame], affected: set | None
+) -> Update:
+    """The stored history with a staged delivery, as far as that reaches.
 
-def merged_rows(warehouse: Warehouse, history: History, delivery: DataFrame, *others: DataFrame) -> Merge:
-    """The partitions that a staged delivery touches, as they are to be.
-
-    If the delivery is about few companies, the rows of all others are copied without being shuffled.
+    The companies that are `affected` by changes in the history's other inputs, such as those that have left the
+    listing, are merged anew in all their partitions. None stands for every company.
     """
-    version = warehouse.version(history.name)
-    if history.partition and not version.is_partitioned_by(history.partition()):
-        partitions, codes = list(version.folders), None
-    else:
-        due = stack([delivery, _departed(warehouse, history, *others)]) if history.has_roster else delivery
-        partitions, codes = _scope(history, due)
-
-    stored, carried = warehouse.read(history.name, partitions), None
-    if codes is not None:
-        stored, carried = stored.join(codes, "code", "left_semi"), stored.join(codes, "code", "left_anti")
-    known = stack([delivery, stored]).select(delivery.columns)
-    if isinstance(history, CellHistory):
-        known = known.distinct()
-    return Merge(history(known, *others), partitions or [], carried)
-
-
-def record_roster(warehouse: Warehouse, history: History, companies: DataFrame) -> None:
-    """Note which companies the history's current version may hold, so that the next merge need not look."""
-    warehouse.replace(f"{history.name}_roster", companies.select(_COMPANY), run_id=_stamp(warehouse, history))
-
-
-def _departed(warehouse: Warehouse, history: History, companies: DataFrame) -> DataFrame:
-    """The codes whose keys have left the roster. Only if a stop kept it from being noted is the history itself read."""
-    noted = warehouse.version(f"{history.name}_roster")
-    name = f"{history.name}_roster" if noted and noted.run_id == _stamp(warehouse, history) else history.name
-    return warehouse.read(name).select(_COMPANY).distinct().join(companies, "company_key", "left_anti").select("code")
-
-
-def _stamp(warehouse: Warehouse, history: History) -> str:
-    return f"version-{warehouse.version(history.name).number}"
-
-
-def _scope(history: History, due: DataFrame) -> tuple[list[str] | None, DataFrame | None]:
-    """The partitions and the codes that the due rows concern. None stands for all."""
-    # A history that reads other tables can spare a company only if it knows which ones those tables affect.
-    can_spare = "code" in due.columns and (len(history.inputs) == 1 or history.has_roster)
-    if not history.partition and not can_spare:
-        return None, None
-    # Partitions are code buckets or days at the finest, so their list does not grow with the rows.
-    partitions, companies = due.agg(
-        F.collect_set(history.partition()) if history.partition else F.lit(None),
-        F.count_distinct("code") if can_spare else F.lit(None),
-    ).first()
-    return partitions, F.broadcast(due.select("code").distinct()) if can_spare and companies <= FEW_COMPANIES else None
+    scope, partitions = Scope(), None
+    if affected is not None and warehouse.has_layout(history.name, history.layout):
+        partitions, codes = touched_by(warehouse, history, delivery)
+        if affected:
+            partitions.update(Scope.of(warehouse, affected).partitions(warehouse, history.name))
+        if history.key == COMPANY and codes is not None:
+            scope = Scope.of(warehouse, affected.union(codes))
+    known = stack([delivery, scope.within(warehouse.read(history.name, partitions))]).select(delivery.columns)
+    return Update(history(known.distinct() if isinstance(history, CellHistory) else known, *others), scope, partitions)
+
+
+def rolled_up(warehouse: Warehouse, rollup: Rollup, before: Version, scope: Scope) -> DataFrame:
+    """The stored rollup with the partitions of its input that differ from how they were `before`.
+
+    A replaced partition may have lost a row that had been picked. Only then, and only for the companies of such
+    rows, are the other partitions searched for the next best.
+    """
+    (source,) = rollup.inputs
+    changed = {partition for partition, _ in before.folders.items() ^ warehouse.version(source.name).folders.items()}
+    recent, picked = scope.within(warehouse.read(source.name, changed)), scope.read(warehouse, rollup.name)
+    is_from_changed = is_among(warehouse.partition(picked, source.layout), changed)
+    candidates = [picked.where(~is_from_changed), recent]
+    if changed & before.folders.keys():
+        orphans = few_codes(picked.where(is_from_changed).subtract(recent))
+        if orphans is None or orphans:
+            candidates.append(Scope.of(warehouse, orphans).read(warehouse, source.name))
+    return rollup(stack(candidates))

@@ -1,8 +1,8 @@
 """Jobs that go all the way from landed pages to published tables.
 
 Company lists and rows that were landed as raw tables are taken in too, if the landing folder has any. At the
-end, every stored table that depends on what changed is republished. With `new_codes_only`, a job parses only
-the pages of tracked companies that its history does not know yet.
+end, every stored table that depends on what changed is updated, for the companies affected. With
+`new_codes_only`, a job parses only the pages of tracked companies that its history does not know yet.
 """
 
 from collections.abc import Callable, Mapping
@@ -49,6 +49,7 @@ _COMPANY_PAGE_RESULTS = (
     products.export_domestic_mix,
     master.company_master,
 )
+_DETAIL_TABLES = (master.company_master, master.standard_classification)
 _EARNINGS_TABLES = (earnings.earnings_series, earnings.main_statement, earnings.earnings_latest)
 _RATIO_TABLES = (ratios.ratio_series, ratios.ratio_latest)
 # The screening figures that a refresh shows before and after, and those that pages of its feeds cannot change.
@@ -62,36 +63,32 @@ _UNAFFECTED = ("per_10y", "per_r", "industry_per")
 def full_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Refresh every financial table from landed pages and cells, and count what each now holds.
 
-    After a stop, call it again: as long as the landed files are the same and the last table has not been
-    written, it is the same run, and skips the tables that it has finished.
+    After a stop, call it again: as long as the landed files are the same, it skips the tables that it has finished.
     """
     run = Run(spark, landing, warehouse)
-    last_finished = run.warehouse.version(combined.combined_numbers.name)
-    run.run_id = f"refresh-{last_finished.number + 1 if last_finished else 1}-{run.landing.fingerprint()}"
+    run.resume()
 
     def prepare_company_details() -> None:
         run.take_in(listings.listing_master)
         take_in_master_data(run)
-        run.publish_together(*filter(run.is_outdated, MASTER_TABLES))
+        run.publish_together(*_DETAIL_TABLES)
 
     page_cells, _ = run.together(partial(run.publish, deliveries.page_figure_cells), prepare_company_details)
     _add_to_landed(run, raw.FACT_CELLS, page_cells)
     run.together(
         run.in_turn(earnings.earnings_history, earnings.main_statement, earnings.earnings_series),
         run.in_turn(indicators.indicator_history, indicators.indicator_tables, indicators.indicator_series),
-        run.in_turn(indicators.indicator_snapshots),
+        run.in_turn(indicators.indicator_snapshots, indicators.newest_snapshot_values),
         run.in_turn(statements.statement_history),
         run.in_turn(ratios.ratio_history),
         run.in_turn(ratios.invest_history),
         run.in_turn(groups.industry_ratio_readings, groups.industry_per),
-        partial(run.stage, master.company_details),
     )
     run.together(
         run.in_turn(earnings.earnings_latest),
         run.in_turn(indicators.long_term_indicators),
         run.in_turn(*_RATIO_TABLES),
         run.in_turn(ratios.invest_series),
-        partial(run.stage, indicators.roe_decomposition),
     )
     carry_through(run, combined.combined_numbers)
     return _counts(run, _FINANCIAL_RESULTS)
@@ -141,8 +138,8 @@ def company_page_refresh(
 def screening_refresh(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Carry quote and ratio pages through to the screening table, and show each company's figures before and after.
 
-    The table before is what the stored and landed cells give without the pages. A company's `status` is
-    `added`, `dropped` or `kept`, and columns that end in `_before` come from that table.
+    The table before is what the stored and landed cells give without the pages; a stored one that is current is
+    used as it is. A company's `status` is `added`, `dropped` or `kept`, and columns that end in `_before` come from it.
     """
     run = run_with_listing(spark, landing, warehouse)
     histories = (earnings.earnings_history, ratios.ratio_history)
@@ -152,8 +149,8 @@ def screening_refresh(spark: SparkSession, landing: str, warehouse: str | None =
         partial(take_in_master_data, run),
         *(partial(run.take_in, history) for history in histories + others),
     )
-    unaffected = (groups.industry_per, indicators.long_term_indicators, *MASTER_TABLES)
-    carry_through(run, *unaffected, *_EARNINGS_TABLES, *_RATIO_TABLES, combined.combined_numbers)
+    unaffected = (groups.industry_per, indicators.newest_snapshot_values, indicators.long_term_indicators)
+    carry_through(run, *unaffected, *_DETAIL_TABLES, *_EARNINGS_TABLES, *_RATIO_TABLES, combined.combined_numbers)
     before = run.read(combined.combined_numbers)
 
     run.together(*(partial(run.merge, history, history.delivery(cells)) for history in histories))
@@ -257,7 +254,8 @@ def indicators_refresh(
     run = run_with_listing(spark, landing, warehouse)
     histories = (indicators.indicator_snapshots, indicators.indicator_history)
     _merge_landed_and_pages(run, _cells_of("indicator"), *histories, new_codes_only=new_codes_only)
-    carry_through(run, indicators.indicator_tables, indicators.indicator_series, indicators.long_term_indicators)
+    series = (indicators.indicator_tables, indicators.indicator_series)
+    carry_through(run, *series, indicators.newest_snapshot_values, indicators.long_term_indicators)
     return run.read(indicators.long_term_indicators)
 
 

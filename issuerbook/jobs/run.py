@@ -1,20 +1,23 @@
 """What every job works with: a landing folder to read and a warehouse to publish to."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
-from itertools import takewhile
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from issuerbook.jobs.merge import merged_rows, record_roster
-from issuerbook.plans.table import CellHistory, History, Table
+from issuerbook.functions.control import is_among
+from issuerbook.jobs.changes import Scope, differences
+from issuerbook.jobs.lineage import Lineage
+from issuerbook.jobs.merge import Update, merged, rolled_up
+from issuerbook.plans.table import COMPANY, CellHistory, History, Rollup, Snapshots, Table
 from issuerbook.sources.landing import Landed, Landing
-from issuerbook.sources.warehouse import Warehouse
-from issuerbook.workspace import staged
+from issuerbook.sources.warehouse import Sources, Warehouse
+from issuerbook.workspace import staged, workspace
 
 log = logging.getLogger(__name__)
 
@@ -28,20 +31,22 @@ class Run:
     otherwise derived from the landing folder on the fly. So every job works on an empty warehouse,
     and a routine delivery needs to hold only what is new.
 
-    With a `run_id`, tables that a run of the same id has already published are not published again.
+    Publishing costs what has changed. A table that is current is left alone. Any other is recomputed for the
+    companies affected, where its `key` allows that, and only the partitions that then differ are written.
     """
 
-    def __init__(
-        self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None):
         self.spark = spark
         self.landing = Landing(spark, landing_dir)
-        self.warehouse = Warehouse(spark, warehouse_dir)
-        self.run_id = run_id
+        self.warehouse = Warehouse(spark, warehouse_dir, self.landing.folder.size)
+        self._lineage = Lineage(self.landing, self.warehouse, lambda copy: self.update(copy, Update(self.derive(copy))))
         # Each landed table is listed once, so all results of a run reflect the same files.
         self._given: dict[Table | Landed, DataFrame] = {}
         self._derived: dict[Table, DataFrame] = {}
-        self._written: list[Table] = []
+
+    def resume(self) -> None:
+        """Skip the merges and tables that a resumable run has already made from the very same landed files."""
+        self._lineage.run_id = f"files-{self.landing.fingerprint()}"
 
     def read(self, source: Table | Landed) -> DataFrame:
         """The current rows of a landed or declared table."""
@@ -58,9 +63,12 @@ class Run:
             derived[source] = self.derive(source)
         return derived[source]
 
+    def is_stored(self, table: Table) -> bool:
+        return bool(self.warehouse.version(table.name))
+
     def stored(self, table: Table) -> DataFrame | None:
         """The table as the warehouse has it, if it does."""
-        return self.warehouse.read(table.name) if self.warehouse.version(table.name) else None
+        return self.warehouse.read(table.name) if self.is_stored(table) else None
 
     def derive(self, table: Table, **options) -> DataFrame:
         """The table as its inputs give it now, whatever is stored under its name."""
@@ -73,43 +81,40 @@ class Run:
 
     def stage(self, table: Table) -> None:
         """Compute a table that several steps only read just once, unless the warehouse has it anyway."""
-        if not self.warehouse.version(table.name):
+        if not self.is_stored(table):
             self.substitute(table, staged(self.read(table)))
 
     def publish(self, table: Table) -> DataFrame:
-        """Store a table and return it as stored: a history is merged, any other table replaced."""
-        version = self.warehouse.version(table.name)
-        if version and self.run_id and version.run_id == self.run_id:
-            log.info("%s was already published by run %s", table.name, self.run_id)
-            self._written.append(table)
+        """Bring a table up to date in the warehouse, and return it as stored. A history takes in its delivery."""
+        sources = self._lineage.sources(table)
+        if isinstance(table, History):
+            sources |= {"delivery": self._lineage.run_id}
+        if self._lineage.is_current(table, sources):
+            log.info("%s is current", table.name)
             return self.warehouse.read(table.name)
         if isinstance(table, History):
-            return self.merge(table, self.read(table.delivery))
-        return self.store(table, self.derive(table))
+            return self._merge(table, self.read(table.delivery), sources)
+        if isinstance(table, Snapshots):
+            return self.store(table, self.derive(table), cleared=(), sources=sources)
+        if not (table.key and self.warehouse.has_layout(table.name, table.layout)):
+            return self.store(table, self.derive(table), sources=sources)
+        scope = Scope.of(self.warehouse, self._lineage.affected(table, sources) if table.key == COMPANY else None)
+        rows = scope.within(self._recomputed(table, scope))
+        return self.update(table, Update(rows, scope, scope.partitions(self.warehouse, table.name)), sources)
 
     def take_in(self, table: Table, *dependents: Table) -> None:
         """Publish a table and then its `dependents` if its raw table was landed. An empty one replaces nothing."""
-        is_stored = self.warehouse.version(table.name)
-        if self.landing.has(table.source) and not (is_stored and self.read(table.source).isEmpty()):
+        if self.landing.has(table.source) and not (self.is_stored(table) and self.read(table.source).isEmpty()):
             self.in_turn(table, *dependents)()
 
     def is_outdated(self, table: Table) -> bool:
-        """Whether a table is stored, reads something that this run has written since, and can be built again."""
-        since = takewhile(lambda written: written is not table, reversed(self._written))
-        if not self.warehouse.version(table.name) or not any(map(table.reads, since)):
+        """Whether a table is stored, reads something that has changed since, and can be built again."""
+        if not self._lineage.is_behind(table):
             return False
         if missing := sorted({name for source in table.inputs for name in self._missing(source)}):
             log.warning("%s is out of date, but cannot be rebuilt without %s", table.name, ", ".join(missing))
         return not missing
 
-    def _missing(self, source: Table | Landed) -> list[str]:
-        """The raw tables that reading `source` would need, and that were not landed."""
-        if source in self._given or self.warehouse.version(source.name):
-            return []
-        if isinstance(source, Landed):
-            return [] if self.landing.has(source) else [source.name]
-        return [name for one in source.inputs for name in self._missing(one)]
-
     def publish_together(self, *tables: Table) -> list[DataFrame]:
         """Publish tables that do not read one another, side by side."""
         return self.together(*(partial(self.publish, table) for table in tables))
@@ -121,40 +126,71 @@ class Run:
     def together(self, *steps: Callable[[], Any]) -> list:
         """Run independent steps as concurrent Spark jobs. If one fails, the others still finish."""
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]
+            started = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
         return [step.result() for step in started]
 
     def merge(self, history: History, delivery: DataFrame) -> DataFrame:
         """Merge rows shaped like the history's delivery into it, and return it as stored."""
-        others = [self.read(source) for source in history.inputs[1:]]
-        is_stored = bool(self.warehouse.version(history.name))
-        if is_stored or isinstance(history, CellHistory):
-            # Finding what it touches, or its last fetches, reads a delivery again. It is cleaned only once.
-            delivery = staged(delivery)
-        if is_stored:
-            stored = self.store(history, *merged_rows(self.warehouse, history, delivery, *others))
-        else:
-            stored = self.store(history, history(delivery, *others))
-        if history.has_roster:
-            record_roster(self.warehouse, history, *others)
-        return stored
-
-    def store(
-        self, table: Table, rows: DataFrame, cleared: Collection[str] = (), carried: DataFrame | None = None
-    ) -> DataFrame:
-        """Put `rows` in place of the table, or of the partitions they fall into, and return the table."""
-        partition, version = table.partition or table.sorted_into, self.warehouse.version(table.name)
-        stored = self.warehouse.replace(
-            table.name,
-            rows,
-            partition() if partition else None,
-            cleared=version.folders if version and table.sorted_into else cleared,
-            carried=carried,
-            rebalance=not table.sorted_into,
-            run_id=self.run_id,
-            options=table.write_options,
-        )
+        return self._merge(history, delivery, self._lineage.sources(history) | {"delivery": None})
+
+    def update(self, table: Table, update: Update, sources: Sources | None = None) -> DataFrame:
+        """Write just the partitions that an update changes, and return the table.
+
+        The rows of other companies in those partitions are copied without a shuffle. An update of a table that
+        is not stored in its layout, or has other columns there, must hold all rows.
+        """
+        warehouse, (rows, scope, partitions) = self.warehouse, update
+        if not warehouse.has_layout(table.name, table.layout) or warehouse.version(table.name).columns != rows.columns:
+            if scope.codes is not None:
+                raise ValueError(f"the stored {table.name} has other columns, and must be built anew")
+            return self.store(table, rows, sources=sources)
+        with workspace():
+            rows = staged(rows)
+            changed, keys = differences(warehouse, table, scope.within(warehouse.read(table.name, partitions)), rows)
+            if changed:
+                rows = rows.where(is_among(warehouse.partition(rows, table.layout), changed))
+                carried = scope.outside(warehouse.read(table.name, changed))
+                return self.store(table, rows, cleared=changed, carried=carried, changes=keys, sources=sources)
+        log.info("%s is unchanged", table.name)
+        warehouse.confirm(table.name, sources or {})
+        return warehouse.read(table.name)
+
+    def store(self, table: Table, rows: DataFrame, **how) -> DataFrame:
+        """Put `rows` in place of the table, or of part of it as in `Warehouse.replace`, and return the table."""
+        stored = self.warehouse.replace(table.name, rows, table.layout, options=table.write_options, **how)
         self._derived = {}
-        self._written.append(table)
         log.info("published %s in %s", table.name, self.warehouse.root)
         return stored
+
+    def _merge(self, history: History, delivery: DataFrame, sources: Sources) -> DataFrame:
+        others = [self.read(source) for source in history.inputs[1:]]
+        with workspace():
+            if self.is_stored(history) or isinstance(history, CellHistory):
+                # Finding what it touches, or its last fetches, reads a delivery again. It is cleaned only once.
+                delivery = staged(delivery)
+            if not self.is_stored(history):
+                return self.store(history, history(delivery, *others), sources=sources)
+            affected = self._lineage.affected(history, sources)
+            return self.update(history, merged(self.warehouse, history, delivery, others, affected), sources)
+
+    def _recomputed(self, table: Table, scope: Scope) -> DataFrame:
+        """The table from as much of its inputs as the companies in scope need. Other companies' rows may be wrong."""
+        if isinstance(table, Rollup):
+            stamp = self.is_stored(table) and self.warehouse.version(table.name).sources.get(table.inputs[0].name)
+            if stamp and (before := self.warehouse.past_version(table.inputs[0].name, stamp)):
+                return rolled_up(self.warehouse, table, before, scope)
+
+        def needed(source: Table | Landed) -> DataFrame:
+            if scope.codes is None or isinstance(source, Landed) or source.key != COMPANY:
+                return self.read(source)
+            return scope.read(self.warehouse, source.name) if self.is_stored(source) else self._recomputed(source, scope)
+
+        return table(*map(needed, table.inputs))
+
+    def _missing(self, source: Table | Landed) -> list[str]:
+        """The raw tables that reading `source` would need, and that were not landed."""
+        if source in self._given or self.warehouse.version(source.name):
+            return []
+        if isinstance(source, Landed):
+            return [] if self.landing.has(source) else [source.name]
+        return [name for one in source.inputs for name in self._missing(one)]

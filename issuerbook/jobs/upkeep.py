@@ -20,6 +20,7 @@ _DERIVED_TABLES = (
         earnings.earnings_series,
         earnings.main_statement,
         indicators.indicator_tables,
+        indicators.newest_snapshot_values,
     ),
     (
         *MASTER_TABLES,
@@ -66,6 +67,6 @@ def take_in_master_data(run: Run, but: Table | None = None) -> None:
 
 
 def carry_through(run: Run, *required: Table) -> None:
-    """Republish the stored tables that depend on what the run has written, and the `required` ones in any case."""
+    """Update the stored tables whose inputs have changed, and publish the `required` ones in any case."""
     for tables in _DERIVED_TABLES:
         run.publish_together(*(table for table in tables if table in required or run.is_outdated(table)))

@@ -7,12 +7,13 @@ from issuerbook.functions.numbers import number
 from issuerbook.operators.concat import join_in_order
 from issuerbook.operators.newest import PROVENANCE, newest
 from issuerbook.plans.companies.listings import IDENTITY, keyed, listing_master, with_correction
-from issuerbook.plans.table import history, table
+from issuerbook.plans.table import company_table, history, table
 from issuerbook.sources.landing import CODE_LISTS, FACT_CELLS, GROUP_MEMBERS
+from issuerbook.sources.layout import WHOLE
 from issuerbook.vocabulary import OTHER_INDUSTRY
 
 
-@table(GROUP_MEMBERS, listing_master, CODE_LISTS)
+@company_table(GROUP_MEMBERS, listing_master, CODE_LISTS, layout=WHOLE)
 def theme_members(members: DataFrame, listing: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Every theme membership of a listed company, repeats included, with hand-kept corrections applied."""
     # Corrections ride on the listing, so that the memberships take only one join.
@@ -22,14 +23,14 @@ def theme_members(members: DataFrame, listing: DataFrame, code_lists: DataFrame)
     return themes.select("row_id", *IDENTITY, theme, F.col("group_note").alias("theme_note"), "note")
 
 
-@table(theme_members)
+@company_table(theme_members)
 def themes_per_company(members: DataFrame) -> DataFrame:
     """Each company's themes on one line, in the order of the crawl."""
     lines = join_in_order(members.where(F.col("theme").isNotNull()), IDENTITY, "theme", "row_id")
     return lines.withColumnsRenamed({"joined": "themes", "row_count": "theme_count"})
 
 
-@table(GROUP_MEMBERS, listing_master)
+@company_table(GROUP_MEMBERS, listing_master)
 def industry_members(members: DataFrame, listing: DataFrame) -> DataFrame:
     """The distinct industry memberships of listed companies, each with where the crawl first met it."""
     pairs = (
@@ -40,7 +41,7 @@ def industry_members(members: DataFrame, listing: DataFrame) -> DataFrame:
     return keyed(pairs, listing, "name").select("company_key", "portal_industry", "code", "name", "first_row_id")
 
 
-@table(industry_members)
+@company_table(industry_members)
 def main_industries(members: DataFrame) -> DataFrame:
     """One industry per company: the first that the crawl met it in."""
     return members.groupBy("code").agg(F.min_by("portal_industry", "first_row_id").alias("portal_industry"))
@@ -59,7 +60,7 @@ def industry_ratio_readings(readings: DataFrame) -> DataFrame:
     return newest(readings, ["code"])
 
 
-@table(industry_members, industry_ratio_readings)
+@table(industry_members, industry_ratio_readings, key="portal_industry")
 def industry_per(members: DataFrame, readings: DataFrame) -> DataFrame:
     """Each industry's price-earnings ratio, read off its first member."""
     representatives = (

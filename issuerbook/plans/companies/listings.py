@@ -11,8 +11,9 @@ from issuerbook.functions.control import recode
 from issuerbook.functions.numbers import number
 from issuerbook.functions.text import extract, replace, trim, zero_padded
 from issuerbook.operators.lookup import lookup
-from issuerbook.plans.table import table
+from issuerbook.plans.table import company_table, table
 from issuerbook.sources.landing import CODE_LISTS, FILINGS, LISTING_SHEETS
+from issuerbook.sources.layout import CLUSTERED, WHOLE
 from issuerbook.vocabulary import MARKETS
 
 IDENTITY = ("company_key", "code", "name")
@@ -52,7 +53,7 @@ def with_correction(companies: DataFrame, code_lists: DataFrame, list_name: str)
     return companies.join(corrections, "code", "left")
 
 
-@table(LISTING_SHEETS)
+@company_table(LISTING_SHEETS, layout=CLUSTERED)
 def listing_master(sheets: DataFrame) -> DataFrame:
     """One row per code that both an exchange and the filing list know, from its first row on each side.
 
@@ -88,13 +89,13 @@ def listing_master(sheets: DataFrame) -> DataFrame:
     )
 
 
-@table(listing_master, CODE_LISTS)
+@company_table(listing_master, CODE_LISTS)
 def tracked_companies(listing: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The listed companies on the update list: those whose figures are published."""
     return listing.join(codes_on(code_lists, "update"), "code", "left_semi").select(*IDENTITY, "market")
 
 
-@table(listing_master, CODE_LISTS)
+@company_table(listing_master, CODE_LISTS)
 def active_companies(listing: DataFrame, code_lists: DataFrame) -> DataFrame:
     """The listing without excluded codes and with corrected fiscal months: the rows of the company master."""
     kept = listing.join(codes_on(code_lists, "exclude"), "code", "left_anti")
@@ -103,7 +104,7 @@ def active_companies(listing: DataFrame, code_lists: DataFrame) -> DataFrame:
     return corrected.select(listing.columns)
 
 
-@table(FILINGS, listing_master)
+@company_table(FILINGS, listing_master, layout=WHOLE)
 def filing_companies(filings: DataFrame, listing: DataFrame) -> DataFrame:
     """The filing agency's successful answers about listed corporations. Several may share a stock code."""
     answered = filings.where((F.col("status") == _ANSWERED) & ~F.col("corp_cls").eqNullSafe(_OTHER_CORPORATION))

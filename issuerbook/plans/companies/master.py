@@ -11,7 +11,7 @@ from issuerbook.operators.lookup import lookup
 from issuerbook.plans.companies.groups import main_industries, themes_per_company
 from issuerbook.plans.companies.listings import CLASS_LEVELS, active_companies, filing_companies
 from issuerbook.plans.companies.texts import company_descriptions, company_explanations, company_profiles
-from issuerbook.plans.table import table
+from issuerbook.plans.table import company_table, table
 from issuerbook.sources.landing import INDUSTRY_CLASSES
 from issuerbook.vocabulary import TOPICS
 
@@ -29,7 +29,9 @@ def _first_corporation(corporations: DataFrame) -> DataFrame:
     return corporations.groupBy("code").agg(F.min("corp_code").alias("corp_code"), *details)
 
 
-@table(active_companies, main_industries, themes_per_company, company_explanations, filing_companies, company_profiles)
+@company_table(
+    active_companies, main_industries, themes_per_company, company_explanations, filing_companies, company_profiles
+)
 def company_master(
     companies: DataFrame,
     industries: DataFrame,
@@ -78,7 +80,7 @@ def _class_names(classes: DataFrame) -> DataFrame:
     return classes.select("*", F.inline(F.array(*levels))).groupBy("class_level", "class_code").agg(*names)
 
 
-@table(active_companies, filing_companies, INDUSTRY_CLASSES)
+@company_table(active_companies, filing_companies, INDUSTRY_CLASSES)
 def standard_classification(companies: DataFrame, corporations: DataFrame, classes: DataFrame) -> DataFrame:
     """Each company's place in the standard classification, as deep as its class code goes."""
     coded = _first_corporation(corporations).where(F.col("class_level").isNotNull())
@@ -97,7 +99,7 @@ def _topic_columns(descriptions: DataFrame) -> DataFrame:
     return topics.where(F.col("topics") == len(TOPICS)).drop("topics")
 
 
-@table(company_master, standard_classification, company_descriptions, INDUSTRY_CLASSES)
+@company_table(company_master, standard_classification, company_descriptions, INDUSTRY_CLASSES)
 def company_details(
     master: DataFrame, classification: DataFrame, descriptions: DataFrame, classes: DataFrame
 ) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from issuerbook.functions.text import after_first, remove, replace, trim
 from issuerbook.operators.newest import PROVENANCE, newest
 from issuerbook.plans.companies.listings import keyed, listing_master
-from issuerbook.plans.table import Table, history, table
+from issuerbook.plans.table import COMPANY, Table, company_table, history, table
 from issuerbook.sources.landing import COMPANY_TEXTS
+from issuerbook.sources.layout import BY_COMPANY
 
 BULLET = "▷"
 # "The company", with which nearly every sentence of an explanation starts.
@@ -73,7 +74,7 @@ def company_descriptions(descriptions: DataFrame, listing: DataFrame) -> DataFra
     return keyed(newest(descriptions, ["code", "label"]), listing)
 
 
-@table(company_descriptions, listing_master)
+@company_table(company_descriptions, listing_master)
 def description_pieces(descriptions: DataFrame, listing: DataFrame) -> DataFrame:
     """One row per bullet of the product and raw-material descriptions. One-character leftovers go."""
     lists = descriptions.where(F.col("label").isin(*_LIST_TOPICS)).join(listing.select("code", "name"), "code")
@@ -83,7 +84,7 @@ def description_pieces(descriptions: DataFrame, listing: DataFrame) -> DataFrame
     )
 
 
-@table(description_pieces)
+@company_table(description_pieces)
 def description_details(pieces: DataFrame) -> DataFrame:
     """Each bullet as a name and its detail, split at the first colon or else at the first bracket."""
     piece = F.col("piece")
@@ -94,7 +95,8 @@ def description_details(pieces: DataFrame) -> DataFrame:
 
 def _per_topic(bullets: Table, suffix: str) -> list[Table]:
     def only(topic: str) -> Table:
-        return Table(f"{_LIST_TOPICS[topic]}_{suffix}", lambda rows: rows.where(F.col("label") == topic), (bullets,))
+        name = f"{_LIST_TOPICS[topic]}_{suffix}"
+        return Table(name, lambda rows: rows.where(F.col("label") == topic), (bullets,), COMPANY, BY_COMPANY)
 
     return [only(topic) for topic in _LIST_TOPICS]
 

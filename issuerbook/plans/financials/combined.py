@@ -10,10 +10,10 @@ from issuerbook.plans.companies.master import company_details
 from issuerbook.plans.financials.earnings import earnings_latest
 from issuerbook.plans.financials.indicators import long_term_indicators, roe_decomposition
 from issuerbook.plans.financials.ratios import ratio_latest
-from issuerbook.plans.table import table
+from issuerbook.plans.table import company_table
 
 
-@table(long_term_indicators, earnings_latest, ratio_latest, roe_decomposition, company_details, industry_per)
+@company_table(long_term_indicators, earnings_latest, ratio_latest, roe_decomposition, company_details, industry_per)
 def combined_numbers(
     long_term: DataFrame,
     earnings: DataFrame,

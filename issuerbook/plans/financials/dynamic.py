@@ -2,39 +2,44 @@
 
 The fixed tables publish known items under English names. These use the same merge rules, but take
 their columns from the data, tell by an item's name whether it is a percentage, and keep Korean headings.
-Everything is decided on long facts of `item` and `value`. Only those that remain are pivoted, so no
-column is empty.
+Everything is decided on long facts of `item` and `value`. Each item then goes to its lasting place in the
+directory (see `operators.directory`). Only items with a value are pivoted, so no column is empty.
 """
 
-import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuerbook.functions import text
 from issuerbook.functions.control import recode, record
 from issuerbook.functions.numbers import fraction_if
-from issuerbook.functions.text import before_first, contains_any, trim
-from issuerbook.operators.lookup import lookup
+from issuerbook.operators.directory import numbered_table
 from issuerbook.operators.reshape import spread, stack, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, tracked_companies
 from issuerbook.plans.financials import earnings, highlights, indicators, ratios
-from issuerbook.plans.table import Table, table
-from issuerbook.vocabulary import ACTUAL, ANNUAL, FORECAST, QUARTER, TRAILING
-from issuerbook.workspace import staged
+from issuerbook.plans.financials.cells import is_usable, with_value
+from issuerbook.plans.table import Table, history, table
+from issuerbook.sources.landing import FACT_CELLS
+from issuerbook.vocabulary import ACTUAL, ANNUAL, FORECAST, PRIOR_YEAR_MARK, QUARTER, TRAILING
 
-# Beyond about this many columns, a feed's items are dealt out over several tables.
 ITEMS_PER_TABLE = 500
+# The table of latest values shows each item several times, and those of several feeds side by side.
+ITEMS_PER_LATEST_TABLE = 125
+# The columns that identify a wide row. No item may take one of these names.
+ROW_COLUMNS = ("company_key", "basis", "basis_header", "period", "date_text", "flag", "fetched_at")
 
 # Headings for items whose short name does not speak for itself.
 _HEADINGS = {
+    "시가": "시가배당률",
     "시가 배당률 (%)": "시가배당률",
+    "주당": "주당배당금",
     "주당 배당금": "주당배당금",
     "주당순이익(EPS,개별)": "EPS (개별)",
     "주당순이익(EPS,연결지배)": "EPS (연결지배)",
     "주당순자산(지분법)": "BPS (지분법)",
-    "배당금(현금)(억원)": "배당금 (억원)",
+    "배당금 (현금) (억원)": "배당금 (억원)",
 }
 
 
@@ -51,11 +56,18 @@ class LatestRow:
 
 
 @dataclass(frozen=True)
-class WideFeed:
-    """How one feed is shown. All columns of its `facts` but `item` and `value` identify a wide row."""
+class WideSeries:
+    """How the cells of a `feed` are shown, under which `name` in the directory, and from which `first_table` on.
+
+    All columns of its `facts` but `item` and `value` identify a wide row. `item` cleans an item's name, be it
+    that of a raw cell or of a fact.
+    """
 
     name: str
+    feed: str
+    first_table: str
     facts: Table
+    item: Callable[[], Column] = lambda: F.col("item")
     percent_words: Sequence[str] = ()
     # Words that merely contain one of the percent words.
     exceptions: Sequence[str] = ()
@@ -63,17 +75,15 @@ class WideFeed:
     latest: Mapping[str, LatestRow] = field(default_factory=dict)
 
     def scaled(self, facts: DataFrame) -> DataFrame:
-        is_percent = contains_any("item", *self.percent_words) & ~contains_any("item", *self.exceptions)
-        return facts.withColumn("value", fraction_if(is_percent))
+        is_percent = text.contains_any("item", *self.percent_words) & ~text.contains_any("item", *self.exceptions)
+        return facts.withColumn("item", self.item()).withColumn("value", fraction_if(is_percent))
 
-    def headings(self, facts: DataFrame) -> DataFrame:
-        """Each `item` with its `heading`. A unit is dropped only where no other item would then have the same name."""
-        stem = trim(before_first("item", "("))
-        heading = trim(F.regexp_replace(F.regexp_replace("item", r"\(", " ("), r"\s+", " "))
-        if self.drops_units:
-            is_telling = (F.count("*").over(Window.partitionBy(stem)) == 1) & (stem != "")
-            heading = F.when(is_telling, stem).otherwise(heading)
-        return facts.select("item").distinct().withColumn("heading", F.coalesce(recode("item", _HEADINGS), heading))
+    def wishes(self, items: DataFrame) -> DataFrame:
+        """Add what the directory is asked for: the `first_table`, and the `names` that would do, best first."""
+        spaced = text.trim(F.regexp_replace(text.replace("item", "(", " ("), r"\s+", " "))
+        stem = F.when(F.lit(self.drops_units), text.trim(text.before_first("item", "(")))
+        names = F.array_distinct(F.array_compact(F.array(F.coalesce(recode("item", _HEADINGS), stem), spaced)))
+        return items.withColumns({"feed": F.lit(self.name), "first_table": F.lit(self.first_table), "names": names})
 
 
 def _best_fetches(cells: DataFrame, row: Sequence[str], fetch: Sequence[str], *best_first: Column) -> DataFrame:
@@ -98,90 +108,128 @@ def current_indicator_facts(cells: DataFrame, tracked: DataFrame, companies: Dat
     return keyed(indicators.without_part_years(current, companies), tracked).drop("code")
 
 
-FEEDS = (
-    WideFeed(
-        "ratios",
-        ratios.main_ratios,
-        percent_words=["RO", "률", "율"],
-        exceptions=["연율화"],
-        latest={
-            " _분기": LatestRow(QUARTER),
-            " _전년분기": LatestRow(QUARTER, age=5),
-            " _분기누적": LatestRow(ANNUAL),
-            " _연간": LatestRow(ANNUAL, age=2),
-        },
-    ),
-    WideFeed(
-        "earnings",
-        current_earnings_facts,
-        percent_words=["ROE", "률", "율", "배당성향"],
-        drops_units=True,
-        latest={
-            "_Y": LatestRow(ANNUAL),
-            "_LY": LatestRow(ANNUAL, age=2),
-            "_Y (E)": LatestRow(ANNUAL, flag=FORECAST),
-            "_Q": LatestRow(QUARTER),
-            "_LQ": LatestRow(QUARTER, age=2),
-            "_Q (E)": LatestRow(QUARTER, flag=FORECAST),
-        },
-    ),
-    WideFeed(
-        "indicators",
-        current_indicator_facts,
-        percent_words=["ROE", "률"],
-        drops_units=True,
-        latest={"_최근연환산": LatestRow(TRAILING), "_최근Y": LatestRow(ANNUAL), "_최근Q": LatestRow(QUARTER)},
-    ),
-    WideFeed("invest", ratios.main_invest_indicators, percent_words=["배당성향"]),
-    WideFeed("highlights", highlights.highlights_long),
+RATIOS = WideSeries(
+    "ratio",
+    "ratio",
+    "wide_ratios",
+    ratios.main_ratios,
+    item=lambda: text.trim(text.remove(ratios.ratio_item(), PRIOR_YEAR_MARK)),
+    percent_words=["RO", "률", "율"],
+    exceptions=["연율화"],
+    latest={
+        " _분기": LatestRow(QUARTER),
+        " _전년분기": LatestRow(QUARTER, age=5),
+        " _분기누적": LatestRow(ANNUAL),
+        " _연간": LatestRow(ANNUAL, age=2),
+    },
+)
+EARNINGS = WideSeries(
+    "earnings",
+    "earnings",
+    "wide_earnings",
+    current_earnings_facts,
+    percent_words=["ROE", "률", "율", "배당성향"],
+    drops_units=True,
+    latest={
+        "_Y": LatestRow(ANNUAL),
+        "_LY": LatestRow(ANNUAL, age=2),
+        "_Y (E)": LatestRow(ANNUAL, flag=FORECAST),
+        "_Q": LatestRow(QUARTER),
+        "_LQ": LatestRow(QUARTER, age=2),
+        "_Q (E)": LatestRow(QUARTER, flag=FORECAST),
+    },
+)
+INVEST = WideSeries(
+    "invest",
+    "invest",
+    "wide_invest",
+    ratios.main_invest_indicators,
+    item=lambda: text.trim(text.replace("item", "(", " (")),
+    percent_words=["배당성향"],
+)
+HIGHLIGHTS = WideSeries(
+    "highlight",
+    "highlight",
+    "wide_highlights",
+    highlights.highlights_long,
+    item=lambda: text.remove("item", *highlights.UNITS),
+)
+# Whole labels keep apart what starts with the same word.
+INDICATOR_LABELS = WideSeries(
+    "indicator_label",
+    "indicator",
+    "wide_indicators",
+    current_indicator_facts,
+    percent_words=["ROE", "률"],
+    drops_units=True,
+    latest={"_최근연환산": LatestRow(TRAILING), "_최근Y": LatestRow(ANNUAL), "_최근Q": LatestRow(QUARTER)},
 )
+# First words keep together what the provider has labelled in several ways, as the fixed tables do.
+INDICATOR_WORDS = replace(
+    INDICATOR_LABELS,
+    name="indicator",
+    first_table="wide_indicator_words",
+    item=lambda: text.before_first("item", " "),
+    latest={},
+)
+SERIES = (RATIOS, EARNINGS, INDICATOR_LABELS, INDICATOR_WORDS, INVEST, HIGHLIGHTS)
 
 
-def latest_facts(series: Iterable[tuple[WideFeed, DataFrame]]) -> DataFrame:
-    """Per company, the latest values of all feeds that define any, with a `heading` that ends in their suffix."""
+def _first_and_last() -> list[Column]:
+    return [F.min("first_row_id").alias("first_row_id"), F.max("last_fetched_at").alias("last_fetched_at")]
 
-    def of_feed(number: int, feed: WideFeed, facts: DataFrame) -> DataFrame:
-        flagged = facts if "flag" in facts.columns else facts.withColumn("flag", F.lit(ACTUAL))
-        tie_breaks = [name for name in ("fetched_at", "basis_header") if name in facts.columns]
-        groups = (
-            F.when(row.applies(), record(order=f"{number}.{at} ", suffix=suffix))
-            for at, (suffix, row) in enumerate(feed.latest.items())
-        )
-        aged = with_age(flagged, ["company_key", "period", "flag"], tie_breaks)
-        shown = aged.withColumn("group", F.coalesce(*groups)).where(F.col("group").isNotNull())
-        return lookup(shown, feed.headings(facts), ["item"]).select(
-            "company_key",
-            F.concat("group.order", "item").alias("item"),
-            F.concat("heading", "group.suffix").alias("heading"),
-            "value",
+
+@table(FACT_CELLS)
+def delivered_items(cells: DataFrame) -> DataFrame:
+    """Per series, item and code: the first usable cell of a delivery, and when the last was fetched."""
+    usable = with_value(cells.where(F.col("feed").isin(*{series.feed for series in SERIES}))).where(is_usable())
+    named = usable.withColumnsRenamed({"row_id": "first_row_id", "fetched_at": "last_fetched_at"})
+    shown = (F.when(F.col("feed") == series.feed, record(feed=series.name, item=series.item())) for series in SERIES)
+    raw = named.groupBy("feed", "item", "code").agg(*_first_and_last())
+    return raw.select(F.inline(F.array_compact(F.array(*shown))), "code", "first_row_id", "last_fetched_at")
+
+
+@history(delivered_items)
+def item_sightings(sightings: DataFrame) -> DataFrame:
+    """The same over all deliveries. Keeping the codes makes their count exact however deliveries overlap."""
+    return sightings.groupBy("feed", "item", "code").agg(*_first_and_last())
+
+
+@table(item_sightings)
+def item_totals(sightings: DataFrame) -> DataFrame:
+    """The same over all codes, with their number."""
+    return sightings.groupBy("feed", "item").agg(*_first_and_last(), F.count("code").alias("codes"))
+
+
+def latest_facts(series: WideSeries, facts: DataFrame) -> DataFrame:
+    """Per company, the values of a series' latest rows, each under its item as `latest_places` names it."""
+    flagged = facts if "flag" in facts.columns else facts.withColumn("flag", F.lit(ACTUAL))
+    tie_breaks = [name for name in ("fetched_at", "basis_header") if name in facts.columns]
+    suffix = F.coalesce(*(F.when(row.applies(), suffix) for suffix, row in series.latest.items()))
+    aged = with_age(flagged, ["company_key", "period", "flag"], tie_breaks)
+    return aged.where(suffix.isNotNull()).select("company_key", F.concat("item", suffix).alias("item"), "value")
+
+
+def latest_places(places: DataFrame) -> DataFrame:
+    """The places of the latest values. They follow from those of the items, and so last as long.
+
+    No suffix ends in another, so distinct names stay distinct.
+    """
+    groups = [(series.name, suffix) for series in SERIES for suffix in series.latest]
+    return stack(
+        places.where(F.col("feed") == name).select(
+            F.concat("item", F.lit(suffix)).alias("item"),
+            record(group=group, position=F.col("position")).alias("position"),
+            numbered_table(F.lit("wide_latest"), ITEMS_PER_LATEST_TABLE).alias("table_name"),
+            F.concat("column_name", F.lit(suffix)).alias("column_name"),
         )
+        for group, (name, suffix) in enumerate(groups)
+    )
+
 
-    return stack(of_feed(number, feed, facts) for number, (feed, facts) in enumerate(series) if feed.latest)
-
-
-def wide_tables(facts: DataFrame, headings: DataFrame) -> Iterator[DataFrame]:
-    """Staged facts with a column per item, in as many tables as that takes. One table's items are fetched at a time."""
-    first_items = headings.take(ITEMS_PER_TABLE + 1)
-    if len(first_items) <= ITEMS_PER_TABLE:
-        yield _pivoted(facts, dict(first_items))
-        return
-    # Headings that could clash go to the same table, where `_pivoted` tells them apart.
-    n_tables = math.ceil(headings.count() / ITEMS_PER_TABLE)
-    table_no = F.pmod(F.xxhash64(F.btrim(F.lower("heading"), F.lit("_"))), F.lit(n_tables))
-    dealt = staged(headings.withColumn("table_no", table_no), "table_no")
-    facts = staged(lookup(facts, dealt.drop("heading"), ["item"]).hint("rebalance", "table_no"), "table_no")
-    for number in range(n_tables):
-        own_facts, own_items = (rows.where(F.col("table_no") == number).drop("table_no") for rows in (facts, dealt))
-        yield _pivoted(own_facts, dict(own_items.collect()))
-
-
-def _pivoted(facts: DataFrame, headings: Mapping[str, str]) -> DataFrame:
-    """The items in sorted order, under headings that differ even if case is ignored."""
-    keys, items = facts.drop("item", "value").columns, sorted(headings)
-    names: dict[str, str] = {}
-    for name in [*keys, *(headings[item] or "_" for item in items)]:
-        while name.lower() in names:
-            name += "_"
-        names[name.lower()] = name
-    wide = spread(facts, keys, {item: f"_{at}" for at, item in enumerate(items)}) if items else facts.select(keys)
-    return wide.toDF(*names.values())
+def pivoted(facts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The facts with these items as columns, under names that may hold any character."""
+    keys = [name for name in facts.columns if name in ROW_COLUMNS]
+    if not columns:
+        return facts.select(keys).limit(0)
+    return spread(facts, keys, {item: f"_{at}" for at, item in enumerate(columns)}).toDF(*keys, *columns.values())

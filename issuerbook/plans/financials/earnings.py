@@ -10,8 +10,9 @@ from issuerbook.operators.newest import PROVENANCE, greatest_row, newest_fetch
 from issuerbook.operators.reshape import as_fractions, spread, suffixed, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
-from issuerbook.plans.table import cell_history, code_bucket, table
+from issuerbook.plans.table import cell_history, company_table, table
 from issuerbook.sources.landing import FACT_CELLS
+from issuerbook.sources.layout import BY_COMPANY_AND_YEAR
 from issuerbook.vocabulary import ACTUAL, ANNUAL, EARNINGS_ITEMS, FORECAST_MARK
 
 ROW = ("code", "basis_header", "period", "date_text")
@@ -36,7 +37,7 @@ def earnings_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-@cell_history(earnings_cells, partition=code_bucket)
+@cell_history(earnings_cells, layout=BY_COMPANY_AND_YEAR)
 def earnings_history(cells: DataFrame) -> DataFrame:
     """The unscaled cells of each row's last fetch, for all codes.
 
@@ -52,14 +53,14 @@ def _current_earnings(cells: DataFrame, tracked: DataFrame) -> DataFrame:
     return keyed(greatest_row(fetches, ROW, ["fetched_at", F.col("flag") == ACTUAL]), tracked)
 
 
-@table(earnings_history, tracked_companies, active_companies)
+@company_table(earnings_history, tracked_companies, active_companies)
 def earnings_series(cells: DataFrame, tracked: DataFrame, companies: DataFrame) -> DataFrame:
     """The current earnings with ratios as fractions, and with company details unless the company is excluded."""
     figures = as_fractions(_current_earnings(cells, tracked), _MARGINS + _SERIES_ONLY)
     return figures.join(companies.select("code", "name", "market", "industry"), "code", "left").drop("code")
 
 
-@table(earnings_history, tracked_companies)
+@company_table(earnings_history, tracked_companies)
 def main_statement(cells: DataFrame, tracked: DataFrame) -> DataFrame:
     """Each tracked company's main basis: that of its most recent earnings row, forecasts included.
 
@@ -77,7 +78,7 @@ def on_main_basis(rows: DataFrame, main: DataFrame) -> DataFrame:
     return rows.join(main.select("code", "basis", "company_key"), ["code", "basis"])
 
 
-@table(earnings_series)
+@company_table(earnings_series)
 def earnings_latest(figures: DataFrame) -> DataFrame:
     """One row per company with actuals: the latest and previous actual and the furthest forecast.
 

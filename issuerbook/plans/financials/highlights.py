@@ -11,14 +11,15 @@ from issuerbook.operators.newest import PROVENANCE, newest, newest_fetch
 from issuerbook.operators.reshape import as_fractions, spread, spread_newest_fetch
 from issuerbook.plans.financials.cells import usable_cells
 from issuerbook.plans.financials.earnings import main_statement, on_main_basis
-from issuerbook.plans.table import cell_history, code_bucket, history, table
+from issuerbook.plans.table import cell_history, company_table, history, table
 from issuerbook.sources.landing import FACT_CELLS
+from issuerbook.sources.layout import BY_COMPANY_AND_YEAR
 from issuerbook.vocabulary import COST_ITEMS, FORECAST_MARK, HIGHLIGHT_ITEMS, PROVISIONAL_MARK
 
 HIGHLIGHT_ROW = ("company_key", "period", "date_text", "flag")
 _COST_ROW = ("code", "basis", "date_text")
 # The units that end an item's name: won, multiple and percent.
-_UNITS = ("(원)", "(배)", "(%)")
+UNITS = ("(원)", "(배)", "(%)")
 
 
 @table(FACT_CELLS)
@@ -27,13 +28,13 @@ def highlight_cells(cells: DataFrame) -> DataFrame:
     return usable_cells(cells, "highlight").drop("item_order")
 
 
-@history(highlight_cells, partition=code_bucket)
+@history(highlight_cells, layout=BY_COMPANY_AND_YEAR)
 def highlight_history(cells: DataFrame) -> DataFrame:
     """The newest number of every highlight on both bases. Dates keep their marks, so forecasts outlive actuals."""
     return newest(cells, ["code", "basis", "period", "item", "date_text"])
 
 
-@table(highlight_history, main_statement)
+@company_table(highlight_history, main_statement)
 def highlights_long(highlights: DataFrame, main: DataFrame) -> DataFrame:
     """One row per highlight on the main basis: percentages as fractions, items without units, dates without marks."""
     date_text = F.col("date_text")
@@ -43,12 +44,12 @@ def highlights_long(highlights: DataFrame, main: DataFrame) -> DataFrame:
         "period",
         remove(without_remarks, FORECAST_MARK, PROVISIONAL_MARK).alias("date_text"),
         outlook_flag(date_text, FORECAST_MARK, PROVISIONAL_MARK).alias("flag"),
-        remove("item", *_UNITS).alias("item"),
+        remove("item", *UNITS).alias("item"),
         fraction_if(F.col("item").contains("%")).alias("value"),
     )
 
 
-@table(highlights_long)
+@company_table(highlights_long)
 def financial_highlights(highlights: DataFrame) -> DataFrame:
     """The highlights as columns, forecasts and provisional figures in rows of their own."""
     return spread(highlights, HIGHLIGHT_ROW, HIGHLIGHT_ITEMS)
@@ -68,13 +69,13 @@ def cost_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-@cell_history(cost_cells, partition=code_bucket)
+@cell_history(cost_cells, layout=BY_COMPANY_AND_YEAR)
 def cost_history(cells: DataFrame) -> DataFrame:
     """The cells of each date's last fetch, on both bases."""
     return newest_fetch(cells, _COST_ROW)
 
 
-@table(cost_history, main_statement)
+@company_table(cost_history, main_statement)
 def cost_ratios(cells: DataFrame, main: DataFrame) -> DataFrame:
     """Cost of sales and overhead as fractions of revenue, per date on the main basis."""
     wide = as_fractions(spread_newest_fetch(cells, _COST_ROW, COST_ITEMS), COST_ITEMS.values())

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from issuerbook.functions.control import once
 from issuerbook.functions.numbers import number, trimmed_mean
 from issuerbook.functions.text import after_first, before_first, remove, trim
-from issuerbook.operators.newest import PROVENANCE, newest_fetch, recency
+from issuerbook.operators.newest import PROVENANCE, newest, newest_fetch
 from issuerbook.operators.reshape import as_fractions, melt, spread, spread_newest_fetch, suffixed, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, listing_master, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
-from issuerbook.plans.table import cell_history, code_bucket, table
+from issuerbook.plans.table import COMPANY, Rollup, cell_history, company_table, table
 from issuerbook.sources.landing import FACT_CELLS
+from issuerbook.sources.layout import BY_COMPANY, BY_COMPANY_AND_YEAR, by_value
 from issuerbook.vocabulary import ANNUAL, FIVE_YEAR_ITEMS, INDICATOR_ITEMS, QUARTER, SUMMARY_ITEMS, TRAILING, UNDATED
 
 ROW = ("code", "period", "date_text")
@@ -38,7 +39,7 @@ def indicator_cells(cells: DataFrame) -> DataFrame:
     return usable_cells(cells, "indicator").select(*ROW, "item", "value", *PROVENANCE)
 
 
-@cell_history(indicator_cells, partition=code_bucket)
+@cell_history(indicator_cells, layout=BY_COMPANY_AND_YEAR)
 def indicator_history(cells: DataFrame) -> DataFrame:
     """The cells of each row's last fetch.
 
@@ -48,7 +49,7 @@ def indicator_history(cells: DataFrame) -> DataFrame:
     return newest_fetch(marked, [*ROW, "known"]).drop("known")
 
 
-@table(indicator_history)
+@company_table(indicator_history)
 def indicator_tables(cells: DataFrame) -> DataFrame:
     """The unscaled indicators as columns, for all codes. A fetch replaces a row whole."""
     return spread_newest_fetch(cells.withColumn("item", _first_word()), ROW, INDICATOR_ITEMS)
@@ -85,17 +86,16 @@ def snapshot_values(cells: DataFrame) -> DataFrame:
     )
 
 
-@cell_history(snapshot_values, partition=lambda: F.concat_ws("-", "feed", "snapshot"))
+@cell_history(snapshot_values, layout=by_value("feed", "snapshot"))
 def indicator_snapshots(values: DataFrame) -> DataFrame:
     """Every five-year and summary number ever fetched, in one snapshot per feed and day."""
     return values
 
 
-def _newest_values(snapshots: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Per code, the newest value of each item over all snapshots."""
-    item, order = F.col("item"), F.struct(*recency())
-    values = (F.max_by("value", F.when(item == wanted, order)).alias(name) for wanted, name in columns.items())
-    return snapshots.groupBy("code").agg(*values)
+@Rollup.declaring(indicator_snapshots, key=COMPANY, layout=BY_COMPANY)
+def newest_snapshot_values(snapshots: DataFrame) -> DataFrame:
+    """The newest value of each code's items over all snapshots."""
+    return newest(snapshots, ["code", "feed", "item"])
 
 
 def without_part_years(rows: DataFrame, companies: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def without_part_years(rows: DataFrame, companies: DataFrame) -> DataFrame:
     return aged.where((~is_checked | is_full_year) & (F.col("date_text") != UNDATED)).select(rows.columns)
 
 
-@table(indicator_tables, listing_master, active_companies)
+@company_table(indicator_tables, listing_master, active_companies)
 def indicator_series(tables: DataFrame, listing: DataFrame, companies: DataFrame) -> DataFrame:
     """The indicators of listed companies for whole periods, with returns and margins as fractions."""
     series = keyed(without_part_years(tables.drop("fetched_at"), companies), listing)
@@ -136,10 +136,10 @@ def trimmed_means(series: DataFrame) -> DataFrame:
     )
 
 
-@table(indicator_series, indicator_snapshots, tracked_companies)
-def long_term_indicators(series: DataFrame, snapshots: DataFrame, tracked: DataFrame) -> DataFrame:
+@company_table(indicator_series, newest_snapshot_values, tracked_companies)
+def long_term_indicators(series: DataFrame, values: DataFrame, tracked: DataFrame) -> DataFrame:
     """One row per tracked company: five-year averages, trimmed means of its whole history, and latest values."""
-    period, columns = F.col("period"), []
+    period, item, columns = F.col("period"), F.col("item"), []
     for suffix, wanted in _AVERAGED.items():
         columns += [
             trimmed_mean(F.when(period == wanted, F.col(name))).alias(f"{name}_{suffix}") for name in CORE_MEASURES
@@ -147,20 +147,20 @@ def long_term_indicators(series: DataFrame, snapshots: DataFrame, tracked: DataF
     for suffix, wanted in _LATEST.items():
         columns += suffixed(CORE_MEASURES, suffix, (period == wanted) & (F.col("age") == 1))
     from_series = with_age(series, ["code", "period"]).groupBy("code").agg(*columns)
-    five_year = _newest_values(snapshots.where(F.col("feed") == "five_year"), FIVE_YEAR_ITEMS)
+    averages = (F.max(F.when(item == wanted, F.col("value"))).alias(name) for wanted, name in FIVE_YEAR_ITEMS.items())
+    five_year = values.where(F.col("feed") == "five_year").groupBy("code").agg(*averages)
     wide = as_fractions(five_year, ["roe_5y", "eps_growth_5y", "bps_growth_5y"]).join(from_series, "code", "full")
     return keyed(wide, tracked).drop("code")
 
 
-@table(indicator_snapshots, listing_master)
-def roe_decomposition(snapshots: DataFrame, listing: DataFrame, averaged: bool = False) -> DataFrame:
-    """Each listed company's multiples and its return on equity with the three factors.
-
-    A column has the item's newest value or, if `averaged`, the mean of all the distinct values it has had.
-    """
-    summaries = snapshots.where((F.col("feed") == "summary") & F.col("item").isin(*SUMMARY_ITEMS))
-    if averaged:
-        wide = spread(summaries.select("code", "item", "value").distinct(), ["code"], SUMMARY_ITEMS)
-    else:
-        wide = _newest_values(summaries, SUMMARY_ITEMS)
+@company_table(newest_snapshot_values, listing_master)
+def roe_decomposition(values: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each listed company's multiples and its return on equity with the three factors."""
+    wide = spread(values.where(F.col("feed") == "summary"), ["code"], SUMMARY_ITEMS)
     return keyed(as_fractions(wide, ["roe_r"]), listing).drop("code")
+
+
+@table(indicator_snapshots, listing_master)
+def mean_roe_decomposition(snapshots: DataFrame, listing: DataFrame) -> DataFrame:
+    """The same columns, each with the mean of all the distinct values that its item has had."""
+    return roe_decomposition(snapshots.select("feed", "code", "item", "value").distinct(), listing)

@@ -15,8 +15,9 @@ from issuerbook.operators.reshape import spread_newest_fetch
 from issuerbook.plans.companies.listings import keyed, listing_master
 from issuerbook.plans.financials.cells import with_value
 from issuerbook.plans.financials.earnings import main_statement, on_main_basis
-from issuerbook.plans.table import cell_history, code_bucket, history, table
+from issuerbook.plans.table import cell_history, company_table, history, table
 from issuerbook.sources.landing import PRODUCT_CELLS
+from issuerbook.sources.layout import BY_COMPANY_AND_YEAR
 from issuerbook.vocabulary import DOMESTIC, EXPORT
 
 # The subtotal of minor products. The rows below it break it down, and would count its sales twice.
@@ -99,13 +100,13 @@ def export_cells(cells: DataFrame, keep_equal_values: bool = False) -> DataFrame
     )
 
 
-@cell_history(export_cells, partition=code_bucket)
+@cell_history(export_cells, layout=BY_COMPANY_AND_YEAR)
 def export_history(cells: DataFrame) -> DataFrame:
     """The cells of the last fetch per product and date, on both bases."""
     return newest_fetch(cells, _EXPORT_ROW)
 
 
-@table(export_history, main_statement)
+@company_table(export_history, main_statement)
 def export_domestic_mix(cells: DataFrame, main: DataFrame) -> DataFrame:
     """Domestic and export shares side by side, per product and date on the main basis."""
     wide = spread_newest_fetch(cells, _EXPORT_ROW, _CHANNELS, label="channel")

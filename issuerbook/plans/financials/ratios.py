@@ -1,6 +1,6 @@
 """Financial ratios and investment indicators."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuerbook.functions.basis import plain_basis
@@ -12,8 +12,9 @@ from issuerbook.plans.companies.listings import active_companies
 from issuerbook.plans.companies.master import standard_classification
 from issuerbook.plans.financials.cells import usable_cells
 from issuerbook.plans.financials.earnings import main_statement, on_main_basis
-from issuerbook.plans.table import code_bucket, history, table
+from issuerbook.plans.table import company_table, history, table
 from issuerbook.sources.landing import FACT_CELLS
+from issuerbook.sources.layout import BY_COMPANY_AND_YEAR
 from issuerbook.vocabulary import ANNUAL, INVEST_ITEMS, PRIOR_YEAR_MARK, QUARTER, RATIO_ITEMS
 
 RATIO = ("code", "basis_header", "period", "item", "date_text")
@@ -21,27 +22,32 @@ RATIO = ("code", "basis_header", "period", "item", "date_text")
 LATEST_RATIO_ROWS = {"quarter": (QUARTER, 1), "year_ago": (QUARTER, 5), "ytd": (ANNUAL, 1), "annual": (ANNUAL, 2)}
 
 
+def ratio_item() -> Column:
+    """An item without the lead-in that indents a sub-item."""
+    return trim(after_last(trim("item"), NO_BREAK_SPACE))
+
+
 @table(FACT_CELLS)
 def ratio_cells(cells: DataFrame) -> DataFrame:
-    """The usable ratio cells of a delivery, without the lead-in that indents a sub-item."""
+    """The usable ratio cells of a delivery."""
     return usable_cells(cells, "ratio").select(
         "code",
         F.col("basis").alias("basis_header"),
         "period",
-        trim(after_last(trim("item"), NO_BREAK_SPACE)).alias("item"),
+        ratio_item().alias("item"),
         "date_text",
         "value",
         *PROVENANCE,
     )
 
 
-@history(ratio_cells, partition=code_bucket)
+@history(ratio_cells, layout=BY_COMPANY_AND_YEAR)
 def ratio_history(cells: DataFrame) -> DataFrame:
     """The newest unscaled number of every ratio, for all codes."""
     return newest(cells, RATIO)
 
 
-@table(ratio_history)
+@company_table(ratio_history)
 def dated_ratios(ratios: DataFrame) -> DataFrame:
     """The non-zero ratios, with prior-year items moved to their true date, where a first report may already be."""
     item, date_text = F.col("item"), F.col("date_text")
@@ -56,21 +62,21 @@ def dated_ratios(ratios: DataFrame) -> DataFrame:
     )
 
 
-@table(dated_ratios, main_statement)
+@company_table(dated_ratios, main_statement)
 def main_ratios(ratios: DataFrame, main: DataFrame) -> DataFrame:
     """The distinct values of every ratio on each company's main basis."""
     chosen = on_main_basis(ratios.withColumn("basis", plain_basis("basis_header")), main)
     return chosen.select("company_key", "period", "date_text", "basis", "item", "value").distinct()
 
 
-@table(main_ratios)
+@company_table(main_ratios)
 def ratio_series(ratios: DataFrame) -> DataFrame:
     """The ratios as columns. Where a first report and a prior-year figure differ, their mean is shown."""
     wide = spread(ratios, ["company_key", "period", "date_text", "basis"], RATIO_ITEMS)
     return as_fractions(wide, ["debt_ratio", "operating_margin", "roe"])
 
 
-@table(ratio_series)
+@company_table(ratio_series)
 def ratio_latest(series: DataFrame) -> DataFrame:
     """One row per company: the latest quarter, the fifth-latest, the year to date and the last full year."""
     periods = series.where(F.col("period").isin(QUARTER, ANNUAL)).repartition("company_key")
@@ -89,20 +95,20 @@ def invest_cells(cells: DataFrame) -> DataFrame:
     return usable_cells(cells, "invest").select("code", header, "item", "date_text", "value", *PROVENANCE)
 
 
-@history(invest_cells, partition=code_bucket)
+@history(invest_cells, layout=BY_COMPANY_AND_YEAR)
 def invest_history(cells: DataFrame) -> DataFrame:
     """The newest number of every investment indicator, for all codes, bases and items."""
     return newest(cells, ["code", "basis_header", "item", "date_text"])
 
 
-@table(invest_history, main_statement)
+@company_table(invest_history, main_statement)
 def main_invest_indicators(indicators: DataFrame, main: DataFrame) -> DataFrame:
     """Every investment indicator on each company's main basis."""
     chosen = on_main_basis(indicators.withColumn("basis", plain_basis("basis_header")), main)
     return chosen.select("company_key", "basis_header", "date_text", "basis", "item", "value")
 
 
-@table(main_invest_indicators, active_companies, standard_classification)
+@company_table(main_invest_indicators, active_companies, standard_classification)
 def invest_series(indicators: DataFrame, companies: DataFrame, classification: DataFrame) -> DataFrame:
     """The investment indicators as columns, with details for the companies that the overview covers."""
     wide = spread(indicators, ["company_key", "basis_header", "date_text", "basis"], INVEST_ITEMS)

@@ -7,8 +7,9 @@ from issuerbook.operators.newest import PROVENANCE, newest
 from issuerbook.operators.reshape import spread
 from issuerbook.plans.companies.listings import keyed, tracked_companies
 from issuerbook.plans.financials.cells import usable_cells
-from issuerbook.plans.table import code_bucket, history, table
+from issuerbook.plans.table import history, table
 from issuerbook.sources.landing import FACT_CELLS
+from issuerbook.sources.layout import BY_COMPANY_AND_YEAR
 from issuerbook.vocabulary import STATEMENT_ITEMS
 
 # An account name can occur twice in a statement, so its row in the grid is part of what identifies it.
@@ -21,7 +22,7 @@ def statement_cells(cells: DataFrame) -> DataFrame:
     return usable_cells(cells, "statement").select(*FIGURE, "value", *PROVENANCE)
 
 
-@history(statement_cells, tracked_companies, partition=code_bucket, has_roster=True)
+@history(statement_cells, tracked_companies, layout=BY_COMPANY_AND_YEAR)
 def statement_history(cells: DataFrame, tracked: DataFrame) -> DataFrame:
     """The newest number of every figure of the tracked companies."""
     return keyed(newest(cells, FIGURE), tracked, unmerged=True)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.functions.control import once
-from issuerbook.functions.dates import trade_month
 from issuerbook.functions.numbers import number, truncated, whole
 from issuerbook.operators.reshape import as_fractions, melt, stack
 from issuerbook.plans.companies.listings import keyed, tracked_companies
 from issuerbook.plans.table import history, table
 from issuerbook.sources.downloads import measures, records, states_no_value
 from issuerbook.sources.landing import DOWNLOAD_LINES, TRADING_CALENDAR
+from issuerbook.sources.layout import BY_TRADE_MONTH, by_value
 
 VALUATION_MEASURES = measures("valuation")
 # The name is part of the key: on the day of a renaming, the files show a company under both.
@@ -27,7 +27,7 @@ def delivered_files(lines: DataFrame) -> DataFrame:
     return lines.groupBy("folder", "file_name", "fetched_at").agg(F.max("line_no").alias("last_line"))
 
 
-@history(delivered_files, partition=lambda: F.col("folder"))
+@history(delivered_files, key=None, layout=by_value("folder"))
 def consumed_files(files: DataFrame) -> DataFrame:
     """The files whose content is safely stored, and which may therefore leave the landing folder."""
     return files.groupBy("folder", "file_name", "fetched_at").agg(F.max("last_line").alias("last_line"))
@@ -40,7 +40,7 @@ def delivered_highs(lines: DataFrame) -> DataFrame:
     return priced.withColumn("high_price", whole("high_price")).dropna()
 
 
-@history(delivered_highs, partition=trade_month)
+@history(delivered_highs, layout=BY_TRADE_MONTH)
 def high_history(highs: DataFrame) -> DataFrame:
     """Every distinct record price ever downloaded, for all codes."""
     return highs.distinct()
@@ -75,7 +75,7 @@ def valuation_lines(lines: DataFrame) -> DataFrame:
     return parsed.where(reduce(and_, (F.col(name).isNotNull() for name in VALUATION_MEASURES)))
 
 
-@history(valuation_lines, partition=trade_month)
+@history(valuation_lines, layout=BY_TRADE_MONTH)
 def valuation_history(lines: DataFrame) -> DataFrame:
     """The distinct lines of the last download run per day and company, for all codes.
 

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.functions.dates import trade_month
 from issuerbook.operators.lookup import lookup
 from issuerbook.operators.newest import greatest_row
 from issuerbook.plans.companies.listings import keyed, listing_master, tracked_companies
-from issuerbook.plans.table import history, table
+from issuerbook.plans.table import Snapshots, history, table
 from issuerbook.sources.landing import PRICE_RUNS
+from issuerbook.sources.layout import BY_TRADE_MONTH, by_value
 
 BAR = ("open_price", "high_price", "low_price", "close_price", "volume")
 
 
-@table(PRICE_RUNS, listing_master, partition=lambda: F.col("run_name"))
+@Snapshots.declaring(PRICE_RUNS, listing_master, layout=by_value("run_name"))
 def price_snapshots(runs: DataFrame, listing: DataFrame) -> DataFrame:
     """Each run's distinct bars of listed companies, as a snapshot under the run's name."""
     listed = keyed(runs.distinct(), listing, "name", unmerged=True)
@@ -26,7 +26,7 @@ def tracked_snapshots(snapshots: DataFrame, tracked: DataFrame) -> DataFrame:
     return lookup(snapshots, tracked, ["code"], "left_semi")
 
 
-@history(PRICE_RUNS, partition=trade_month)
+@history(PRICE_RUNS, layout=BY_TRADE_MONTH)
 def daily_prices(runs: DataFrame) -> DataFrame:
     """One bar per code and day, from the last run that delivered it, since later runs adjust prices."""
     return greatest_row(runs, ["code", "trade_date"], ["fetched_at"])

@@ -11,6 +11,7 @@ from issuerbook.plans.pages import figures, groups, products, texts
 from issuerbook.plans.pages.reading import read_together
 from issuerbook.plans.table import table
 from issuerbook.sources.landing import COMPANY_TEXTS, FACT_CELLS, GROUP_MEMBERS, LANDED_PAGES
+from issuerbook.sources.layout import by_value
 from issuerbook.vocabulary import EXPORT
 from issuerbook.workspace import staged
 
@@ -52,7 +53,7 @@ def fact_cells(pages: DataFrame, *feeds: str) -> DataFrame:
     return FACT_CELLS.conform(parsed_rows(pages, *feeds))
 
 
-@table(LANDED_PAGES, sorted_into=lambda: F.col("feed"))
+@table(LANDED_PAGES, layout=by_value("feed", gathered=False))
 def page_figure_cells(pages: DataFrame) -> DataFrame:
     """The cells of all pages that a full refresh merges."""
     return fact_cells(pages, "statement", "ratio", "invest", "earnings", "indicator")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from issuerbook.functions import html
 from issuerbook.functions.control import let, once
 from issuerbook.functions.dates import period_end
+from issuerbook.functions.html_tokens import tokenised
 from issuerbook.functions.numbers import number
 from issuerbook.functions.text import is_blank, trim
 from issuerbook.operators.reshape import stack
@@ -21,6 +22,7 @@ from issuerbook.plans.pages.reading import is_whole
 from issuerbook.plans.table import table
 from issuerbook.sources import landing
 from issuerbook.sources.downloads import LAYOUTS, measures, parsed_lines, states_no_value
+from issuerbook.sources.layout import by_value
 from issuerbook.vocabulary import FORECAST_MARK, MARKETS, PROVISIONAL_MARK
 
 # What providers print where they have no figure.
@@ -60,7 +62,7 @@ def download_rejects(lines: DataFrame) -> DataFrame:
     return stack(map(faults, LAYOUTS)).where(F.col("reason").isNotNull())
 
 
-@table(landing.FACT_CELLS, sorted_into=lambda: F.col("outcome"))
+@table(landing.FACT_CELLS, layout=by_value("outcome", gathered=False))
 def assessed_cells(cells: DataFrame) -> DataFrame:
     """Every figure cell with its `outcome`. Those that are `ok` have their `value`; the others are the quarantine."""
     outcome = (
@@ -181,7 +183,7 @@ def pages_to_refetch(pages: DataFrame, tracked: DataFrame) -> DataFrame:
     fault = (
         F.when(F.col("html").isNull(), "no_page")
         .when(~is_whole(), "cut_off")
-        .when(~let(html.markup("html"), _has_a_section), "no_sections")
+        .when(~let(tokenised("html"), _has_a_section), "no_sections")
     )
     attempts = pages.withColumn("reason", once(fault)).groupBy("code", "kind", "url").agg(
         F.count("*").alias("attempts"),

@@ -7,41 +7,40 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from issuerbook.sources.landing import Landed
+from issuerbook.sources.layout import BY_COMPANY, WHOLE, Layout
 
 Build = Callable[..., DataFrame]
-Partition = Callable[[], Column]
 
-CODE_BUCKETS = "spark.issuerbook.codeBuckets"
-
-
-def code_bucket() -> Column:
-    """The partition of a figure history. A page spans many years but one company, so it touches one bucket.
-
-    The session setting `CODE_BUCKETS` says how many there are. After a change, a history's next merge rewrites it.
-    """
-    return F.pmod(F.xxhash64("code"), F.lit(int(SparkSession.active().conf.get(CODE_BUCKETS, "16")))).cast("string")
+COMPANY = "code"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table that is built anew from its inputs; with a `partition`, only in the partitions they cover.
+    """A table that is built from its inputs, and stored in a `layout`.
 
-    `sorted_into` is for a column of few values that readers filter on: the table is replaced whole, and
-    each task writes one file per value, without a shuffle.
+    A table with a `key` is written only where its rows differ from the stored ones, and notes the keys of those.
+    The key `COMPANY` promises more: that each company's rows follow from that company's rows in the inputs with
+    the same key. Such a table is recomputed only for the companies that changed in its inputs. It may also look
+    up an input with another key, such as the industry, if it shows that column.
     """
 
     name: str
     build: Build
     inputs: tuple[Table | Landed, ...]
-    partition: Partition | None = None
-    sorted_into: Partition | None = None
+    key: str | None = None
+    layout: Layout = WHOLE
     write_options: Mapping[str, int | str] | None = None
 
+    @classmethod
+    def declaring(cls, *inputs: Table | Landed, **properties) -> Callable[[Build], Self]:
+        """A decorator that makes a function such a table."""
+        return lambda build: cls(build.__name__, build, inputs, **properties)
+
     def __call__(self, *frames: DataFrame, **options) -> DataFrame:
         return self.build(*frames, **options)
 
@@ -55,18 +54,30 @@ class Table:
         """Whether it is built from `other`, directly or not."""
         return any(one is other or isinstance(one, Table) and one.reads(other) for one in self.inputs)
 
+    def built_from(self, given: Mapping[Table | Landed, DataFrame]) -> DataFrame:
+        """Its rows, by way of all the tables between it and the `given` ones."""
+        return self(*(given[one] if one in given else one.built_from(given) for one in self.inputs))
+
+
+class Snapshots(Table):
+    """A table with one snapshot per partition. A delivery replaces the snapshots that it has rows for."""
+
+
+class Rollup(Table):
+    """The rows that its function picks from a partitioned table, such as the newest of each company.
+
+    Picking from the picked rows and further ones must give the same as picking from all. An update then
+    reads only the stored rollup and the partitions that changed.
+    """
+
 
-@dataclass(frozen=True, eq=False)
 class History(Table):
     """A table that accumulates. Its first input is a delivery, which it receives together with its own stored rows.
 
-    The function must give the same rows however deliveries are split, ordered or repeated, and treat each
-    `code` and each `partition` on its own, since a merge passes it only those that the delivery touches.
-    With `has_roster`, its only other input lists the companies that it keeps, and those that leave are dropped.
+    The function must give the same rows however deliveries are split, ordered or repeated. It must treat each
+    partition, and under the key `COMPANY` each company, on its own: a merge passes it only those concerned.
     """
 
-    has_roster: bool = False
-
     @property
     def delivery(self) -> Table | Landed:
         return self.inputs[0]
@@ -80,23 +91,21 @@ class CellHistory(History):
     """
 
 
-def table(
-    *inputs: Table | Landed,
-    partition: Partition | None = None,
-    sorted_into: Partition | None = None,
-    write_options: Mapping[str, int | str] | None = None,
-) -> Callable[[Build], Table]:
-    """Declare a `Table`."""
-    return lambda build: Table(build.__name__, build, inputs, partition, sorted_into, write_options)
+table = Table.declaring
+
+
+def company_table(*inputs: Table | Landed, layout: Layout = BY_COMPANY) -> Callable[[Build], Table]:
+    """Declare a `Table` that is kept up company by company."""
+    return Table.declaring(*inputs, key=COMPANY, layout=layout)
 
 
 def history(
-    *inputs: Table | Landed, partition: Partition | None = None, has_roster: bool = False
+    *inputs: Table | Landed, key: str | None = COMPANY, layout: Layout = BY_COMPANY
 ) -> Callable[[Build], History]:
     """Declare a `History`."""
-    return lambda build: History(build.__name__, build, inputs, partition, has_roster=has_roster)
+    return History.declaring(*inputs, key=key, layout=layout)
 
 
-def cell_history(cells: Table, partition: Partition | None = None) -> Callable[[Build], CellHistory]:
+def cell_history(cells: Table, layout: Layout = BY_COMPANY) -> Callable[[Build], CellHistory]:
     """Declare a `CellHistory`."""
-    return lambda build: CellHistory(build.__name__, build, (cells,), partition)
+    return CellHistory.declaring(cells, key=COMPANY, layout=layout)

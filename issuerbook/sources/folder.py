@@ -29,6 +29,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._at(name)))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths that a glob pattern matches."""
+        return [status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ()]
+
+    def size(self) -> int:
+        """The bytes of all files below it."""
+        return self._files.getContentSummary(self._at("")).getLength() if self.exists("") else 0
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the last file that a glob pattern matches, without fetching all the others from the JVM."""
         matches = self._files.globStatus(self._at(pattern))

@@ -4,27 +4,36 @@ Spark's overwrite deletes a table before it writes the new one, so a job could n
 table it reads nor survive a stop. Here every write goes to a fresh folder, and a small version file,
 created last, says which folders make up the table:
 
-    <table>/data/<id>/[part=<partition>/]*.parquet
+    <table>/data/write=<id>/[<partition column>=<value>/...]*.parquet
     <table>/versions/<number>.json
 
+Spark discovers the partition columns from the folders, so a filter on one reads only the folders concerned.
 Nothing is ever deleted. `Warehouse.superseded` lists what a retention policy may remove.
 """
 
 import json
+import threading
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from issuerbook.session import scratch_path
+from issuerbook.sources.bucketing import read_bucketed, write_bucketed
 from issuerbook.sources.folder import Folder
+from issuerbook.sources.layout import WHOLE, Layout
 
-_PARTITION = "part"
-_WHOLE_TABLE = ""
+CODE_BUCKETS = "spark.issuerbook.codeBuckets"
+
+Sources = Mapping[str, int | str | None]
+
+_FEWEST_BUCKETS = 8
+_BYTES_PER_BUCKET = 2**30
+_WRITE = "write"
 _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
@@ -36,16 +45,26 @@ _LOSSLESS_CSV = {
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the run that wrote it, its schema, the folder of each partition, and their rule."""
+    """One state of a table.
+
+    `folders` says where each partition lies. `schema` has the table's own `columns`, and then any further
+    partition columns. `stamp` is the number of the last version that changed a row, and `changes` lists the keys
+    whose rows this version changed, if they are known. `sources` has the stamps of what the table was built from.
+    """
 
     number: int
-    run_id: str | None
+    stamp: int
+    columns: list[str]
     schema: dict
+    layout: dict
+    n_buckets: int
     folders: dict[str, str]
-    layout: str | None = None
+    changes: list | None
+    sources: Sources
 
-    def is_partitioned_by(self, partition: Column) -> bool:
-        return self.layout == str(partition)
+    def partitions_in(self, buckets: Collection[int]) -> list[str]:
+        """The partitions of these buckets, in a table that is stored by company."""
+        return [partition for partition in self.folders if int(partition.partition("/")[0]) in buckets]
 
 
 class Warehouse:
@@ -53,79 +72,113 @@ class Warehouse:
 
     An instance sees each table as it was when first asked for, plus its own writes. If another
     writer has replaced the table since, writing fails instead of undoing that writer's work.
+    `landed_bytes` tells how large a new warehouse's first delivery is.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, landed_bytes: Callable[[], int] = int):
         self.spark = spark
         self.root = str(root) if root else scratch_path(spark, "warehouse")
         self.folder = Folder(spark, self.root)
+        self._landed_bytes, self._sizing = landed_bytes, threading.Lock()
+        self._n_buckets = int(spark.conf.get(CODE_BUCKETS, None) or 0)
         self._seen: dict[str, Version | None] = {}
-        self._opened: dict[tuple[str, int], DataFrame] = {}
+        self._opened: dict[tuple, DataFrame] = {}
+
+    @property
+    def n_buckets(self) -> int:
+        """The session's `CODE_BUCKETS`. Without that, the first delivery settles it at a bucket per gigabyte."""
+        with self._sizing:
+            if not self._n_buckets:
+                if not self.folder.exists("settings/buckets"):
+                    wanted = max(_FEWEST_BUCKETS, self._landed_bytes() // _BYTES_PER_BUCKET)
+                    self.folder.create_text("settings/buckets", str(wanted))
+                self._n_buckets = int(self.folder.read_text("settings/buckets"))
+        return self._n_buckets
 
     def version(self, name: str) -> Version | None:
         """The table's current version; None if it was never written."""
         if name not in self._seen:
-            self._seen.setdefault(name, self._latest(name))
+            file = self.folder.last_match(f"{name}/versions/*.json")
+            self._seen.setdefault(name, self.past_version(name, int(file.removesuffix(".json"))) if file else None)
         return self._seen[name]
 
+    def past_version(self, name: str, number: int) -> Version | None:
+        """A version by its number; None if its file has been cleared away."""
+        file = _version_file(name, number)
+        return Version(**json.loads(self.folder.read_text(file))) if self.folder.exists(file) else None
+
     def tables(self) -> list[str]:
         """The names of all stored tables."""
         return [name for name in self.folder.entries("") if self.version(name)]
 
     def create_views(self) -> None:
-        """Make every stored table available to `spark.sql` under its name."""
+        """Make every stored table available to `spark.sql` under its name, with its partition columns."""
         for name in self.tables():
-            self.read(name).createOrReplaceTempView(name)
+            self.scan(name).createOrReplaceTempView(name)
+
+    def has_layout(self, name: str, layout: Layout) -> bool:
+        """Whether the table is stored, in the folders that a write would choose now."""
+        version = self.version(name)
+        return bool(version) and (version.layout, version.n_buckets) == (asdict(layout), self._buckets_of(layout))
+
+    def partition(self, rows: DataFrame, layout: Layout) -> Column:
+        """The name of the partition that each row would go to."""
+        return layout.partition(rows, self._buckets_of(layout))
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or just the given partitions of it."""
+        rows = self.scan(name, partitions)
+        return rows.drop(*rows.columns[len(self.version(name).columns) :])
+
+    def scan(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like `read`, but also with the partition columns that are not the table's own, such as `year`."""
         version = self.version(name)
         if version is None:
             raise LookupError(f"no table {name} in {self.root}")
-        if partitions is not None:
-            return self._open(name, version, partitions)
-        if (name, version.number) not in self._opened:
-            self._opened[name, version.number] = self._open(name, version, version.folders)
-        return self._opened[name, version.number]
+        wanted = version.folders.keys() if partitions is None else version.folders.keys() & partitions
+        key = (name, version.stamp, frozenset(wanted))
+        if key not in self._opened:
+            self._opened[key] = self._open(name, version, sorted(map(version.folders.get, wanted)))
+        return self._opened[key]
 
     def replace(
         self,
         name: str,
         rows: DataFrame,
-        partition: Column | None = None,
+        layout: Layout = WHOLE,
         *,
-        cleared: Collection[str] = (),
+        cleared: Collection[str] | None = None,
         carried: DataFrame | None = None,
-        rebalance: bool = True,
-        run_id: str | None = None,
+        changes: list | None = None,
+        sources: Sources | None = None,
         options: Mapping[str, int | str] | None = None,
     ) -> DataFrame:
         """Make `rows` the table, and return the whole table as stored.
 
-        With a `partition`, only the partitions that rows fall into are swapped and the others kept, except that
-        those in `cleared` go even if no row falls into them. The rows are first brought together by partition, so
-        that files follow the size of the data and not the number of tasks, unless `rebalance` is off. `carried` rows
-        come from the table's own files, and are written as they lie. `options` are for the Parquet writer.
+        With `cleared`, only those partitions and the ones that rows fall into are swapped, and the others
+        kept. `carried` rows come from the table's own files, and are written as they lie. `changes` and
+        `sources` go into the `Version`, and `options` to the Parquet writer.
         """
-        base, folder = self.version(name), f"data/{uuid.uuid4().hex}"
-        written, folders = rows, {_WHOLE_TABLE: folder}
-        if partition is not None and rebalance:
-            written = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION).drop(_PARTITION)
-        if carried is not None:
-            written = written.unionByName(carried)
-        path, options = self.folder.path(f"{name}/{folder}"), options or {}
-        if partition is None:
-            written.write.options(**options).parquet(path)
+        base, folder, n_buckets = self.version(name), f"data/{_WRITE}={uuid.uuid4().hex}", self._buckets_of(layout)
+        written, path = layout.for_writing(rows, carried, n_buckets), self.folder.path(f"{name}/{folder}")
+        writer = written.write.options(**options or {}).partitionBy(layout.names())
+        if layout.clustered:
+            write_bucketed(self.spark, writer, path, n_buckets)
         else:
-            written.withColumn(_PARTITION, partition).write.options(**options).parquet(path, partitionBy=_PARTITION)
-            kept = {key: old for key, old in base.folders.items() if key not in cleared} if base else {}
-            folders = kept | self._partitions_in(name, folder)
-        layout = None if partition is None else str(partition)
-        version = Version(base.number + 1 if base else 1, run_id, rows.schema.jsonValue(), folders, layout)
-        self.folder.create_text(f"{name}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
-        self._seen[name] = version
+            writer.parquet(path)
+        kept = base.folders.keys() - cleared if base and cleared is not None else ()
+        folders = {partition: base.folders[partition] for partition in kept} | self._partitions(name, folder, layout)
+        number = base.number + 1 if base else 1
+        shape = (rows.columns, written.schema.jsonValue(), asdict(layout), n_buckets)
+        self._commit(name, Version(number, number, *shape, folders, changes, sources or {}))
         return self.read(name)
 
+    def confirm(self, name: str, sources: Sources) -> None:
+        """Note that the table as it stands is also what these sources give."""
+        base = self.version(name)
+        if base.sources != sources:
+            self._commit(name, replace(base, number=base.number + 1, changes=[], sources=sources))
+
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Write CSV files with a header to a new folder under `exports/<name>` and return its path.
 
@@ -139,19 +192,41 @@ class Warehouse:
         """Data folders that the current version does not use. Remove them only while no job is running."""
         version = self.version(name)
         in_use = set(version.folders.values()) if version else set()
-        partly_used = {folder.rpartition("/")[0] for folder in in_use} | {"data"}
+        partly_used = {folder.rsplit("/", up)[0] for folder in in_use for up in range(1, folder.count("/"))} | {"data"}
         written = {f"{parent}/{entry}" for parent in partly_used for entry in self.folder.entries(f"{name}/{parent}")}
         unused = (f"{name}/{folder}" for folder in sorted(written - in_use - partly_used))
         return [self.folder.path(folder) for folder in unused if self.folder.is_folder(folder)]
 
-    def _open(self, name: str, version: Version, partitions: Collection[str]) -> DataFrame:
-        folders = [self.folder.path(f"{name}/{folder}") for key, folder in version.folders.items() if key in partitions]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*folders)
+    def _buckets_of(self, layout: Layout) -> int:
+        return self.n_buckets if layout.by_company else 0
 
-    def _latest(self, name: str) -> Version | None:
-        file = self.folder.last_match(f"{name}/versions/*.json")
-        return Version(**json.loads(self.folder.read_text(f"{name}/versions/{file}"))) if file else None
+    def _commit(self, name: str, version: Version) -> None:
+        self.folder.create_text(_version_file(name, version.number), json.dumps(vars(version)))
+        self._seen[name] = version
 
-    def _partitions_in(self, name: str, folder: str) -> dict[str, str]:
-        entries = [entry for entry in self.folder.entries(f"{name}/{folder}") if entry.startswith(f"{_PARTITION}=")]
-        return {unquote(entry.partition("=")[2]): f"{folder}/{entry}" for entry in entries}
+    def _open(self, name: str, version: Version, folders: list[str]) -> DataFrame:
+        schema, layout, table = StructType.fromJson(version.schema), Layout(**version.layout), self.folder.path(name)
+        paths = [f"{table}/{folder}" for folder in folders]
+        if not (layout.names() and folders):
+            return self.spark.read.schema(schema).parquet(*paths)
+        discovered = StructType(list(schema)).add(_WRITE, StringType())
+        if layout.clustered:
+            below = [folder.removeprefix("data/") for folder in folders]
+            rows = read_bucketed(self.spark, f"{table}/data", below, discovered, version.n_buckets)
+        else:
+            rows = self.spark.read.schema(discovered).option("basePath", f"{table}/data").parquet(*paths)
+        texts = [name for name in version.columns if schema[name].dataType == StringType()]
+        return layout.as_written(rows, texts).select([f"`{name.replace('`', '``')}`" for name in schema.names])
+
+    def _partitions(self, name: str, folder: str, layout: Layout) -> dict[str, str]:
+        """The folder of each partition of a write."""
+        depth = len(layout.names())
+        leaves = (path.rsplit("/", depth)[1:] for path in self.folder.matches(f"{name}/{folder}{'/*=*' * depth}"))
+        return {
+            "/".join(unquote(level.partition("=")[2]) for level in levels): "/".join([folder, *levels])
+            for levels in leaves
+        }
+
+
+def _version_file(name: str, number: int) -> str:
+    return f"{name}/versions/{number:010d}.json"

@@ -7,8 +7,9 @@ from issuerbook.operators.newest import greatest_row, newest
 from issuerbook.plans.financials.cells import is_usable, with_value
 from issuerbook.plans.financials.statements import FIGURE, statement_cells
 from issuerbook.plans.pages.texts import page_profiles
-from issuerbook.plans.table import code_bucket, history, table
+from issuerbook.plans.table import history, table
 from issuerbook.sources.landing import FACT_CELLS, PRICE_RUNS
+from issuerbook.sources.layout import BY_COMPANY_AND_YEAR, WHOLE
 
 
 @history(page_profiles)
@@ -17,7 +18,7 @@ def latest_page_profiles(profiles: DataFrame) -> DataFrame:
     return greatest_row(profiles, ["code"], ["fetched_at", F.bitwise_not("page_id")])
 
 
-@history(statement_cells, partition=code_bucket)
+@history(statement_cells, layout=BY_COMPANY_AND_YEAR)
 def statement_figures(cells: DataFrame) -> DataFrame:
     """The newest number of every statement figure."""
     return newest(cells, FIGURE)
@@ -52,7 +53,7 @@ def running_feed_counts(cells: DataFrame) -> DataFrame:
     return counts.select("feed", "fetch_day", "cells", "usable_cells", share, "last_fetched_at")
 
 
-@history(running_feed_counts)
+@history(running_feed_counts, key=None, layout=WHOLE)
 def feed_quality(counts: DataFrame) -> DataFrame:
     """The highest running total per feed and day. Totals are replaced, not added, so a replay counts nothing twice."""
     return greatest_row(counts, ["feed", "fetch_day"], ["cells"])

@@ -22,12 +22,14 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # The samples are tiny, so time goes into compiling and setting up. These settings change no plan.
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.codegen.useIdInClassName": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
         },
@@ -53,13 +55,17 @@ def warehouse(tmp_path) -> str:
 @pytest.fixture
 def writes(spark, monkeypatch) -> list[tuple[str, str]]:
     """The path and physical plan of every Parquet table that is written from now on."""
-    written, write = [], DataFrameWriter.parquet
+    written = []
 
-    def noted(writer, path, *arguments, **options):
-        written.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
-        write(writer, path, *arguments, **options)
+    def noting(write):
+        def noted(writer, target, *arguments, **options):
+            written.append((options.get("path", target), writer._df._jdf.queryExecution().executedPlan().toString()))
+            write(writer, target, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+        return noted
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
     return written
 
 

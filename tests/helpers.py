@@ -84,6 +84,15 @@ def stop_before_storing(monkeypatch, name: str) -> None:
     monkeypatch.setattr(Run, "store", store_or_stop)
 
 
+def data_files(warehouse: Path | str) -> set[Path]:
+    """All data files of a warehouse, current or not, from the table's folder down."""
+    return {file.relative_to(warehouse) for file in Path(warehouse).rglob("*.parquet")}
+
+
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each raw table."""
     connection = duckdb.connect()

@@ -7,12 +7,21 @@ import pytest
 
 from issuerbook.cli import all_jobs
 from issuerbook.jobs import companies as company_jobs
-from issuerbook.jobs import financials, market, merge, quality
+from issuerbook.jobs import changes, financials, market, quality
 from issuerbook.jobs.run import Run
 from issuerbook.plans.financials import indicators, statements
-from issuerbook.plans.table import CODE_BUCKETS
-from issuerbook.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, at, cell, companies, land, landed_rows, specified, values
+from issuerbook.sources.warehouse import CODE_BUCKETS, Warehouse
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    cell,
+    companies,
+    land,
+    landed_rows,
+    specified,
+    stop_before_storing,
+    values,
+)
 
 # The merging jobs, and the raw table and feed that each one's deliveries arrive in.
 MERGING_JOBS = {
@@ -69,7 +78,7 @@ def test_a_merge_reads_and_rewrites_only_the_buckets_it_touches(spark, tmp_path,
     stored = Warehouse(spark, warehouse).read(history)
     assert values(stored, "code", "value") == sorted([(code, 1 + (code == "0")) for code in codes] * 2)
     untouched = [folder for bucket, folder in folders[1].items() if folders[0][bucket] == folder]
-    assert len(untouched) == len(folders[0]) - 1 > 10
+    assert len(untouched) == len(folders[0]) - 2 > 10
 
     # The other buckets are corrupted on purpose: a merge that so much as read them would fail.
     for file in (file for folder in untouched for file in Path(warehouse, history, folder).glob("*.parquet")):
@@ -96,20 +105,20 @@ def test_a_history_is_rewritten_when_its_buckets_change(spark, tmp_path, warehou
         cells = [cell("ratio", code, day, "ROE", str(day), "2024/12") for code in codes]
         history = financials.ratios_update(spark, land(tmp_path / codes, fact_cells=cells), warehouse)
     assert values(history, "code", "value") == [("A", 2), *((code, 1) for code in "BCDEF")]
-    assert set(Warehouse(spark, warehouse).version("ratio_history").folders) == {"0", "1"}
+    assert set(Warehouse(spark, warehouse).version("ratio_history").folders) == {"0/2024", "1/2024"}
 
 
-def test_a_company_leaves_even_if_a_stop_kept_its_arrival_from_being_noted(spark, tmp_path, warehouse, monkeypatch):
+def test_a_company_leaves_even_if_a_stop_came_between_the_lists_and_the_merge(spark, tmp_path, warehouse, monkeypatch):
     def update(codes: str, name: str):
         cells = [cell("statement", code, 1, "자산", "1", "2024/12") for code in codes]
         return financials.statements_update(
             spark, land(tmp_path / name, fact_cells=cells, **companies(*codes)), warehouse
         )
 
-    update("A", "first")
-    with monkeypatch.context() as patch:
-        patch.setattr("issuerbook.jobs.run.record_roster", lambda *_: None)
-        update("AB", "stopped")
+    update("AB", "first")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_before_storing(patch, "statement_history")
+        update("A", "stopped")
     assert values(update("A", "last"), "code") == [("A",)]
 
 
@@ -117,7 +126,7 @@ def test_a_company_leaves_even_if_a_stop_kept_its_arrival_from_being_noted(spark
 def test_other_companies_are_kept_whether_a_delivery_is_large_or_small(
     spark, tmp_path, warehouse, monkeypatch, few_companies
 ):
-    monkeypatch.setattr(merge, "FEW_COMPANIES", few_companies)
+    monkeypatch.setattr(changes, "FEW_COMPANIES", few_companies)
     for day, codes in enumerate(["AB", "A"], start=1):
         cells = [cell("statement", code, day, "자산", str(day), "2024/12") for code in codes]
         delivery = land(tmp_path / codes, fact_cells=cells, **companies("A", "B"))

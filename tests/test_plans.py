@@ -16,7 +16,7 @@ from issuerbook.plans.market import prices
 from issuerbook.plans.research import fundamentals
 from issuerbook.plans.table import Table
 from issuerbook.streaming import tables as streaming_tables
-from tests.helpers import RAW_TABLES, at, cell, companies, land
+from tests.helpers import RAW_TABLES, at, cell, companies, land, plan_of
 
 MODULES = [
     streaming_tables,
@@ -25,10 +25,6 @@ MODULES = [
 TABLES = {table for module in MODULES for table in vars(module).values() if isinstance(table, Table)}
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def run(spark, samples):
     """A run in which Spark takes no table for small, as at full size."""

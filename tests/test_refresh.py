@@ -94,7 +94,7 @@ def test_full_refresh_resumes_after_a_stop(spark, sample, with_pages_of, warehou
     assert {store.version(name).number for name in store.tables()} == {1}
 
     assert_published(spark, warehouse, refresh.full_refresh(spark, sample, warehouse), expected, histories)
-    assert Warehouse(spark, warehouse).version("statement_history").number == 2
+    assert {Warehouse(spark, warehouse).version(name).number for name in store.tables()} == {1}
 
 
 def test_company_page_refresh(spark, sample, with_pages_of, warehouse):

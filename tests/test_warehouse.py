@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from issuerbook.session import scratch_path
+from issuerbook.sources.layout import Layout, by_value
 from issuerbook.sources.warehouse import Warehouse
 from issuerbook.workspace import staged
 from tests.helpers import frame, values
@@ -45,8 +46,8 @@ def test_the_slower_of_two_writers_fails(spark, warehouse):
 
 
 def test_only_delivered_partitions_are_replaced(spark, warehouse):
-    store, run = Warehouse(spark, warehouse), F.col("run")
-    odd_names = ["", "../up", "a=b/c", "*", "{x}[1]", "50%", "가을 run"]
+    store, run = Warehouse(spark, warehouse), by_value("run")
+    odd_names = ["", "_", "007", "../up", "a=b/c", "*", "{x}[1]", "50%", "가을 run"]
     store.replace("bars", bars(spark, ("kept", 1), ("gone", 2), *((name, 3) for name in odd_names)), run)
     table = store.replace("bars", bars(spark, *((name, 4) for name in odd_names)), run, cleared=["gone"])
     assert values(table, "run", "price") == sorted([("kept", 1), *((name, 4) for name in odd_names)])
@@ -56,20 +57,20 @@ def test_only_delivered_partitions_are_replaced(spark, warehouse):
 def test_files_follow_the_partitions_and_not_the_tasks(spark, warehouse):
     for tasks in (2, 40):
         rows = spark.range(10_000).repartition(tasks, "id")
-        stored = Warehouse(spark, warehouse).replace("numbers", rows, (F.col("id") % 5).cast("string"))
+        stored = Warehouse(spark, warehouse).replace("numbers", rows, Layout({"fifth": "id % 5"}))
         assert len(stored.inputFiles()) == 5
 
 
 def test_empty_tables_keep_their_columns(spark, warehouse):
     store, empty = Warehouse(spark, warehouse), bars(spark)
-    for table in (store.replace("plain", empty), store.replace("parted", empty, F.col("run"))):
+    for table in (store.replace("plain", empty), store.replace("parted", empty, by_value("run"))):
         assert (table.dtypes, table.count()) == (empty.dtypes, 0)
 
 
 def test_superseded_folders_are_listed_but_kept(spark, warehouse):
     store = Warehouse(spark, warehouse)
     for runs in ("ab", "b", "b"):
-        store.replace("parted", bars(spark, *((run, 1) for run in runs)), F.col("run"))
+        store.replace("parted", bars(spark, *((run, 1) for run in runs)), by_value("run"), cleared=())
         store.replace("plain", bars(spark, (runs, 1)))
     for name in ("parted", "plain"):
         in_use = {Path(file.removeprefix("file://")) for file in store.read(name).inputFiles()}

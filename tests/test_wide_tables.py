@@ -5,16 +5,16 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from issuerbook.jobs import financials, quality
+from issuerbook.jobs import financials, quality, wide
 from issuerbook.jobs.companies import company_overview
 from issuerbook.plans.financials import dynamic
 from issuerbook.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows, cell, companies, land, rows_of, specified, values
+from tests.helpers import assert_same_rows, cell, companies, data_files, land, rows_of, specified, values
 
 
 def test_known_items_equal_the_fixed_tables(spark, samples, warehouse):
     folder = str(samples / "sf0.01")
-    financials.publish_dynamic_wide_tables(spark, folder, warehouse)
+    wide.publish_dynamic_wide_tables(spark, folder, warehouse)
     for table, result, headings in [
         ("wide_ratios", "ratio_series", {"roe": "ROE", "annualized_income": "순이익 (연율화)"}),
         ("wide_earnings", "earnings_series", {"eps": "EPS", "payout_ratio": "배당성향", "roe": "ROE"}),
@@ -24,8 +24,8 @@ def test_known_items_equal_the_fixed_tables(spark, samples, warehouse):
         ("wide_latest", "earnings_latest", {"net_margin_y": "순이익률_Y", "revenue_q_e": "매출액_Q (E)"}),
         ("wide_latest", "long_term_indicators", {"roe_last_y": "ROE_최근Y", "bps_last_q": "BPS (지분법)_최근Q"}),
     ]:
-        wide = Warehouse(spark, warehouse).read(table)
-        shown = wide.select("company_key", *(F.col(f"`{heading}`").alias(name) for name, heading in headings.items()))
+        rows = Warehouse(spark, warehouse).read(table)
+        shown = rows.select("company_key", *(F.col(f"`{heading}`").alias(name) for name, heading in headings.items()))
         fixed = [row for row in specified(result, folder) if any(row[name] is not None for name in headings)]
         assert_same_rows(shown.dropna(thresh=2), [{name: row[name] for name in shown.columns} for row in fixed])
 
@@ -37,18 +37,19 @@ def test_unknown_items_become_columns(spark, tmp_path, warehouse):
     cells += [cell("earnings", "A", 1, item, "7", "2024.12") for item in ("EPS(원)", "EPS(달러)")]
     cells.append(cell("earnings", "untracked", 1, "PER(배)", "7", "2024.12"))
     folder = land(tmp_path / "landing", fact_cells=cells, **companies("A"))
-    latest = financials.publish_dynamic_wide_tables(spark, folder, warehouse)
+    latest = wide.publish_dynamic_wide_tables(spark, folder, warehouse)
 
     (ratios,) = rows_of(Warehouse(spark, warehouse).read("wide_ratios").drop("company_key", "date_text", "basis"))
-    assert ratios == {"period": "연간", "ROE": 0.5, "a.b`c": 50, "period_": 50, "roe_": 50, "예대율": 0.5, "이익률 (연율화)": 50}
-    assert [name for name in latest.columns if "분기누적" not in name] == ["company_key", "EPS (달러)_Y", "EPS (원)_Y"]
+    assert ratios.pop("period") == "연간"
+    assert ratios == {"예대율": 0.5, "이익률 (연율화)": 50, "a.b`c": 50, "roe": 50, "ROE #5": 0.5, "period #6": 50}
+    assert [name for name in latest.columns if "분기누적" not in name] == ["company_key", "EPS_Y", "EPS (달러)_Y"]
 
 
 def test_thousands_of_items_are_dealt_over_several_tables(spark, tmp_path, warehouse):
     expected = {f"item {number}": number for number in range(2001)}
     cells = [cell("earnings", "A", 1, item, str(number), "2024.12") for item, number in expected.items()]
     many = land(tmp_path / "many", fact_cells=cells, **companies("A"))
-    (latest,) = rows_of(financials.publish_dynamic_wide_tables(spark, many, warehouse))
+    (latest,) = rows_of(wide.publish_dynamic_wide_tables(spark, many, warehouse))
     assert latest == {"company_key": "KOSPIA"} | {f"{item}_Y": number for item, number in expected.items()}
 
     def published() -> dict:
@@ -58,7 +59,7 @@ def test_thousands_of_items_are_dealt_over_several_tables(spark, tmp_path, wareh
         return {name: value for row in rows for name, value in row.items() if name.startswith("item")}
 
     assert published() == expected
-    financials.publish_dynamic_wide_tables(
+    wide.publish_dynamic_wide_tables(
         spark, land(tmp_path / "few", fact_cells=cells[:1], **companies("A")), warehouse
     )
     assert published() == {"item 0": 0}
@@ -71,10 +72,55 @@ def test_indicators_with_the_same_first_word_stay_apart(spark, tmp_path, warehou
     folder = land(tmp_path / "landing", fact_cells=cells, **companies("A"))
     financials.indicator_tables_update(spark, folder, warehouse)
     writes.clear()
-    latest = financials.publish_dynamic_wide_tables(spark, folder, warehouse)
+    latest = wide.publish_dynamic_wide_tables(spark, folder, warehouse)
     assert rows_of(latest) == [{"company_key": "KOSPIA", "주당 매출액_최근Y": 9000, "주당배당금_최근Y": 100}]
     pivots = [Path(path).parts[-3] for path, plan in writes if "주당 매출액" in plan]
-    assert pivots == ["wide_indicators", "wide_latest"]
+    assert sorted(pivots) == ["wide_indicators", "wide_latest"]
+
+
+def test_the_directory_lists_every_item_of_the_sample_at_its_published_place(spark, samples, warehouse):
+    folder = str(samples / "sf0.01")
+    entries, store = wide.item_directory(spark, folder, warehouse), Warehouse(spark, warehouse)
+    assert_same_rows(entries.drop("table_name", "column_name"), specified("numbered_items", folder))
+    places = values(entries, "table_name", "column_name")
+    assert len({(table, column.casefold()) for table, column in places}) == len(places)
+    for table in {table for table, _ in places}:
+        published = set(store.read(table).columns) - set(dynamic.ROW_COLUMNS)
+        assert published and published <= {column for home, column in places if home == table}
+
+
+def test_a_new_item_moves_and_renames_no_column_and_a_replay_changes_nothing(spark, tmp_path, warehouse, monkeypatch):
+    monkeypatch.setattr(dynamic, "ITEMS_PER_TABLE", 3)
+    # Made-up items. The later ones sort first, were fetched earlier, and ask for names that are taken.
+    first = [("A", "PER(배)"), ("untracked", "zeta"), ("A", "EPS(원)")]
+    later = [("A", "EPS"), ("A", "EPS #4"), ("A", " "), ("A", "Per(x)"), ("A", "zeta"), ("B", "PER(배)")]
+    cells = [
+        cell("earnings", code, 9 - number, item, str(number), f"{2001 + number}.12", row_id=number)
+        for number, (code, item) in enumerate(first + later)
+    ]
+    lists, columns = companies("A"), ("position", "item", "table_name", "column_name", "codes")
+    before = wide.item_directory(spark, land(tmp_path / "first", fact_cells=cells[:3], **lists), warehouse)
+    assert Warehouse(spark, warehouse).read("wide_earnings").drop(*dynamic.ROW_COLUMNS).columns == ["PER", "EPS"]
+
+    delivery = land(tmp_path / "later", fact_cells=cells[3:], **lists)
+    after = values(wide.item_directory(spark, delivery, warehouse), *columns)
+    assert [row[:-1] for row in after[:3]] == values(before, *columns[:-1])
+    assert after == [
+        (1, "PER(배)", "wide_earnings", "PER", 2),
+        (2, "zeta", "wide_earnings", "zeta", 2),
+        (3, "EPS(원)", "wide_earnings", "EPS", 1),
+        (4, "EPS", "wide_earnings_2", "EPS #4", 1),
+        (5, "EPS #4", "wide_earnings_2", "EPS #4 #5", 1),
+        (6, " ", "wide_earnings_2", "#6", 1),
+        (7, "Per(x)", "wide_earnings_3", "Per (x)", 1),
+    ]
+    store = Warehouse(spark, warehouse)
+    assert values(store.read("wide_earnings"), "PER", "zeta", "EPS") == [(None, None, 2), (None, 7, None), (0, None, None)]
+    assert values(store.read("wide_earnings_3"), "Per (x)") == [(6,)]
+
+    written = data_files(warehouse)
+    assert values(wide.item_directory(spark, delivery, warehouse), *columns) == after
+    assert data_files(warehouse) == written
 
 
 def test_earnings_slices_lack_their_empty_columns(spark, tmp_path, warehouse):
