@@ -1,10 +1,12 @@
 """Small file operations on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,12 @@ class Folder:
         matches = self._files.globStatus(self._at(pattern))
         return matches[-1].getPath().getName() if matches else None
 
+    def fingerprint(self, names: Iterable[str]) -> str | None:
+        """A short text that changes when a file under these names is added, removed or rewritten. It opens none."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([self.path(name) for name in names])
+        return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
         try:

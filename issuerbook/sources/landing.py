@@ -117,10 +117,8 @@ class Landing:
 
     def fingerprint(self) -> str:
         """A short text that changes when a file of a raw table is added, removed or rewritten. No file is opened."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         tables = [entry for entry in self.folder.entries("") if entry.endswith((".parquet", ".csv"))]
-        files = reader.load([self.folder.path(entry) for entry in tables])
-        return files.select(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+        return self.folder.fingerprint(tables)
 
     def _entry(self, table: Landed) -> str:
         """The name under which a table was landed, or else the one under which it is expected."""
