@@ -1,5 +1,6 @@
 """NumPy building blocks for the functions that run over batches of rows."""
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple, Self
 
@@ -56,6 +57,10 @@ class Lists(NamedTuple):
         lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
         return cls(lists.flatten().to_numpy().view(np.uint64), bounds_of(lists.value_lengths().to_numpy()))
 
+    @classmethod
+    def from_matrix(cls, matrix: np.ndarray) -> Self:
+        return cls(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
     def to_arrow(self) -> pa.ListArray:
         """As a column of `array<bigint>`."""
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values.view(np.int64))
@@ -69,6 +74,9 @@ class Lists(NamedTuple):
         """The row of each value."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.sizes)
 
+    def each(self) -> Iterator[list[int]]:
+        return (self.values[start:end].tolist() for start, end in pairwise(self.bounds.tolist()))
+
     def where(self, kept: np.ndarray) -> "Lists":
         return Lists(self.values[kept], bounds_of(kept)[self.bounds])
 

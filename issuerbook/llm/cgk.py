@@ -14,7 +14,9 @@ import numpy as np
 from issuerbook.llm.arrays import mix, random_odd
 
 _SAMPLED_POSITIONS = 4
-_TRIALS = 600
+_TRIALS_PER_PATTERN = 300
+# How many symbols a replacement, an insertion and a deletion take out and put in.
+_OPERATIONS = ((1, 1), (0, 1), (1, 0))
 _WALKS_PER_TRY = 8
 _MOST_WALKS = 4096
 _KEYS_AT_A_TIME = 1 << 14
@@ -27,41 +29,48 @@ class Walks(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def drawn(cls, size: int, count: int, seed: int) -> Self:
+    def drawn(cls, size: int, count: int, seed: int, samples: int = _SAMPLED_POSITIONS) -> Self:
         """Walks over `size` symbols, which take twice as many steps on average. Samples are spread over the steps."""
         coins, weights, places = random_odd(seed, count, 3, 2 * size).transpose(1, 2, 0)
-        stretch = 2 * size // _SAMPLED_POSITIONS
-        within = (places[:_SAMPLED_POSITIONS] >> 32).view(np.int64) % stretch
+        stretch = 2 * size // samples
+        within = (places[:samples] >> 32).view(np.int64) % stretch
         sampled = np.zeros(coins.shape, bool)
-        sampled[stretch * np.arange(_SAMPLED_POSITIONS)[:, None] + within, np.arange(count)] = True
+        sampled[stretch * np.arange(samples)[:, None] + within, np.arange(count)] = True
         return cls(coins.copy(), weights * sampled)
 
     @classmethod
     def for_recall(cls, size: int, edits: int, recall: float, seed: int) -> Self:
-        """Enough walks that a sequence and a copy with `edits` random edits share a key with probability `recall`.
+        """Enough walks that a sequence and a copy with `edits` edits share a key with probability `recall`.
 
         The known bounds on the embedding are far too loose to size an index, so this is measured on trials.
+        The worst pattern of edits decides, and may miss only half as often as allowed, as a margin for chance.
         """
-        originals, copies = _edited_pairs(size, edits, seed)
+        if not edits:
+            return cls.drawn(size, 1, seed, samples=2 * size)
+        originals, copies, patterns = _edited_pairs(size, edits, seed)
         for count in range(_WALKS_PER_TRY, _MOST_WALKS + 1, _WALKS_PER_TRY):
             walks = cls.drawn(size, count, seed)
             latest = cls(*(table[:, -_WALKS_PER_TRY:] for table in walks))
             missed = (latest.keys(originals) != latest.keys(copies)).all(axis=1)
-            originals, copies = originals[missed], copies[missed]
-            if len(originals) <= (1 - recall) * _TRIALS:
+            originals, copies, patterns = originals[missed], copies[missed], patterns[missed]
+            if np.bincount(patterns, minlength=1).max() <= (1 - recall) / 2 * _TRIALS_PER_PATTERN:
                 return walks
         raise ValueError(f"a recall of {recall} is out of reach for {edits} edits in {size} words")
 
+    @property
+    def n_walks(self) -> int:
+        return self.coins.shape[1]
+
     def keys(self, sequences: np.ndarray) -> np.ndarray:
         """The key of each row of symbols under each walk. Equal rows, as repetitive text has many, are walked once."""
         hashes = (sequences * random_odd(0, sequences.shape[1])).sum(axis=1)
         _, distinct, copies = np.unique(hashes, return_index=True, return_inverse=True)
-        parts = np.array_split(distinct, len(distinct) * self.coins.shape[1] // _KEYS_AT_A_TIME + 1)
+        parts = np.array_split(distinct, len(distinct) * self.n_walks // _KEYS_AT_A_TIME + 1)
         return np.concatenate([self._walked(sequences[part]) for part in parts])[copies]
 
     def _walked(self, sequences: np.ndarray) -> np.ndarray:
         symbols = np.pad(sequences, [(0, 0), (0, 1)])
-        at = np.repeat(np.arange(len(symbols))[:, None] * symbols.shape[1], self.coins.shape[1], axis=1)
+        at = np.repeat(np.arange(len(symbols))[:, None] * symbols.shape[1], self.n_walks, axis=1)
         keys = np.zeros(at.shape, np.uint64)
         for coins, weights in zip(self.coins, self.weights):
             written = symbols.take(at)
@@ -71,15 +80,25 @@ class Walks(NamedTuple):
         return mix(keys + self.coins[0])
 
 
-def _edited_pairs(size: int, edits: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Random sequences, and as many symbols of each after random replacements, insertions and deletions."""
-    originals = random_odd(seed + 1, _TRIALS, size + edits)
-    copies = originals.tolist()
-    for copy, draws in zip(copies, random_odd(seed + 2, _TRIALS, edits).tolist()):
-        for symbol in draws:
-            at, (dropped, inserted) = (symbol >> 32) % size, ((1, 1), (0, 1), (1, 0))[symbol % 3]
-            copy[at : at + dropped] = [symbol] * inserted
-    return originals[:, :size], np.array([copy[:size] for copy in copies], np.uint64)
+def _edited_pairs(size: int, edits: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Random sequences, as many symbols of each after editing, and the number of its pattern of edits.
+
+    A pattern applies one operation throughout, so that shifts add up: in one run at any place, or evenly spread.
+    """
+    runs = [range(first, first + edits) for first in range(max(size - edits, 0) + 1)]
+    spread = [[(2 * edit + 1) * size // (2 * edits) for edit in range(edits)]]
+    spread += [[(edit + 1) * size // (edits + 1) for edit in range(edits)]]
+    # A trial's symbols are the sequence, what follows it in a text, and those that the edits bring in.
+    foreign, picks = size + edits, []
+    for places in runs + spread:
+        for dropped, inserted in _OPERATIONS:
+            pick = list(range(foreign))
+            for edit, at in enumerate(reversed(places)):
+                pick[at : at + dropped] = [foreign + edit] * inserted
+            picks.append(pick[:size])
+    patterns = np.repeat(np.arange(len(picks)), _TRIALS_PER_PATTERN)
+    symbols = random_odd(seed + 1, len(patterns), foreign + edits)
+    return symbols[:, :size], np.take_along_axis(symbols, np.array(picks)[patterns], axis=1), patterns
 
 
 def closest_passage(pattern: list[int], text: list[int]) -> tuple[int, int]:

@@ -1,70 +1,105 @@
 """Finding benchmark items in a corpus, also where they were edited.
 
-Items and the item-sized windows of a text, one at every word, are hashed by repeated CGK walks (see
-`cgk`). A window that shares a key with an item is a candidate, and the exact edit distance from the
-whole item to the text around it decides. Windows with too few word pairs of the items of their
-size to be near any of them are not walked, which loses nothing.
-
-The benchmark is the query set. It is indexed in blocks of bounded size, and each block is broadcast
-and held against the whole corpus, so the search itself shuffles no text.
+1. Items are hashed by repeated CGK walks (see `cgk`), a longer item piece by piece. One of its pieces has no
+   more than its share of the edits, so a dropped or added clause hides no item.
+2. One scan of the corpus hashes the windows of those sizes, one at every word, in the same way. A window
+   with too few word triples of the benchmark to be near any piece is not walked, which loses nothing.
+3. The keys of windows and of pieces are joined, and the exact edit distance from the whole item to the
+   words around the window decides.
+
+The benchmark may have any size: it stays in Spark, and only two Bloom filters of bounded size are broadcast.
+Of the corpus, only the words around promising windows are shuffled.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.llm.arrays import HashIndex, Lists, bounds_of
+from issuerbook.llm.arrays import Lists, bounds_of, ranges, run_starts
 from issuerbook.llm.cgk import Walks, closest_passage
 from issuerbook.llm.corpus import attach, identified, row_identity, without
+from issuerbook.llm.hash_filter import HashFilter
 from issuerbook.llm.shipping import broadcast
 from issuerbook.llm.staging import stage
-from issuerbook.llm.words import gram_hashes, plain_words, text_function
-from issuerbook.workspace import workspace
+from issuerbook.llm.words import gram_hashes, plain_words, row_slices, text_function
+from issuerbook.workspace import tidy
 
-# An item is looked for with the largest of these windows that fits it, and a longer item piece by piece.
-_WINDOW_SIZES = (2, 3, 4, 5, 6, 8, 10, 12, 14, 17, 20, 24, 29, 35, 42, 52, 64)
+# An item is cut into the fewest pieces that these sizes allow, and a window has the size of a piece.
+_PIECE_SIZES = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14]
+_LONGEST_GRAM = 3
 _KEYS_AT_A_TIME = 1 << 19
-_LEAKS = "array<struct<item_id: bigint, item_words: int, edits: int, end_word: bigint>>"
+
+_ROW = ["doc_id", "version"]
+_EXCERPT = [*_ROW, "first", "last"]
+_PIECES = "item bigint, offset bigint, grams array<bigint>, keys array<bigint>"
+_EXCERPTS = (
+    "doc_id bigint, version int, first bigint, last bigint, "
+    "words array<bigint>, starts array<bigint>, keys array<bigint>"
+)
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """A text leaks an item if a passage of it is within `edit_share` times the item's words in word edits.
 
-    Case, punctuation and spacing are ignored. Items of fewer than `min_words` words are too unspecific to
-    look for. A passage with the most edits allowed is found with probability `recall`, and an unedited
-    one always. `block_chars` bounds the part of the benchmark that is broadcast at a time.
+    Case, punctuation and spacing are ignored, and in scripts without spaces each character is a word. A passage
+    with the most edits allowed, scattered or in one run, is found with probability `recall` at least, and an
+    unedited one always. `filter_bytes` bounds each of the two broadcasts, and affects only speed.
     """
 
     edit_share: float = 0.2
-    min_words: int = 8
     recall: float = 0.95
     seed: int = 0
-    block_chars: int = 4 << 20
+    filter_bytes: int = 32 << 20
 
     def __post_init__(self):
-        if not 0 <= self.edit_share < 1 or self.min_words < _WINDOW_SIZES[0]:
-            raise ValueError(f"edit_share must lie in [0, 1), and min_words be at least {_WINDOW_SIZES[0]}")
+        if not (0 <= self.edit_share < 1 and 0 < self.recall < 1):
+            raise ValueError("edit_share must lie in [0, 1), and recall in (0, 1)")
 
     def edits_allowed(self, n_words: int) -> int:
         return math.floor(round(self.edit_share * n_words, 9))
 
 
+class _Scheme(NamedTuple):
+    """How the pieces of one `size` are looked for. Their items end within `reach` words of a window's start."""
+
+    size: int
+    edits: int
+    reach: int
+    walks: Walks
+
+    @property
+    def gram(self) -> int:
+        """So many neighbouring words of a piece are sure to stay together."""
+        return min(max(self.size // (self.edits + 1), 1), _LONGEST_GRAM)
+
+    @property
+    def intact_grams(self) -> int:
+        """An edit spoils only the grams that hold it."""
+        return self.size - self.gram + 1 - self.gram * self.edits
+
+    def steps(self, n_sequences: int) -> Iterator[slice]:
+        step = _KEYS_AT_A_TIME // self.walks.n_walks
+        return (slice(first, first + step) for first in range(0, n_sequences, step))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add `leaks`: the items of `benchmark` (`item_id`, `text`) that each text holds, by `item_id`.
 
     A leak has `item_id`, `item_words`, the fewest `edits`, and the `end_word` of the first passage with
-    that few. Null and empty texts get an empty list, as every text does under an empty benchmark. Null
-    items are skipped, a repeated item counts once, and null ids are ids like any other. Repeated rows get
-    the same list.
+    that few. Every item that has a word is looked for, so `item_words` tells how specific a leak is.
+
+    Texts and items of any length are searched whole. Null and empty texts get an empty list, as every text
+    does under an empty benchmark. A repeated item counts once, and null ids are ids like any other. Repeated
+    rows get the same list.
     """
     found = attach(docs, _leaks(docs, benchmark, rule), row_identity())
     return found.withColumn("leaks", F.coalesce("leaks", F.array()))
@@ -75,115 +110,138 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return without(docs, _leaks(docs, benchmark, rule), row_identity())
 
 
+@tidy
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    spark = docs.sparkSession
-    found = [identified(docs, F.explode(F.lit(None).cast(_LEAKS)).alias("leak")).limit(0)]
-    with workspace() as work:
-        for block in _blocks(benchmark, rule.block_chars):
-            index = broadcast(spark, BenchmarkIndex(block, rule))
-            search = text_function(lambda texts, index=index: index.value.search(texts), _LEAKS)
-            found.append(stage(identified(docs, F.explode(search("text")).alias("leak"))))
-            index.destroy()
-        per_text = reduce(DataFrame.unionByName, found).groupBy("doc_id", "version")
-        return work.keep(stage(per_text.agg(F.sort_array(F.collect_set("leak")).alias("leaks"))))
-
-
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int | None, str]]]:
-    items = benchmark.where(F.col("text").isNotNull()).select(F.col("item_id").cast("long"), "text")
-    block, size = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and size + len(text) > block_chars:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    if block:
-        yield block
-
-
-class _Windows(NamedTuple):
-    """The indexed windows of one size: the `items` they are from, at which `offsets`, their word pairs and keys."""
-
-    size: int
-    edits: int
-    walks: Walks
-    items: np.ndarray
-    offsets: np.ndarray
-    pairs: HashIndex
-    keys: HashIndex
-
-
-class BenchmarkIndex:
-    """Some benchmark items, ready to be looked for."""
-
-    def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule):
-        self._rule, self._ids = rule, [item_id for item_id, _ in items]
-        self._words = words = plain_words(pa.array([text for _, text in items], pa.string())).hashes
-        places, edits = defaultdict(list), defaultdict(int)
-        for item, n_words in enumerate(words.sizes.tolist()):
-            if n_words >= rule.min_words:
-                pieces = math.ceil(n_words / _WINDOW_SIZES[-1])
-                size = max(size for size in _WINDOW_SIZES if size <= n_words // pieces)
-                places[size] += [(item, offset) for offset in (*range(0, n_words - size, size), n_words - size)]
-                # Of an item's windows that don't overlap, one has no more than its share of the edits.
-                edits[size] = max(edits[size], rule.edits_allowed(n_words) // (n_words // size))
-        self._windows = [self._indexed(size, edits[size], *np.array(places[size]).T) for size in sorted(places)]
-
-    def _indexed(self, size: int, edits: int, items: np.ndarray, offsets: np.ndarray) -> _Windows:
-        walks = Walks.for_recall(size, edits, self._rule.recall, self._rule.seed)
-        sequences = self._words.values[(self._words.bounds[items] + offsets)[:, None] + np.arange(size)]
-        pairs = HashIndex(gram_hashes(sequences.ravel(), 2))
-        return _Windows(size, edits, walks, items, offsets, pairs, HashIndex(walks.keys(sequences).ravel()))
-
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The leaks of each text."""
-        words, best = plain_words(texts).hashes, {}
-        for row, item, start, end in self._regions(words):
-            pattern = self._words.values[slice(*self._words.bounds[item : item + 2])].tolist()
-            edits, length = closest_passage(pattern, words.values[start:end].tolist())
-            if edits <= self._rule.edits_allowed(len(pattern)):
-                leak = (len(pattern), edits, start + length - int(words.bounds[row]))
-                best[row, item] = min(best.get((row, item), leak), leak)
-        leaks = [[] for _ in range(len(texts))]
-        for (row, item), leak in best.items():
-            leaks[row].append((self._ids[item], *leak))
-        fields = {"item_id": pa.int64(), "item_words": pa.int32(), "edits": pa.int32(), "end_word": pa.int64()}
-        return pa.array(leaks, pa.list_(pa.struct(fields)))
-
-    def _regions(self, words: Lists) -> list[list[int]]:
-        """`[row, item, start, end]` for the stretches of `words` where an item may lie. Overlapping ones are merged."""
-        pairs, item_sizes = gram_hashes(words.values, 2), self._words.sizes
-        candidates = {found for windows in self._windows for found in _candidates(windows, words, pairs)}
-        regions = []
-        for row, item, item_start in sorted(candidates):
-            slack = self._rule.edits_allowed(item_sizes[item])
-            start = int(max(item_start - slack, words.bounds[row]))
-            end = int(min(item_start + item_sizes[item] + slack, words.bounds[row + 1]))
-            if regions and regions[-1][:2] == [row, item] and start <= regions[-1][3]:
-                regions[-1][3] = end
-            else:
-                regions.append([row, item, start, end])
-        return regions
-
-
-def _candidates(windows: _Windows, words: Lists, pairs: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """`(row, item, where the item would start)` for each window of `words` that shares a key with an item's."""
-    # An edit spoils at most two of a window's pairs of neighbouring words.
-    size, n_words, known_pairs = windows.size, len(words.values), bounds_of(windows.pairs.may_hold(pairs))
-    before_end = np.pad(known_pairs, (0, size), "edge")[size - 1 : size - 1 + n_words]
-    needed = size - 1 - 2 * windows.edits
-    starts = np.flatnonzero(before_end - known_pairs[:n_words] >= needed)
-    rows = np.searchsorted(words.bounds, starts, "right") - 1
-    ends = np.minimum(starts + size, words.bounds[rows + 1])
-    within_text = known_pairs[ends - 1] - known_pairs[starts] >= needed
-    starts, rows, ends = starts[within_text], rows[within_text], ends[within_text]
-
-    n_walks = windows.walks.coins.shape[1]
-    step = _KEYS_AT_A_TIME // n_walks
-    for first in range(0, len(starts), step):
-        places = starts[first : first + step, None] + np.arange(size)
-        sequences = words.values.take(places, mode="clip") * (places < ends[first : first + step, None])
-        probes, entries = windows.keys.find(windows.walks.keys(sequences).ravel())
-        probes, entries = first + probes // n_walks, entries // n_walks
-        item_starts = starts[probes] - windows.offsets[entries]
-        yield from zip(rows[probes].tolist(), windows.items[entries].tolist(), item_starts.tolist())
+    items = stage(_items(benchmark, rule))
+    schemes = _schemes(items, rule)
+    pieces = stage(items.select("item", "size", "pattern").mapInArrow(partial(_pieces, schemes), _PIECES))
+    known = [HashFilter.of(pieces, F.explode(name), rule.filter_bytes) for name in ("grams", "keys")]
+    filters = broadcast(docs.sparkSession, known)
+    try:
+        excerpts = stage(identified(docs, "text").mapInArrow(partial(_scan, schemes, filters), _EXCERPTS))
+    finally:
+        filters.destroy()
+
+    closest = _verified(excerpts, pieces, items).groupBy(*_ROW, "item").agg(F.min("leak").alias("leak"))
+    return stage(closest.groupBy(*_ROW).agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+
+
+def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each distinct `item`: its hashed words as a `pattern`, the edits `allowed`, and the `size` of its pieces."""
+    pattern = text_function(lambda texts: plain_words(texts).hashes.to_arrow(), "array<bigint>")("text")
+    n_words = F.size("pattern")
+    per_piece = n_words / F.ceil(n_words / _PIECE_SIZES[-1])
+    distinct = benchmark.select(F.col("item_id").cast("long"), pattern.alias("pattern")).distinct()
+    return distinct.where(n_words > 0).withColumns(
+        {
+            "item": F.xxhash64("item_id", "pattern"),
+            "item_words": n_words,
+            "allowed": F.floor(F.round(rule.edit_share * n_words, 9)),
+            "size": F.array_max(F.filter(F.lit(_PIECE_SIZES), lambda size: size <= per_piece)),
+        }
+    )
+
+
+def _schemes(items: DataFrame, rule: LeakRule) -> list[_Scheme]:
+    # Of an item's pieces that don't overlap, one has no more than its share of the edits.
+    share = F.call_function("div", "allowed", F.call_function("div", "item_words", "size"))
+    needs = items.groupBy("size").agg(F.max(share), F.max(F.col("item_words") + F.col("allowed"))).collect()
+    return [
+        _Scheme(size, edits, reach, Walks.for_recall(size, edits, rule.recall, rule.seed))
+        for size, edits, reach in sorted(needs)
+    ]
+
+
+def _verified(excerpts: DataFrame, pieces: DataFrame, items: DataFrame) -> DataFrame:
+    """A `leak` for each excerpt and item that share a key, if the words around those windows are near enough."""
+    # Wrapped in a struct, a null id joins like any other.
+    excerpts = excerpts.withColumn("excerpt", F.struct(*_EXCERPT))
+    windows = excerpts.select("excerpt", F.inline(F.arrays_zip(F.col("keys").alias("key"), "starts")))
+    item_start = F.col("starts") - F.col("offset")
+    candidates = (
+        windows.join(pieces.select("item", "offset", F.explode("keys").alias("key")), "key")
+        .groupBy("excerpt", "item")
+        .agg(F.min(item_start).alias("earliest"), F.max(item_start).alias("latest"))
+    )
+    start = F.greatest(F.col("earliest") - F.col("allowed"), "first")
+    length = F.col("latest") + F.col("item_words") + F.col("allowed") - start
+    region = F.slice("words", (start - F.col("first") + 1).cast("int"), length.cast("int"))
+    passages = F.arrow_udf(_passages_within, "array<struct<edits: int, end: bigint>>")("pattern", region, "allowed")
+    near = candidates.join(items, "item").join(excerpts.drop("starts", "keys"), "excerpt")
+    leak = F.struct("item_id", "item_words", "edits", (start + F.col("end")).alias("end_word"))
+    return near.select("*", F.inline(passages)).select(*_ROW, "item", leak.alias("leak"))
+
+
+def _pieces(schemes: Sequence[_Scheme], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of items lie end to end, but for the last, which ends with its item."""
+    for batch in batches:
+        for scheme in schemes:
+            items, size = batch.filter(batch["size"].to_numpy() == scheme.size), scheme.size
+            words = Lists.from_arrow(items["pattern"])
+            counts = -(-words.sizes // size)
+            rows = np.repeat(np.arange(len(items)), counts)
+            offsets = np.minimum(size * ranges(0, counts), words.sizes[rows] - size)
+            grams = gram_hashes(words.values, scheme.gram)
+            for some in scheme.steps(len(rows)):
+                places = (words.bounds[rows[some]] + offsets[some])[:, None] + np.arange(size)
+                yield pa.record_batch(
+                    {
+                        "item": items["item"].take(rows[some]),
+                        "offset": offsets[some],
+                        "grams": Lists.from_matrix(grams[places[:, : size - scheme.gram + 1]]).to_arrow(),
+                        "keys": Lists.from_matrix(scheme.walks.keys(words.values[places])).to_arrow(),
+                    }
+                )
+
+
+def _scan(
+    schemes: Sequence[_Scheme], filters: Broadcast[list[HashFilter]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The excerpts of the texts around their windows that may share a key with a piece."""
+    (known_grams, known_keys), grams = filters.value, {scheme.gram for scheme in schemes}
+    for rows, texts in row_slices(batches):
+        words = plain_words(texts).hashes
+        known = {gram: np.flatnonzero(known_grams.may_hold(gram_hashes(words.values, gram))) for gram in grams}
+        for scheme in schemes:
+            promising = _promising_starts(scheme, known[scheme.gram])
+            for some in scheme.steps(len(promising)):
+                starts, keys = _known_keys(scheme, words, promising[some], known_keys)
+                if len(keys):
+                    yield _excerpts(rows.select(_ROW), words, starts, keys, scheme.reach)
+
+
+def _promising_starts(scheme: _Scheme, known: np.ndarray) -> np.ndarray:
+    """Where the windows start that hold enough of the grams at the ascending places `known`."""
+    earliest = known[scheme.intact_grams - 1 :] - (scheme.size - scheme.gram)
+    counts = np.maximum(known[: len(earliest)] - earliest + 1, 0)
+    starts = np.unique(ranges(earliest, counts))
+    return starts[starts >= 0]
+
+
+def _known_keys(scheme: _Scheme, words: Lists, starts: np.ndarray, known: HashFilter) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of these windows that a piece may have, each with its window's start. A window ends with its text."""
+    places = starts[:, None] + np.arange(scheme.size)
+    inside = places < words.bounds[np.searchsorted(words.bounds, starts, "right"), None]
+    keys = scheme.walks.keys(words.values.take(places, mode="clip") * inside)
+    windows, walks = np.nonzero(known.may_hold(keys))
+    return starts[windows], keys[windows, walks]
+
+
+def _excerpts(rows: pa.RecordBatch, words: Lists, starts: np.ndarray, keys: np.ndarray, reach: int) -> pa.RecordBatch:
+    """The windows that start within the same `reach` words of a text, with its words from `first` up to `last`."""
+    texts = np.searchsorted(words.bounds, starts, "right") - 1
+    starts = starts - words.bounds[texts]
+    opens = run_starts(texts) | run_starts(starts // reach)
+    texts, bounds = texts[opens], np.append(np.flatnonzero(opens), len(starts))
+    first = np.maximum(starts[opens] - reach, 0)
+    last = np.minimum(starts[bounds[1:] - 1] + reach, words.sizes[texts])
+    around = Lists(words.values[ranges(words.bounds[texts] + first, last - first)], bounds_of(last - first))
+    lists = [each.to_arrow() for each in (around, Lists(starts, bounds), Lists(keys, bounds))]
+    return pa.record_batch([*rows.take(texts).columns, first, last, *lists], [*_EXCERPT, "words", "starts", "keys"])
+
+
+def _passages_within(patterns: pa.Array, regions: pa.Array, allowed: pa.Array) -> pa.Array:
+    """For each region, its passage that is closest to the pattern, or none if that takes too many edits."""
+    closest = map(closest_passage, Lists.from_arrow(patterns).each(), Lists.from_arrow(regions).each())
+    near = [[passage] if passage[0] <= most else [] for passage, most in zip(closest, allowed.to_pylist())]
+    return pa.array(near, pa.list_(pa.struct({"edits": pa.int32(), "end": pa.int64()})))

@@ -1,6 +1,6 @@
 """Words and shingles of a batch of texts as 64-bit hashes, taken straight from the Arrow buffers."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,10 @@ _SLICE_BYTES = 1 << 19
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Digits, ASCII letters, and every byte of a longer UTF-8 sequence.
 _ALPHANUMERIC = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
+# Code points from each even entry up to the next. Punctuation: the general block, the CJK one, and full-width forms.
+_PUNCTUATION = [0x2000, 0x2070, 0x3000, 0x3040, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66]
+# Likewise, scripts without spaces: Thai, Lao, Tibetan and Burmese; Khmer; kana; and three ranges of ideographs.
+_UNSPACED = [0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000]
 _LENGTH_BITS = 7
 _PADDING = 8
 
@@ -50,6 +54,15 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in zip(cuts, cuts[1:]))
 
 
+def row_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The `slices` of the batches' column `text`, each with its whole rows."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch["text"]):
+            yield batch.slice(done, len(texts)), texts
+            done += len(texts)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
     """Turn a function from a slice of texts to one result per text into a function of a text column."""
 
@@ -76,15 +89,27 @@ def word_offsets(texts: pa.Array, with_end: bool = False) -> Lists:
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits in lower case, so that case, punctuation and spacing make no difference."""
+    """Runs of letters and digits in lower case, so that case, punctuation and spacing make no difference.
+
+    In scripts that are written without spaces, each character is a word.
+    """
     data, offsets = _lines(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"))
     inside = _ALPHANUMERIC.take(data)
-    # The signs U+0080 to U+00BF, and the punctuation blocks U+2000 to U+203F and U+3000 to U+303F.
+    # The signs U+0080 to U+00BF.
     signs = np.flatnonzero(data == 0xC2)
-    marks = np.flatnonzero(data | 1 == 0xE3)
-    marks = marks[data[marks + 1] == 0x80]
-    inside[np.concatenate([signs, signs + 1, marks, marks + 1, marks + 2])] = False
-    return _words(data, offsets, inside)
+    places, lengths, code_points = _long_characters(data)
+    is_mark, is_word = (np.searchsorted(edges, code_points, "right") % 2 == 1 for edges in (_PUNCTUATION, _UNSPACED))
+    inside[np.concatenate([signs, signs + 1, ranges(places[is_mark], lengths[is_mark])])] = False
+    edges = np.union1d(places[is_word], places[is_word] + lengths[is_word])
+    return _words(data, offsets, inside, cuts=edges[inside[edges - 1] & inside[edges]])
+
+
+def _long_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place, length and code point of each character of three or four bytes."""
+    places = np.flatnonzero(data >= 0xE0)
+    first, second, third, fourth = (data[places + byte].astype(np.int32) for byte in range(4))
+    of_three, has_four = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F, first >= 0xF0
+    return places, 3 + has_four, np.where(has_four, of_three << 6 | fourth & 0x3F, of_three)
 
 
 def _is_not_space(data: np.ndarray) -> np.ndarray:
@@ -98,8 +123,12 @@ def _lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(padded.buffers()[2], np.uint8, offsets[-1]), offsets
 
 
-def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
-    starts, ends = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
+def _words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray, cuts: Sequence[int] = ()) -> Words:
+    """The runs of bytes that are `inside`, divided further at the `cuts` within them."""
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    if len(cuts):
+        edges = np.sort(np.concatenate([edges, cuts, cuts]), kind="stable")
+    starts, ends = edges.reshape(-1, 2).T.copy()
     hashes = Lists(hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets))
     return Words(hashes, data, offsets, starts, ends)
 

@@ -1,16 +1,17 @@
 """Leaks are verified exactly, and the hashing reaches its recall."""
 
 import random
+import re
+from collections import Counter
+from itertools import product
 
-import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from issuerbook.llm import queries
 from issuerbook.llm.cgk import closest_passage
-from issuerbook.llm.decontamination import BenchmarkIndex, LeakRule, drop_leaks, find_leaks
-from tests.llm.corpora import assert_other_columns_kept, corpus, edited, prose, with_clashing_columns
+from issuerbook.llm.decontamination import LeakRule, drop_leaks, find_leaks
+from tests.llm.corpora import assert_other_columns_kept, corpus, edited, prose, report_rows, with_clashing_columns
 
 
 def closest_by_table(pattern: list, text: list) -> tuple[int, int]:
@@ -32,46 +33,86 @@ def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     assert closest_passage(pattern, text) == closest_by_table(pattern, text)
 
 
-@pytest.mark.parametrize("n_words", [8, 15, 33, 60, 150])
-def test_recall_at_the_most_edits_allowed_and_no_false_leak(n_words):
-    dice, rule = random.Random(n_words), LeakRule()
-    items, allowed = [prose(dice, n_words, vocabulary=300) for _ in range(200)], rule.edits_allowed(n_words)
-    passages = [edited(dice, item, allowed if at % 4 else 2 * allowed + 1) for at, item in enumerate(items)]
-    texts = [
-        f"{prose(dice, dice.randrange(9), 300)} {passage} {prose(dice, dice.randrange(9), 300)}" for passage in passages
-    ]
-    closest = [closest_by_table(item.split(), text.split()) for item, text in zip(items, texts)]
-    expected = {(at, at, edits) for at, (edits, _) in enumerate(closest) if edits <= allowed}
-
-    leaks = BenchmarkIndex(list(enumerate(items)), rule).search(pa.array(texts)).to_pylist()
-    found = {(at, leak["item_id"], leak["edits"]) for at, of_text in enumerate(leaks) for leak in of_text}
-    assert found <= expected and len(found) >= rule.recall * len(expected)
+def leaks_by_document(spark, texts, items, rule=LeakRule()) -> dict[int, list[tuple]]:
+    found = find_leaks(corpus(spark, enumerate(texts)), benchmark_of(spark, enumerate(items)), rule)
+    return {row.doc_id: list(map(tuple, row.leaks)) for row in found.select("doc_id", "leaks").collect()}
+
+
+def with_edits(dice: random.Random, item: str, n_edits: int, pattern: str) -> str:
+    """The item after edits that are `scattered`, `spread` evenly, or in one run in the `middle` or `anywhere`."""
+    if pattern == "scattered":
+        return edited(dice, item, n_edits)
+    words, (operation, where) = item.split(), pattern.split()
+    first = dice.randrange(len(words) - n_edits + 1) if where == "anywhere" else (len(words) - n_edits) // 2
+    spread = [(2 * edit + 1) * len(words) // (2 * n_edits) for edit in range(n_edits)]
+    for at in reversed(spread if where == "spread" else range(first, first + n_edits)):
+        words[at : at + (operation != "inserted")] = [f"new{dice.randrange(10**9)}"] * (operation != "deleted")
+    return " ".join(words)
+
+
+def test_recall_at_the_most_edits_allowed_for_every_pattern_and_no_false_leak(spark):
+    dice, rule = random.Random(1), LeakRule()
+    runs = map(" ".join, product(["deleted", "inserted", "replaced"], ["anywhere", "middle", "spread"]))
+    cells = list(product([5, 8, 10, 15, 20, 30, 33, 40, 60, 150], ["scattered", *runs]))
+    cases = [(n_words, pattern, trial % 8 == 0) for n_words, pattern in cells for trial in range(160)]
+    items, texts, expected = [], [], {}
+    for at, (n_words, pattern, is_remote) in enumerate(cases):
+        item, allowed = prose(dice, n_words, vocabulary=3000), rule.edits_allowed(n_words)
+        passage = with_edits(dice, item, 2 * allowed + 1 if is_remote else allowed, pattern)
+        items.append(item)
+        texts.append(f"{prose(dice, dice.randrange(9), 3000)} {passage} {prose(dice, dice.randrange(9), 3000)}")
+        edits, _ = closest_passage(item.split(), texts[-1].split())
+        expected[at] = [(at, n_words, edits)] if edits <= allowed else []
+
+    found = {at: [leak[:3] for leak in leaks] for at, leaks in leaks_by_document(spark, texts, items).items()}
+    assert all(found[at] in ([], expected[at]) for at in expected)
+    wanted, caught = (Counter(cases[at][:2] for at in leaks if leaks[at]) for leaks in (expected, found))
+    assert {cell: caught[cell] / wanted[cell] for cell in cells if caught[cell] < rule.recall * wanted[cell]} == {}
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    items = ["What is the capital city of Australia?", "Canberra", "to be or not", "下列哪一个城市是澳大利亚的首都？"]
+    texts = [items[0], "So: what is the capital of Australia? CANBERRA!", "to be or", "问题：下列哪个城市是澳大利亚的首都。"]
+    assert leaks_by_document(spark, texts, items) == {
+        0: [(0, 7, 0, 7)],
+        1: [(0, 7, 1, 7), (1, 1, 0, 8)],
+        2: [],
+        3: [(3, 15, 1, 16)],
+    }
+
+
+def test_a_passage_does_not_continue_in_the_next_text(spark):
+    words = prose(random.Random(1), 20).split()
+    docs = corpus(spark, enumerate([" ".join(words[:10]), " ".join(words[10:]), ""])).coalesce(1)
+    assert drop_leaks(docs, benchmark_of(spark, [(1, " ".join(words))])).count() == 3
 
 
-def test_a_passage_does_not_continue_in_the_next_text():
-    words = prose(random.Random(1), 20).split()
-    index = BenchmarkIndex([(1, " ".join(words))], LeakRule())
-    assert index.search(pa.array([" ".join(words[:10]), " ".join(words[10:])])).to_pylist() == [[], []]
-    assert index.search(pa.array([""])).to_pylist() == [[]]
+def test_the_corpus_is_searched_once_and_a_full_filter_loses_nothing(spark, writes):
+    dice = random.Random(3)
+    items = [prose(dice, dice.randrange(1, 70)) for _ in range(300)]
+    found = leaks_by_document(spark, [" ".join(items), prose(dice, 50, 9)], items, LeakRule(filter_bytes=8))
+    assert [leak[:3] for leak in found[0]] == [(at, len(item.split()), 0) for at, item in enumerate(items)]
+    assert found[1] == []
+    assert sum("text#" in plan and "version#" in plan for _, plan in writes) == 1
 
 
-def test_odd_rows_have_defined_results_with_the_benchmark_in_blocks(spark):
+def test_odd_rows_have_defined_results(spark):
     dice = random.Random(2)
     first, second, unnamed = (prose(dice, 20) for _ in range(3))
-    items = [(1, first), (2, second), (1, first), (None, unnamed), (3, None), (4, ""), (5, "too short to tell")]
+    items = [(1, first), (2, second), (1, first), (None, unnamed), (3, None), (4, ""), (5, "a short item")]
     rows_and_leaks = [
         ((1, first), [(1, 20, 0, 20)]),
         ((1, first), [(1, 20, 0, 20)]),
-        ((1, "too short to tell"), []),
+        ((1, "a short item"), [(5, 3, 0, 3)]),
+        ((1, "a short text"), []),
         ((None, f"“{second.upper().replace(' ', '!!\n')}” {first} {first}", None), [(1, 20, 0, 40), (2, 20, 0, 20)]),
         ((2, None), []),
         ((3, ""), []),
         ((4, f"{prose(dice, 150_000)} {unnamed.rpartition(' ')[0]}"), [(None, 20, 1, 150_019)]),
     ]
-    docs, benchmark = with_clashing_columns(
-        corpus(spark, [row for row, _ in rows_and_leaks])
-    ), benchmark_of(spark, items)
-    result = find_leaks(docs, benchmark, LeakRule(block_chars=300)).collect()
+    docs = with_clashing_columns(corpus(spark, [row for row, _ in rows_and_leaks]))
+    benchmark = with_clashing_columns(benchmark_of(spark, items))
+    result = find_leaks(docs, benchmark).collect()
     found = [(row.doc_id, list(map(tuple, row.leaks))) for row in result]
     assert sorted(found, key=str) == sorted(((row[0], leaks) for row, leaks in rows_and_leaks), key=str)
     assert_other_columns_kept(result, ["leaks"])
@@ -83,10 +124,27 @@ def test_empty_tables_leak_nothing(spark):
     assert find_leaks(corpus(spark, []), benchmark_of(spark, [(1, "a b c d e f g h")])).collect() == []
 
 
-def test_the_report_flags_the_documents_that_hold_an_item(spark, samples):
-    folder = str(samples / "sf0.01")
-    items = [row.text for row in queries.read_table(spark, folder, "benchmark").collect()]
-    docs = queries.read_table(spark, folder, "documents").collect()
-    expected = {row.doc_id: any(item in row.text for item in items) for row in docs}
-    assert any(expected.values())
-    assert {row.doc_id: row.contaminated for row in queries.benchmark_leaks(spark, folder).collect()} == expected
+def test_the_report_equals_the_edit_distances_from_all_items_to_all_documents(spark, samples, tmp_path):
+    dice, folder = random.Random(4), samples / "sf0.01"
+    items = dict(queries.read_table(spark, str(folder), "benchmark").select("item_id", "text").collect())
+    texts = dict(queries.read_table(spark, str(folder), "documents").select("doc_id", "text").collect())
+    # The sample's own leaks are unedited, so some texts get an item with a made-up clause in it.
+    for doc_id in dice.sample(sorted(texts), 100):
+        item = items[dice.choice(sorted(items))]
+        texts[doc_id] += " " + with_edits(dice, item, dice.randrange(12), "inserted middle")
+    corpus(spark, texts.items()).write.parquet(str(tmp_path / "documents.parquet"))
+    (tmp_path / "benchmark.parquet").symlink_to(folder / "benchmark.parquet")
+
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\W_]+", text.casefold())
+
+    patterns, expected = {item_id: words(items[item_id]) for item_id in sorted(items)}, []
+    for doc_id, text in sorted((doc_id, words(text)) for doc_id, text in texts.items()):
+        # Each word of an item that the text lacks takes an edit.
+        present = set(text)
+        near = {key: item for key, item in patterns.items() if sum(w not in present for w in item) <= len(item) // 5}
+        distances = {key: closest_by_table(item, text)[0] for key, item in near.items()}
+        leaks = {key: edits for key, edits in distances.items() if edits <= len(patterns[key]) // 5}
+        expected.append((doc_id, bool(leaks), len(leaks), min(leaks.values(), default=None), ",".join(map(str, leaks))))
+    assert {0, 1, 5} <= {fewest for _, _, _, fewest, _ in expected}
+    assert report_rows(queries.benchmark_leaks(spark, str(tmp_path))) == expected

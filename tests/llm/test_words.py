@@ -48,3 +48,8 @@ def test_slices_keep_whole_texts_in_order():
     texts = ["x" * 400_000, None, "y" * 900_000, "", "z"]
     parts = list(slices(pa.array(texts, pa.large_string())))
     assert len(parts) > 1 and pa.concat_arrays(parts).to_pylist() == [text or "" for text in texts]
+
+
+def test_each_character_of_an_unspaced_script_is_a_word():
+    joined, spaced = rows_of(plain_words(pa.array(["x1東京はtokyo、𠮷！ไป 서울", "x1 東 京 は tokyo 𠮷 ไ ป 서울"])).hashes)
+    assert joined == spaced and len(joined) == 9
