@@ -21,21 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuerbook.llm.arrays import HashIndex, Lists, bounds_of, run_starts
+from issuerbook.llm.arrays import GOLDEN, HashIndex, Lists, mix, run_starts
 from issuerbook.llm.corpus import with_fields
+from issuerbook.llm.noisy_or import INSTANCES, fit_noisy_or, hazard
 from issuerbook.llm.staging import stage
 from issuerbook.llm.words import Words, hash_spans, plain_words, slices, text_function
 from issuerbook.workspace import workspace
 
 _SENTENCE_END = re.compile(r"\n|[.!?](?= )")
 _STEM_BYTES = (4, 5, 6, 7)
-# The log odds of a sentence before any cue. A cue needs about this much weight to matter by itself.
-_BIAS = -6.0
 # The G statistic that chance exceeds once in a thousand times.
 _LEAST_EVIDENCE = 10.83
-_STEPS, _STEP_SIZE = 400, 0.2
-# After so many steps, the cues that have no weight are left out of all further ones.
-_PRUNING_STEPS = 50
 _SCORES = "struct<score: double, offending: array<struct<start: bigint, end: bigint, score: double>>>"
 
 
@@ -48,37 +44,27 @@ class ToxicityModel:
     base_hazard: float
 
 
-class Occurrences(NamedTuple):
-    """Each distinct cue of each sentence of each text, in that order."""
+class _Sentences(NamedTuple):
+    """The sentences with a cue, in order: their texts' `rows`, their `numbers` there, and their distinct `cues`."""
 
     rows: np.ndarray
-    sentences: np.ndarray
-    cues: np.ndarray
-
-    def instances(self) -> tuple[np.ndarray, np.ndarray]:
-        """Where each sentence with a cue starts, and each occurrence's sentence among those."""
-        first = run_starts(self.rows) | run_starts(self.sentences)
-        return np.flatnonzero(first), np.cumsum(first) - 1
+    numbers: np.ndarray
+    cues: Lists
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_documents: int = 50_000,
-    max_cues: int = 20_000,
-    max_occurrences: int = 2_000_000,
-    sparsity: float = 0.3,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, max_documents: int = 50_000, sparsity: float = 0.3, seed: int = 0
 ) -> ToxicityModel:
     """Fit a model to the texts that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    Training takes a seeded sample of `max_documents` labelled documents at most. Spark counts the
-    sample's words and keeps the `max_cues` most telling, as far as they occur `max_occurrences` times in
-    all; only those occurrences are collected for the fit. `sparsity` is the cost of a unit of weight for
-    the least telling cues. Better attested ones cost less, so that they take the blame first.
+    Training takes a seeded sample of `max_documents` labelled documents at most, and has no other bound. Every
+    word and stem that toxic texts have more often than chance explains becomes a cue. Spark counts them and sums
+    the gradients, so only the weights are on the driver. `sparsity` is the cost of a unit of weight for the least
+    telling cues. Better attested ones cost less, so that they take the blame first.
 
-    Null ids and labels are ignored. Equal texts count once, and as toxic if any of their labels says so.
-    Without both kinds of label there are no cues, and every text scores about the share of toxic ones.
+    Null ids and labels are ignored. A very long text is used whole, and is still one label among the others.
+    Equal texts count once, and as toxic if any of their labels says so. Without both kinds of label there are no
+    cues, and every text scores about the share of toxic ones.
     """
     marked = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     verdicts = marked.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -86,15 +72,10 @@ def train_toxicity(
     with workspace():
         texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
         sample = stage(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
-        n_texts, n_toxic = sample.agg(F.count("*"), F.count_if("toxic")).first()
-        cues, evidence = _telling_features(sample, n_texts, n_toxic, max_cues, max_occurrences)
-        listed = text_function(partial(_packed_occurrences, HashIndex(cues)), "array<bigint>")("text")
-        unordered = sample.select(F.xxhash64("text").alias("order"), "toxic", listed.alias("cues")).toArrow()
-    bags = unordered.sort_by("order")
-    packed = Lists.from_arrow(bags["cues"])
-    occurrences = Occurrences(packed.rows, *np.divmod(packed.values.view(np.int64), 1 << 32))
-    costs = sparsity * (_LEAST_EVIDENCE / evidence) ** 2
-    weights, base_hazard = fit_noisy_or(occurrences, bags["toxic"].to_numpy().astype(bool), costs)
+        cues, evidence = _telling_features(sample, *sample.agg(F.count("*"), F.count_if("toxic")).first())
+        instances = text_function(partial(_instances, HashIndex(cues)), INSTANCES)("text")
+        bags = sample.select(F.col("toxic").alias("label"), instances.alias("instances"))
+        weights, base_hazard = fit_noisy_or(bags, costs=sparsity * (_LEAST_EVIDENCE / evidence) ** 2)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], base_hazard)
 
 
@@ -102,8 +83,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
     """Add `score`, the probability that the whole text is toxic, and its `offending` sentences.
 
     These are the sentences that reach `sentence_threshold`, each with `start` and `end` (code points from
-    0, end exclusive) and its own `score`. Null and empty texts get the lowest score that there is. Only
-    the text matters, so repeated rows score alike. Nothing is shuffled.
+    0, end exclusive) and its own `score`. Null and empty texts get the lowest score that there is, and very
+    long ones are scored whole. Only the text matters, so repeated rows score alike. Nothing is shuffled.
     """
     return with_fields(docs, _scores(model, sentence_threshold), ["score", "offending"])
 
@@ -113,48 +94,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_scores(model, sentence_threshold=np.inf)["score"] < threshold)
 
 
-def fit_noisy_or(occurrences: Occurrences, toxic: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and base hazard that make the labels likeliest, less the cost of the weights, by projected Adam."""
-    firsts, instance = occurrences.instances()
-    weights, momentum, scale = np.zeros((3, len(costs)))
-    base_hazard = 0.1
-    for step in range(1, _STEPS + 1):
-        if step % _PRUNING_STEPS == 0:
-            occurrences = Occurrences(*(values[weights[occurrences.cues] > 0] for values in occurrences))
-            firsts, instance = occurrences.instances()
-        bag = occurrences.rows[firsts]
-        evidence = np.bincount(instance, weights[occurrences.cues], len(firsts))
-        hazard = base_hazard + np.bincount(bag, _hazard(evidence), len(toxic))
-        # How the negative log likelihood of each document's label changes with its hazard.
-        slope = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1)
-        per_sentence = slope[bag] / (1 + np.exp(-_BIAS - evidence))
-        gradient = np.bincount(occurrences.cues, per_sentence[instance], len(costs)) + costs
-
-        momentum += 0.2 * (gradient - momentum)
-        scale += max(0.05, 1 / step) * (gradient**2 - scale)
-        weights -= _STEP_SIZE * min(1, 2 * (1 - step / _STEPS)) * momentum / np.sqrt(scale + 1e-12)
-        np.maximum(weights, 0, out=weights)
-        # The toxic documents that no sentence explains, with one toxic and two clean ones imagined in advance.
-        unexplained = (np.expm1(-base_hazard) / np.expm1(-hazard[toxic])).sum()
-        base_hazard = -np.log1p(-(unexplained + 1) / (len(toxic) + 3))
-    return weights, float(base_hazard)
-
-
-def _hazard(evidence: np.ndarray) -> np.ndarray:
-    """`-log(1 - score)` of sentences. Hazards add up where scores combine by noisy-or."""
-    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
-
-
-def _telling_features(
-    sample: DataFrame, n_texts: int, n_toxic: int, max_cues: int, max_occurrences: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(sample: DataFrame, n_texts: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray]:
     """The features that toxic texts have more often than chance explains, and their G statistics."""
     if not 0 < n_toxic < n_texts:
         return np.zeros(0, np.uint64), np.zeros(0)
     counts = (
-        sample.mapInArrow(_feature_counts, "feature bigint, toxic bigint, clean bigint, occurrences bigint")
+        sample.mapInArrow(_feature_counts, "feature bigint, toxic bigint, clean bigint")
         .groupBy("feature")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "occurrences")))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     )
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / n_texts
 
@@ -166,13 +113,8 @@ def _telling_features(
 
     evidence = surprise(toxic, clean) + surprise(n_toxic - toxic, n_texts - n_toxic - clean)
     telling = counts.where((toxic > (toxic + clean) * share) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.select("feature", "occurrences", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
-    chosen = {}
-    for row in best.take(max_cues):
-        if row.occurrences <= max_occurrences:
-            chosen[row.feature] = row.evidence
-            max_occurrences -= row.occurrences
-    return np.array(list(chosen), np.int64).view(np.uint64), np.array(list(chosen.values()))
+    found = telling.select("feature", evidence.alias("evidence")).toArrow().sort_by("feature")
+    return found["feature"].to_numpy().view(np.uint64), found["evidence"].to_numpy()
 
 
 def _features(words: Words) -> Lists:
@@ -183,38 +125,42 @@ def _features(words: Words) -> Lists:
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice of texts with one label, each feature's numbers of texts and of occurrences."""
+    """Per slice of texts with one label, how many have each feature."""
     for batch in batches:
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
         for label in (True, False):
             for texts in slices(batch["text"].filter(is_toxic == label)):
-                features = _features(plain_words(texts))
-                distinct, occurrences = np.unique(features.values, return_counts=True)
-                _, holders = np.unique(features.as_sets().values, return_counts=True)
-                columns = [distinct.view(np.int64), holders * label, holders * (not label), occurrences]
-                yield pa.record_batch(columns, ["feature", "toxic", "clean", "occurrences"])
+                distinct, holders = np.unique(_features(plain_words(texts)).as_sets().values, return_counts=True)
+                columns = [distinct.view(np.int64), holders * label, holders * (not label)]
+                yield pa.record_batch(columns, ["feature", "toxic", "clean"])
 
 
-def _occurrences(cues: HashIndex, texts: pa.Array) -> Occurrences:
+def _sentences(cues: HashIndex, texts: pa.Array) -> _Sentences:
     words = plain_words(texts)
-    features = _features(words)
-    found, cue_numbers = cues.find(features.values)
-    rows = np.searchsorted(features.bounds, found, "right") - 1
+    found, cue_numbers = cues.find(_features(words).values)
 
-    # The bytes at which `_SENTENCE_END` matches.
+    # The bytes at which `_SENTENCE_END` matches. Line breaks follow each text, so no sentence runs on into the next.
     data = words.data[:-1]
-    ends = np.flatnonzero(
-        (data == 0x0A) | ((data == 0x2E) | (data == 0x21) | (data == 0x3F)) & (words.data[1:] == 0x20)
-    )
-    places = words.starts[found // (1 + len(_STEM_BYTES))]
-    sentences = np.searchsorted(ends, places) - np.searchsorted(ends, words.offsets[rows])
-    return Occurrences(*np.unique(np.stack([rows, sentences, cue_numbers]), axis=1))
+    is_stop = (data == 0x2E) | (data == 0x21) | (data == 0x3F)
+    ends = np.flatnonzero((data == 0x0A) | is_stop & (words.data[1:] == 0x20))
+    pairs = np.sort(np.searchsorted(ends, words.starts[found // (1 + len(_STEM_BYTES))]) << 32 | cue_numbers)
+    sentences, cue_numbers = np.divmod(pairs[run_starts(pairs)], 1 << 32)
+
+    firsts = np.flatnonzero(run_starts(sentences))
+    rows = np.searchsorted(words.offsets, ends[sentences[firsts]], "right") - 1
+    numbers = sentences[firsts] - np.searchsorted(ends, words.offsets[rows])
+    return _Sentences(rows, numbers, Lists(cue_numbers, np.append(firsts, len(sentences))))
 
 
-def _packed_occurrences(cues: HashIndex, texts: pa.Array) -> pa.Array:
-    found = _occurrences(cues, texts)
-    bounds = bounds_of(np.bincount(found.rows, minlength=len(texts)))
-    return Lists(found.sentences << 32 | found.cues, bounds).to_arrow()
+def _instances(cues: HashIndex, texts: pa.Array) -> pa.Array:
+    """Each text as a bag. Its sentences with the same cues are counted, so repetitive spam makes a small one."""
+    rows, _, listed = _sentences(cues, texts)
+    kinds = Lists(mix((rows[listed.rows] << 32 | listed.values).view(np.uint64) + GOLDEN), listed.bounds).sums()
+    _, firsts, counts = np.unique(kinds, return_index=True, return_counts=True)
+    counts, firsts = counts[np.argsort(firsts)], np.sort(firsts)
+    instances = pa.StructArray.from_arrays([listed.to_arrow().take(firsts), counts], ["cues", "count"])
+    bounds = np.searchsorted(rows[firsts], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), instances)
 
 
 def _scores(model: ToxicityModel, sentence_threshold: float) -> Column:
@@ -222,10 +168,8 @@ def _scores(model: ToxicityModel, sentence_threshold: float) -> Column:
 
 
 def _score(model: ToxicityModel, cues: HashIndex, sentence_threshold: float, texts: pa.Array) -> pa.Array:
-    found = _occurrences(cues, texts)
-    firsts, instance = found.instances()
-    rows, sentences = found.rows[firsts], found.sentences[firsts]
-    hazards = _hazard(np.bincount(instance, model.weights[found.cues], len(firsts)))
+    rows, sentences, listed = _sentences(cues, texts)
+    hazards = hazard(np.bincount(listed.rows, model.weights[listed.values], len(rows)))
     scores = -np.expm1(-hazards)
 
     offending, cuts = [[] for _ in range(len(texts))], []

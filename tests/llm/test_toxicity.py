@@ -1,12 +1,18 @@
 """A model that saw only labels of documents finds toxic documents and the sentences to blame."""
 
+import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from issuerbook.llm import queries
+from issuerbook.llm import queries, toxicity
+from issuerbook.llm.noisy_or import BIAS, INSTANCES, fit_noisy_or
 from issuerbook.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from issuerbook.llm.words import plain_words
 from tests.llm.corpora import assert_other_columns_kept, corpus, physical_plan, prose, with_clashing_columns
 
 # Made-up insults.
@@ -17,17 +23,26 @@ def labels_of(spark, labels):
     return spark.createDataFrame(list(labels), "doc_id bigint, toxic int")
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def labelled_texts() -> list[str]:
+    """Every sixth has an insult in one of its sentences."""
     dice, texts = random.Random(1), []
     for doc_id in range(600):
         sentences = [prose(dice, 8, vocabulary=200) for _ in range(dice.randrange(1, 20))]
         if doc_id % 6 == 0:
             sentences[dice.randrange(len(sentences))] += f" {dice.choice(INSULTS)}"
         texts.append(". ".join(sentences))
-    labels = [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(600)] + [
-        (0, 0), (1, None), (None, 1), (600, 0), (999, 1)
-    ]
+    return texts
+
+
+def chance_of_none(evidence: list[float], base_hazard: float) -> float:
+    """That neither a leak nor any sentence makes a text toxic. A sentence without evidence never does."""
+    return math.exp(-base_hazard) * math.prod((1 + math.exp(BIAS)) / (1 + math.exp(BIAS + one)) for one in evidence)
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    texts, labels = labelled_texts(), [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(600)]
+    labels += [(0, 0), (1, None), (None, 1), (600, 0), (999, 1)]
     docs = corpus(spark, [*enumerate(texts), (0, texts[0]), (600, None), (None, "w1 w2")])
     return train_toxicity(with_clashing_columns(docs).withColumn("toxic", F.lit(1)), labels_of(spark, labels))
 
@@ -40,6 +55,58 @@ def test_the_offending_sentences_are_located(spark, model):
     assert 1 - row.score == pytest.approx((1 - first) * (1 - second), rel=0.01)
 
 
+def test_scores_equal_a_plain_noisy_or(spark, model):
+    weights, dice = dict(zip(model.cues.tolist(), model.weights)), random.Random(3)
+    vocabulary = [*INSULTS, "zorblats", "grum", "w1", "w2", "w3.", "w4!", "w5?", "\n"]
+    texts = [" ".join(dice.choices(vocabulary, k=dice.randrange(8))) for _ in range(200)]
+
+    def evidence(sentence: str) -> float:
+        features = toxicity._features(plain_words(pa.array([sentence]))).values
+        return sum(weights.get(feature, 0) for feature in set(features.tolist()))
+
+    for row in score_toxicity(corpus(spark, enumerate(texts)), model).collect():
+        sentences = re.split(r"\n|[.!?] ", row.text)
+        assert row.score == pytest.approx(1 - chance_of_none(list(map(evidence, sentences)), model.base_hazard))
+
+
+def test_no_change_of_one_weight_improves_the_fit_and_the_order_of_bags_does_not_matter(spark):
+    dice, truth, costs, rows = random.Random(4), [7, 5, 3, 0, 0], np.full(5, 0.3), []
+
+    def clean_chance(instances: list, weights: list[float], base_hazard: float) -> float:
+        evidence = [sum(weights[cue] for cue in cues) for cues, count in instances for _ in range(count)]
+        return chance_of_none(evidence, base_hazard)
+
+    for _ in range(2000):
+        instances = [(dice.sample(range(5), dice.randint(1, 2)), dice.randint(1, 3)) for _ in range(dice.randrange(3))]
+        rows.append((dice.random() > clean_chance(instances, truth, 0.05), instances))
+    bags = spark.createDataFrame(rows, f"label boolean, instances {INSTANCES}")
+    weights, base_hazard = fit_noisy_or(bags, costs)
+
+    def loss(weights: np.ndarray) -> float:
+        chances = (abs(label - clean_chance(instances, weights, base_hazard)) for label, instances in rows)
+        return costs @ weights - sum(map(math.log, chances))
+
+    changes = [step * unit for unit in np.eye(5) for step in (-1, -0.3, 0.3, 1)]
+    assert loss(weights) < min(loss(np.maximum(weights + change, 0)) for change in changes) + 0.1
+    assert weights == pytest.approx(truth, abs=0.7) and base_hazard == pytest.approx(0.05, abs=0.02)
+    assert fit_noisy_or(spark.createDataFrame(rows[::-1], bags.schema), costs)[0].tolist() == weights.tolist()
+
+
+@pytest.mark.parametrize("separator", [" ", ". "])
+def test_one_endless_spam_text_does_not_disable_the_model(spark, separator):
+    docs = corpus(spark, enumerate(labelled_texts()))
+    spam = corpus(spark, [(600, None)]).withColumn("text", F.repeat(F.lit(INSULTS[0] + separator), 2_000_000))
+    labels = labels_of(spark, [(doc_id, int(doc_id % 6 == 0)) for doc_id in range(601)])
+    kept = drop_toxic(docs, train_toxicity(docs.union(spam), labels))
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id in range(600) if doc_id % 6]
+
+
+def test_only_so_many_labels_are_learned_from(spark):
+    docs = corpus(spark, [(doc_id, f"w{doc_id}") for doc_id in range(50)])
+    model = train_toxicity(docs, labels_of(spark, [(doc_id, 0) for doc_id in range(50)]), max_documents=7)
+    assert -math.expm1(-model.base_hazard) == pytest.approx(1 / (7 + 3))
+
+
 def test_odd_rows_have_defined_results(spark, model):
     dice = random.Random(2)
     long = ". ".join(prose(dice, 8, vocabulary=200) for _ in range(30_000))
