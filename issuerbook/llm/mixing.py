@@ -1,9 +1,9 @@
 """Mixing sources to target weights with whole documents, by subset sum.
 
 A source's target is some whole passes over the source and a remainder. To fill the remainder, the
-source's documents are counted by exact length. Most of it is spread over the lengths in proportion,
-which keeps the distribution of lengths, and a bounded knapsack over the counts closes the gap to the
-word. Of each length, the wanted number of documents is then drawn by a seeded hash.
+source's documents are counted by exact length. It is spread over the lengths in proportion, which keeps
+the distribution of lengths, and a bounded knapsack over the counts closes the gap as far as any choice of
+documents can (see `knapsack`). Of each length, the wanted number is then drawn by a seeded hash.
 
 Only the counts of one source ever meet in a task. There are fewer than `sqrt(2 n)` distinct lengths
 among documents with n words in all, so a source may be of any size.
@@ -11,21 +11,18 @@ among documents with n words in all, so a source may be of any size.
 
 from collections.abc import Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuerbook.llm.arrays import GOLDEN, mix
 from issuerbook.llm.corpus import attach, row_identity
+from issuerbook.llm.knapsack import fit_budget
 from issuerbook.llm.ordering import with_total_before
 from issuerbook.llm.staging import stage
 from issuerbook.llm.words import word_count
 from issuerbook.operators.lookup import lookup
 from issuerbook.workspace import workspace
 
-# About this many words of a remainder are left to the knapsack, whose table has an entry per word.
-_KNAPSACK_WORDS = 1 << 14
 _QUOTAS = "origin struct<source: string>, length bigint, quota bigint"
 
 
@@ -54,7 +51,7 @@ def plan_mix(
     null is a source like any other, and a source that is listed twice has the sum of its weights.
 
     Adds `size`, `source_size`, `target` (of the source), `repeats`, and `taken` (size times repeats). A
-    source's `taken` adds up to its rounded target unless its documents are too few or too long for that.
+    source's `taken` adds up to its rounded target, or as near as whole documents, however long, allow.
     Documents of size 0, such as null texts, are not taken. Repeated rows all count, and are taken together.
     """
     if budget_share < 0 or max_epochs < 1:
@@ -140,59 +137,3 @@ def _quotas(seed: int, counts: pa.Table) -> pa.Table:
     counts = counts.sort_by([("length", "descending")])
     quotas = fit_budget(counts["length"].to_pylist(), counts["count"].to_pylist(), counts["remainder"][0].as_py(), seed)
     return counts.select(["origin", "length"]).append_column("quota", pa.array(quotas, pa.int64()))
-
-
-def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed: int = 0) -> list[int]:
-    """How many documents of each length, longest first, come closest to `budget` words."""
-    total = sum(length * count for length, count in zip(lengths, counts))
-    # Near the whole, few documents would be left for the knapsack, so choose the ones to leave out instead.
-    if 2 * budget > total:
-        left_out = fit_budget(lengths, counts, max(total - budget, 0), seed)
-        return [count - out for count, out in zip(counts, left_out)]
-
-    # What a length cannot use of its share passes to the next shorter one, so rare lengths are drawn too.
-    bulk, quotas, seen, used = max(budget - _KNAPSACK_WORDS, 0), [], 0, 0
-    for length, count in zip(lengths, counts):
-        seen += length * count
-        quotas.append(min(count, (bulk * seen // total - used) // length))
-        used += length * quotas[-1]
-    # Very long documents can leave more than the knapsack has room for. Take what brings the sum closer.
-    for index, length in enumerate(lengths):
-        spare = budget - used - _KNAPSACK_WORDS
-        if spare > _KNAPSACK_WORDS:
-            more = min(counts[index] - quotas[index], max(spare // length, int(length <= budget - used)))
-            quotas[index] += more
-            used += length * more
-    left = [count - quota for count, quota in zip(counts, quotas)]
-    closing = _bounded_knapsack(lengths, left, min(budget - used, 2 * _KNAPSACK_WORDS), seed)
-    return [quota + more for quota, more in zip(quotas, closing)]
-
-
-def _bounded_knapsack(lengths: Sequence[int], counts: Sequence[int], budget: int, seed: int) -> list[int]:
-    """The numbers, up to `counts`, whose lengths add up nearest to `budget`; of two sums as near, the smaller.
-
-    A count is split into lots of 1, 2, 4 and so on, from which every number up to it can be made. Small
-    lots are tried first, in a seeded order, so that the choice favours no length.
-    """
-    draws = mix(np.array(lengths, np.uint64) * GOLDEN + np.uint64(seed % (1 << 64))).tolist()
-    lots = sorted(
-        (doubling, draws[index], index, min(1 << doubling, count + 1 - (1 << doubling)))
-        for index, count in enumerate(counts)
-        for doubling in range(count.bit_length())
-    )
-    reachable, last_lot = np.zeros(2 * budget + 1, bool), np.zeros(2 * budget + 1, int)
-    reachable[0] = True
-    for lot, (_, _, index, number) in enumerate(lots):
-        if reachable[budget]:
-            break
-        words = lengths[index] * number
-        new = np.flatnonzero(reachable[:-words] & ~reachable[words:]) + words
-        reachable[new], last_lot[new] = True, lot
-
-    sums = np.flatnonzero(reachable)
-    remaining, chosen = int(sums[np.argmin(np.abs(sums - budget))]), [0] * len(lengths)
-    while remaining:
-        _, _, index, number = lots[last_lot[remaining]]
-        chosen[index] += number
-        remaining -= lengths[index] * number
-    return chosen

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from issuerbook.llm import queries
-from issuerbook.llm.mixing import cyclic_weights, fit_budget, mix_sources, plan_mix
-from tests.llm.corpora import assert_other_columns_kept, corpus, with_clashing_columns
+from issuerbook.llm.knapsack import fit_budget
+from issuerbook.llm.mixing import cyclic_weights, mix_sources, plan_mix
+from tests.llm.corpora import assert_other_columns_kept, corpus, with_clashing_columns, words_of
 
 
 def weights_of(spark, weights: dict):
@@ -29,16 +31,37 @@ def words_in(lengths: list[int], numbers: list[int]) -> int:
     return sum(length * number for length, number in zip(lengths, numbers))
 
 
-@given(st.dictionaries(st.integers(1, 90), st.integers(1, 9), min_size=1, max_size=6), st.floats(0, 1))
-@settings(deadline=None, database=None, max_examples=300)
-def test_no_choice_of_documents_comes_closer(histogram, share):
+def assert_closest(histogram: dict[int, int], budget: int) -> None:
     lengths, counts = zip(*sorted(histogram.items(), reverse=True))
-    budget, sums = int(share * words_in(lengths, counts)), {0}
+    sums = {0}
     for length, count in histogram.items():
         sums = {total + length * number for total in sums for number in range(count + 1)}
     quotas = fit_budget(lengths, counts, budget)
     assert all(0 <= quota <= count for quota, count in zip(quotas, counts))
-    assert abs(words_in(lengths, quotas) - budget) == min(abs(total - budget) for total in sums)
+    assert words_in(lengths, quotas) == min(sums, key=lambda total: (abs(total - budget), total))
+
+
+@given(
+    st.dictionaries(st.integers(1, 90), st.integers(1, 9), min_size=1, max_size=6)
+    | st.dictionaries(st.integers(1, 40), st.integers(1, 120), min_size=1, max_size=3)
+    | st.dictionaries(st.integers(1, 20_000), st.integers(1, 3), min_size=1, max_size=7),
+    st.floats(0, 1),
+)
+@settings(deadline=None, database=None, max_examples=600)
+def test_no_choice_of_documents_comes_closer(histogram, share):
+    assert_closest(histogram, int(share * words_in(histogram, histogram.values())))
+
+
+def test_a_few_very_long_documents_meet_the_budget_that_some_of_them_add_up_to():
+    dice = random.Random(2)
+    for _ in range(300):
+        lengths = dice.sample(range(5000, 20_001), 12)
+        assert_closest(dict.fromkeys(lengths, 1), sum(lengths[:5]))
+
+
+def test_a_budget_out_of_reach_of_countless_round_lengths_is_settled_too():
+    lengths = [4096, 2048, 1024, 512, 1]
+    assert words_in(lengths, fit_budget(lengths, [10**9] * 4 + [1], 512 * 10**9 + 200)) == 512 * 10**9 + 1
 
 
 @pytest.mark.parametrize("share", [0.01, 0.3, 0.5, 0.97])
@@ -106,6 +129,14 @@ def test_weights_go_round_the_sources_by_code_point(spark):
 def test_the_report_meets_every_target(spark, samples):
     plan = queries.source_mix(spark, str(samples / "sf0.01")).collect()
     targets = {row.source: row.target for row in plan}
+    sizes = Counter()
+    for row in queries.read_table(spark, str(samples / "sf0.01"), "documents").collect():
+        sizes[row.source] += len(words_of(row.text))
+    weights, budget, expected = dict(zip(sorted(sizes), cycle([3, 1, 2]))), 1.5 * sizes.total(), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        expected[source] = min(2 * sizes[source], budget / sum(weights.values()) * weights.pop(source))
+        budget -= expected[source]
+    assert targets == pytest.approx(expected)
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in plan))
     assert taken_by_source(plan) == pytest.approx(targets, rel=0.002)
     assert all(row.taken in (0, row.size, 2 * row.size) and row.target <= 2 * row.source_size for row in plan)
