@@ -58,9 +58,18 @@ def probably_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     It goes before an exact join, to keep most unwanted texts out of that join's shuffle. The ids are
     broadcast as a bitmap of fixed size, which lets more rows through the more ids there are.
     """
+    return _screened(docs, wanted, "left_semi")
+
+
+def surely_outside(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that `probably_among` leaves out."""
+    return _screened(docs, wanted, "left_anti")
+
+
+def _screened(docs: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     scrambled = F.xxhash64("doc_id")
     cell = F.pmod(scrambled, F.lit(_FILTER_CELLS))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(scrambled, 58).cast("int"))
     bitmap = wanted.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bit).alias("filter_bits"))
     is_set = [cell == F.col("filter_cell"), bit.bitwiseAND(F.col("filter_bits")) != 0]
-    return docs.join(F.broadcast(bitmap), is_set, "left_semi")
+    return docs.join(F.broadcast(bitmap), is_set, how)

@@ -15,40 +15,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from issuerbook.llm.arrays import GOLDEN, mix
+from issuerbook.llm.corpus import probably_among, surely_outside
 from issuerbook.llm.ordering import with_total_before
 from issuerbook.llm.staging import stage
 from issuerbook.workspace import workspace
 
 # What a row takes in memory besides its text.
 _ROW_OVERHEAD = 128
+# A task shuffles about this much in all, bucket by bucket.
+_TASK_BYTES = 128 << 20
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = 32 << 20) -> DataFrame:
     """Add `shard` (from 0) and `slot` (gapless from 0 in each shard). Shards differ by one row at most.
 
     The order depends on the rows, `seed` and `bucket_bytes`, but not on how the input is partitioned.
-    A task holds a few times `bucket_bytes` of text. Every row gets a slot of its own, with or without
-    an id or a text, and the repeats of a row are scattered like different rows.
+    A task holds a few times `bucket_bytes` of text. Every row gets one slot of its own, with or without
+    an id, and with a text of any length or none. The repeats of a row are scattered like different rows.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")
     docs = docs.drop("shard", "slot")
-    records = docs.select(F.struct("*").alias("record"), F.lit(1).cast("long").alias("copy"))
+    records = docs.select("doc_id", F.struct("*").alias("record"), F.lit(1).cast("long").alias("copy"))
     with workspace() as work:
         draws = stage(_draws(records, seed))
-        if not draws.groupBy("doc_id", "draw").count().where(F.col("count") > 1).isEmpty():
-            records = work.keep(_with_numbered_copies(records))
-            draws = stage(_draws(records, seed))
+        repeated = stage(draws.groupBy("doc_id", "draw").count().where(F.col("count") > 1).select("doc_id"))
+        if not repeated.isEmpty():
+            numbered = _with_numbered_copies(probably_among(records, repeated))
+            records = work.keep(surely_outside(records, repeated).unionByName(numbered))
+            draws = stage(surely_outside(draws, repeated).unionByName(_draws(numbered, seed)))
         n_rows, n_bytes = draws.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
-        bucket = F.pmod("draw", F.lit(max(math.ceil(n_bytes / bucket_bytes), n_shards))).alias("bucket")
+        n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_shards)
+        bucket = F.pmod("draw", F.lit(n_buckets)).alias("bucket")
         counts = stage(draws.groupBy(bucket).count())
         offsets = work.keep(stage(with_total_before(counts, F.col("bucket"), F.col("count"))))
 
+    n_tasks = max(n_bytes // _TASK_BYTES, min(n_buckets, 2 * docs.sparkSession.sparkContext.defaultParallelism))
     scattered = records.select("record", _draw(records, seed)).select("*", bucket)
+    rows, firsts = (side.repartition(n_tasks, "bucket").groupBy("bucket") for side in (scattered, offsets))
     schema = StructType([scattered.schema["record"]]).add("position", LongType())
-    shuffled = scattered.groupBy("bucket").cogroup(offsets.groupBy("bucket")).applyInArrow(
-        partial(_shuffle, seed), schema
-    )
+    shuffled = rows.cogroup(firsts).applyInArrow(partial(_shuffle, seed), schema)
     return shuffled.select("record.*", *_shard_and_slot(F.col("position"), n_rows, n_shards))
 
 
@@ -69,17 +75,17 @@ def _draw(records: DataFrame, seed: int) -> Column:
 
 def _draws(records: DataFrame, seed: int) -> DataFrame:
     size = F.coalesce(F.octet_length("record.text"), F.lit(0)).cast("long") + _ROW_OVERHEAD
-    return records.select("record.doc_id", _draw(records, seed), size.alias("bytes"))
+    return records.select("doc_id", _draw(records, seed), size.alias("bytes"))
 
 
 def _with_numbered_copies(records: DataFrame) -> DataFrame:
-    """Equal rows would all draw the same bucket. Numbering them takes a shuffle, so it is done only if needed."""
+    """Equal rows would all draw the same bucket. Numbering them takes a shuffle, which other rows are spared."""
     counted = stage(records.groupBy("record").count())
     # Two steps, so that no array grows with the number of copies.
     step = 1 << 16
     firsts = counted.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(step))))
     copies = F.sequence("first", F.least(F.col("first") + (step - 1), "count"))
-    return firsts.select("record", F.explode(copies).alias("copy"))
+    return firsts.select("record.doc_id", "record", F.explode(copies).alias("copy"))
 
 
 def _shuffle(seed: int, bucket: pa.Table, offset: pa.Table) -> pa.Table:

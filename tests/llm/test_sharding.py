@@ -8,8 +8,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from issuerbook.llm import queries, sharding
+from issuerbook.llm.arrays import GOLDEN, mix
 from issuerbook.llm.sharding import shuffle_into_shards, write_shards
-from tests.llm.corpora import assert_other_columns_kept, corpus, with_clashing_columns
+from tests.llm.corpora import SCHEMA, assert_other_columns_kept, corpus, with_clashing_columns
 
 
 def assert_even_and_gapless(rows: list, n_shards: int) -> None:
@@ -33,6 +34,23 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
     assert order_of(shuffle_into_shards(docs, 7, seed=1, bucket_bytes=10_000).collect()) != order_of(first)
 
 
+def test_the_order_equals_a_plain_scatter_and_fisher_yates(spark):
+    rows, seed, n_shards = [(doc_id, f"text {doc_id}", "web") for doc_id in range(300)], 3, 7
+    copies = [(*row, copy) for row in rows for copy in range(1, 2 + row[0] % 3)]
+    fields = [F.col(name).cast("string") for name in ("doc_id", "text", "source")]
+    numbered = spark.createDataFrame(copies, f"{SCHEMA}, copy bigint")
+    draws = numbered.select(F.xxhash64(F.lit(seed), "copy", *fields, *map(F.isnull, fields)), "doc_id").collect()
+
+    expected = []
+    for bucket in range(n_shards):
+        members = [doc_id for draw, doc_id in sorted(draws) if draw % n_shards == bucket]
+        for position, last in enumerate(range(len(members) - 1, 0, -1), len(expected)):
+            other = mix(mix(np.array([position], np.uint64) * GOLDEN + 1) + seed).item() % (last + 1)
+            members[last], members[other] = members[other], members[last]
+        expected += members
+    assert order_of(shuffle_into_shards(corpus(spark, copies), n_shards, seed).collect()) == expected
+
+
 def test_every_order_of_a_bucket_is_equally_likely():
     bucket, offset = pa.table({"record": ["a", "b", "c"], "draw": [3, 1, 2]}), pa.table({"total_before": [5]})
     orders = Counter("".join(sharding._shuffle(seed, bucket, offset)["record"].to_pylist()) for seed in range(3000))
