@@ -2,45 +2,76 @@
 
     python corpus_pipeline.py FOLDER OUTPUT
 
-FOLDER holds `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Each stage is written as
-Parquet under OUTPUT and read back as the next one's input, so a run that stopped resumes after its last
-finished stage. All stages keep the columns that they are given, and an empty corpus stays empty.
+FOLDER holds `documents.parquet`, `labels.parquet` and `benchmark.parquet`. Each stage is written as Parquet
+under OUTPUT and read back as the next one's input, and the last one has a subfolder per shard. A stage notes
+what it was made from, so a second run resumes after a stop, and redoes just what a changed input concerns.
+
+All stages keep the columns that they are given, work on whole texts of any length, and leave an empty corpus empty.
 """
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from issuerbook.llm import decontamination, jaccard_join, mixing, sharding, toxicity
 from issuerbook.llm.queries import BUDGET_SHARE, MAX_EPOCHS, N_SHARDS, WEIGHT_CYCLE, read_table
 from issuerbook.session import open_session, scratch_path
 from issuerbook.sources.folder import Folder
+from issuerbook.workspace import workspace
+
+SETTINGS = {
+    "toxicity": {"threshold": 0.5},
+    "jaccard_join": {"shingle_words": 5, "threshold": 0.8},
+    "decontamination": {"rule": decontamination.LeakRule()},
+    "mixing": {"cycle": WEIGHT_CYCLE, "budget_share": BUDGET_SHARE, "max_epochs": MAX_EPOCHS},
+    "sharding": {"n_shards": N_SHARDS},
+}
+# The tables of the input folder that a stage reads, besides the result of the stage before.
+TABLES_READ = {"toxicity": ["documents.parquet", "labels.parquet"], "decontamination": ["benchmark.parquet"]}
+
+# A stage is finished once it has this file.
+_NOTE = "_stage.json"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    One toxic sentence is enough, however long the text. Null and empty texts stay, and repeated rows fare alike.
+    """
     model = toxicity.train_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    return toxicity.drop_toxic(docs, model)
+    return toxicity.drop_toxic(docs, model, **SETTINGS["toxicity"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of near copies, and a repeated row once. Rows without id or words stay."""
-    return jaccard_join.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep the first of each group of near copies, and a repeated row once.
+
+    Very long texts are compared by all their shingles. Rows without id or words stay.
+    """
+    return jaccard_join.drop_near_duplicates(docs, **SETTINGS["jaccard_join"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    A very long text goes whole for one item. Null and empty texts stay, and repeated rows fare alike.
+    """
+    return decontamination.drop_leaks(docs, read_table(spark, sf_dir, "benchmark"), **SETTINGS["decontamination"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source meets its weight. Texts without words are left out."""
-    return mixing.mix_sources(docs, mixing.cyclic_weights(docs, WEIGHT_CYCLE), BUDGET_SHARE, MAX_EPOCHS)
+    """Repeat or leave out documents so that each source, the null one too, meets its weight.
+
+    Even a very long text is taken whole or not at all, and repeated rows together. Texts without words are left out.
+    """
+    settings = dict(SETTINGS["mixing"])
+    return mixing.mix_sources(docs, mixing.cyclic_weights(docs, settings.pop("cycle")), **settings)
 
 
 def shuffle_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, and each repeat of it, a random `shard` and `slot`."""
-    return sharding.shuffle_into_shards(docs, N_SHARDS)
+    """Give every row, and each repeat of it, a random `shard` and one `slot`, whatever its nulls and its length."""
+    return sharding.shuffle_into_shards(docs, **SETTINGS["sharding"])
 
 
 STAGES = [
@@ -53,20 +84,53 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the documents in `sf_dir`, and return the shards. `output` defaults to a scratch folder.
+    """Apply the stages to the documents in `sf_dir`, and return the shards. `output` defaults to a scratch folder."""
+    return _read(write_stages(spark, sf_dir, output or scratch_path(spark, "pipeline")))
 
-    A stage that `output` already holds in full is not run again. Nothing there is replaced or removed:
-    a stage that was cut short is written again into the next numbered folder.
+
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> Folder:
+    """Bring every stage in `output` up to date, and return the folder of the last.
+
+    A finished stage is used again only if it was made from the same files and earlier stage, with the same settings.
+    Otherwise it is written into its next numbered folder. Nothing in `output` is replaced or removed.
     """
-    folder = Folder(spark, output or scratch_path(spark, "pipeline"))
-    docs = read_table(spark, sf_dir, "documents")
+    inputs, docs, written = Folder(spark, sf_dir), read_table(spark, sf_dir, "documents"), None
+    origin = {}
     for name, stage in STAGES:
-        attempt = len(folder.entries(name))
-        if not folder.exists(f"{name}/{attempt}/_SUCCESS"):
-            attempt += 1
-            stage(spark, docs, sf_dir).write.parquet(folder.path(f"{name}/{attempt}"))
-        docs = spark.read.parquet(folder.path(f"{name}/{attempt}"))
-    return docs
+        attempts = Folder(spark, Folder(spark, output).path(name))
+        origin["tables"] = {table: inputs.fingerprint([table]) for table in TABLES_READ.get(name, [])}
+        origin["settings"] = repr(SETTINGS[name])
+        attempt = _finished_attempt(attempts, origin) or _next_attempt(attempts)
+        written = Folder(spark, attempts.path(attempt))
+        if not written.exists(_NOTE):
+            with workspace():
+                _write(stage(spark, docs, sf_dir), written, origin, by_shard=name == "sharding")
+        docs, origin = _read(written), {"after": f"{name}/{attempt}", "which_was": origin}
+    return written
+
+
+def _finished_attempt(attempts: Folder, origin: dict) -> str | None:
+    finished = (attempt for attempt in attempts.entries("") if attempts.exists(f"{attempt}/{_NOTE}"))
+    notes = {attempt: json.loads(attempts.read_text(f"{attempt}/{_NOTE}")) for attempt in finished}
+    return next((attempt for attempt, note in notes.items() if note["origin"] == origin), None)
+
+
+def _next_attempt(attempts: Folder) -> str:
+    return str(max(map(int, filter(str.isdigit, attempts.entries(""))), default=0) + 1)
+
+
+def _write(docs: DataFrame, folder: Folder, origin: dict, by_shard: bool) -> None:
+    if by_shard:
+        sharding.write_shards(docs, folder.root)
+    else:
+        docs.write.parquet(folder.root)
+    folder.create_text(_NOTE, json.dumps({"origin": origin, "schema": docs.schema.jsonValue()}))
+
+
+def _read(folder: Folder) -> DataFrame:
+    """The schema is noted because an empty corpus leaves no shard to read it from."""
+    schema = StructType.fromJson(json.loads(folder.read_text(_NOTE))["schema"])
+    return folder.spark.read.schema(schema).parquet(folder.root)
 
 
 if __name__ == "__main__":
@@ -74,5 +138,4 @@ if __name__ == "__main__":
     parser.add_argument("folder", help="the folder with the documents, labels and benchmark")
     parser.add_argument("output", help="the folder for the stages' results")
     arguments = parser.parse_args()
-    shards = run(open_session("corpus pipeline"), arguments.folder, arguments.output)
-    shards.groupBy("shard").count().sort("shard").show(N_SHARDS)
+    print("The shards are in", write_stages(open_session("corpus pipeline"), arguments.folder, arguments.output).root)

@@ -1,9 +1,11 @@
 """Each stage removes what it is there for, and nothing else."""
 
 import random
+import shutil
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import assert_other_columns_kept, corpus, edited, prose, with_clashing_columns
@@ -46,6 +48,38 @@ def test_each_stage_acts_on_what_the_one_before_kept_and_a_stopped_run_resumes(s
     assert Counter(row.doc_id for row in shards) == mixed
     assert len({(row.shard, row.slot) for row in shards}) == len(shards)
     assert_other_columns_kept(shards, ["shard", "slot"])
+    assert {path.name for path in tmp_path.glob("sharding/1/*/")} == {f"shard={shard}" for shard in range(40)}
+
+
+def test_a_changed_input_or_setting_redoes_its_stage_and_the_later_ones(spark, folder, tmp_path, monkeypatch):
+    names, ran = [name for name, _ in corpus_pipeline.STAGES], []
+    inputs, output = shutil.copytree(folder, tmp_path / "inputs"), str(tmp_path / "output")
+
+    def stand_in(name: str):
+        return lambda spark, docs, sf_dir: ran.append(name) or docs.select("doc_id", F.lit(0).alias("shard"))
+
+    def redone(root=inputs) -> list[str]:
+        ran.clear()
+        n_documents = spark.read.parquet(str(root / "documents.parquet")).count()
+        assert corpus_pipeline.run(spark, str(root), output).count() == n_documents
+        return ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stand_in(name)) for name in names])
+    assert redone() == names
+    assert redone() == []
+    for table, first in [("benchmark", 2), ("labels", 0), ("documents", 0)]:
+        spark.read.parquet(f"{folder}/{table}.parquet").limit(1).write.parquet(f"{inputs}/{table}.parquet", "append")
+        assert redone() == names[first:]
+    monkeypatch.setitem(corpus_pipeline.SETTINGS["mixing"], "max_epochs", 3)
+    assert redone() == names[3:]
+    assert redone(folder) == names
+    assert redone() == []
+
+
+def test_an_empty_result_is_written_and_read_back(spark, folder, tmp_path, monkeypatch):
+    stages = [("toxicity", lambda spark, docs, sf_dir: docs.limit(0)), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    assert corpus_pipeline.run(spark, str(folder), str(tmp_path)).select("text", "shard", "slot").collect() == []
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
