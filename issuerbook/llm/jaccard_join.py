@@ -10,6 +10,7 @@ same result; this one puts common shingles last, so that boilerplate brings no d
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,26 +20,33 @@ from pyspark.sql import functions as F
 from issuerbook.llm.arrays import GOLDEN, Lists, bounds_of, mix, ranges
 from issuerbook.llm.corpus import attach
 from issuerbook.llm.linking import as_fraction, linked_groups
+from issuerbook.llm.staging import stage
 from issuerbook.llm.words import shingle_sets, slices
+from issuerbook.workspace import workspace
 
 # The table of common shingles has a byte for each of this many cells, of which the fullest are filled in.
 _CELLS = 1 << 24
-_COMMON_CELLS = 1 << 19
+_COMMON_CELLS = 1 << 20
 # A shingle is reported from a batch of documents if this many of them have it.
 _COMMON_IN_BATCH = 3
 _LEVEL_BITS = 6
 
 
-def jaccard_groups(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def jaccard_groups(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """Link every two documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     Shingles are runs of `shingle_words` words, with A to Z in lower case; fewer words form one shingle.
-    Adds `n_shingles`, `component_id` (the smallest `doc_id` that links reach) and `n_links` (the other
-    documents linked directly, exact copies included). A null or blank text has no shingles and no links.
-    Rows that share a `doc_id` are one document, for which the text with most shingles speaks. A row
-    without `doc_id` is compared with nothing and gets nulls.
+    Adds `n_shingles` and `component_id`, the smallest `doc_id` that links reach. With `count_links` it also adds
+    `n_links`: the other documents linked directly, exact copies included. Counting has to compare all pairs
+    in a mass of near copies, which grouping alone does not.
+
+    A null or blank text has no shingles and no links, and a very long one is compared by all its shingles. Rows
+    that share a `doc_id` are one document, for which the text with most shingles speaks. A row without `doc_id`
+    is compared with nothing and gets nulls.
     """
-    return attach(docs, _groups(docs, shingle_words, threshold, count_links=True), {"doc_id": F.col("doc_id")})
+    return attach(docs, _groups(docs, shingle_words, threshold, count_links), {"doc_id": F.col("doc_id")})
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -94,10 +102,15 @@ def _class_starts(threshold: Fraction) -> list[int]:
 def _commonness(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """Per cell, the number of binary digits of its count of common shingles. Only speed depends on it."""
     reported = docs.select("text").mapInArrow(partial(_common_in_batches, shingle_words), "cell bigint, count bigint")
-    totals = reported.groupBy("cell").agg(F.sum("count").alias("count"))
-    fullest = totals.orderBy(F.desc("count"), "cell").limit(_COMMON_CELLS).toArrow()
+    level = F.length(F.bin(F.sum("count"))).cast("tinyint").alias("level")
+    with workspace():
+        levels = stage(reported.groupBy("cell").agg(level))
+        histogram = sorted(levels.groupBy("level").count().collect(), reverse=True)
+        reached = accumulate(count for _, count in histogram)
+        fitting = [level for (level, _), n_cells in zip(histogram, reached) if n_cells <= _COMMON_CELLS]
+        fullest = levels.where(F.col("level").isin(fitting)).toArrow()
     table = np.zeros(_CELLS, np.uint8)
-    table[fullest["cell"].to_numpy()] = np.frexp(fullest["count"].to_numpy())[1]
+    table[fullest["cell"].to_numpy()] = fullest["level"].to_numpy()
     return table
 
 

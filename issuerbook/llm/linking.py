@@ -10,9 +10,10 @@
 5. A tile reports one row per node, not its pairs. Connected components over these rows give the groups.
 
 Counting links takes every pair of a block, but grouping does not. If only the groups are wanted, a large
-block is first held against a few probe nodes. The members that link to the same group of probes are
-settled: they still meet all other members, but no longer one another. A mass of near copies then costs
-linear work.
+block is first held against a few probe nodes. The members that link to the same group of probes are a family,
+and no longer meet one another. Jaccard distance is a metric, so whatever links to a family is within twice the
+allowed distance of one of its probes, and only those nodes still visit it. Masses of near copies then cost
+linear work, also where several share a block.
 """
 
 from collections.abc import Callable
@@ -37,13 +38,15 @@ from issuerbook.workspace import workspace
 # A part of a block has about this many nodes and bytes of text at most.
 PART_NODES = 512
 PART_BYTES = 4 << 20
+# A family that fills less than this share of a part is not worth a block of its own.
+_LEAST_FAMILY = 0.25
 
 _ROW = ["doc_id", "version"]
 _SET = ["set_id", "set_check"]
 _MEMBER = ["block", *_ROW, "n_bytes", "copies", "is_open"]
 _PROFILE = "struct<n_shingles: bigint, set_id: bigint, set_check: bigint, keys: array<bigint>, bitmap: array<bigint>>"
 _LINKS = "doc_id bigint, root bigint, n_links bigint"
-_SETTLED = "block bigint, doc_id bigint, root bigint"
+_KIN = "block bigint, doc_id bigint, n_bytes int, root bigint, is_linked boolean"
 
 
 def as_fraction(threshold: float) -> Fraction:
@@ -76,10 +79,9 @@ def linked_groups(
         members = _blocks(profiles).join(nodes, "set_id").withColumn("is_open", F.lit(True))
         members, found = stage(members.select(_MEMBER)), []
         if not count_links and not (crowds := stage(_probed_crowds(members))).isEmpty():
-            probed = _tiles(crowds, texts)
-            settled = stage(probed.applyInArrow(lambda tile: _settle(shingle_words, threshold, tile), _SETTLED))
-            marked = members.join(settled, ["block", "doc_id"], "left").withColumn("is_open", F.col("root").isNull())
-            members, found = stage(marked.select(_MEMBER)), [settled]
+            probed = _tiles(crowds, texts).applyInArrow(lambda tile: _kin(shingle_words, threshold, tile), _KIN)
+            members, homes = _settled(members, stage(probed))
+            found.append(homes)
         screened = _tiles(members, profiles.select(*_ROW, "n_shingles", "bitmap")).applyInArrow(
             lambda tile: _screen(threshold, tile), members.schema
         )
@@ -105,22 +107,42 @@ def _parts(chosen: Column) -> Column:
 
 
 def _probed_crowds(members: DataFrame) -> DataFrame:
-    """The members of blocks with several parts. Only about half a part of each block is open: its probes."""
+    """The members of blocks with several parts, and as open ones about half a part of each again: its probes."""
     crowded = members.groupBy("block").agg(_parts(F.lit(True)).alias("parts")).where(F.col("parts") > 1)
     is_probe = F.pmod(F.xxhash64("doc_id", "block"), 2 * F.col("parts")) == 0
-    return lookup(members, crowded, ["block"]).withColumn("is_open", is_probe).select(_MEMBER)
+    roles = F.explode(F.array_distinct(F.array(F.lit(False), is_probe)))
+    return lookup(members, crowded, ["block"]).withColumn("is_open", roles).select(_MEMBER)
+
+
+def _settled(members: DataFrame, kin: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members with each large family moved to a block of its own, and each moved node with its family's `root`.
+
+    Only a family's visitors are open there. Of two families, the one with the greater root visits the other.
+    """
+    key, root, home = ["block", "doc_id"], F.col("root"), F.col("home")
+    filled = F.greatest(F.count("*") / PART_NODES, F.sum("n_bytes") / PART_BYTES)
+    sizes = kin.where("is_linked").groupBy("block", "root").agg(filled.alias("parts"))
+    kin = stage(lookup(kin, sizes.where(F.col("parts") >= _LEAST_FAMILY), ["block", "root"], "left_semi"))
+    homes = kin.where("is_linked").groupBy(*key).agg(F.min(root).alias("home"))
+
+    housed = members.join(homes, key, "left")
+    moved = housed.join(kin.select(*key, "root"), key).where(home.isNull() | (root <= home))
+    moved = moved.withColumns({"block": F.xxhash64("block", root), "is_open": ~root.eqNullSafe(home)})
+    members = stack([housed.where(home.isNull()), moved]).select(_MEMBER)
+    return stage(members), homes.select("doc_id", home.alias("root"))
 
 
 def _tiles(members: DataFrame, payload: DataFrame) -> GroupedData:
-    """Send each member's payload to its tiles. An open part is paired with every part, and no others are."""
+    """Send each member's payload to its tiles. Open parts meet the others, or each other if there are no others."""
     is_open, n_open, n_others = F.col("is_open"), F.col("n_open"), F.col("n_others")
     blocks = members.groupBy("block").agg(_parts(is_open).alias("n_open"), _parts(~is_open).alias("n_others"))
-    draw = F.xxhash64("doc_id")
+    draw, meets_others = F.xxhash64("doc_id"), is_open & (n_others > 0)
     place = F.struct(
         "block",
         "is_open",
         F.when(is_open, F.pmod(draw, n_open)).otherwise(n_open + F.pmod(draw, n_others)).alias("part"),
-        F.when(is_open, n_open + n_others).otherwise(n_open).alias("partners"),
+        F.when(meets_others, n_open).otherwise(0).alias("first_partner"),
+        (n_open + F.when(meets_others, n_others).otherwise(0) - 1).alias("last_partner"),
     )
     places = (
         lookup(members, blocks.where(n_open > 0), ["block"])
@@ -132,9 +154,9 @@ def _tiles(members: DataFrame, payload: DataFrame) -> GroupedData:
         .dropDuplicates(_ROW)
         .join(places, _ROW)
         .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
+        .withColumn("partner", F.explode(F.sequence("first_partner", "last_partner")))
         .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
-        .drop("places", "partners", "partner")
+        .drop("places", "first_partner", "last_partner", "partner")
         .groupBy("block", "low", "high")
     )
 
@@ -187,16 +209,22 @@ def _similar_pairs(sets: Lists, sides: Pairs, threshold: Fraction) -> Pairs:
     return left[similar], right[similar]
 
 
-def _settle(shingle_words: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
-    """The members that link to the largest group in the block's first part of probes, with its smallest node."""
-    sets, (probes, others) = _sets(tile, shingle_words), _sides(tile)
+def _kin(shingle_words: int, threshold: Fraction, tile: pa.Table) -> pa.Table:
+    """Each member with the `root` of every group of probes that it is near, and whether it `is_linked` to that group.
+
+    Only the first part of a block's probes counts, so that all its tiles see the same groups.
+    """
+    sets, (probes, members) = _sets(tile, shingle_words), _sides(tile)
+    probes = probes[tile["part"].to_numpy()[probes] == 0]
     roots = _smallest_reachable(tile["doc_id"].to_numpy(), _similar_pairs(sets, (probes, probes), threshold))
-    groups, sizes = np.unique(roots[probes], return_counts=True)
-    root = groups[sizes.argmax()]
-    linked = (roots == root) & (tile["part"].to_numpy() == 0)
-    linked[_similar_pairs(sets, (np.flatnonzero(linked), np.setdiff1d(others, probes)), threshold)[1]] = True
-    settled = tile.select(["block", "doc_id"]).take(others[linked[others]])
-    return settled.append_column("root", pa.array(np.full(len(settled), root)))
+    sizes, loose = sets.sizes, max(2 * threshold - 1, Fraction(0))
+    probe, member = pairs = candidate_pairs(bitmaps_of(sets), sizes, (probes, members), loose)
+    shared, size_sum = overlaps(sets, pairs), sizes[probe] + sizes[member]
+    columns = {"row": member, "root": roots[probe], "is_linked": is_similar(shared, size_sum, threshold)}
+    near = pa.table(columns).filter(is_similar(shared, size_sum, loose))
+    kin = near.group_by(["row", "root"], use_threads=False).aggregate([("is_linked", "any")])
+    found = tile.select(["block", "doc_id", "n_bytes"]).take(kin["row"])
+    return found.append_column("root", kin["root"]).append_column("is_linked", kin["is_linked_any"])
 
 
 def _verify(shingle_words: int, threshold: Fraction, tile: pa.Table) -> pa.Table:

@@ -20,7 +20,6 @@ from issuerbook.llm import (
     sharding,
     substrings,
     suffix_dedup,
-    token_counts,
     toxicity,
 )
 from issuerbook.llm.words import single_spaced
@@ -79,15 +78,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Tokens per document under the pieces of a SentencePiece `model`, by default the one in `TOKENIZER_DIR`."""
+    # No other report needs the tokenizer libraries.
+    from issuerbook.llm import token_counts
+
+    if not (model or "TOKENIZER_DIR" in os.environ):
+        raise ValueError(f"name a SentencePiece model, or set TOKENIZER_DIR to a folder that holds {TOKENIZER_FILE}")
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     vocabulary = token_counts.Vocabulary.from_sentencepiece(model)
     return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary).select("doc_id", "n_tokens")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 0.9 on 3-word shingles."""
+    """Each document's group, at a Jaccard similarity of 0.9 on 3-word shingles."""
     grouped = jaccard_join.jaccard_groups(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.9)
-    return grouped.select("doc_id", "n_shingles", "component_id", "n_links")
+    return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def shard_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

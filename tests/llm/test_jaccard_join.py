@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issuerbook.llm import linking, queries, signature_tree
+from issuerbook.llm.arrays import Lists
 from issuerbook.llm.jaccard_join import drop_near_duplicates, jaccard_groups, prefix_keys
 from issuerbook.llm.signature_tree import bitmaps_of, candidate_pairs, overlaps
 from issuerbook.llm.words import shingle_sets
@@ -72,7 +73,7 @@ def test_groups_and_link_counts_equal_brute_force_when_blocks_are_cut_into_tiles
     texts += [" ".join(words[start : start + 100]) for start in range(0, 300, 8)]
     texts = dict(zip(dice.sample(range(-(10**12), 10**12), len(texts)), texts))
     docs, expected = corpus(spark, texts.items()), groups_by_brute_force(texts, 5, Fraction(4, 5))
-    assert report_rows(jaccard_groups(docs), "doc_id", *RESULTS) == expected
+    assert report_rows(jaccard_groups(docs, count_links=True), "doc_id", *RESULTS) == expected
     assert report_rows(drop_near_duplicates(docs), "doc_id") == sorted({(group,) for _, _, group, _ in expected})
 
 
@@ -90,6 +91,41 @@ def test_a_mass_of_near_copies_is_grouped_without_comparing_all_its_pairs(spark,
     assert 0 < compared.value < 3000 * 100
 
 
+def test_doubling_several_families_of_one_block_doubles_the_texts_sent_to_tiles(spark, monkeypatch):
+    monkeypatch.setattr(linking, "PART_NODES", 64)
+    sent, sets_of = spark.sparkContext.accumulator(0), linking._sets
+    monkeypatch.setattr(linking, "_sets", lambda tile, size: sent.add(len(tile)) or sets_of(tile, size))
+    dice = random.Random(8)
+    originals = [prose(dice, 60) for _ in range(3)]
+
+    def texts_sent(n_documents: int) -> int:
+        sent.value = 0
+        docs = corpus(spark, [(doc_id, f"{originals[doc_id % 3]} visitor{doc_id}") for doc_id in range(n_documents)])
+        groups = linking.linked_groups(docs, 3, Fraction(9, 10), one_block(), count_links=False)
+        assert groups.where(F.col("component_id") == F.col("doc_id") % 3).count() == n_documents
+        return sent.value
+
+    assert texts_sent(4000) < 2.4 * texts_sent(2000) < 2.4 * 4000
+
+
+def test_families_that_only_their_outskirts_connect_are_one_group(spark, monkeypatch):
+    monkeypatch.setattr(linking, "PART_NODES", 16)
+    dice = random.Random(9)
+    words = prose(dice, 200).split()
+    # Texts link if they start up to 4 words apart. Of the four masses, the middle two are one step too far apart.
+    starts = [0] * 60 + [3, 7] + [10] * 60 + [13, 19] + [22] * 60 + [25, 29, 33] + [36] * 60
+    texts = [" ".join([*words[start : start + 100], f"visitor{at}"]) for at, start in enumerate(starts)]
+    texts = dict(zip(dice.sample(range(10**6), len(texts)), texts))
+    expected = [row[:3] for row in groups_by_brute_force(texts, 3, Fraction(9, 10))]
+    groups = linking.linked_groups(corpus(spark, texts.items()), 3, Fraction(9, 10), one_block(), count_links=False)
+    assert report_rows(groups) == expected and len({group for _, _, group in expected}) == 2
+
+
+def one_block():
+    """Blocking keys that bring all documents together."""
+    return lambda sets: Lists.from_matrix(np.zeros((len(sets.sizes), 1), np.uint64))
+
+
 def test_odd_rows_have_defined_results(spark):
     dice = random.Random(5)
     words, long = prose(dice, 12).split(), prose(dice, 120_000)
@@ -111,7 +147,7 @@ def test_odd_rows_have_defined_results(spark):
         ((12, f"{long} tail"), (119_999, 11, 1)),
     ]
     docs = with_clashing_columns(corpus(spark, [row for row, _ in rows_and_results]))
-    result = jaccard_groups(docs, 3, 0.9).collect()
+    result = jaccard_groups(docs, 3, 0.9, count_links=True).collect()
     found = [(row.doc_id, *(row[name] for name in RESULTS)) for row in result]
     assert sorted(found, key=str) == sorted(((row[0], *results) for row, results in rows_and_results), key=str)
     assert_other_columns_kept(result, [])
@@ -135,5 +171,7 @@ def test_an_empty_corpus_stays_empty(spark):
 
 def test_the_report_equals_brute_force(spark, samples):
     folder = str(samples / "sf0.01")
-    texts = dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
-    assert report_rows(queries.similar_documents(spark, folder)) == groups_by_brute_force(texts, 3, Fraction(9, 10))
+    docs = queries.read_table(spark, folder, "documents")
+    expected = groups_by_brute_force(dict(docs.select("doc_id", "text").collect()), 3, Fraction(9, 10))
+    assert report_rows(queries.similar_documents(spark, folder)) == [row[:3] for row in expected]
+    assert report_rows(jaccard_groups(docs, 3, 0.9, count_links=True), "doc_id", *RESULTS) == expected

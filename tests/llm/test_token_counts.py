@@ -42,6 +42,20 @@ def test_ties_and_unknown_characters_follow_the_tokenizer(scores, byte_fallback,
     assert list(map(token_counter(small), texts)) == real_counts(small, texts)
 
 
+def test_fractional_scores_count_as_in_the_tokenizer_over_long_texts():
+    dice = random.Random(3)
+    pieces = sorted({"".join(dice.choices("abcdefgh", k=dice.randint(1, 4))) for _ in range(600)})
+    small = Vocabulary({lead + piece: -dice.uniform(2, 12) for lead in ("", SPACE) for piece in pieces} | {SPACE: -3.3})
+    texts = [" ".join("".join(dice.choices("abcdefgh", k=dice.randint(1, 12))) for _ in range(n)) for n in (9, 30_000)]
+    assert list(map(token_counter(small), texts)) == real_counts(small, texts)
+
+
+def test_the_report_says_what_it_needs_without_a_tokenizer(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        queries.unigram_token_counts(None, "corpus")
+
+
 def test_a_tie_goes_to_the_longest_last_piece_even_if_it_takes_more_pieces():
     scores = {SPACE: -1.0, "a": -1.0, "bc": -1.0, f"{SPACE}ab": -2.0, "c": -1.0}
     assert token_counter(Vocabulary(scores))("abc") == 3
