@@ -60,7 +60,8 @@ def detect_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> Dat
     Words are runs of ASCII letters and digits and of anything beyond ASCII. A detection has its rule's
     `label` and `form`, `start` and `end` (words from 0, end exclusive), and whether another `suppressed` it.
     `licenses` and `score`, the confidence of the surest form, come from those that were not. Null and
-    empty texts have no words, no licenses and a score of 0. Rows are scanned one by one, without a shuffle.
+    empty texts have no words, no licenses and a score of 0, and very long ones are scanned whole. Rows are
+    scanned one by one, repeated or not, without a shuffle.
     """
     forms = list(CONFIDENCE)
     ordered = sorted(standard_rules() if rules is None else rules, key=lambda rule: forms.index(rule.form))

@@ -71,7 +71,7 @@ def find_secrets(
     example_owners: int = 3,
     example_repositories: int = 20,
 ) -> DataFrame:
-    """Add `secrets`: the findings of each text, by start and then in the order of `kinds`.
+    """Add `secrets`: the findings of each whole text, however long, by start and then in the order of `kinds`.
 
     A finding has `kind`, `start` and `end` (code points from 0, end exclusive, without the lead-in),
     `sha256`, the numbers of distinct `owners` and `repositories` that hold the value, and a `verdict`:

@@ -45,8 +45,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5)
 
     Replaces `text`, and adds `n_words` (before the cut), `n_removed`, and `repeats`: the maximal cut
     stretches as word positions from 0, end exclusive. The white space after a cut stretch goes with it.
-    Null, empty and short texts stay as they are. Rows with the same `doc_id` take nothing from each
-    other, nor does a text from itself. A row without `doc_id` is compared with nothing.
+    Null, empty and short texts stay as they are, and very long ones are searched whole. Rows with the same
+    `doc_id` take nothing from each other, nor does a text from itself. A row without one is compared with nothing.
     """
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
