@@ -6,8 +6,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter of `probably_among` has this many 64-bit cells, however many ids it is given.
-_FILTER_CELLS = 1 << 20
+# An `IdFilter` has this many bits per id, in 64-bit cells.
+_BITS_PER_ID = 32
+_MOST_CELLS = 1 << 22
 
 
 def text_version() -> Column:
@@ -52,24 +53,35 @@ def with_fields(docs: DataFrame, result: Column, names: Sequence[str]) -> DataFr
     return docs.withColumns({name: result[name] for name in names})
 
 
-def probably_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose `doc_id` is in `wanted`, and a few more, without a shuffle.
+class IdFilter:
+    """Tells the rows whose `doc_id` is in a stored table from most others, without a shuffle.
 
-    It goes before an exact join, to keep most unwanted texts out of that join's shuffle. The ids are
-    broadcast as a bitmap of fixed size, which lets more rows through the more ids there are.
+    It goes before an exact join, to keep unwanted texts out of that join's shuffle. The ids are broadcast as a
+    bitmap that is sized for their number, up to a bound beyond which it lets more and more rows through.
     """
-    return _screened(docs, wanted, "left_semi")
 
-
-def surely_outside(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that `probably_among` leaves out."""
-    return _screened(docs, wanted, "left_anti")
-
-
-def _screened(docs: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
-    scrambled = F.xxhash64("doc_id")
-    cell = F.pmod(scrambled, F.lit(_FILTER_CELLS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(scrambled, 58).cast("int"))
-    bitmap = wanted.groupBy(cell.alias("filter_cell")).agg(F.bit_or(bit).alias("filter_bits"))
-    is_set = [cell == F.col("filter_cell"), bit.bitwiseAND(F.col("filter_bits")) != 0]
-    return docs.join(F.broadcast(bitmap), is_set, how)
+    def __init__(self, wanted: DataFrame):
+        n_cells = min(wanted.count() * _BITS_PER_ID // 64 + 1, _MOST_CELLS)
+        cell_name, bits_name = (f"{name}_{uuid.uuid4().hex}" for name in ("cell", "bits"))
+        scrambled = F.xxhash64("doc_id")
+        cell = F.pmod(scrambled, F.lit(n_cells))
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(scrambled, 58).cast("int"))
+        self._bitmap = F.broadcast(wanted.groupBy(cell.alias(cell_name)).agg(F.bit_or(bit).alias(bits_name)))
+        self._is_set = [cell == F.col(cell_name), bit.bitwiseAND(F.col(bits_name)) != 0]
+
+    def passing(self, docs: DataFrame) -> DataFrame:
+        """All wanted rows, and a few more."""
+        return docs.join(self._bitmap, self._is_set, "left_semi")
+
+    def rejected(self, docs: DataFrame) -> DataFrame:
+        """The other rows."""
+        return docs.join(self._bitmap, self._is_set, "left_anti")
+
+
+def attach_sparse(docs: DataFrame, facts: DataFrame) -> DataFrame:
+    """`attach` stored facts by `row_identity` that few rows have. A second scan spares the other rows the shuffle."""
+    ids, key = IdFilter(facts), row_identity()
+    # The facts grow with the corpus and their files understate them, so they are never broadcast.
+    concerned = attach(ids.passing(docs), facts.hint("merge"), key)
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in facts.schema if field.name not in key}
+    return concerned.union(ids.rejected(docs).withColumns(nulls))

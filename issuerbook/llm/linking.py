@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from issuerbook.llm.arrays import GOLDEN, Lists, bounds_of, mix
-from issuerbook.llm.corpus import identified, probably_among
+from issuerbook.llm.corpus import IdFilter, identified
 from issuerbook.llm.signature_tree import Pairs, bitmaps_of, candidate_pairs, is_similar, overlaps
 from issuerbook.llm.staging import stage
 from issuerbook.llm.words import shingle_sets, slices, text_function
@@ -150,7 +150,8 @@ def _tiles(members: DataFrame, payload: DataFrame) -> GroupedData:
         .agg(*(F.max(name).alias(name) for name in ("n_bytes", "copies")), F.collect_list(place).alias("places"))
     )
     return (
-        probably_among(payload, members)
+        IdFilter(members)
+        .passing(payload)
         .dropDuplicates(_ROW)
         .join(places, _ROW)
         .select("*", F.col("places.block").alias("blocks"), F.inline("places"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuerbook.llm.arrays import Lists, bounds_of, ranges
-from issuerbook.llm.corpus import attach, identified, row_identity, with_fields
+from issuerbook.llm.corpus import attach_sparse, identified, with_fields
 from issuerbook.llm.spans import covering, without_spans
 from issuerbook.llm.staging import stage
 from issuerbook.llm.words import spaced_words, text_function, word_offsets
@@ -60,7 +60,7 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """
     tiles = identified(docs, F.inline(text_function(partial(tiles_of, rule), _TILES)("text")))
     fragments = tiles.repartition(*_ROW, "octave", "boundary").mapInArrow(partial(_solve_tiles, rule), _FRAGMENTS)
-    found = attach(docs, stage(_stitched(fragments, rule)), row_identity())
+    found = attach_sparse(docs, stage(_stitched(fragments, rule)))
     return found.withColumn("runs", F.coalesce("runs", F.array()))
 
 

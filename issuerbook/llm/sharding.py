@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from issuerbook.llm.arrays import GOLDEN, mix
-from issuerbook.llm.corpus import probably_among, surely_outside
+from issuerbook.llm.corpus import IdFilter
 from issuerbook.llm.ordering import with_total_before
 from issuerbook.llm.staging import stage
 from issuerbook.workspace import workspace
@@ -41,9 +41,10 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_by
         draws = stage(_draws(records, seed))
         repeated = stage(draws.groupBy("doc_id", "draw").count().where(F.col("count") > 1).select("doc_id"))
         if not repeated.isEmpty():
-            numbered = _with_numbered_copies(probably_among(records, repeated))
-            records = work.keep(surely_outside(records, repeated).unionByName(numbered))
-            draws = stage(surely_outside(draws, repeated).unionByName(_draws(numbered, seed)))
+            ids = IdFilter(repeated)
+            numbered = _with_numbered_copies(ids.passing(records))
+            records = work.keep(ids.rejected(records).unionByName(numbered))
+            draws = stage(ids.rejected(draws).unionByName(_draws(numbered, seed)))
         n_rows, n_bytes = draws.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
         n_buckets = max(math.ceil(n_bytes / bucket_bytes), n_shards)
         bucket = F.pmod("draw", F.lit(n_buckets)).alias("bucket")
