@@ -1,8 +1,8 @@
 """What every job works with: a landing folder to read and a warehouse to publish to."""
 
 import logging
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
 from typing import Any
@@ -100,6 +100,8 @@ class Run:
             return self.store(table, self.derive(table), sources=sources)
         scope = Scope.of(self.warehouse, self._lineage.affected(table, sources) if table.key == COMPANY else None)
         rows = scope.within(self._recomputed(table, scope))
+        if rows.columns != self.warehouse.version(table.name).columns:
+            return self.store(table, self.derive(table), sources=sources)
         return self.update(table, Update(rows, scope, scope.partitions(self.warehouse, table.name)), sources)
 
     def take_in(self, table: Table, *dependents: Table) -> None:
@@ -126,9 +128,25 @@ class Run:
     def together(self, *steps: Callable[[], Any]) -> list:
         """Run independent steps as concurrent Spark jobs. If one fails, the others still finish."""
         with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-            started = [pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step)) for step in steps]
+            started = [self._start(pool, step) for step in steps]
         return [step.result() for step in started]
 
+    def each_when_ready(self, step: Callable[[Table], Any], tables: Sequence[Table]) -> None:
+        """Run a step for each table, as soon as it has succeeded for the earlier ones that this table reads."""
+
+        def after(inputs: list[Future], table: Table) -> None:
+            for one in inputs:
+                one.result()
+            step(table)
+
+        started = {}
+        with ThreadPoolExecutor(len(tables)) as pool:
+            for table in tables:
+                inputs = [future for earlier, future in started.items() if table.reads(earlier)]
+                started[table] = self._start(pool, partial(after, inputs, table))
+        for future in started.values():
+            future.result()
+
     def merge(self, history: History, delivery: DataFrame) -> DataFrame:
         """Merge rows shaped like the history's delivery into it, and return it as stored."""
         return self._merge(history, delivery, self._lineage.sources(history) | {"delivery": None})
@@ -162,6 +180,10 @@ class Run:
         log.info("published %s in %s", table.name, self.warehouse.root)
         return stored
 
+    def _start(self, pool: ThreadPoolExecutor, step: Callable[[], Any]) -> Future:
+        """The step keeps the caller's workspace and Spark properties."""
+        return pool.submit(copy_context().run, inheritable_thread_target(self.spark)(step))
+
     def _merge(self, history: History, delivery: DataFrame, sources: Sources) -> DataFrame:
         others = [self.read(source) for source in history.inputs[1:]]
         with workspace():
@@ -183,7 +205,9 @@ class Run:
         def needed(source: Table | Landed) -> DataFrame:
             if scope.codes is None or isinstance(source, Landed) or source.key != COMPANY:
                 return self.read(source)
-            return scope.read(self.warehouse, source.name) if self.is_stored(source) else self._recomputed(source, scope)
+            if self.is_stored(source):
+                return scope.read(self.warehouse, source.name)
+            return self._recomputed(source, scope)
 
         return table(*map(needed, table.inputs))
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from issuerbook.jobs import pivots
 from issuerbook.jobs.run import Run
 from issuerbook.plans.companies import groups, listings, master, texts
 from issuerbook.plans.financials import combined, earnings, highlights, indicators, products, ratios
@@ -12,34 +13,28 @@ from issuerbook.plans.table import Table
 MASTER_TABLES = (master.company_master, master.companies_per_industry, master.standard_classification)
 BULLET_TABLES = (*texts.PIECE_TABLES, *texts.DETAIL_TABLES)
 
-# The published tables that are built from other tables. Each reads only those of earlier lines.
+# The published tables that are built from other tables. Each reads only earlier ones.
 _DERIVED_TABLES = (
-    (
-        groups.themes_per_company,
-        groups.industry_per,
-        earnings.earnings_series,
-        earnings.main_statement,
-        indicators.indicator_tables,
-        indicators.newest_snapshot_values,
-    ),
-    (
-        *MASTER_TABLES,
-        *BULLET_TABLES,
-        earnings.earnings_latest,
-        ratios.ratio_series,
-        highlights.highlights_long,
-        highlights.cost_ratios,
-        products.export_domestic_mix,
-        indicators.indicator_series,
-    ),
-    (
-        master.company_overview,
-        ratios.ratio_latest,
-        ratios.invest_series,
-        highlights.financial_highlights,
-        indicators.long_term_indicators,
-    ),
-    (combined.combined_numbers,),
+    groups.themes_per_company,
+    groups.industry_per,
+    *MASTER_TABLES,
+    *BULLET_TABLES,
+    master.company_overview,
+    earnings.earnings_series,
+    earnings.main_statement,
+    earnings.earnings_latest,
+    ratios.ratio_series,
+    ratios.ratio_latest,
+    ratios.invest_series,
+    highlights.highlights_long,
+    highlights.financial_highlights,
+    highlights.cost_ratios,
+    products.export_domestic_mix,
+    indicators.indicator_tables,
+    indicators.indicator_series,
+    indicators.newest_snapshot_values,
+    indicators.long_term_indicators,
+    combined.combined_numbers,
 )
 
 
@@ -68,5 +63,10 @@ def take_in_master_data(run: Run, but: Table | None = None) -> None:
 
 def carry_through(run: Run, *required: Table) -> None:
     """Update the stored tables whose inputs have changed, and publish the `required` ones in any case."""
-    for tables in _DERIVED_TABLES:
-        run.publish_together(*(table for table in tables if table in required or run.is_outdated(table)))
+
+    def update(table: Table) -> None:
+        if table in required or run.is_outdated(table):
+            run.publish(table)
+
+    run.each_when_ready(update, _DERIVED_TABLES)
+    pivots.update_stored(run)

@@ -1,22 +1,15 @@
 """Jobs that publish every delivered item as a column, at the place that the stored directory keeps for it."""
 
-from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuerbook.jobs.merge import Update
+from issuerbook.jobs import pivots
 from issuerbook.jobs.run import Run
-from issuerbook.operators import directory
-from issuerbook.operators.lookup import lookup
-from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies import listings
 from issuerbook.plans.financials import dynamic, earnings, highlights, indicators, ratios
-from issuerbook.plans.table import Table
-from issuerbook.workspace import staged, tidy
-
-_PLACES = "item_places"
+from issuerbook.workspace import tidy
 
 
 @tidy
@@ -27,18 +20,26 @@ def item_directory(spark: SparkSession, landing: str, warehouse: str | None = No
     place even while no tracked company has a value for it; its column appears once one does.
     """
     run = Run(spark, landing, warehouse)
-    histories = (ratios.ratio_history, ratios.invest_history, highlights.highlight_history, indicators.indicator_history)
-    tables = (listings.listing_master, earnings.earnings_history, *histories, dynamic.item_sightings)
+    tables = (
+        listings.listing_master,
+        earnings.earnings_history,
+        ratios.ratio_history,
+        ratios.invest_history,
+        highlights.highlight_history,
+        indicators.indicator_history,
+        dynamic.item_sightings,
+    )
     run.together(*(partial(run.take_in, table) for table in tables))
     run.publish(earnings.main_statement)
 
     shown = [series for series in dynamic.SERIES if series is not dynamic.INDICATOR_LABELS]
-    places, facts = _placed_facts(run, shown)
+    places = pivots.place_items(run, shown)
     listed = places.where(F.col("feed").isin([series.name for series in shown]))
     entries = listed.join(run.read(dynamic.item_totals), ["feed", "item"], "left").select(
         "feed", "item", "position", "first_row_id", "codes", "last_fetched_at", "table_name", "column_name"
     )
-    return run.together(partial(_keep, run, "item_directory", entries), *_publishing(run, shown, places, facts))[0]
+    series_steps = (partial(pivots.publish_series, run, series, places) for series in shown)
+    return run.together(partial(pivots.keep, run, "item_directory", entries), *series_steps)[0]
 
 
 @tidy
@@ -46,65 +47,12 @@ def publish_dynamic_wide_tables(spark: SparkSession, landing: str, warehouse: st
     """Republish `wide_<feed>` with a column for every delivered item, and `wide_latest`, which is returned.
 
     Where there are more items than fit one table, `wide_<feed>_2` and so on hold the later ones under the same keys.
+    Once they are stored, every refresh keeps them current.
     """
     run = Run(spark, landing, warehouse)
     run.together(partial(run.stage, earnings.main_statement), partial(run.take_in, dynamic.item_sightings))
     shown = [series for series in dynamic.SERIES if series is not dynamic.INDICATOR_WORDS]
-    places, facts = _placed_facts(run, shown)
-
-    def publish_latest() -> list[DataFrame]:
-        latest = stack(dynamic.latest_facts(series, rows) for series, rows in zip(shown, facts) if series.latest)
-        return _publish(run, staged(latest), dynamic.latest_places(places), "wide_latest")
-
-    parts, *_ = run.together(publish_latest, *_publishing(run, shown, places, facts))
+    places = pivots.place_items(run, shown)
+    series_steps = (partial(pivots.publish_series, run, series, places) for series in shown)
+    parts, *_ = run.together(partial(pivots.publish_latest, run, places), *series_steps)
     return reduce(lambda rows, more: rows.join(more, "company_key", "full"), parts)
-
-
-def _placed_facts(run: Run, shown: Sequence[dynamic.WideSeries]) -> tuple[DataFrame, list[DataFrame]]:
-    """Stage each series' facts, and extend the stored places by their items and those sighted.
-
-    Facts can have items that no landed cell had, such as those from pages.
-    """
-    facts = run.together(*(lambda series=series: staged(series.scaled(run.read(series.facts))) for series in shown))
-
-    def items(series: dynamic.WideSeries, rows: DataFrame) -> DataFrame:
-        known = [rows.select("item", F.lit(None).cast("bigint").alias("first_row_id"))]
-        if run.is_stored(dynamic.item_sightings):
-            known.append(run.read(dynamic.item_sightings).where(F.col("feed") == series.name))
-        return series.wishes(stack(known).groupBy("item").agg(F.min("first_row_id").alias("order")))
-
-    is_stored = run.warehouse.version(_PLACES)
-    places = run.warehouse.read(_PLACES) if is_stored else run.spark.read.schema(directory.PLACES).parquet().limit(0)
-    wishes = stack(map(items, shown, facts))
-    return _keep(run, _PLACES, directory.extended(places, wishes, dynamic.ITEMS_PER_TABLE, dynamic.ROW_COLUMNS)), facts
-
-
-def _publishing(run: Run, shown: Sequence[dynamic.WideSeries], places: DataFrame, facts: list[DataFrame]) -> list:
-    """A step for each series that publishes its tables."""
-    return [
-        partial(_publish, run, rows, places.where(F.col("feed") == series.name), series.first_table)
-        for series, rows in zip(shown, facts)
-    ]
-
-
-def _publish(run: Run, facts: DataFrame, places: DataFrame, first_table: str) -> list[DataFrame]:
-    """Pivot staged facts into the tables of their items. One table's part of the directory is fetched at a time."""
-    filled = facts.select("item", F.lit(True).alias("is_filled")).distinct()
-    column = F.when(F.col("is_filled"), F.struct("position", "item", "column_name"))
-    layouts = places.join(filled, "item", "left").groupBy("table_name").agg(F.sort_array(F.collect_list(column)))
-    is_split = not places.where(F.col("table_name") != first_table).isEmpty()
-    if is_split:
-        dealt = lookup(facts, places.select("item", "table_name"), ["item"])
-        facts = staged(dealt.hint("rebalance", "table_name"), "table_name")
-
-    tables = {}
-    for name, columns in layouts.toLocalIterator():
-        own_facts = facts.where(F.col("table_name") == name) if is_split else facts
-        tables[name] = _keep(run, name, dynamic.pivoted(own_facts, {one.item: one.column_name for one in columns}))
-    in_order = [tables[name] for name in sorted(tables, key=lambda name: (len(name), name))]
-    return in_order or [_keep(run, first_table, dynamic.pivoted(facts, {}))]
-
-
-def _keep(run: Run, name: str, rows: DataFrame) -> DataFrame:
-    """Store rows under a name, unless they are what is stored there."""
-    return run.update(Table(name, lambda: rows, ()), Update(rows))

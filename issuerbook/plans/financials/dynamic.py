@@ -8,6 +8,7 @@ directory (see `operators.directory`). Only items with a value are pivoted, so n
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,19 +17,25 @@ from issuerbook.functions import text
 from issuerbook.functions.control import recode, record
 from issuerbook.functions.numbers import fraction_if
 from issuerbook.operators.directory import numbered_table
+from issuerbook.operators.lookup import lookup
 from issuerbook.operators.reshape import spread, stack, with_age
 from issuerbook.plans.companies.listings import active_companies, keyed, tracked_companies
 from issuerbook.plans.financials import earnings, highlights, indicators, ratios
 from issuerbook.plans.financials.cells import is_usable, with_value
-from issuerbook.plans.table import Table, history, table
+from issuerbook.plans.table import COMPANY, Table, company_table, history, table
 from issuerbook.sources.landing import FACT_CELLS
+from issuerbook.sources.layout import BUCKET, BY_COMPANY, Layout
+from issuerbook.sources.warehouse import WRITE
 from issuerbook.vocabulary import ACTUAL, ANNUAL, FORECAST, PRIOR_YEAR_MARK, QUARTER, TRAILING
 
 ITEMS_PER_TABLE = 500
 # The table of latest values shows each item several times, and those of several feeds side by side.
 ITEMS_PER_LATEST_TABLE = 125
-# The columns that identify a wide row. No item may take one of these names.
+LATEST_TABLE = "wide_latest"
+# The columns that identify a wide row.
 ROW_COLUMNS = ("company_key", "basis", "basis_header", "period", "date_text", "flag", "fetched_at")
+# No item may take one of those names, or one that says where a row is stored.
+RESERVED_NAMES = (*ROW_COLUMNS, COMPANY, BUCKET, WRITE)
 
 # Headings for items whose short name does not speak for itself.
 _HEADINGS = {
@@ -74,7 +81,12 @@ class WideSeries:
     drops_units: bool = False
     latest: Mapping[str, LatestRow] = field(default_factory=dict)
 
-    def scaled(self, facts: DataFrame) -> DataFrame:
+    @cached_property
+    def shown_facts(self) -> Table:
+        """The facts with clean items, and with percentages as fractions."""
+        return Table(f"facts_of_{self.first_table}", self._scaled, (self.facts,), COMPANY, BY_COMPANY)
+
+    def _scaled(self, facts: DataFrame) -> DataFrame:
         is_percent = text.contains_any("item", *self.percent_words) & ~text.contains_any("item", *self.exceptions)
         return facts.withColumn("item", self.item()).withColumn("value", fraction_if(is_percent))
 
@@ -93,7 +105,7 @@ def _best_fetches(cells: DataFrame, row: Sequence[str], fetch: Sequence[str], *b
     return ranked.where(F.col("rank") == 1).drop("rank")
 
 
-@table(earnings.earnings_history, tracked_companies)
+@company_table(earnings.earnings_history, tracked_companies)
 def current_earnings_facts(cells: DataFrame, tracked: DataFrame) -> DataFrame:
     """All items of each tracked earnings row, from its last fetch; there, actuals beat forecasts."""
     actuals_first = (F.col("flag") == ACTUAL).desc()
@@ -101,7 +113,7 @@ def current_earnings_facts(cells: DataFrame, tracked: DataFrame) -> DataFrame:
     return keyed(current, tracked, unmerged=True).drop("code")
 
 
-@table(indicators.indicator_history, tracked_companies, active_companies)
+@company_table(indicators.indicator_history, tracked_companies, active_companies)
 def current_indicator_facts(cells: DataFrame, tracked: DataFrame, companies: DataFrame) -> DataFrame:
     """All items of each tracked indicator row of a whole period, from its last fetch."""
     current = _best_fetches(cells, indicators.ROW, ["fetched_at"], F.desc("fetched_at"))
@@ -173,6 +185,7 @@ INDICATOR_WORDS = replace(
     latest={},
 )
 SERIES = (RATIOS, EARNINGS, INDICATOR_LABELS, INDICATOR_WORDS, INVEST, HIGHLIGHTS)
+_WITH_LATEST = [series for series in SERIES if series.latest]
 
 
 def _first_and_last() -> list[Column]:
@@ -201,8 +214,13 @@ def item_totals(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("feed", "item").agg(*_first_and_last(), F.count("code").alias("codes"))
 
 
-def latest_facts(series: WideSeries, facts: DataFrame) -> DataFrame:
-    """Per company, the values of a series' latest rows, each under its item as `latest_places` names it."""
+@company_table(*(series.shown_facts for series in _WITH_LATEST))
+def facts_of_wide_latest(*facts: DataFrame) -> DataFrame:
+    """Per company, the values of each series' latest rows, each under its item as `latest_places` names it."""
+    return stack(map(_latest_facts, _WITH_LATEST, facts))
+
+
+def _latest_facts(series: WideSeries, facts: DataFrame) -> DataFrame:
     flagged = facts if "flag" in facts.columns else facts.withColumn("flag", F.lit(ACTUAL))
     tie_breaks = [name for name in ("fetched_at", "basis_header") if name in facts.columns]
     suffix = F.coalesce(*(F.when(row.applies(), suffix) for suffix, row in series.latest.items()))
@@ -220,16 +238,28 @@ def latest_places(places: DataFrame) -> DataFrame:
         places.where(F.col("feed") == name).select(
             F.concat("item", F.lit(suffix)).alias("item"),
             record(group=group, position=F.col("position")).alias("position"),
-            numbered_table(F.lit("wide_latest"), ITEMS_PER_LATEST_TABLE).alias("table_name"),
+            numbered_table(F.lit(LATEST_TABLE), ITEMS_PER_LATEST_TABLE).alias("table_name"),
             F.concat("column_name", F.lit(suffix)).alias("column_name"),
         )
         for group, (name, suffix) in enumerate(groups)
     )
 
 
-def pivoted(facts: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def by_table(facts: Table, places: DataFrame) -> Table:
+    """The facts in a folder per wide table, so that each of many tables reads only its own."""
+    tables = places.select("item", "table_name")
+    layout = Layout({"table_name": "table_name"}, by_company=True)
+    return Table(f"{facts.name}_by_table", lambda rows: lookup(rows, tables, ["item"]), (facts,), COMPANY, layout)
+
+
+def wide_table(name: str, facts: Table, columns: Mapping[str, str]) -> Table:
     """The facts with these items as columns, under names that may hold any character."""
-    keys = [name for name in facts.columns if name in ROW_COLUMNS]
-    if not columns:
-        return facts.select(keys).limit(0)
-    return spread(facts, keys, {item: f"_{at}" for at, item in enumerate(columns)}).toDF(*keys, *columns.values())
+
+    def pivoted(rows: DataFrame) -> DataFrame:
+        keys = [column for column in rows.columns if column in ROW_COLUMNS]
+        if not columns:
+            return rows.select(keys).limit(0)
+        own = rows.where(F.col("table_name") == name) if "table_name" in rows.columns else rows
+        return spread(own, keys, {item: f"_{at}" for at, item in enumerate(columns)}).toDF(*keys, *columns.values())
+
+    return Table(name, pivoted, (facts,), COMPANY, BY_COMPANY)

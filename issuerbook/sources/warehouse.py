@@ -28,12 +28,12 @@ from issuerbook.sources.folder import Folder
 from issuerbook.sources.layout import WHOLE, Layout
 
 CODE_BUCKETS = "spark.issuerbook.codeBuckets"
+WRITE = "write"
 
 Sources = Mapping[str, int | str | None]
 
 _FEWEST_BUCKETS = 8
 _BYTES_PER_BUCKET = 2**30
-_WRITE = "write"
 _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
@@ -159,7 +159,7 @@ class Warehouse:
         kept. `carried` rows come from the table's own files, and are written as they lie. `changes` and
         `sources` go into the `Version`, and `options` to the Parquet writer.
         """
-        base, folder, n_buckets = self.version(name), f"data/{_WRITE}={uuid.uuid4().hex}", self._buckets_of(layout)
+        base, folder, n_buckets = self.version(name), f"data/{WRITE}={uuid.uuid4().hex}", self._buckets_of(layout)
         written, path = layout.for_writing(rows, carried, n_buckets), self.folder.path(f"{name}/{folder}")
         writer = written.write.options(**options or {}).partitionBy(layout.names())
         if layout.clustered:
@@ -209,7 +209,7 @@ class Warehouse:
         paths = [f"{table}/{folder}" for folder in folders]
         if not (layout.names() and folders):
             return self.spark.read.schema(schema).parquet(*paths)
-        discovered = StructType(list(schema)).add(_WRITE, StringType())
+        discovered = StructType(list(schema)).add(WRITE, StringType())
         if layout.clustered:
             below = [folder.removeprefix("data/") for folder in folders]
             rows = read_bucketed(self.spark, f"{table}/data", below, discovered, version.n_buckets)

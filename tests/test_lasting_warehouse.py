@@ -169,5 +169,5 @@ def test_a_crawl_keeps_its_order_under_large_page_ids(spark, tmp_path, warehouse
 
 
 def test_derived_tables_are_republished_after_all_that_they_read():
-    for step, tables in enumerate(_DERIVED_TABLES):
-        assert not any(table.reads(other) for table in tables for later in _DERIVED_TABLES[step:] for other in later)
+    for step, table in enumerate(_DERIVED_TABLES):
+        assert not any(table.reads(later) for later in _DERIVED_TABLES[step:])

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from issuerbook.jobs import financials, refresh
-from issuerbook.jobs.run import Run
+from issuerbook.jobs import financials, refresh, wide
 from issuerbook.sources.layout import code_bucket
 from issuerbook.sources.warehouse import Warehouse
 from tests.helpers import (
@@ -82,6 +81,32 @@ def test_one_page_reads_and_rewrites_only_its_companys_bucket(spark, tmp_path, w
     assert_as_rebuilt(spark, warehouse, land(tmp_path / "whole", **loaded | {"fact_cells": cells}))
 
 
+def test_a_refresh_keeps_up_the_wide_tables_by_company_and_rewrites_only_those_that_gain_a_column(
+    spark, tmp_path, warehouse, loaded
+):
+    wide.publish_dynamic_wide_tables(spark, land(tmp_path / "first", **loaded), warehouse)
+
+    def rewritten_wide(*cells: dict) -> dict[str, set[str]]:
+        before, delivery = data_files(warehouse), loaded | {"fact_cells": list(cells)}
+        refresh.earnings_refresh(spark, land(tmp_path / str(len(cells)), **delivery), warehouse)
+        return {table: parts for table, parts in rewritten(warehouse, before).items() if "wide" in table}
+
+    restated, same, new = (
+        cell("earnings", "C", day, item, "150", "2024.12", basis="IFRS연결", row_id=row_id)
+        for row_id, (day, item) in enumerate([(2, "매출액"), (3, "매출액"), (3, "code")], start=997)
+    )
+    facts, tables = ["facts_of_wide_earnings", "facts_of_wide_latest"], ["wide_earnings", "wide_latest"]
+    own, every = {bucket_of(spark, "C")}, {bucket_of(spark, code) for code in CODES}
+    assert rewritten_wide(restated) == dict.fromkeys(facts + tables, own)
+    assert rewritten_wide(same, new) == dict.fromkeys(facts, own) | dict.fromkeys(tables, every)
+
+    whole = land(tmp_path / "whole", **loaded | {"fact_cells": [*loaded["fact_cells"], restated, same, new]})
+    wide.publish_dynamic_wide_tables(spark, whole, str(tmp_path / "rebuilt"))
+    for name in tables:
+        kept, rebuilt = (Warehouse(spark, root).read(name) for root in (warehouse, tmp_path / "rebuilt"))
+        assert kept.columns == rebuilt.columns and sorted(kept.collect()) == sorted(rebuilt.collect())
+
+
 def test_a_replayed_delivery_writes_no_data_and_leaves_no_working_table(spark, tmp_path, warehouse, loaded):
     before, shared = data_files(warehouse), Path(spark.conf.get("spark.checkpoint.dir"))
     working = set(shared.iterdir())
