@@ -5,7 +5,6 @@ import shutil
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import assert_other_columns_kept, corpus, edited, prose, with_clashing_columns
@@ -56,7 +55,7 @@ def test_a_changed_input_or_setting_redoes_its_stage_and_the_later_ones(spark, f
     inputs, output = shutil.copytree(folder, tmp_path / "inputs"), str(tmp_path / "output")
 
     def stand_in(name: str):
-        return lambda spark, docs, sf_dir: ran.append(name) or docs.select("doc_id", F.lit(0).alias("shard"))
+        return lambda spark, docs, sf_dir: ran.append(name) or docs.selectExpr("doc_id", "0 AS shard", "0 AS slot")
 
     def redone(root=inputs) -> list[str]:
         ran.clear()
