@@ -4,10 +4,11 @@ A shard's transform lists, for its suffixes in sorted order, the byte before eac
 finding their interleave: whose suffix comes next in the common order. If an interleave is right for the
 first h bytes of all suffixes, one stable pass over the transforms makes it right for h + 1 (Holt and
 McMillan, 2014). The pass in which two neighbours first differ gives their common prefix (Egidi and
-Manzini, 2017). The merge reads neither the texts nor their suffix arrays.
+Manzini, 2017). The merge reads neither the texts nor their suffix arrays. A transform also tells the byte
+before that byte, so a pass here refines by two bytes at once.
 
 A shard is read as a circle, so it needs no end mark. Suffixes are ordered by their first `depth` bytes
-only, which is all that `depth` passes rely on.
+only, which is all that a merge to that depth relies on.
 """
 
 from collections.abc import Sequence
@@ -54,20 +55,32 @@ def transform(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     """Refine the interleave of the transforms, from shard after shard, until it is right for `depth` bytes."""
-    before = np.concatenate(transforms)
+    before, extended = np.concatenate(transforms), _extended(transforms)
+    pairs = before.take(extended).astype(np.uint16) << 8 | before
+    # One lookup gives the two bytes before a suffix and, above them, the row of the suffix that starts with these.
+    moves = extended.take(extended) << 16 | pairs
+    ordered = np.sort(pairs, kind="stable")
+    new_pair = np.repeat(run_starts(ordered), 2).reshape(-1, 2)
+
+    # Per place, whether it differs from the place before within the last odd and the last even depth.
+    differs = np.column_stack([run_starts(ordered >> 8), new_pair[:, 0]])
+    rows, common = moves.take(np.argsort(pairs, kind="stable")) >> 16, (~differs).astype(np.min_scalar_type(depth))
+    for _ in range(2, depth, 2):
+        intervals = np.cumsum(differs.astype(np.int32).view(np.int64))
+        moved = moves.take(rows)
+        # NumPy's stable sort of 16 bits is a counting sort: it deals the suffixes out by the bytes before them.
+        dealt = np.argsort(moved.astype(np.uint16), kind="stable")
+        rows, earlier = moved.take(dealt) >> 16, intervals.take(dealt).view(np.int32).reshape(-1, 2)
+        np.not_equal(earlier[1:], earlier[:-1], out=differs[1:])
+        differs |= new_pair
+        common += ~differs
+    return Merged(rows, np.minimum(np.add(*common.T, dtype=np.int32), depth))
+
+
+def _extended(transforms: Sequence[np.ndarray]) -> np.ndarray:
+    """For each row of the transforms, the row of the suffix that starts one byte earlier in the same shard."""
     firsts = bounds_of(np.array([len(one) for one in transforms]))
-    # The row, in its own shard, of the suffix that starts one byte earlier.
-    extended = np.empty(len(before), np.int64)
+    extended = np.empty(firsts[-1], np.int64)
     for first, one in zip(firsts, transforms):
         extended[first + np.argsort(one, kind="stable")] = first + np.arange(len(one))
-    new_byte = run_starts(np.sort(before, kind="stable"))
-
-    rows, (interval, common) = np.arange(len(before)), np.zeros((2, len(before)), np.int32)
-    for _ in range(depth):
-        # NumPy's stable sort of bytes is a counting sort: it deals the suffixes out by the byte before them.
-        dealt = np.argsort(before.take(rows), kind="stable")
-        rows = extended.take(rows.take(dealt))
-        differs = run_starts(interval.take(dealt)) | new_byte
-        interval = np.cumsum(differs, dtype=np.int32)
-        common += ~differs
-    return Merged(rows, common)
+    return extended
