@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from issuerbook.llm.arrays import GOLDEN, HashIndex, Lists, bounds_of, mix, ranges, run_starts
 from issuerbook.llm.spans import Spans, bytes_of, excerpts
 from issuerbook.llm.staging import stage
-from issuerbook.llm.words import slices
+from issuerbook.llm.words import row_slices
 from issuerbook.workspace import tidy
 
 # A task works on about this much text at a time.
@@ -84,17 +84,15 @@ def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def _addressed(window: int, n_parts: int, part: pa.Table) -> Iterator[tuple[pa.Table, Lists, Spans, np.ndarray]]:
+def _addressed(window: int, n_parts: int, part: pa.Table) -> Iterator[tuple[pa.RecordBatch, Lists, Spans, np.ndarray]]:
     """Slice by slice: the rows, their bytes, and their `anchored_windows`.
 
     An anchor is shortened to its owner and 32 more bits. Two that then coincide only make more passages.
     """
-    done = 0
-    for texts in (texts for chunk in part["text"].chunks for texts in slices(chunk)):
+    for rows, texts in row_slices(part.to_batches()):
         data = bytes_of(texts)
         spans, anchors = anchored_windows(data, window, anchor_length(window))
-        yield part.slice(done, len(texts)), data, spans, (anchors >> 32) * n_parts >> 32 << 32 | anchors & (1 << 32) - 1
-        done += len(texts)
+        yield rows, data, spans, (anchors >> 32) * n_parts >> 32 << 32 | anchors & (1 << 32) - 1
 
 
 def _first_holders(anchors: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, ...]:
