@@ -4,16 +4,24 @@ import pickle
 import subprocess
 import sys
 
-from issuerbook.llm.decontamination import BenchmarkIndex, LeakRule
+import numpy as np
+
+from issuerbook.llm.cgk import Walks
+from issuerbook.llm.hash_filter import HashFilter
 from issuerbook.llm.shipping import _WithItsClasses
 
-SEARCH = """
-import pickle, sys, pyarrow
+PROBE = """
+import pickle, sys
 sys.modules["issuerbook"] = None
-print(pickle.load(sys.stdin.buffer).search(pyarrow.array(["a b c d e f g h"]))[0][0]["item_id"])
+known, walks, words = pickle.load(sys.stdin.buffer)
+keys = walks.keys(words)
+print(*keys[known.may_hold(keys)])
 """
 
 
-def test_a_broadcast_index_brings_its_code_along(tmp_path):
-    index = pickle.dumps(_WithItsClasses(BenchmarkIndex([(7, "a b c d e f g h")], LeakRule())))
-    assert subprocess.check_output([sys.executable, "-c", SEARCH], input=index, cwd=tmp_path).split() == [b"7"]
+def test_broadcast_objects_bring_their_code_along(tmp_path):
+    everything, walks = HashFilter(~np.zeros(1, np.uint64)), Walks.drawn(4, 3, seed=0)
+    words = np.array([[1, 2, 3, 4]], np.uint64)
+    sent = pickle.dumps(_WithItsClasses((everything, walks, words)))
+    printed = subprocess.check_output([sys.executable, "-c", PROBE], input=sent, cwd=tmp_path)
+    assert list(map(int, printed.split())) == walks.keys(words)[0].tolist()
