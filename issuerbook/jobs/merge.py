@@ -46,7 +46,7 @@ def rolled_up(warehouse: Warehouse, rollup: Rollup, before: Version, scope: Scop
     rows, are the other partitions searched for the next best.
     """
     (source,) = rollup.inputs
-    changed = {partition for partition, _ in before.folders.items() ^ warehouse.version(source.name).folders.items()}
+    changed = warehouse.version(source.name).rewritten_since(before)
     recent, picked = scope.within(warehouse.read(source.name, changed)), scope.read(warehouse, rollup.name)
     is_from_changed = is_among(warehouse.partition(picked, source.layout), changed)
     candidates = [picked.where(~is_from_changed), recent]

@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from issuerbook.jobs.following import Follower
 from issuerbook.jobs.run import Run
 from issuerbook.jobs.upkeep import BULLET_TABLES, MASTER_TABLES, carry_through, run_with_listing, take_in_master_data
 from issuerbook.operators.newest import POSITION
@@ -18,6 +19,7 @@ from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies import groups, listings, master, texts
 from issuerbook.plans.financials import combined, earnings, highlights, indicators, products, ratios, statements
 from issuerbook.plans.pages import deliveries
+from issuerbook.plans.quality.restatements import FIGURE_HISTORIES, changed_figures
 from issuerbook.plans.table import History, Table
 from issuerbook.sources import landing as raw
 from issuerbook.vocabulary import TOPICS
@@ -193,6 +195,25 @@ def overview_refresh(spark: SparkSession, landing: str, warehouse: str | None =
     return run.read(master.company_overview).select(*shown).join(counts, "company_key", "left").fillna(0)
 
 
+@tidy
+def figure_changes(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Merge statement, ratio, investment and highlight pages, and list the figures changed since the last such list.
+
+    A figure is `added`, `restated` or `removed`, by this job or any other; `page_id` tells which page has its
+    number. The first list starts from the stored and landed cells. With nothing new, the last list is given again.
+    """
+    run, histories = run_with_listing(spark, landing, warehouse), FIGURE_HISTORIES.values()
+    cells, *_ = run.together(
+        lambda: staged(deliveries.fact_cells(run.read(raw.LANDED_PAGES), *FIGURE_HISTORIES), "feed"),
+        *(partial(run.take_in, history) for history in histories),
+    )
+    follower = Follower(run.warehouse, "figure_changes", FIGURE_HISTORIES)
+    follower.begin()
+    run.together(*(partial(run.merge, history, history.delivery(cells)) for history in histories))
+    carry_through(run)
+    return follower.report(changed_figures)
+
+
 @tidy
 def statements_refresh(
     spark: SparkSession, landing: str, warehouse: str | None = None, *, new_codes_only: bool = False

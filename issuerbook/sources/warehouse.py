@@ -66,6 +66,10 @@ class Version:
         """The partitions of these buckets, in a table that is stored by company."""
         return [partition for partition in self.folders if int(partition.partition("/")[0]) in buckets]
 
+    def rewritten_since(self, earlier: "Version") -> set[str]:
+        """The partitions that were added, replaced or emptied."""
+        return {partition for partition, _ in self.folders.items() ^ earlier.folders.items()}
+
 
 class Warehouse:
     """The tables under one root folder; without a root, a fresh one under `spark.checkpoint.dir`.
@@ -91,7 +95,8 @@ class Warehouse:
             if not self._n_buckets:
                 if not self.folder.exists("settings/buckets"):
                     wanted = max(_FEWEST_BUCKETS, self._landed_bytes() // _BYTES_PER_BUCKET)
-                    self.folder.create_text("settings/buckets", str(wanted))
+                    allowed = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+                    self.folder.create_text("settings/buckets", str(min(wanted, allowed)))
                 self._n_buckets = int(self.folder.read_text("settings/buckets"))
         return self._n_buckets
 
@@ -125,14 +130,14 @@ class Warehouse:
         """The name of the partition that each row would go to."""
         return layout.partition(rows, self._buckets_of(layout))
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or just the given partitions of it."""
-        rows = self.scan(name, partitions)
-        return rows.drop(*rows.columns[len(self.version(name).columns) :])
+    def read(self, name: str, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
+        """The table, or just the given partitions of it, by default in its current version."""
+        rows = self.scan(name, partitions, version)
+        return rows.drop(*rows.columns[len((version or self.version(name)).columns) :])
 
-    def scan(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+    def scan(self, name: str, partitions: Collection[str] | None = None, version: Version | None = None) -> DataFrame:
         """Like `read`, but also with the partition columns that are not the table's own, such as `year`."""
-        version = self.version(name)
+        version = version or self.version(name)
         if version is None:
             raise LookupError(f"no table {name} in {self.root}")
         wanted = version.folders.keys() if partitions is None else version.folders.keys() & partitions

@@ -70,3 +70,7 @@ def test_buckets_follow_the_first_delivery_and_work_in_a_folder_with_an_odd_name
     store = Warehouse(spark, root)
     assert store.n_buckets == 11 and store.has_layout("cells", BY_COMPANY_AND_YEAR)
     assert values(store.scan("cells"), "code", "year") == [(None, 0), ("A", 2024), ("B", 0)]
+
+
+def test_a_huge_first_delivery_gets_no_more_buckets_than_spark_can_write(spark, warehouse):
+    assert Warehouse(spark, warehouse, landed_bytes=lambda: 200 * 2**40).n_buckets == 100_000

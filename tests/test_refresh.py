@@ -105,6 +105,22 @@ def test_company_page_refresh(spark, sample, with_pages_of, warehouse):
         assert_published(spark, warehouse, counts, expected, {})
 
 
+def test_figure_changes_are_what_the_pages_make_of_the_landed_figures(spark, sample, with_pages_of):
+    before, after = (
+        {tuple(row.values())[:-2]: tuple(row.values())[-2:] for row in specified("current_figures", folder)}
+        for folder in (sample, with_pages_of("statement", "ratio", "invest", "highlight"))
+    )
+    expected = Counter(
+        (*figure, "restated" if figure in before else "added", *before.get(figure, (None, None)), *state)
+        for figure, state in after.items()
+        if figure not in before or before[figure][0] != state[0]
+    )
+    changes = refresh.figure_changes(spark, sample).collect()
+    assert Counter(row[:-1] for row in changes) == expected
+    assert len({row.feed for row in changes}) == 4 and {row.change for row in changes} == {"added", "restated"}
+    assert None not in {row.page_id for row in changes}
+
+
 @pytest.mark.parametrize("name", FEED_REFRESHES)
 def test_refreshing_once_or_twice(spark, sample, with_pages_of, side_by_side, name):
     def check(job: str) -> None:
