@@ -9,17 +9,28 @@ their *tails*: their hubs that are at least as common. Among that hub's groups w
 smallest is linked to whatever any of them is linked to in this way. Comparing each group with the
 smallest group of every tail therefore finds a path wherever there is a link. The most common hub has
 a single tail, however many groups it is in.
+
+Where groups have many hubs, nearly every tail is different. Each group is then first compared with a few
+probes per hub. The groups of a hub that this connects to its largest family are *settled*, and no longer meet
+one another. Probing goes on while it halves the pairs that are left, so a dense family costs about linear work.
+Only groups that share their less common hubs and yet stay apart are compared pair by pair.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuerbook.operators.components import component_roots
 from issuerbook.operators.lookup import lookup
-from issuerbook.workspace import staged
+from issuerbook.operators.reshape import stack
+from issuerbook.workspace import staged, tidy
 
 HUB_DEGREE = 32
+_PROBES_PER_HUB = 4
 
 
+@tidy
 def spanning_links(members: DataFrame, ratio: int, hub_degree: int = HUB_DEGREE) -> DataFrame:
     """Enough links `(left, right)` to connect all that is connected, from distinct rows of `group` and `member`.
 
@@ -31,11 +42,14 @@ def spanning_links(members: DataFrame, ratio: int, hub_degree: int = HUB_DEGREE)
     hubs = shared.where(F.col("degree") > hub_degree)
 
     pairs = _ordinary_pairs(shared.where(F.col("degree") <= hub_degree), ratio)
-    if not hubs.isEmpty():
-        pairs = staged(_summed(pairs.unionByName(_hub_candidates(hubs, ratio))))
-        pairs = pairs.unionByName(_shared_hubs(pairs, hubs))
-    linked = _summed(pairs).where(_is_enough(F.col("overlap"), ratio))
-    return linked.select(F.col("left.group").alias("left"), F.col("right.group").alias("right"))
+    if hubs.isEmpty():
+        return _links(pairs, ratio)
+
+    tails, found, worth_probing = staged(_tails(hubs, ratio)), [], math.inf
+    while hub_degree < (partners := _partners_per_tail(tails)) <= worth_probing:
+        found.append(staged(_verified(_probe_candidates(tails, ratio, seed=len(found)), hubs, ratio)))
+        tails, worth_probing = staged(_settled(tails, component_roots(stack(found)))), partners / 2
+    return stack([*found, _verified(pairs.unionByName(_hub_candidates(tails, ratio)), hubs, ratio)])
 
 
 def _sized() -> Column:
@@ -51,6 +65,17 @@ def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("left", "right").agg(F.sum("overlap").alias("overlap"))
 
 
+def _links(pairs: DataFrame, ratio: int) -> DataFrame:
+    linked = _summed(pairs).where(_is_enough(F.col("overlap"), ratio))
+    return linked.select(F.col("left.group").alias("left"), F.col("right.group").alias("right"))
+
+
+def _verified(candidates: DataFrame, hubs: DataFrame, ratio: int) -> DataFrame:
+    """The candidates that are links once the hubs that they share are added to their `overlap`."""
+    pairs = staged(_summed(candidates))
+    return _links(pairs.unionByName(_shared_hubs(pairs, hubs)), ratio)
+
+
 def _ordinary_pairs(memberships: DataFrame, ratio: int) -> DataFrame:
     """One row per member that two groups of compatible size share. No member here is in many groups."""
     left, right = (memberships.select("member", _sized().alias(side)) for side in ("left", "right"))
@@ -58,20 +83,71 @@ def _ordinary_pairs(memberships: DataFrame, ratio: int) -> DataFrame:
     return left.join(right, "member").where(compatible).select("left", "right", F.lit(1).alias("overlap"))
 
 
-def _hub_candidates(hubs: DataFrame, ratio: int) -> DataFrame:
-    """Each group of a hub, paired with the smallest group of each of that hub's tails that is long enough."""
+def _tails(hubs: DataFrame, ratio: int) -> DataFrame:
+    """Per hub and group, the group's tail from that hub on, if it is long enough. Each group is its own `family`."""
     tail = Window.partitionBy("group").orderBy(F.desc("degree"))
-    tails = hubs.select(
+    return hubs.select(
         "member",
-        _sized().alias("left"),
+        _sized().alias("owner"),
         F.count("*").over(tail).alias("length"),
         F.bit_xor(F.xxhash64("member")).over(tail).alias("digest"),
-    ).where(ratio * F.col("length") >= F.col("left.size"))
-    by_tail = tails.groupBy("member", "digest", F.col("length").alias("right_length"))
-    smallest = by_tail.agg(F.min("left").alias("right")).drop("digest")
-    possible = (F.col("left") != F.col("right")) & _is_enough(F.least("length", "right_length"), ratio)
-    ordered = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return lookup(tails, smallest, ["member"]).where(possible).select(*ordered, F.lit(0).alias("overlap"))
+        F.col("group").alias("family"),
+        F.lit(False).alias("is_settled"),
+    ).where(ratio * F.col("length") >= F.col("owner.size"))
+
+
+def _settled(tails: DataFrame, roots: DataFrame) -> DataFrame:
+    """The tails with the families found so far. Those of each hub's largest family are settled."""
+    housed = tails.join(roots, F.col("owner.group") == F.col("node"), "left")
+    housed = housed.withColumn("family", F.coalesce("root", "family"))
+    families = housed.groupBy("member", "family").count()
+    largest = families.groupBy("member").agg(F.max(F.struct("count", "family"))["family"].alias("largest"))
+    marked = lookup(housed, largest, ["member"]).withColumn("is_settled", F.col("family") == F.col("largest"))
+    return marked.select(tails.columns)
+
+
+def _as_partner() -> Column:
+    return F.struct("owner", "length", "family", "is_settled").alias("partner")
+
+
+def _distinct_tails(tails: DataFrame) -> DataFrame:
+    """Each hub's different tails: the smallest group as `partner`, and how many groups are `open` and `settled`."""
+    return tails.groupBy("member", "digest", "length").agg(
+        F.min(_as_partner()).alias("partner"),
+        F.count_if(~F.col("is_settled")).alias("open"),
+        F.count_if("is_settled").alias("settled"),
+    )
+
+
+def _partners_per_tail(tails: DataFrame) -> float:
+    """How many partners a tail would meet in `_hub_candidates`, on average. No pair is formed to count them."""
+    n_open, n_settled = (F.sum(name).cast("double") for name in ("open", "settled"))
+    meetings = n_open * F.count("*") + n_settled * F.count_if(~F.col("partner.is_settled"))
+    hubs = _distinct_tails(tails).groupBy("member").agg(meetings.alias("meetings"), (n_open + n_settled).alias("tails"))
+    return hubs.agg(F.sum("meetings") / F.sum("tails")).first()[0] or 0
+
+
+def _probe_candidates(tails: DataFrame, ratio: int, seed: int) -> DataFrame:
+    """Each open group of a hub, paired with a seeded draw of that hub's groups: settled ones, if there are any."""
+    draw = F.xxhash64(F.lit(seed), "member", "owner")
+    first = F.min(F.struct((~F.col("is_settled")).alias("is_open"), draw.alias("draw"), _as_partner()))["partner"]
+    probes = tails.groupBy("member", F.pmod(draw, F.lit(_PROBES_PER_HUB)).alias("slot")).agg(first.alias("partner"))
+    return _possible(lookup(tails.where(~F.col("is_settled")), probes, ["member"]), ratio)
+
+
+def _hub_candidates(tails: DataFrame, ratio: int) -> DataFrame:
+    """Each group of a hub, paired with the smallest group of each of that hub's tails, unless both are settled."""
+    partners = _distinct_tails(tails).select("member", "partner", F.col("partner.is_settled").alias("meets"))
+    seekers = tails.withColumn("meets", F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("is_settled")))))
+    return _possible(lookup(seekers, partners, ["member", "meets"]), ratio)
+
+
+def _possible(met: DataFrame, ratio: int) -> DataFrame:
+    """The pairs of a tail and a `partner` from another family, where both tails are long enough for a link."""
+    owners = F.col("owner"), F.col("partner.owner")
+    pairs = met.withColumns({"left": F.least(*owners), "right": F.greatest(*owners)})
+    possible = (F.col("family") != F.col("partner.family")) & _is_enough(F.least("length", "partner.length"), ratio)
+    return pairs.where(possible).select("left", "right", F.lit(0).alias("overlap"))
 
 
 def _shared_hubs(pairs: DataFrame, hubs: DataFrame) -> DataFrame:

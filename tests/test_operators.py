@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from issuerbook.operators import reshape
+from issuerbook.operators import overlap, reshape
 from issuerbook.operators.asof import with_best_known
 from issuerbook.operators.components import component_roots
 from issuerbook.operators.concat import join_in_order
@@ -141,6 +141,26 @@ def test_a_member_of_every_group_does_not_pair_them_all(spark):
     assert {min(link) for link in links} == {0}
 
 
+def test_a_dense_family_with_many_hubs_is_not_compared_pair_by_pair(spark, monkeypatch):
+    generator, compared, shared_hubs = random.Random(7), [], overlap._shared_hubs
+
+    def counting(pairs, hubs):
+        compared.append(pairs.count())
+        return shared_hubs(pairs, hubs)
+
+    monkeypatch.setattr(overlap, "_shared_hubs", counting)
+    groups = {group: set(generator.sample(range(40), 10)) for group in range(600)}
+    # Larger groups, most of which link to just one other or to none. Probes are all but sure to miss those links.
+    groups |= {1000 + n: groups[n] | set(range(100 * n, 100 * n + 36 + n)) for n in range(1, 9)}
+    pairs = combinations(groups.items(), 2)
+    linked = {(a, b) for (a, left), (b, right) in pairs if 5 * len(left & right) >= len(left | right)}
+    found = {tuple(sorted(link)) for link in spanning_links(memberships(spark, groups), 5).collect()}
+    families = smallest_connected(found)
+    assert found <= linked and families == smallest_connected(linked)
+    assert [group for group in groups if group not in families] == [0, 1005, 1006, 1007, 1008]
+    assert sum(compared) < 50 * len(groups)
+
+
 def test_clusters_find_separate_groups_on_any_partitioning(spark):
     generator = np.random.default_rng(6)
     corners = np.array([(x, y) for x in (100, 500, 900) for y in (100, 900)])
