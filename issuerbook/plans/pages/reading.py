@@ -1,11 +1,13 @@
 """Reading pages, any number of sections in one pass.
 
 A reader is an expression from a page's markup to an array of rows. Pages are scanned and prepared
-once, each goes to the readers of its kind, and nothing is shuffled.
+once, each goes to the readers of its kind, and nothing is shuffled. Building such an expression takes
+thousands of calls into the JVM, so each is built once and then serves all jobs and micro-batches.
 """
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +26,13 @@ class Reader:
     sections: tuple[str, ...]
     read: Callable[[Column], Column]
 
+    @cached_property
+    def found(self) -> Column:
+        """The rows in a page's `markup`."""
+        return self.read(F.col("markup"))
+
     def rows(self, pages: DataFrame) -> DataFrame:
-        return company_pages(pages, self.kind).select(*PAGE, F.inline(self.read(F.col("markup"))))
+        return company_pages(pages, self.kind).select(*PAGE, F.inline(self.found))
 
 
 def reader(kind: str, sections: Iterable[str]) -> Callable[[Callable[[Column], Column]], Reader]:
@@ -41,7 +48,7 @@ def is_whole() -> Column:
 def whole_pages(pages: DataFrame, *kinds: str) -> DataFrame:
     """The complete pages of these kinds, with their `markup` in place of the raw html."""
     whole = pages.where(F.col("kind").isin(*kinds) & is_whole())
-    return whole.select(*PAGE, "kind", "url", once(html.markup("html")).alias("markup"))
+    return whole.select(*PAGE, "kind", "url", once(_markup()).alias("markup"))
 
 
 def company_pages(pages: DataFrame, *kinds: str) -> DataFrame:
@@ -52,7 +59,7 @@ def company_pages(pages: DataFrame, *kinds: str) -> DataFrame:
 def read_together(pages: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
     """The rows of several readers, each with its reader's name as `reader`, and null for the others' columns."""
     prepared = company_pages(pages, *dict.fromkeys(one.kind for one in readers.values()))
-    columns = {name: F.when(F.col("kind") == one.kind, one.read(F.col("markup"))) for name, one in readers.items()}
+    columns = {name: F.when(F.col("kind") == one.kind, one.found) for name, one in readers.items()}
     found = prepared.withColumns(columns)
     shapes = {name: found.schema[name].dataType.elementType for name in readers}
     absent = {field.name: F.lit(None).cast(field.dataType) for shape in shapes.values() for field in shape}
@@ -62,3 +69,8 @@ def read_together(pages: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
         return F.transform(name, lambda row: record(reader=name, **absent | {field: row[field] for field in own}))
 
     return found.select(*PAGE, F.inline(F.flatten(F.filter(F.array(*map(widened, readers)), F.isnotnull))))
+
+
+@cache
+def _markup() -> Column:
+    return html.markup("html")

@@ -112,3 +112,12 @@ def test_a_page_is_refetched_if_its_latest_fetch_gave_nothing(spark, tmp_path):
         ("B", "cut_off", at(2)),
         ("C", "no_page", None),
     ]
+
+
+def test_two_readings_that_share_their_expressions_stay_apart_in_one_query(spark, tmp_path):
+    first, second = (
+        page_descriptions(spark, land(tmp_path / text, landed_pages=[description_page("A", 1, {"topic": text})]))
+        for text in ("tea", "salt")
+    )
+    both = first.join(second.select("code", second["content"].alias("other")), "code")
+    assert values(both, "content", "other") == [("tea", "salt")]
