@@ -3,6 +3,8 @@
 The dynamic programme keeps the sums that it can reach as the bits of one integer. It may add documents and give
 back chosen ones, so it finds the best of all choices. It stops as soon as it meets the budget, which takes a few
 dozen steps for natural lengths. The table is as wide as the lots tried so far, whatever the size of the source.
+A budget near nothing or near everything may be out of reach, so that all lots are tried. The table then stays
+narrow, as it leaves out the sums that no best choice passes through.
 """
 
 import math
@@ -32,6 +34,11 @@ class _Sums(NamedTuple):
     def with_option(self, words: int) -> "_Sums":
         return _Sums(self.bits | self.bits << abs(words), self.lowest + min(words, 0))
 
+    def within(self, useful: range) -> "_Sums":
+        lowest = max(self.lowest, useful.start)
+        bits, width = self.bits >> lowest - self.lowest, useful.stop - lowest
+        return _Sums(bits & (1 << width) - 1 if bits.bit_length() > width else bits, lowest)
+
     def holds(self, total: int) -> bool:
         return total >= self.lowest and bool(self.bits >> total - self.lowest & 1)
 
@@ -56,7 +63,9 @@ def fit_budget(lengths: Sequence[int], counts: Sequence[int], budget: int, seed:
         quotas = _in_proportion(lengths, counts, budget)
 
     gap, unit = budget - _words(lengths, quotas), math.gcd(*lengths)
-    for lot in _closest_choice(_lots(lengths, counts, quotas, seed), gap, (gap + (unit - 1) // 2) // unit * unit):
+    # Taking nothing beats taking over twice the budget, and likewise for what is left out.
+    useful, best_possible = range(2 * (budget - total), 2 * budget + 1), (gap + (unit - 1) // 2) // unit * unit
+    for lot in _closest_choice(_lots(lengths, counts, quotas, seed), gap, best_possible, useful):
         quotas[lot.index] += lot.number
     return quotas
 
@@ -98,23 +107,23 @@ def _lots(lengths: Sequence[int], counts: Sequence[int], quotas: Sequence[int],
                     yield _Lot(index, sign * number, sign * number * lengths[index])
 
 
-def _closest_choice(lots: Iterable[_Lot], goal: int, best_possible: int) -> list[_Lot]:
+def _closest_choice(lots: Iterable[_Lot], goal: int, best_possible: int, useful: range) -> list[_Lot]:
     """The lots that add up nearest to `goal`. The lot with which a sum first comes in reach is part of it."""
-    tried, sums = _until_in_reach(lots, best_possible)
+    tried, sums = _until_in_reach(lots, best_possible, useful)
     remaining, chosen = sums.nearest(goal), []
     while remaining:
-        tried, _ = _until_in_reach(tried, remaining)
+        tried, _ = _until_in_reach(tried, remaining, useful)
         chosen.append(tried.pop())
         remaining -= chosen[-1].words
     return chosen
 
 
-def _until_in_reach(lots: Iterable[_Lot], goal: int) -> tuple[list[_Lot], _Sums]:
-    """The fewest first lots of which some add up to `goal`, or else all, and the sums that they reach."""
+def _until_in_reach(lots: Iterable[_Lot], goal: int, useful: range) -> tuple[list[_Lot], _Sums]:
+    """The fewest first lots of which some add up to `goal`, or else all, and the `useful` sums that they reach."""
     tried, sums = [], _Sums()
     for lot in lots:
         if sums.holds(goal):
             break
         tried.append(lot)
-        sums = sums.with_option(lot.words)
+        sums = sums.with_option(lot.words).within(useful)
     return tried, sums

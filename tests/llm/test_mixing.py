@@ -1,6 +1,7 @@
 """Mixes meet their targets to the word where whole documents allow it."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import cycle
 
@@ -64,6 +65,19 @@ def test_a_budget_out_of_reach_of_countless_round_lengths_is_settled_too():
     assert words_in(lengths, fit_budget(lengths, [10**9] * 4 + [1], 512 * 10**9 + 200)) == 512 * 10**9 + 1
 
 
+@pytest.mark.parametrize("near_the_whole", [False, True])
+def test_a_budget_that_thousands_of_lengths_all_miss_takes_little_memory(near_the_whole):
+    lengths = list(range(23_000, 20_000, -1))
+    budget, best = (sum(lengths) - words if near_the_whole else words for words in (30_000, 23_000))
+    tracemalloc.start()
+    try:
+        quotas = fit_budget(lengths, [1] * len(lengths), budget)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert words_in(lengths, quotas) == best and peak < 5_000_000
+
+
 @pytest.mark.parametrize("share", [0.01, 0.3, 0.5, 0.97])
 def test_a_large_source_is_met_exactly_and_keeps_its_lengths(share):
     lengths = [9_000_000, 400_000, *range(5000, 0, -1)]
