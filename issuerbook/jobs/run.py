@@ -14,7 +14,8 @@ from issuerbook.functions.control import is_among
 from issuerbook.jobs.changes import Scope, differences
 from issuerbook.jobs.lineage import Lineage
 from issuerbook.jobs.merge import Update, merged, rolled_up
-from issuerbook.plans.table import COMPANY, CellHistory, History, Rollup, Snapshots, Table
+from issuerbook.jobs.months import outdated_months, recomputed_months
+from issuerbook.plans.table import COMPANY, CellHistory, History, Monthly, Rollup, Snapshots, Table
 from issuerbook.sources.landing import Landed, Landing
 from issuerbook.sources.warehouse import Sources, Warehouse
 from issuerbook.workspace import staged, workspace
@@ -32,7 +33,7 @@ class Run:
     and a routine delivery needs to hold only what is new.
 
     Publishing costs what has changed. A table that is current is left alone. Any other is recomputed for the
-    companies affected, where its `key` allows that, and only the partitions that then differ are written.
+    months and companies affected, where its kind allows that, and only the partitions that then differ are written.
     """
 
     def __init__(self, spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None):
@@ -98,6 +99,10 @@ class Run:
             return self.store(table, self.derive(table), cleared=(), sources=sources)
         if not (table.key and self.warehouse.has_layout(table.name, table.layout)):
             return self.store(table, self.derive(table), sources=sources)
+        if isinstance(table, Monthly):
+            self._update_months(table, sources)
+            if self._lineage.is_current(table, sources):
+                return self.warehouse.read(table.name)
         scope = Scope.of(self.warehouse, self._lineage.affected(table, sources) if table.key == COMPANY else None)
         rows = scope.within(self._recomputed(table, scope))
         if rows.columns != self.warehouse.version(table.name).columns:
@@ -195,6 +200,14 @@ class Run:
             affected = self._lineage.affected(history, sources)
             return self.update(history, merged(self.warehouse, history, delivery, others, affected), sources)
 
+    def _update_months(self, table: Monthly, sources: Sources) -> None:
+        """Catch up with the origins that are stored by month. Changes of the others are left to a company's update."""
+        months, stamps = outdated_months(self.warehouse, table, sources)
+        if months:
+            update = recomputed_months(self.warehouse, table, months, self.read)
+            if update.rows.columns == self.warehouse.version(table.name).columns:
+                self.update(table, update, stamps)
+
     def _recomputed(self, table: Table, scope: Scope) -> DataFrame:
         """The table from as much of its inputs as the companies in scope need. Other companies' rows may be wrong."""
         if isinstance(table, Rollup):

@@ -10,7 +10,7 @@ from issuerbook.functions.control import once
 from issuerbook.functions.numbers import number, truncated, whole
 from issuerbook.operators.reshape import as_fractions, melt, stack
 from issuerbook.plans.companies.listings import keyed, tracked_companies
-from issuerbook.plans.table import history, table
+from issuerbook.plans.table import company_table, history, table
 from issuerbook.sources.downloads import measures, records, states_no_value
 from issuerbook.sources.landing import DOWNLOAD_LINES, TRADING_CALENDAR
 from issuerbook.sources.layout import BY_TRADE_MONTH, by_value
@@ -52,7 +52,7 @@ def tracked_highs(highs: DataFrame, tracked: DataFrame) -> DataFrame:
     return keyed(highs.withColumnRenamed("trade_date", "high_date"), tracked, "name")
 
 
-@table(DOWNLOAD_LINES)
+@company_table(DOWNLOAD_LINES, layout=BY_TRADE_MONTH)
 def investor_volume(lines: DataFrame) -> DataFrame:
     """Institutional and foreign trading per code and day. Where files overlap, the first by name counts."""
     fields = measures("volume")
@@ -86,7 +86,7 @@ def valuation_history(lines: DataFrame) -> DataFrame:
     return lines.distinct().withColumn("run_age", run_age).where(F.col("run_age") == 1).drop("run_age")
 
 
-@table(valuation_history)
+@company_table(valuation_history)
 def daily_valuations(lines: DataFrame) -> DataFrame:
     """One row per day and company: the mean of its lines, amounts in whole won, the yield as a fraction."""
     means = lines.groupBy(*_VALUATION_ROW).agg(

@@ -1,4 +1,4 @@
-"""All daily market data of a company side by side."""
+"""All market data of a company side by side, per day and per month."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -7,16 +7,36 @@ from issuerbook.operators.reshape import stack
 from issuerbook.plans.companies.listings import keyed, listing_master, tracked_companies
 from issuerbook.plans.market.downloads import daily_valuations, high_history, investor_volume
 from issuerbook.plans.market.prices import daily_prices
-from issuerbook.plans.table import table
+from issuerbook.plans.table import monthly_table
+from issuerbook.sources.layout import BY_COMPANY_AND_TRADE_MONTH, BY_TRADE_MONTH
 
 _DAY = ("code", "trade_date")
 _RATIOS = ("per", "pbr", "dividend_yield")
 
 
-@table(daily_prices, daily_valuations, investor_volume, high_history, tracked_companies, listing_master)
+@monthly_table(daily_valuations, layout=BY_TRADE_MONTH)
+def month_end_valuations(valuations: DataFrame) -> DataFrame:
+    """Each code's last valuation of each month, under that day's smallest name: all that later months need of it."""
+    latest_first = F.struct((-F.unix_date("trade_date")).alias("age"), "trade_date", "name", *_RATIOS)
+    months = valuations.groupBy("code", F.trunc("trade_date", "month")).agg(F.min(latest_first).alias("last"))
+    return months.select("code", "last.*").drop("age")
+
+
+@monthly_table(
+    daily_prices,
+    daily_valuations,
+    month_end_valuations,
+    investor_volume,
+    high_history,
+    tracked_companies,
+    listing_master,
+    layout=BY_COMPANY_AND_TRADE_MONTH,
+    carried=month_end_valuations,
+)
 def market_daily_panel(
     prices: DataFrame,
     valuations: DataFrame,
+    month_ends: DataFrame,
     volumes: DataFrame,
     highs: DataFrame,
     tracked: DataFrame,
@@ -25,14 +45,15 @@ def market_daily_panel(
     """One row per tracked company and day that any source has. No source fills in for another.
 
     Only valuations are carried forward, from `valuation_date`, under that day's smallest name. The four
-    sources are stacked and folded in one aggregation instead of being joined.
+    sources are stacked and folded in one aggregation instead of being joined. `month_ends` repeats some of the
+    valuations, and stands in for the earlier months when only a few months are computed.
     """
     sources = stack(
         [
             prices.select(*_DAY, "close_price", "volume"),
             volumes.select(*_DAY, "inst_net", "foreign_net"),
             highs.select(*_DAY, F.col("high_price").alias("new_high")),
-            valuations.select(*_DAY, F.struct("name", "trade_date", *_RATIOS).alias("valuation")),
+            stack([valuations, month_ends]).select(*_DAY, F.struct("name", "trade_date", *_RATIOS).alias("valuation")),
         ]
     )
     figures = (F.max(name).alias(name) for name in sources.drop(*_DAY, "valuation").columns)
@@ -52,3 +73,25 @@ def market_daily_panel(
         F.col("valuation.trade_date").alias("valuation_date"),
         *(f"valuation.{name}" for name in _RATIOS),
     )
+
+
+@monthly_table(market_daily_panel, layout=BY_TRADE_MONTH)
+def market_monthly_panel(days: DataFrame) -> DataFrame:
+    """One row per tracked company and month of the daily panel, dated by the company's last day in it.
+
+    Prices are those of the days with a close above 0, since a halted day shows 0; they are not adjusted for
+    splits. Volume and net buying are totals. The valuation is the one in force on the last day.
+    """
+    priced_day, close = (F.when(F.col("close_price") > 0, F.col(name)) for name in ("trade_date", "close_price"))
+    return days.groupBy("company_key", F.trunc("trade_date", "month").alias("month")).agg(
+        F.max("trade_date").alias("trade_date"),
+        F.count(close).alias("priced_days"),
+        F.min_by("close_price", priced_day).alias("first_close"),
+        F.max(close).alias("highest_close"),
+        F.min(close).alias("lowest_close"),
+        F.max_by("close_price", priced_day).alias("last_close"),
+        F.max_by("market_cap", priced_day).alias("market_cap"),
+        *(F.sum(name).alias(name) for name in ("volume", "inst_net", "foreign_net")),
+        F.count("new_high").alias("new_high_days"),
+        *(F.max_by(name, "trade_date").alias(name) for name in ("valuation_date", *_RATIOS)),
+    )

@@ -71,6 +71,17 @@ class Rollup(Table):
     """
 
 
+@dataclass(frozen=True, eq=False)
+class Monthly(Table):
+    """A company table of trading days, in which each month's rows follow from that month's rows of the inputs.
+
+    A day's delivery concerns all companies, so such a table is recomputed for the months that changed. Whatever
+    a month takes over from earlier ones must come through the one input that is `carried` forward.
+    """
+
+    carried: Table | None = None
+
+
 class History(Table):
     """A table that accumulates. Its first input is a delivery, which it receives together with its own stored rows.
 
@@ -99,6 +110,11 @@ def company_table(*inputs: Table | Landed, layout: Layout = BY_COMPANY) -> Calla
     return Table.declaring(*inputs, key=COMPANY, layout=layout)
 
 
+def monthly_table(*inputs: Table | Landed, layout: Layout, carried: Table | None = None) -> Callable[[Build], Monthly]:
+    """Declare a `Monthly` table. The last level of its `layout` is the trade month."""
+    return Monthly.declaring(*inputs, key=COMPANY, layout=layout, carried=carried)
+
+
 def history(
     *inputs: Table | Landed, key: str | None = COMPANY, layout: Layout = BY_COMPANY
 ) -> Callable[[Build], History]:

@@ -87,3 +87,5 @@ CLUSTERED = Layout(by_company=True, clustered=True)
 # A page is about one company and many years, and a reporting season about all companies and one year.
 BY_COMPANY_AND_YEAR = Layout({"year": _REPORTING_YEAR}, by_company=True, clustered=True)
 BY_TRADE_MONTH = Layout({"trade_month": "date_format(trade_date, 'yyyy-MM')"})
+# Likewise, a trading day is about all companies, and a new number of shares about all days of one.
+BY_COMPANY_AND_TRADE_MONTH = Layout(BY_TRADE_MONTH.levels, by_company=True)
