@@ -19,10 +19,13 @@ from issuerbook.sources.warehouse import Sources, Version, Warehouse
 def outdated_months(warehouse: Warehouse, table: Monthly, sources: Sources) -> tuple[set[str], Sources]:
     """The months in which a stored table is behind its `sources`, and the stamps that it has once those are redone.
 
-    An origin that is not stored by month, or whose earlier version is gone, keeps its old stamp there.
+    An origin that is not stored by month, or whose earlier version is gone, keeps its old stamp there. So do all,
+    if what is carried forward is not stored: nothing then tells how far a change reaches.
     """
     stored = warehouse.version(table.name)
     months, stamps = set(), dict(stored.sources)
+    if table.carried and not _is_by_month(warehouse.version(table.carried.name)):
+        return months, stamps
     for name, now in sources.items():
         then = stamps.get(name)
         if not (isinstance(then, int) and isinstance(now, int)) or then == now:

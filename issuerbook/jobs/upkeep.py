@@ -8,6 +8,7 @@ from issuerbook.jobs import pivots
 from issuerbook.jobs.run import Run
 from issuerbook.plans.companies import groups, listings, master, texts
 from issuerbook.plans.financials import combined, earnings, highlights, indicators, products, ratios
+from issuerbook.plans.market import panel
 from issuerbook.plans.table import Table
 
 MASTER_TABLES = (master.company_master, master.companies_per_industry, master.standard_classification)
@@ -35,6 +36,9 @@ _DERIVED_TABLES = (
     indicators.newest_snapshot_values,
     indicators.long_term_indicators,
     combined.combined_numbers,
+    panel.month_end_valuations,
+    panel.market_daily_panel,
+    panel.market_monthly_panel,
 )
 
 
