@@ -43,17 +43,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """The secrets of each document as `kind:start:end`. A source is an owner, and a document a repository."""
+    """The secrets of each document as `kind:start:end`. A source is an owner, and a document a repository.
+
+    A span of a certain kind is its whole match, so an assignment starts at its keyword.
+    """
     found = secret_scan.find_secrets(read_table(spark, folder, "documents"), owner="source", repository="doc_id")
     certain = [kind.name for kind in secret_scan.KINDS if kind.certain]
 
     def among(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
+    def span(one: Column) -> Column:
+        start = F.when(one["kind"].isin(certain), one["match_start"]).otherwise(one["start"])
+        rank = F.array_position(F.lit([kind.name for kind in secret_scan.KINDS]), one["kind"])
+        text = F.concat_ws(":", one["kind"], start, one["end"])
+        return F.struct(start.alias("start"), rank.alias("rank"), text.alias("text"))
+
     def listed(secrets: Column) -> Column:
-        return F.array_join(
-            F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
-        )
+        return F.array_join(F.sort_array(F.transform(secrets, span))["text"], ",")
 
     return found.select(
         "doc_id",

@@ -18,9 +18,9 @@ PATTERNS = {
 }
 
 
-def plain_scan(text: str | None) -> list[tuple[str, int, int]]:
+def plain_scan(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, min_length) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= min_length
@@ -92,7 +92,22 @@ def test_the_report_digests_the_spans(spark, samples):
     report = queries.secret_spans(spark, folder).collect()
     assert len(report) == len(texts) and any(row.spans for row in report)
     for row in report:
-        spans = plain_scan(texts[row.doc_id])
+        spans = plain_scan(texts[row.doc_id], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert (row.spans, row.base_sha256) == (listed, hashlib.sha256(listed.encode()).hexdigest())
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PATTERNS)
+
+
+def test_the_report_starts_an_assignment_at_its_keyword(spark, tmp_path):
+    expected = {
+        "😀 Password': 'hunter2'": "assign:2:21",
+        f"token={'ab12' * 6}": "assign:0:30,hex:6:30",
+        f"{ACCESS_KEY}TOKEN=abcdef": "access:0:25,assign:20:32",
+        "secret=short": "",
+        None: "",
+    }
+    corpus(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in report] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
