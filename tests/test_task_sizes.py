@@ -4,11 +4,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from issuerbook.jobs.run import Run
+from issuerbook.plans.financials import monthly
 from issuerbook.sources.layout import by_value
 from issuerbook.sources.warehouse import Warehouse
-from tests.helpers import values
+from issuerbook.workspace import staged
+from tests.helpers import cell, land, values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture
@@ -33,3 +37,19 @@ def test_rows_that_are_not_gathered_are_written_without_a_sort(spark, warehouse,
     (settings,) = write_settings
     assert int(settings.get(OPEN_FILES, 0)) > 2 and settings["spark.sql.session.timeZone"] == "Asia/Seoul"
     assert session.conf.get(OPEN_FILES) == "0" and session.catalog.listTables("global_temp") == []
+
+
+def test_a_partitioned_working_table_is_written_unsorted_in_files_of_bounded_rows(spark, write_settings):
+    copy = staged(spark.range(1_000_002, numPartitions=1).withColumn("side", F.col("id") % 2), "side")
+    assert len(copy.inputFiles()) == 4 and copy.count() == 1_000_002
+    assert int(write_settings[0].get(OPEN_FILES, 0)) > 2
+
+
+@pytest.mark.parametrize(("chosen", "used"), [("1g", 8 << 20), ("64KB", 64 << 10)])
+def test_publishing_reads_small_splits_and_leaves_the_session_as_it_was(spark, tmp_path, write_settings, chosen, used):
+    session = spark.newSession()
+    session.conf.set(SPLIT_BYTES, chosen)
+    landing = land(tmp_path / "landing", fact_cells=[cell("ratio", "A", 1, "ROE", "1", "2024/12")])
+    assert Run(session, landing).publish(monthly.fetch_months).count() == 1
+    assert {settings[SPLIT_BYTES] for settings in write_settings} == {str(used)}
+    assert session.conf.get(SPLIT_BYTES) == chosen
