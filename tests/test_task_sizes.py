@@ -53,3 +53,11 @@ def test_publishing_reads_small_splits_and_leaves_the_session_as_it_was(spark, t
     assert Run(session, landing).publish(monthly.fetch_months).count() == 1
     assert {settings[SPLIT_BYTES] for settings in write_settings} == {str(used)}
     assert session.conf.get(SPLIT_BYTES) == chosen
+
+
+def test_buckets_follow_the_landed_cells_however_well_they_compress(spark, tmp_path, warehouse):
+    cells = spark.range(48_000_000).select(F.lit("A").alias("code"))
+    cells.write.parquet(str(tmp_path / "first" / "fact_cells.parquet"))
+    assert Run(spark, str(tmp_path / "first"), warehouse).warehouse.n_buckets == 12
+    assert Run(spark, land(tmp_path / "later"), warehouse).warehouse.n_buckets == 12
+    assert Run(spark, str(tmp_path / "nothing")).warehouse.n_buckets == 8
