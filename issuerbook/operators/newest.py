@@ -29,18 +29,24 @@ def recency() -> list[Column]:
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Per key, the row that is greatest in `order`. The other columns settle any tie, so retries agree."""
-    others = [name for name in rows.columns if name not in keys]
+    # A column that `order` names is sorted and shuffled once, as its rank.
+    ranked = {rank: f"_rank{position}" for position, rank in enumerate(order) if isinstance(rank, str)}
+    others = [name for name in rows.columns if name not in keys and name not in ranked]
     ranks = [as_column(rank).alias(f"_rank{position}") for position, rank in enumerate(order)]
     # Spark sorts for this aggregate and compares only the first key cheaply. A hash of a compound key
     # in first place decides nearly every comparison.
     grouping = [F.hash(*keys), *keys] if len(keys) > 2 else keys
     best = rows.groupBy(*grouping).agg(F.max(F.struct(*ranks, *others)).alias("_best"))
-    return best.select(*(name if name in keys else f"_best.{name}" for name in rows.columns))
+    chosen = F.col("_best")
+    return best.select(*(name if name in keys else chosen[ranked.get(name, name)].alias(name) for name in rows.columns))
 
 
 def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the newest row. Over stored and delivered rows together, this is the upsert."""
-    return greatest_row(rows, keys, recency())
+    # This is the order of `recency`. Flipping the position in place, and back, spares each row a copy of it.
+    flipped = {name: F.bitwise_not(name) for name in POSITION}
+    order = ["fetched_at", F.col("page_id").isNull(), *POSITION]
+    return greatest_row(rows.withColumns(flipped), keys, order).withColumns(flipped)
 
 
 def newest_fetch(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from issuerbook.jobs.run import Run
+from issuerbook.operators.newest import newest
 from issuerbook.plans.financials import monthly
-from issuerbook.sources.layout import by_value
+from issuerbook.sources.layout import BY_COMPANY_AND_YEAR, by_value
 from issuerbook.sources.warehouse import Warehouse
 from issuerbook.workspace import staged
-from tests.helpers import cell, land, values
+from tests.helpers import at, cell, frame, land, plan_of, values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -61,3 +62,20 @@ def test_buckets_follow_the_landed_cells_however_well_they_compress(spark, tmp_p
     assert Run(spark, str(tmp_path / "first"), warehouse).warehouse.n_buckets == 12
     assert Run(spark, land(tmp_path / "later"), warehouse).warehouse.n_buckets == 12
     assert Run(spark, str(tmp_path / "nothing")).warehouse.n_buckets == 8
+
+
+def test_a_year_is_found_without_a_failing_cast(spark):
+    years = {"2024/06": 2024, "1999.12(E)": 1999, "24년06월": 2024, "x 2001 2002": 2001, "soon": 0, "": 0, None: 0}
+    strict = BY_COMPANY_AND_YEAR.levels["year"].replace("try_cast", "cast")
+    dates = frame(spark, "date_text string", [(text,) for text in years])
+    assert dict(dates.select("date_text", F.expr(strict)).collect()) == years
+
+
+def test_a_merge_shuffles_each_rows_provenance_once(spark):
+    rows = [("A", 1.0, at(1), None, 0), ("A", 2.0, at(2), 7, 0), ("A", 3.0, at(2), None, 5), ("A", 4.0, at(2), None, 6)]
+    rows += [("B", 5.0, at(1), 8, 0), ("B", 6.0, at(1), 7, 3), ("B", 7.0, at(1), 7, None)]
+    ddl = "code string, value double, fetched_at timestamp_ntz, page_id bigint, row_id bigint"
+    merged = newest(staged(frame(spark, ddl, rows)), ["code"])
+    (partial,) = (line for line in plan_of(merged).splitlines() if "partial_max" in line)
+    assert partial.count("row_id#") == partial.count("fetched_at#") == 1
+    assert sorted(map(tuple, merged.collect())) == [rows[2], rows[5]]
