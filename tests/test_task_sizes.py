@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from issuerbook.jobs import changes, financials
 from issuerbook.jobs.run import Run
 from issuerbook.operators.newest import newest
 from issuerbook.plans.financials import monthly
@@ -79,3 +80,14 @@ def test_a_merge_shuffles_each_rows_provenance_once(spark):
     (partial,) = (line for line in plan_of(merged).splitlines() if "partial_max" in line)
     assert partial.count("row_id#") == partial.count("fetched_at#") == 1
     assert sorted(map(tuple, merged.collect())) == [rows[2], rows[5]]
+
+
+def test_a_merged_history_is_compared_and_rewritten_in_its_buckets(spark, tmp_path, warehouse, monkeypatch, writes):
+    compared, touched = [], changes._touched
+    monkeypatch.setattr(changes, "_touched", lambda rows: compared.append(plan_of(rows)) or touched(rows))
+    for day, codes in enumerate(["ABCDEF", "AG"], start=1):
+        cells = [cell("ratio", code, day, "ROE", str(day), "2024/12") for code in codes]
+        history = financials.ratios_update(spark, land(tmp_path / str(day), fact_cells=cells), warehouse)
+    assert values(history, "code", "value") == [(code, 1 + (code in "AG")) for code in "ABCDEFG"]
+    assert sorted(Warehouse(spark, warehouse).version("ratio_history").changes) == ["A", "G"]
+    assert "Union" in compared[-1] and "Exchange hashpartitioning" not in compared[-1] + writes[-1][1]
