@@ -17,6 +17,8 @@ FIGURE_HISTORIES = {
     "invest": invest_history,
     "highlight": highlight_history,
 }
+_EARLIER = {"value": "value_before", "fetched_at": "fetched_before"}
+_SHOWN = (*_EARLIER.values(), *_EARLIER, "page_id")
 
 
 def changed_figures(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -24,17 +26,17 @@ def changed_figures(before: Mapping[str, DataFrame], after: Mapping[str, DataFra
 
     A figure that was only fetched again has not changed. Labels that a feed does not use are null.
     """
-    key, old, new = ["feed", *FIGURE], F.col("value_before"), F.col("value")
-    earlier = {"value": "value_before", "fetched_at": "fetched_before"}
-    shown = [*earlier.values(), *earlier, "page_id"]
-    states = stack([_figures(before).drop("page_id").withColumnsRenamed(earlier), _figures(after)])
-    paired = states.groupBy(*key).agg(*(F.max(name).alias(name) for name in shown))
+    old, new = F.col("value_before"), F.col("value")
+    paired = stack(_paired(before[feed], rows).withColumn("feed", F.lit(feed)) for feed, rows in after.items())
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("restated")
-    return paired.where(~old.eqNullSafe(new)).select(*key, change.alias("change"), *shown)
+    return paired.where(~old.eqNullSafe(new)).select("feed", *FIGURE, change.alias("change"), *_SHOWN)
 
 
-def _figures(histories: Mapping[str, DataFrame]) -> DataFrame:
-    return stack(
-        rows.withColumnRenamed("basis_header", "basis").withColumn("feed", F.lit(feed))
-        for feed, rows in histories.items()
-    )
+def _paired(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per figure of a history, with both its states. Stored states meet in their buckets, unshuffled."""
+    # Spark keeps the buckets through a union only if each side has renamed the code before it.
+    names = {"code": "company", "basis_header": "basis"}
+    states = stack([before.drop("page_id").withColumnsRenamed(names | _EARLIER), after.withColumnsRenamed(names)])
+    labels = [name for name in FIGURE if name in states.columns]
+    paired = states.groupBy("company", *labels).agg(*(F.max(name).alias(name) for name in _SHOWN))
+    return paired.withColumnRenamed("company", "code")

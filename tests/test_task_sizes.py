@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from issuerbook.jobs import changes, financials
+from issuerbook.jobs import changes, financials, refresh
 from issuerbook.jobs.run import Run
 from issuerbook.operators.newest import newest
 from issuerbook.plans.financials import monthly
 from issuerbook.sources.layout import BY_COMPANY_AND_YEAR, by_value
 from issuerbook.sources.warehouse import Warehouse
 from issuerbook.workspace import staged
-from tests.helpers import at, cell, frame, land, plan_of, values
+from tests.helpers import at, cell, companies, frame, land, plan_of, values
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
@@ -91,3 +91,15 @@ def test_a_merged_history_is_compared_and_rewritten_in_its_buckets(spark, tmp_pa
     assert values(history, "code", "value") == [(code, 1 + (code in "AG")) for code in "ABCDEFG"]
     assert sorted(Warehouse(spark, warehouse).version("ratio_history").changes) == ["A", "G"]
     assert "Union" in compared[-1] and "Exchange hashpartitioning" not in compared[-1] + writes[-1][1]
+
+
+def test_changed_figures_are_found_without_shuffling_the_histories(spark, tmp_path, warehouse, writes):
+    feeds = ["highlight", "invest", "ratio", "statement"]
+    for day, figures in enumerate([{"A": "1", "B": "1"}, {"A": "2", "B": "1", "C": "3"}], start=1):
+        cells = [cell(feed, code, day, "ROE", text, "2024/12") for feed in feeds for code, text in figures.items()]
+        landing = land(tmp_path / str(day), fact_cells=cells, **companies(*"ABC"))
+        report = refresh.figure_changes(spark, landing, warehouse)
+    expected = [(feed, *row) for feed in feeds for row in (("A", "restated", 1, 2), ("C", "added", None, 3))]
+    assert values(report, "feed", "code", "change", "value_before", "value") == expected
+    path, plan = writes[-1]
+    assert "/figure_changes/" in path and "Exchange" not in plan
