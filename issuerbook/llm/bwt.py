@@ -5,7 +5,7 @@ finding their interleave: whose suffix comes next in the common order. If an int
 first h bytes of all suffixes, one stable pass over the transforms makes it right for h + 1 (Holt and
 McMillan, 2014). The pass in which two neighbours first differ gives their common prefix (Egidi and
 Manzini, 2017). The merge reads neither the texts nor their suffix arrays. A transform also tells the byte
-before that byte, so a pass here refines by two bytes at once.
+before that byte, and so on, so a pass here refines by about five bytes at once.
 
 A shard is read as a circle, so it needs no end mark. Suffixes are ordered by their first `depth` bytes
 only, which is all that a merge to that depth relies on.
@@ -56,25 +56,55 @@ def transform(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
     """Refine the interleave of the transforms, from shard after shard, until it is right for `depth` bytes."""
     before, extended = np.concatenate(transforms), _extended(transforms)
-    pairs = before.take(extended).astype(np.uint16) << 8 | before
-    # One lookup gives the two bytes before a suffix and, above them, the row of the suffix that starts with these.
-    moves = extended.take(extended) << 16 | pairs
-    ordered = np.sort(pairs, kind="stable")
-    new_pair = np.repeat(run_starts(ordered), 2).reshape(-1, 2)
-
-    # Per place, whether it differs from the place before within the last odd and the last even depth.
-    differs = np.column_stack([run_starts(ordered >> 8), new_pair[:, 0]])
-    rows, common = moves.take(np.argsort(pairs, kind="stable")) >> 16, (~differs).astype(np.min_scalar_type(depth))
-    for _ in range(2, depth, 2):
-        intervals = np.cumsum(differs.astype(np.int32).view(np.int64))
-        moved = moves.take(rows)
-        # NumPy's stable sort of 16 bits is a counting sort: it deals the suffixes out by the bytes before them.
-        dealt = np.argsort(moved.astype(np.uint16), kind="stable")
-        rows, earlier = moved.take(dealt) >> 16, intervals.take(dealt).view(np.int32).reshape(-1, 2)
+    size = len(before)
+    # A 64-bit key holds `step` bytes and, below them, a place.
+    step = (64 - size.bit_length()) // 8
+    places, place_bits = np.arange(size, dtype=np.uint64), 64 - 8 * step
+    # Per row, the bytes before its suffix, and the row of the suffix that starts with these.
+    heads, moves = np.zeros(size, np.uint64), np.arange(size)
+    for shift in range(place_bits, 64, 8):
+        heads |= before.take(moves).astype(np.uint64) << shift
+        moves = extended.take(moves)
+
+    # One lookup gives both. The passes work in place, since fresh arrays of this size cost as much as the work.
+    both, low = heads | moves.view(np.uint64), np.uint64((1 << place_bits) - 1)
+    new_head, differs = run_starts(np.sort(heads)), np.zeros(size, bool)
+    rows, agreed = np.arange(size), np.zeros(size, np.min_scalar_type(depth))
+    moved, keys, dealt = np.empty((3, size), np.uint64)
+    # Before and after a pass, a place's row and the number of its interval lie side by side.
+    (_, intervals), (new_rows, earlier) = (pairs.view(np.int32).reshape(-1, 2).T for pairs in (moved, dealt))
+    for _ in range(0, depth, step):
+        both.take(rows, out=moved, mode="clip")
+        np.bitwise_and(moved, ~low, out=keys)
+        # The places make this sort stable: it deals the suffixes out by the bytes before them.
+        keys |= places
+        keys.sort()
+        keys &= low
+        moved &= low
+        np.cumsum(differs.astype(np.int32), dtype=np.int32, out=intervals)
+        moved.take(keys.view(np.int64), out=dealt, mode="clip")
+        rows[:] = new_rows
         np.not_equal(earlier[1:], earlier[:-1], out=differs[1:])
-        differs |= new_pair
-        common += ~differs
-    return Merged(rows, np.minimum(np.add(*common.T, dtype=np.int32), depth))
+        differs |= new_head
+        agreed += ~differs
+
+    common, parted = step * agreed.astype(np.int32), np.flatnonzero(differs)[1:]
+    unlike = _first_unlike(heads, moves, rows[parted - 1], rows[parted])
+    common[parted] += sum((unlike < 1 << shift).view(np.uint8) for shift in range(place_bits + 8, 64, 8))
+    return Merged(rows, np.minimum(common, depth))
+
+
+def _first_unlike(heads: np.ndarray, moves: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of rows that some pass has parted, the bits in which the bytes of that pass differ."""
+    onward = np.empty_like(moves)
+    onward[moves] = np.arange(len(moves))
+    unlike, pending = np.empty(len(left), np.uint64), np.arange(len(left))
+    while len(pending):
+        left, right = onward.take(left), onward.take(right)
+        unlike[pending] = bits = heads.take(left) ^ heads.take(right)
+        alike = np.flatnonzero(bits == 0)
+        pending, left, right = pending.take(alike), left.take(alike), right.take(alike)
+    return unlike
 
 
 def _extended(transforms: Sequence[np.ndarray]) -> np.ndarray:

@@ -10,7 +10,8 @@ So the corpus is first cut, without losing a repeat, into blocks that can be ind
    all others lose it. Lost windows are joined into spans, and sent back to every copy of their passage.
 
 The passages of one key may be too many for a block, as with thousands of near copies or a common line. These
-are cut again, into pieces keyed by their anchor and, where that is not enough, into single windows.
+are cut again, into pieces keyed by their anchor and, where that is not enough, into single windows. Most
+pieces of near copies are equal, so the task that cuts them settles the later holders itself, as in step 1.
 """
 
 import math
@@ -26,7 +27,7 @@ from issuerbook.llm import bwt
 from issuerbook.llm.anchors import anchor_length, pieces, shared_passages
 from issuerbook.llm.arrays import Lists, bounds_of, run_starts
 from issuerbook.llm.corpus import attach, identified, row_identity, with_fields
-from issuerbook.llm.spans import bytes_of, covering, excerpts, without_spans
+from issuerbook.llm.spans import Spans, bytes_of, covering, excerpts, without_spans
 from issuerbook.llm.staging import stage
 from issuerbook.operators.lookup import lookup
 from issuerbook.workspace import tidy
@@ -43,7 +44,8 @@ _SHARD = (
     "passages array<struct<key: bigint, digest: bigint, doc_id: bigint, size: bigint>>"
 )
 _LOSSES = f"key bigint, digest bigint, spans {_SPANS}"
-_PIECES = "whole_key bigint, whole_digest bigint, doc_id bigint, start bigint, key bigint, bytes binary"
+_WHOLE = ["whole_key", "whole_digest"]
+_PIECES = f"whole_key bigint, whole_digest bigint, doc_id bigint, start bigint, key bigint, bytes binary, spans {_SPANS}"
 _CUT = f"struct<kept: binary, n_bytes: bigint, n_removed: bigint, spans: {_SPANS}>"
 _PIECES_AT_A_TIME = 1 << 16
 
@@ -87,7 +89,10 @@ def _lost_spans(passages: DataFrame, whole: list[str], window: int, finer_anchor
     if n_crowded:
         crowded = lookup(distinct, loads.where(is_crowded), ["key"], "left_semi")
         recut = stage(crowded.mapInArrow(partial(_recut, window, finer_anchors[0]), _PIECES))
-        losses = losses.union(_lost_spans(recut, ["whole_key", "whole_digest"], window, finer_anchors[1:]))
+        is_piece = F.col("key").isNotNull()
+        finer = _lost_spans(recut.where(is_piece).drop("spans"), _WHOLE, window, finer_anchors[1:])
+        parts = finer.union(recut.where(~is_piece).select(*_WHOLE, "spans"))
+        losses = losses.union(parts.groupBy(*_WHOLE).agg(F.flatten(F.collect_list("spans"))))
 
     outcomes = distinct.select(*_PASSAGE, F.col("doc_id").alias("first_doc")).join(losses, _PASSAGE, "left")
     places = passages.withColumn("size", F.octet_length("bytes").cast("long")).drop("bytes")
@@ -157,9 +162,24 @@ def _recut(window: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) ->
             data = bytes_of(passages["bytes"])
             spans, anchors = pieces(data, window, anchor_bytes)
             for some in (slice(at, at + _PIECES_AT_A_TIME) for at in range(0, len(anchors), _PIECES_AT_A_TIME)):
-                origin = passages.select([*_PASSAGE, "doc_id"]).take(spans.rows[some]).columns
-                own = [spans.starts[some], anchors[some].view(np.int64), excerpts(data, spans.where(some))]
-                yield pa.record_batch(origin + own, ["whole_key", "whole_digest", "doc_id", "start", "key", "bytes"])
+                yield from _combined(passages, data, spans.where(some), anchors[some]).to_batches()
+
+
+def _combined(passages: pa.RecordBatch, data: Lists, spans: Spans, anchors: np.ndarray) -> pa.Table:
+    """A row for each piece that no earlier document has here, and one per passage with the `spans` of all others."""
+    contents, holders = excerpts(data, spans), passages["doc_id"].to_numpy()[spans.rows]
+    kinds, first_holders = contents.dictionary_encode().indices.to_numpy(), np.full(len(holders), holders.max())
+    np.minimum.at(first_holders, kinds, holders)
+    is_first = holders == first_holders[kinds]
+
+    def of_passages(rows: np.ndarray, **columns) -> pa.Table:
+        return pa.table({name: passages[own].take(rows) for name, own in zip(_WHOLE, _PASSAGE)} | columns)
+
+    cut = of_passages(spans.rows, doc_id=holders, start=spans.starts, key=anchors.view(np.int64), bytes=contents)
+    lost = covering(*spans.where(~is_first))
+    losers = np.unique(lost.rows)
+    settled = of_passages(losers, spans=lost.to_arrow(len(passages)).take(losers))
+    return pa.concat_tables([cut.filter(is_first), settled], promote_options="default")
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

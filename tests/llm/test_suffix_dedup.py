@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -78,6 +79,17 @@ def test_crowded_keys_are_cut_finer_until_every_block_is_small(spark, monkeypatc
     assert cuts(remove_repeated_bytes(corpus(spark, rows)).collect()) == cuts_by_brute_force(rows, 50)
 
 
+def test_equal_pieces_of_near_copies_leave_their_task_once():
+    shared, count = prose(random.Random(3), 200).encode(), 200
+    texts = [shared + b"%03d" % number for number in range(count)]
+    passages = pa.record_batch({"key": [0] * count, "digest": range(count), "doc_id": range(count), "bytes": texts})
+    rows = pa.Table.from_batches(suffix_dedup._recut(50, 32, [passages])).to_pylist()
+    assert len(rows) < 5 * count
+    lost = {row["whole_digest"]: row["spans"][0] for row in rows if row["spans"]}
+    assert sorted(lost) == list(range(1, count))
+    assert all(span["start"] == 0 and len(shared) - 20 <= span["end"] < len(shared) + 3 for span in lost.values())
+
+
 def test_odd_rows_have_defined_results(spark):
     dice = random.Random(2)
     passage, long = prose(dice, 20), prose(dice, 100_000)
