@@ -29,7 +29,7 @@ def empty_landing(tmp_path_factory) -> str:
 def test_empty_tables_give_empty_results(spark, empty_landing, side_by_side, name):
     def check(job: str) -> None:
         result = all_jobs()[job](spark, empty_landing)
-        if "row_count" in result.columns:
+        if {"table_name", "row_count"} <= set(result.columns):
             assert {row[1:] for row in result.collect()} == {(0, 0)}
         else:
             assert result.collect() == []
